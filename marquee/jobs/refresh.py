@@ -8,7 +8,7 @@ from marquee.jobs.enrich import enrich_from_pages
 from marquee.jobs.load import load_new_charts
 from marquee.jobs.restore import is_complete, restore_backups
 from marquee.jobs.store import Store
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def refresh_store(spark: SparkSession, input_folder: str, store_folder: str) ->
     def table(name: str) -> DataFrame:
         return read_table(spark, input_folder, name)
 
-    store = Store.holding(table("week_docs"), store_folder)
+    store = Store.adopting(spark, table_path(input_folder, "week_docs"), store_folder)
     restore_backups(store, table("backup_files"), table("backup_lines"))
     if not is_complete(store, table("backup_files")):
         log.warning("%s has fewer documents than announced; nothing was loaded", store_folder)

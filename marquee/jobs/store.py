@@ -38,9 +38,19 @@ class Store:
 
     @classmethod
     def holding(cls, docs: DataFrame, folder: str) -> "Store":
-        """Open the store in ``folder``, first creating it from ``docs`` if there is none."""
+        """Open the store in ``folder``, first writing ``docs`` into it if there is none."""
         store = cls(docs.sparkSession, folder)
-        store.documents.create(docs.to(STORED))
+        store.documents.create(_as_stored(docs))
+        return store
+
+    @classmethod
+    def adopting(cls, spark: SparkSession, docs_path: str, folder: str) -> "Store":
+        """Like :meth:`holding` for Parquet documents that will stay as they are, without copying them.
+
+        Appending a week to years of history then costs a week's worth of writing.
+        """
+        store = cls(spark, folder)
+        store.documents.adopt(docs_path, STORED)
         return store
 
     def read(self) -> DataFrame:
@@ -49,7 +59,7 @@ class Store:
 
     def insert(self, docs: DataFrame) -> None:
         """Store documents that have a ``doc_id``. Columns they lack are null."""
-        self.documents.append(docs.to(STORED))
+        self.documents.append(_as_stored(docs))
 
     def append(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Store chart rows under new ids that follow all stored ones, in the given order."""
@@ -79,3 +89,8 @@ class Store:
 def supersedes(lineage_column: str) -> Column:
     """For :meth:`Store.update`: whether the new item arrived after the one a document carries."""
     return F.coalesce(F.col("new.item_id") > F.col(lineage_column), F.lit(True))
+
+
+def _as_stored(docs: DataFrame) -> DataFrame:
+    blanks = {f.name: F.lit(None).cast(f.dataType) for f in STORED if f.name not in docs.columns}
+    return docs.withColumns(blanks).select(*STORED.names)

@@ -12,16 +12,47 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.formatting import shown_rating
 from marquee.learning.holdout import FIRST_TEST_YEAR, Evaluated, run_weeks
 from marquee.plans.workspace import materialize
 
 
-class _Effect(NamedTuple):
-    """An input whose effect is linear between its knots and flat outside them. Null has its own."""
+class _Model(NamedTuple):
+    """How to learn the ``label``, the logarithm of ``actual / takings``."""
 
-    value: Column
-    knots: tuple[float, ...]
+    # Each input, as SQL, with the knots between which its effect is linear. Beyond them it is
+    # flat, and null has an effect of its own.
+    effects: dict[str, tuple[float, ...]]
+    # Labels are clipped to this range, so that a few freak weeks cannot bend the fit.
+    usual_range: tuple[float, float]
+    # The constant label that the baseline predicts, as an aggregate over the training rows.
+    baseline: str
+
+
+_SIZE_AND_QUALITY = {
+    "nanvl(rating, NULL)": (4, 5, 6, 7, 8, 9),
+    "ln(takings)": (5, 6, 7, 9, 13, 17),
+    "ln(try_divide(takings, screens))": (2, 4, 6, 8, 10),
+}
+
+_NEXT_WEEK = _Model(
+    effects={
+        **_SIZE_AND_QUALITY,
+        "n_weeks": (1, 2, 3, 6, 12, 20, 40),
+        "change": (-1.5, -0.8, -0.5, -0.2, 0.1, 0.4),
+        "usual_change": (-1, -0.7, -0.45, -0.25, -0.1, 0.1),
+        # Word of mouth: a well-rated film may grow in its second week, and then in its third.
+        "if(n_weeks = 1, nanvl(rating, NULL), NULL)": (4, 6, 7, 9),
+        "if(n_weeks = 2, change, NULL)": (-0.8, 0, 0.3),
+    },
+    usual_range=(-1.2, 0.7),
+    baseline="percentile_approx(label, 0.5)",
+)
+
+_FINAL_TOTAL = _Model(
+    effects={**_SIZE_AND_QUALITY, "takings_cumul / takings": (1, 1.2, 1.5, 3)},
+    usual_range=(0, 4),
+    baseline="avg(label)",
+)
 
 
 def forecast_next_week(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Evaluated:
@@ -31,10 +62,9 @@ def forecast_next_week(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR)
     training years' median change to every week.
     """
     run = Window.partitionBy("release_id").orderBy("n_weeks")
-    age = F.col("n_weeks")
 
     def takings_at(step: int) -> Column:
-        adjacent = F.lead(age, step).over(run) == age.cast("bigint") + step
+        adjacent = F.lead("n_weeks", step).over(run) == F.col("n_weeks").cast("bigint") + step
         return F.when(adjacent, F.lead("takings", step).over(run))
 
     change = F.col("change")
@@ -45,18 +75,7 @@ def forecast_next_week(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR)
         .withColumn("usual_change", F.avg(F.when(change.isNotNull(), _clip(change, -1.5, 1))).over(run))
         .where(F.col("actual").isNotNull())
     )
-    effects = [
-        *_size_and_quality(),
-        _Effect(age, (1, 2, 3, 6, 12, 20, 40)),
-        _Effect(change, (-1.5, -0.8, -0.5, -0.2, 0.1, 0.4)),
-        _Effect(F.col("usual_change"), (-1, -0.7, -0.45, -0.25, -0.1, 0.1)),
-        # Word of mouth: a well-rated film may grow in its second week, and then in its third.
-        _Effect(F.when(age == 1, shown_rating(F.col("rating"))), (4, 6, 7, 9)),
-        _Effect(F.when(age == 2, change), (-0.8, 0, 0.3)),
-    ]
-    shown = ["release_id", "n_weeks", "takings", "actual"]
-    median = F.percentile_approx("label", 0.5)
-    return _evaluate(examples, shown, effects, (-1.2, 0.7), median, first_test_year)
+    return _evaluate(_NEXT_WEEK, examples, ["release_id", "n_weeks"], first_test_year)
 
 
 def predict_final_total(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Evaluated:
@@ -64,81 +83,55 @@ def predict_final_total(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR)
 
     The baseline multiplies every opening by the training years' geometric mean multiple.
     """
-    examples = (
-        run_weeks(
-            docs.where(F.col("n_weeks") == 1),
-            *("year", "takings", "takings_cumul", "screens", "rating", "total_domestic"),
-        )
-        .withColumnRenamed("total_domestic", "actual")
-        .where((F.col("takings") > 0) & (F.col("actual") > 0))
-    )
-    with_weekdays = _Effect(F.col("takings_cumul") / F.col("takings"), (1, 1.2, 1.5, 3))
-    effects = [*_size_and_quality(), with_weekdays]
-    shown = ["release_id", "takings", "actual"]
-    return _evaluate(examples, shown, effects, (0, 4), F.avg("label"), first_test_year)
-
+    openings = docs.where(F.col("n_weeks") == 1).withColumnRenamed("total_domestic", "actual")
+    examples = run_weeks(openings, "year", "takings", "takings_cumul", "screens", "rating", "actual")
+    usable = examples.where((F.col("takings") > 0) & (F.col("actual") > 0))
+    return _evaluate(_FINAL_TOTAL, usable, ["release_id"], first_test_year)
 
-def _size_and_quality() -> list[_Effect]:
-    return [
-        _Effect(shown_rating(F.col("rating")), (4, 5, 6, 7, 8, 9)),
-        _Effect(F.ln("takings"), (5, 6, 7, 9, 13, 17)),
-        _Effect(F.ln(F.try_divide("takings", "screens")), (2, 4, 6, 8, 10)),
-    ]
-
-
-def _clip(value: Column, low: float, high: float) -> Column:
-    """``value`` held between the bounds. Null gives ``low``."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
+def _evaluate(model: _Model, examples: DataFrame, keys: list[str], first_test_year: int) -> Evaluated:
+    """Learn from the earlier years and predict ``actual`` for the others.
 
-def _features(effects: list[_Effect]) -> Column:
-    features = []
-    for value, knots in effects:
-        features.append(value.isNull().cast("double"))
-        features += [_clip((value - low) / (high - low), 0, 1) for low, high in pairwise(knots)]
-    return F.array(*features)
-
-
-def _evaluate(
-    examples: DataFrame,
-    shown: list[str],
-    effects: list[_Effect],
-    usual_range: tuple[float, float],
-    baseline: Column,
-    first_test_year: int,
-) -> Evaluated:
-    """Learn ``actual / takings`` from the earlier years, and predict ``actual`` for the others."""
-    label = F.ln(F.col("actual") / F.col("takings"))
+    The reported errors are mean absolute differences of logarithms.
+    """
+    shown = [*keys, "takings", "actual"]
     examples = materialize(
-        examples.select(*shown, "year", label.alias("label"), _features(effects).alias("features"))
+        examples.selectExpr(*shown, "year", "ln(actual / takings) AS label", f"{_features(model)} AS features")
     )
     training = examples.where(F.col("year") < first_test_year)
-    predicted = F.col("takings") * F.exp(_fit(training, usual_range))
-    tested = examples.where(F.col("year") >= first_test_year).withColumn("predicted", predicted)
-    constant = training.agg(baseline).first()[0] or 0.0
+    n_training, constant = training.selectExpr("count(*)", model.baseline).first()
+    label = _fit(training, model.usual_range) if n_training else F.lit(0.0)
+    tested = examples.where(F.col("year") >= first_test_year)
     return Evaluated(
-        predictions=tested.select(*shown, "predicted"),
+        predictions=tested.select(*shown, (F.col("takings") * F.exp(label)).alias("predicted")),
         report=tested.agg(
             F.count("*").alias("n_tested"),
-            F.avg(F.abs(F.ln("predicted") - F.ln("actual"))).alias("error"),
-            F.avg(F.abs(F.col("label") - constant)).alias("baseline_error"),
+            F.avg(F.abs(F.col("label") - label)).alias("error"),
+            F.avg(F.abs(F.col("label") - (constant or 0.0))).alias("baseline_error"),
         ),
     )
 
 
-def _fit(training: DataFrame, usual_range: tuple[float, float]) -> Column:
-    """The predicted ``label`` as an expression over ``features``; 0 if there is nothing to learn from.
+def _features(model: _Model) -> str:
+    """An array with a null flag per input, and a ramp from 0 to 1 between each two of its knots."""
+    features = []
+    for value, knots in model.effects.items():
+        features.append(f"double(({value}) IS NULL)")
+        for low, high in pairwise(knots):
+            features.append(f"least(greatest((({value}) - {low}D) / {high - low}D, 0D), 1D)")
+    return f"array({', '.join(features)})"
 
-    Labels are clipped to their usual range, so that a few freak weeks cannot bend the fit.
-    """
-    if training.isEmpty():
-        return F.lit(0.0)
+
+def _fit(training: DataFrame, usual_range: tuple[float, float]) -> Column:
+    """The predicted ``label`` as an expression over ``features``."""
     points = training.select(
         _clip(F.col("label"), *usual_range).alias("label"), array_to_vector("features").alias("features")
     )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(points)
-    # The last digits depend on the order in which partitions were summed.
-    weights = F.lit([round(float(weight), 6) for weight in model.coefficients])
-    terms = F.zip_with("features", weights, lambda feature, weight: feature * weight)
-    total = F.aggregate(terms, F.lit(round(model.intercept, 6)), lambda so_far, term: so_far + term)
-    return _clip(total, *usual_range)
+    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(points)
+    # Rounded, because the last digits depend on the order in which partitions were summed.
+    terms = [f"{weight:.6f}D * features[{place}]" for place, weight in enumerate(fitted.coefficients)]
+    return _clip(F.expr(" + ".join([f"{fitted.intercept:.6f}D", *terms])), *usual_range)
+
+
+def _clip(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -1,5 +1,6 @@
 """Group releases by how their takings spread over their first four weeks."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from marquee.learning.holdout import run_weeks
 from marquee.plans.workspace import materialize
 
-WEEKS = (1, 2, 3, 4)
-SHARES = tuple(f"share_{week}" for week in WEEKS)
+SHARES = {1: "share_1", 2: "share_2", 3: "share_3", 4: "share_4"}
 
-Shape = tuple[float, ...]
+# The mean shares of each cluster, by its key.
+Centres = dict[int, list[float]]
 
 
 class Clustering(NamedTuple):
@@ -23,10 +24,10 @@ class Clustering(NamedTuple):
 
 def run_shapes(docs: DataFrame) -> DataFrame:
     """Each of the first four weeks' share of their sum, for releases that took money in all four."""
-    weeks = run_weeks(docs.where(F.col("n_weeks").isin(*WEEKS)), "takings").where(F.col("takings") > 0)
+    age, takings = F.col("n_weeks"), F.col("takings")
+    weeks = run_weeks(docs.where(age.isin(*SHARES)), "takings").where(takings > 0)
     shares = (
-        (F.max(F.when(F.col("n_weeks") == week, F.col("takings"))) / F.sum("takings")).alias(name)
-        for week, name in zip(WEEKS, SHARES, strict=True)
+        (F.sum(F.when(age == week, takings)) / F.sum(takings)).alias(name) for week, name in SHARES.items()
     )
     return weeks.groupBy("release_id").agg(*shares).dropna()
 
@@ -36,22 +37,22 @@ def cluster_run_shapes(
 ) -> Clustering:
     """K-means over :func:`run_shapes`, numbered from the most front-loaded cluster down.
 
-    It starts from equal slices by first-week share instead of a random sample, and sums exact
-    decimals, so the clusters do not depend on how the rows are partitioned. Each pass is one
-    aggregate that returns ``n_clusters`` rows.
+    Spark's own k-means starts from a sample that depends on how the rows are partitioned. This
+    one starts from equal slices by first-week share and sums exact decimals, so it always finds
+    the same clusters. Each pass is one aggregate that returns ``n_clusters`` rows.
     """
     shapes = materialize(run_shapes(docs))
-    means = _means(shapes, _equal_slices(shapes, n_clusters))
-    for _ in range(max_passes):
-        centres, assignment = means, _nearest(means)
-        means = _means(shapes, assignment)
-        moves = (abs(new - old) for key in means for new, old in zip(means[key], centres[key], strict=True))
-        if max(moves, default=0) <= tolerance:
+    cluster = _equal_slices(shapes, n_clusters)
+    centres = _means(shapes, cluster)
+    for _ in range(max_passes if centres else 0):
+        cluster = _nearest(centres)
+        previous, centres = centres, _means(shapes, cluster)
+        if all(math.dist(centres[key], previous[key]) <= tolerance for key in centres):
             break
-    front_loaded_first = F.lit(sorted(means, key=means.get, reverse=True)).cast("array<int>")
-    releases = shapes.withColumn("cluster_no", F.array_position(front_loaded_first, assignment).cast("int"))
+    front_loaded_first = F.lit(sorted(centres, key=centres.get, reverse=True)).cast("array<int>")
+    releases = shapes.withColumn("cluster_no", F.array_position(front_loaded_first, cluster).cast("int"))
     clusters = releases.groupBy("cluster_no").agg(
-        *(F.avg(name).alias(name) for name in SHARES), F.count("*").alias("n_releases")
+        *(F.avg(name).alias(name) for name in SHARES.values()), F.count("*").alias("n_releases")
     )
     return Clustering(releases, clusters)
 
@@ -67,14 +68,14 @@ def _equal_slices(shapes: DataFrame, n_slices: int) -> Column:
     return sum(((step >= start).cast("int") for start in starts.values()), F.lit(0))
 
 
-def _nearest(centres: dict[int, Shape]) -> Column:
-    def distance(centre: Shape) -> Column:
-        return sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre, strict=True))
+def _nearest(centres: Centres) -> Column:
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - {share}D, 2)" for name, share in zip(SHARES.values(), centre))
 
-    options = [F.struct(distance(centre).alias("distance"), F.lit(key).alias("key")) for key, centre in centres.items()]
-    return F.array_min(F.array(*options))["key"] if options else F.lit(0)
+    options = (f"({distance(centre)} AS distance, {key} AS key)" for key, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(options)})).key")
 
 
-def _means(shapes: DataFrame, cluster: Column) -> dict[int, Shape]:
-    means = (F.avg(F.col(name).cast("decimal(18,17)")).cast("double") for name in SHARES)
-    return {key: tuple(shape) for key, *shape in shapes.groupBy(cluster.alias("key")).agg(*means).collect()}
+def _means(shapes: DataFrame, cluster: Column) -> Centres:
+    means = (F.expr(f"double(avg(CAST({name} AS DECIMAL(13, 12))))") for name in SHARES.values())
+    return {key: shares for key, *shares in shapes.groupBy(cluster.alias("key")).agg(*means).collect()}

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,59 +14,24 @@ from marquee.plans.keyed import computed_once
 
 
 class Cleaned(NamedTuple):
-    """Every item is in exactly one of the two.
-
-    ``valid`` has the items' columns with typed values. ``rejected`` has the items as they came,
-    plus ``problems``: the ``field``, ``raw_value`` and ``reason`` of each unreadable field.
-    """
+    """Input split into what can be used and what is set aside. Every row is in exactly one."""
 
     valid: DataFrame
     rejected: DataFrame
 
 
-class _Field(NamedTuple):
-    parse: Callable[[Column], Column]
-    is_left_out: Callable[[Column], Column] | None = None
-
-
-_CHART_FIELDS = {
-    "year": _Field(parsing.parse_whole),
-    "week": _Field(parsing.parse_whole),
-    "n_weeks": _Field(parsing.parse_whole),
-    "rank": _Field(parsing.parse_rank),
-    "rank_last_week": _Field(parsing.parse_count, parsing.has_no_value),
-    "screens": _Field(parsing.parse_count, parsing.has_no_value),
-    "screens_diff": _Field(parsing.parse_count, parsing.has_no_value),
-    "takings_diff_pct": _Field(parsing.parse_percent, parsing.has_no_value),
-    "takings": _Field(parsing.parse_money),
-    "takings_cumul": _Field(parsing.parse_money),
-}
-
-_RELEASE_FIELDS = {
-    "total_domestic": _Field(parsing.parse_money),
-    "total_world": _Field(parsing.parse_money),
-    "rating": _Field(parsing.parse_rating),
-    "running_time": _Field(parsing.parse_running_time, F.isnull),
-}
-
-
 def clean_chart_items(items: DataFrame) -> Cleaned:
-    """Type raw chart items. Columns that are not chart fields, such as ids, pass through."""
-    tidied = {
-        "week_year": format_week(F.col("week"), F.col("year")),
-        "distributor": parsing.clean_distributor(F.col("distributor")),
-    }
-    return _clean(items, _CHART_FIELDS, tidied)
+    """Type raw chart items. Columns that are not chart fields, such as ids, pass through.
+
+    Rejected items stay as they came and gain ``problems``: the ``field``, ``raw_value`` and
+    ``reason`` of everything that could not be read.
+    """
+    return _chart_cleaner().apply(items)
 
 
 def clean_release_items(items: DataFrame) -> Cleaned:
-    """Type raw release items and tidy their people. A film without a score gets a NaN rating."""
-    tidied = {
-        "genres": parsing.split_genres(F.col("genres")),
-        "poster": parsing.image_url(F.col("poster")),
-        **_tidied_people(),
-    }
-    return _clean(items, _RELEASE_FIELDS, tidied)
+    """Type raw release items like :func:`clean_chart_items`, and tidy their people."""
+    return _release_cleaner().apply(items)
 
 
 def clean_people(items: DataFrame) -> DataFrame:
@@ -77,6 +42,82 @@ def clean_people(items: DataFrame) -> DataFrame:
     return items.withColumns(_tidied_people())
 
 
+class _Field(NamedTuple):
+    """How a field is read, and when it may be without a value."""
+
+    parse: Callable[[Column], Column]
+    is_left_out: Callable[[Column], Column] | None = None
+
+
+class _Cleaner:
+    """The expressions for one feed: ``fields`` can make an item invalid, ``tidied`` columns cannot.
+
+    They take hundreds of calls into the JVM to build, so a stream reuses them for all its batches.
+    """
+
+    def __init__(self, fields: dict[str, _Field], tidied: dict[str, Column]):
+        parsed, failures, problems = [], [], []
+        self._columns = dict(tidied)
+        for name, field in fields.items():
+            raw, typed = F.col(name), F.col(f"_typed.{name}")
+            failed = typed.isNull() & ~field.is_left_out(raw) if field.is_left_out else typed.isNull()
+            reason = F.when(raw.isNull(), "missing").otherwise("unreadable")
+            problem = F.struct(F.lit(name).alias("field"), raw.alias("raw_value"), reason.alias("reason"))
+            parsed.append(field.parse(raw).alias(name))
+            failures.append(failed)
+            problems.append(F.when(failed, problem))
+            self._columns[name] = typed
+        self._parsed = F.struct(*parsed)
+        self._invalid = reduce(operator.or_, failures)
+        self._problems = F.array_compact(F.array(*problems))
+
+    def apply(self, items: DataFrame) -> Cleaned:
+        checked = computed_once(items, "_typed", self._parsed)
+        return Cleaned(
+            valid=checked.where(~self._invalid).withColumns(self._columns).drop("_typed"),
+            rejected=checked.where(self._invalid).withColumn("problems", self._problems).drop("_typed"),
+        )
+
+
+@cache
+def _chart_cleaner() -> _Cleaner:
+    return _Cleaner(
+        fields={
+            "year": _Field(parsing.parse_whole),
+            "week": _Field(parsing.parse_whole),
+            "n_weeks": _Field(parsing.parse_whole),
+            "rank": _Field(parsing.parse_rank),
+            "rank_last_week": _Field(parsing.parse_count, parsing.has_no_value),
+            "screens": _Field(parsing.parse_count, parsing.has_no_value),
+            "screens_diff": _Field(parsing.parse_count, parsing.has_no_value),
+            "takings_diff_pct": _Field(parsing.parse_percent, parsing.has_no_value),
+            "takings": _Field(parsing.parse_money),
+            "takings_cumul": _Field(parsing.parse_money),
+        },
+        tidied={
+            "week_year": format_week(F.col("week"), F.col("year")),
+            "distributor": parsing.clean_distributor(F.col("distributor")),
+        },
+    )
+
+
+@cache
+def _release_cleaner() -> _Cleaner:
+    return _Cleaner(
+        fields={
+            "total_domestic": _Field(parsing.parse_money),
+            "total_world": _Field(parsing.parse_money),
+            "rating": _Field(parsing.parse_rating),
+            "running_time": _Field(parsing.parse_running_time, F.isnull),
+        },
+        tidied={
+            "genres": parsing.split_genres(F.col("genres")),
+            "poster": parsing.image_url(F.col("poster")),
+            **_tidied_people(),
+        },
+    )
+
+
 def _tidied_people() -> dict[str, Column]:
     def with_name(person: Column) -> Column:
         return person.withField("name", parsing.clean_name(person["name"]))
@@ -90,30 +131,3 @@ def _tidied_people() -> dict[str, Column]:
         "full_cast": F.transform(named, lambda person: with_portrait(with_name(person))),
         "main_cast": F.transform("main_cast", with_portrait),
     }
-
-
-def _clean(items: DataFrame, fields: dict[str, _Field], tidied: dict[str, Column]) -> Cleaned:
-    parsed, typed, unreadable, problems = [], {}, [], []
-    for name, field in fields.items():
-        raw = F.col(name)
-        parsed.append(field.parse(raw).alias(name))
-        typed[name] = F.col(f"_typed.{name}")
-        failed = typed[name].isNull()
-        if field.is_left_out:
-            failed &= ~field.is_left_out(raw)
-        unreadable.append(failed)
-        problems.append(F.when(failed, _problem(name, raw)))
-
-    checked = computed_once(items, "_typed", F.struct(*parsed))
-    invalid = reduce(operator.or_, unreadable)
-    return Cleaned(
-        valid=checked.where(~invalid).withColumns(typed | tidied).drop("_typed"),
-        rejected=checked.where(invalid).select(
-            *items.columns, F.array_compact(F.array(*problems)).alias("problems")
-        ),
-    )
-
-
-def _problem(name: str, raw: Column) -> Column:
-    reason = F.when(raw.isNull(), "missing").otherwise("unreadable")
-    return F.struct(F.lit(name).alias("field"), raw.alias("raw_value"), reason.alias("reason"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The most rows of ids and numbers that are broadcast on the strength of a count: a few megabytes.
 MAX_BROADCAST_ROWS = 200_000
+# What Spark reads in one task by default.
+_SPLIT_BYTES = 128 * 2**20
 
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
@@ -47,7 +49,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Whether ``table`` is small enough to broadcast is left to Spark's own size check.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
@@ -59,6 +61,17 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
+def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal input that is costly to parse out to all cores, if its scan would leave some idle.
+
+    Markup and JSON compress so well that one file split can hold minutes of parsing. Input with
+    a split for every core is left where it is read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores, unique_key) if estimated_bytes < cores * _SPLIT_BYTES else rows
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and projections must not evaluate again.
 

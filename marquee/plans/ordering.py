@@ -119,8 +119,7 @@ def _index_by_sorting(rows: DataFrame, order: Order) -> DataFrame:
     place = F.col("_id").bitwiseAND(2**33 - 1)
     sizes = dict(frozen.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
-    offset = F.from_json(F.lit(str(list(offsets))), "array<bigint>")[partition]
-    return frozen.withColumn("_index", offset + place).drop("_id")
+    return frozen.withColumn("_index", F.lit(list(offsets))[partition] + place).drop("_id")
 
 
 def _restart_in_groups(indexed: DataFrame, within: Sequence[str], name: str) -> DataFrame:

@@ -12,8 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -43,10 +42,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, count: Column | None = None) -> tuple[DataFrame, int]:
-    """:func:`materialize`, with the number of rows or another ``count`` taken in the same pass."""
-    observation = Observation()
-    measure = F.count("*") if count is None else count
-    return materialize(rows.observe(observation, measure.alias("n"))), observation.get["n"] or 0
+    """:func:`materialize`, together with the number of rows or another ``count`` over them."""
+    frozen = materialize(rows)
+    return frozen, frozen.count() if count is None else frozen.agg(count).first()[0] or 0
 
 
 @contextmanager
@@ -56,9 +54,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Unlike :func:`materialize` this leaves no files behind, which matters to a stream that runs
     for months. Blocks lost with an executor are recomputed from their lineage.
     """
-    rows.persist()
-    try:
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

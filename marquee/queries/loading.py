@@ -15,7 +15,7 @@ from marquee.plans.keyed import last_per
 from marquee.plans.workspace import new_folder
 from marquee.queries._columns import CHART_COLUMNS, shown
 from marquee.schemas import WEEK_KEY
-from marquee.sources.tables import read_docs, read_table, read_tables
+from marquee.sources.tables import read_docs, read_table, read_tables, table_path
 
 
 def refresh_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -133,4 +133,4 @@ def upsert_release_table(spark: SparkSession, data_dir: str, output: str = "") -
 
 
 def _store(spark: SparkSession, data_dir: str, output: str) -> Store:
-    return Store.holding(read_docs(spark, data_dir), output or new_folder(spark))
+    return Store.adopting(spark, table_path(data_dir, "week_docs"), output or new_folder(spark))

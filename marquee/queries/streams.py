@@ -10,7 +10,7 @@ from marquee.jobs.store import Store
 from marquee.plans.workspace import new_folder
 from marquee.queries._columns import CHART_COLUMNS, shown
 from marquee.schemas import WEEK_KEY
-from marquee.sources.tables import read_docs, stream_table
+from marquee.sources.tables import read_docs, stream_table, table_path
 from marquee.streaming import charts, enrichment, reports
 from marquee.streaming.running import drain
 
@@ -51,7 +51,7 @@ def stream_release_ranking(spark: SparkSession, data_dir: str, output: str = "")
 
 def stream_enrich(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Apply arriving release items to a store that starts out holding ``week_docs``."""
-    store = Store.holding(read_docs(spark, data_dir), output or new_folder(spark))
+    store = Store.adopting(spark, table_path(data_dir, "week_docs"), output or new_folder(spark))
     drain(enrichment.start_enriching(stream_table(spark, data_dir, "release_items"), store))
     return shown(
         store.read().withColumnRenamed("release_item_id", "item_id"),

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Let Spark drop its checkpoint files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column operation costs some twenty calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 

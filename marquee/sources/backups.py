@@ -1,7 +1,7 @@
 """Backups of the store: one JSON document per line, announced by a count file."""
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from marquee.functions.parsing import parse_count_file
 from marquee.functions.strict_json import parse_json_object
-from marquee.plans.keyed import computed_once, lookup
+from marquee.plans.keyed import computed_once, lookup, spread_if_small
 from marquee.schemas import DOUBLE, REQUIRED_COLUMNS, TEXT, WEEK_DOCS, record
 from marquee.sources.files import create_text, read_text
 
@@ -20,11 +20,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is valid if it is one complete JSON object, each known key holds null or a value of
     its column's type, and no required column is null. Unknown keys are ignored.
     """
-    loose = F.col("_loose")
-    complete = [loose[name].try_cast("string").isNotNull() for name in REQUIRED_COLUMNS]
-    valid = reduce(operator.and_, [*complete, *_type_checks(loose, WEEK_DOCS)])
-    parsed = computed_once(lines, "_loose", parse_json_object(F.col("line"), _loosened(WEEK_DOCS)))
-    return computed_once(parsed, "document", F.when(valid, loose.try_cast(WEEK_DOCS))).drop("_loose")
+    loose = parse_json_object(F.col("line"), _loosened(WEEK_DOCS))
+    parsed = computed_once(spread_if_small(lines, "line_id"), "_loose", loose)
+    return computed_once(parsed, "document", _checked_document("_loose")).drop("_loose")
 
 
 def backup_status(backup_files: DataFrame) -> DataFrame:
@@ -100,6 +98,15 @@ def _loosened(kind: DataType) -> DataType:
     return VariantType() if kind in (TEXT, DOUBLE) else kind
 
 
+@cache
+def _checked_document(column: str) -> Column:
+    """The loosened document in ``column`` with its declared types; null if it does not fit them."""
+    loose = F.col(column)
+    complete = [loose[name].try_cast("string").isNotNull() for name in REQUIRED_COLUMNS]
+    valid = reduce(operator.and_, [*complete, *_type_checks(loose, WEEK_DOCS)])
+    return F.when(valid, loose.try_cast(WEEK_DOCS))
+
+
 def _type_checks(value: Column, kind: DataType, name: str = "") -> list[Column]:
     """Conditions that hold if every variant inside a loosened value has its declared type."""
     if isinstance(kind, StructType):

@@ -10,6 +10,14 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """An existing path in a form that does not depend on the working directory."""
+    system, located = _locate(spark, path)
+    if not system.exists(located):
+        raise FileNotFoundError(path)
+    return system.makeQualified(located).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
     system, located = _locate(spark, folder)

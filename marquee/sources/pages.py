@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from marquee.functions.strict_json import parse_json_object
 from marquee.functions.urls import chart_year, link_subject, page_subject, person_id
-from marquee.plans.keyed import computed_once, last_per, lookup
+from marquee.plans.keyed import computed_once, last_per, lookup, spread_if_small
 from marquee.schemas import BIGINT, TEXT, record
 from marquee.sources import markup
 
@@ -196,12 +196,7 @@ def _pieces(pages: DataFrame, read: Callable, pieces: StructType) -> DataFrame:
     fetched = pages.where(F.col("html").isNotNull()).select(
         "page_id", "url", F.col("html").cast("binary").alias("html")
     )
-    # Pages compress so well that a few small files can hold minutes of parsing. Input with a
-    # file for every core is parsed where it is read, without shuffling the markup.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if len(pages.inputFiles()) < cores:
-        fetched = fetched.repartition(cores, "page_id")
-    found = fetched.mapInArrow(
+    found = spread_if_small(fetched, "page_id").mapInArrow(
         partial(markup.read_batches, read, to_arrow_type(pieces)),
         record(page_id=BIGINT, url=TEXT, pieces=pieces),
     )

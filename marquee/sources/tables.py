@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.schemas import TABLES
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -3,12 +3,16 @@
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.sources.files import create_text, list_names, read_text
+from marquee.sources.files import create_text, full_path, list_names, read_text
+
+# Values of the partition column; ``None`` stands for the whole table.
+Partitions = Collection[int] | None
 
 
 class VersionedTable:
@@ -27,29 +31,36 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = folder
-        versions = list_names(spark, f"{folder}/versions")
-        self.version = int(versions[-1].removesuffix(".json")) if versions else 0
-        current = json.loads(read_text(spark, self._listing(self.version))) if versions else {}
-        self.partition_by = current.get("partition_by", partition_by)
-        self._schema = StructType.fromJson(current["schema"]) if versions else None
-        self._parts = current.get("parts", [])
+        self.version = 0
+        self._state = {"partition_by": partition_by, "parts": [], "adopted": None, "superseded": []}
+        if versions := list_names(spark, f"{folder}/versions"):
+            self.version = int(versions[-1].removesuffix(".json"))
+            self._state = json.loads(read_text(spark, f"{folder}/versions/{versions[-1]}"))
+        self.partition_by = self._state["partition_by"]
 
     def exists(self) -> bool:
         """Whether anything has been committed, if only an empty table."""
         return self.version > 0
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The table's rows, or only those of the given partitions."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        parts = self._parts if partitions is None else self._parts_in(partitions)
-        if not parts:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        reader = self.spark.read.schema(self._schema).option("basePath", f"{self.folder}/data")
-        rows = reader.parquet(*(f"{self.folder}/data/{part}" for part in parts))
-        return rows.select(*self._schema.names)
-
-    def stacked_on(self, rows: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._state["schema"])
+        pieces = []
+        if parts := self._parts_in(partitions):
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
+            pieces.append(reader.parquet(*(f"{self.folder}/data/{part}" for part in parts)))
+        if self._state["adopted"]:
+            partition = F.col(self.partition_by)
+            adopted = self.spark.read.schema(schema).parquet(self._state["adopted"])
+            current = adopted.where(~partition.isin(self._state["superseded"]))
+            pieces.append(current if partitions is None else current.where(partition.isin(*partitions)))
+        if not pieces:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return reduce(DataFrame.union, (piece.select(*schema.names) for piece in pieces))
+
+    def stacked_on(self, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
         """``rows`` together with what the table holds so far, which may be nothing."""
         return rows.unionByName(self.read(partitions)) if self.exists() else rows
 
@@ -62,51 +73,60 @@ class VersionedTable:
         if not self.exists():
             self.append(rows)
 
+    def adopt(self, path: str, schema: StructType) -> None:
+        """Start a partitioned table with the Parquet data at ``path``, unless it exists already.
+
+        The data is read where it lies, and must stay unchanged. Partitions move into the table's
+        own folder as they are replaced.
+        """
+        if not self.exists():
+            self._commit(schema=schema.jsonValue(), adopted=full_path(self.spark, path))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
-        self._commit(self._parts + self._write(rows))
+        self._write(rows, keeping=self._state["parts"])
 
-    def append_missing(
-        self, rows: DataFrame, keys: Sequence[str], partitions: Collection[int] | None = None
-    ) -> None:
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions = None) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
         self.append(rows.join(self.read(partitions), list(keys), "left_anti") if self.exists() else rows)
 
-    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
-        replaced = set(self._parts if partitions is None else self._parts_in(partitions))
-        self._commit([part for part in self._parts if part not in replaced] + self._write(rows))
+        if partitions is None:
+            self._write(rows, keeping=[], adopted=None)
+        else:
+            others = set(self._state["parts"]) - set(self._parts_in(partitions))
+            superseded = sorted({*self._state["superseded"], *partitions})
+            self._write(rows, keeping=sorted(others), superseded=superseded)
 
     def unused_folders(self) -> list[str]:
         """Data that only older versions or stopped jobs refer to, for a retention policy."""
         commits = list_names(self.spark, f"{self.folder}/data")
         stored = {part for commit in commits for part in self._parts_of(commit)}
-        return sorted(f"{self.folder}/data/{part}" for part in stored - set(self._parts))
+        return sorted(f"{self.folder}/data/{part}" for part in stored - set(self._state["parts"]))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        if not self.exists():
-            self._schema = rows.schema.toNullable()
+    def _write(self, rows: DataFrame, keeping: list[str], **changes) -> None:
+        schema = self._state.get("schema") or rows.schema.toNullable().jsonValue()
         commit = f"commit=v{self.version + 1}-{uuid.uuid4().hex}"
         layout = [self.partition_by] if self.partition_by else []
         # Rebalancing merges small partitions into few files and splits large ones over tasks.
-        sized = rows.select(*self._schema.names).hint("rebalance", *layout)
+        sized = rows.select(*StructType.fromJson(schema).names).hint("rebalance", *layout)
         sized.write.partitionBy(*layout).parquet(f"{self.folder}/data/{commit}")
-        return self._parts_of(commit)
+        self._commit(schema=schema, parts=keeping + self._parts_of(commit), **changes)
+
+    def _commit(self, **changes) -> None:
+        state = self._state | changes
+        create_text(self.spark, f"{self.folder}/versions/{self.version + 1:012d}.json", json.dumps(state))
+        self.version += 1
+        self._state = state
 
     def _parts_of(self, commit: str) -> list[str]:
         if not self.partition_by:
             return [commit]
         return [f"{commit}/{name}" for name in list_names(self.spark, f"{self.folder}/data/{commit}")]
 
-    def _parts_in(self, partitions: Collection[int]) -> list[str]:
+    def _parts_in(self, partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return self._state["parts"]
         endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
-        return [part for part in self._parts if part.endswith(endings)]
-
-    def _commit(self, parts: list[str]) -> None:
-        listing = {"schema": self._schema.jsonValue(), "partition_by": self.partition_by, "parts": parts}
-        create_text(self.spark, self._listing(self.version + 1), json.dumps(listing))
-        self.version += 1
-        self._parts = parts
-
-    def _listing(self, version: int) -> str:
-        return f"{self.folder}/versions/{version:012d}.json"
+        return [part for part in self._state["parts"] if part.endswith(endings)]

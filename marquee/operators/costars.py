@@ -54,7 +54,7 @@ def costar_distance(docs: DataFrame) -> DataFrame:
 
 
 def costar_influence(
-    docs: DataFrame, iterations: int = 20, damping: float = 0.85, small_cast: int = 16
+    docs: DataFrame, iterations: int = 20, damping: float = 0.85, small_cast: int = 64
 ) -> DataFrame:
     """PageRank of the main actors, where two actors are linked once however many films they share.
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from marquee.plans.keyed import lookup
 from marquee.plans.workspace import materialize
 
-# Session setting: the most rows of one group that a single task may be given to sort.
+# Session setting: the most rows of one group that a single task may be given to sort. Unset, it
+# is a quarter of an average task's rows, and at least what any task sorts in a moment.
 MAX_GROUP_ROWS = "spark.marquee.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+_HARMLESS_ROWS = 50_000
 
 Order = Sequence[str | Column]
 
@@ -101,9 +102,10 @@ def position_in(within: Sequence[str], order: Order) -> Column:
 def _groups_are_small(rows: DataFrame, within: Sequence[str]) -> bool:
     if not within:
         return False
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = rows.groupBy(*within).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > limit).isEmpty()
+    settings = rows.sparkSession.conf
+    largest, total = rows.groupBy(*within).count().agg(F.max("count"), F.sum("count")).first()
+    fair_share = (total or 0) // (4 * int(settings.get("spark.sql.shuffle.partitions")))
+    return (largest or 0) <= int(settings.get(MAX_GROUP_ROWS, None) or max(fair_share, _HARMLESS_ROWS))
 
 
 def _index_by_sorting(rows: DataFrame, order: Order) -> DataFrame:

@@ -77,8 +77,7 @@ def parse_running_time(text: Column) -> Column:
     """Minutes from ``'1 hr 45 min'``, ``'2 hr'`` or ``'45 min'``."""
     packed = _without(text, " ")
     hours, minutes = (
-        F.coalesce(F.regexp_extract(packed, _DURATION, group).try_cast("int"), F.lit(0))
-        for group in (1, 2)
+        F.concat(F.lit("0"), F.regexp_extract(packed, _DURATION, group)).cast("int") for group in (1, 2)
     )
     return F.when(packed.rlike(_DURATION), hours * 60 + minutes)
 
@@ -87,7 +86,7 @@ def parse_release_date(text: Column) -> Column:
     """The date in ``'Jan 5, 2021'``, whatever the session's date parser settings are."""
     name, day, year = (F.regexp_extract(text, _DATE, group) for group in (1, 2, 3))
     month = F.find_in_set(F.lower(name), F.lit(",".join(MONTHS)))
-    return F.concat_ws("-", year, month.cast("string"), day).try_cast("date")
+    return F.when(month > 0, F.concat_ws("-", year, month.cast("string"), day).try_cast("date"))
 
 
 def parse_count_file(text: Column) -> Column:

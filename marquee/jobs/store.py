@@ -67,28 +67,34 @@ class Store:
         self.insert(add_position(rows, order).withColumn("doc_id", F.col("position") + last_id))
 
     def update(
-        self, changes: DataFrame, keys: Sequence[str], values: dict[str, Column], only_if: Column
+        self, changes: DataFrame, keys: Sequence[str], values: dict[str, Column], only_if: Column | None = None
     ) -> None:
         """Set ``values`` on the documents that match a row of ``changes`` and meet ``only_if``.
 
-        ``changes`` has one row per key, which the expressions see as the struct ``new``. Nulls
+        ``changes`` has one row per key, whose columns the expressions reach with :func:`new`. Nulls
         overwrite like any other value. Only the years that hold such a document are rewritten.
         """
-        new = F.struct(*(name for name in changes.columns if name not in keys))
-        applies = F.col("new").isNotNull() & only_if
-        with cached(changes) as kept:
-            keyed = kept.select(*keys, new.alias("new"))
-            years = self.documents.partitions_of(lookup(self.read(), keyed, keys).where(only_if))
-            if years:
-                rows = lookup(self.documents.read(years), keyed, keys, "left").withColumns(
-                    {name: F.when(applies, value).otherwise(F.col(name)) for name, value in values.items()}
-                )
-                self.documents.replace(rows, years)
+        with cached(changes):
+            keyed = changes.toDF(*(name if name in keys else f"new_{name}" for name in changes.columns))
+            years = self.documents.partitions_of(lookup(self.read(), keyed, keys, "left_semi", only_if))
+            if not years:
+                return
+            # Two joins instead of an outer one keep the bulky details out of the shuffle: the
+            # untouched documents meet only the keys, and the others leave their old values behind.
+            docs = self.documents.read(years)
+            untouched = lookup(docs, keyed, keys, "left_anti", only_if)
+            updated = lookup(docs, keyed, keys, "inner", only_if).withColumns(values)
+            self.documents.replace(untouched.union(updated.select(*docs.columns)), years)
+
+
+def new(name: str) -> Column:
+    """For :meth:`Store.update`: a column of the change that matches a document."""
+    return F.col(f"new_{name}")
 
 
 def supersedes(lineage_column: str) -> Column:
     """For :meth:`Store.update`: whether the new item arrived after the one a document carries."""
-    return F.coalesce(F.col("new.item_id") > F.col(lineage_column), F.lit(True))
+    return F.coalesce(new("item_id") > F.col(lineage_column), F.lit(True))
 
 
 def _as_stored(docs: DataFrame) -> DataFrame:

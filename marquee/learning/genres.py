@@ -1,54 +1,81 @@
 """Tell a film's genre from its plot summary, by naive Bayes.
 
-The model is a table of ``(word, genre, weight)``, so the vocabulary needs no limit and never
-has to fit on one machine. Weights are whole numbers, whose sums do not depend on row order.
+The model is a table with one row per word, so the vocabulary needs no limit and never has to
+fit on one machine. Weights are whole numbers, whose sums do not depend on the order of rows.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.learning.holdout import FIRST_TEST_YEAR, Evaluated
-from marquee.plans.keyed import last_per, lookup, winner
-from marquee.plans.workspace import materialize, materialize_counting
+from marquee.plans.keyed import last_per, lookup
+from marquee.plans.workspace import materialize
 
-# A word that every summary is given. Its weight is the genre's prior.
+# A word that every summary is given. Its counts are the films per genre, and its weights the prior.
 _PRIOR = ""
 _WEIGHT_UNITS = 1_000_000
 
 
-def learn_genres(films: DataFrame, background: float = 0.5) -> DataFrame:
-    """Word weights from films' ``summary`` and ``genres``. A film teaches each genre it lists.
+class GenreModel(NamedTuple):
+    """The training films of each genre in name order, and each ``word``'s ``weights`` in that order."""
+
+    films_per_genre: dict[str, int]
+    words: DataFrame
+
+
+def learn_genres(films: DataFrame, background: float = 0.5) -> GenreModel:
+    """Learn from films' ``summary`` and ``genres``. A film teaches each genre that it lists.
 
     A genre's word frequencies are mixed with a ``background`` share of the overall ones
-    (Jelinek-Mercer smoothing). A word never seen with a genre then weighs 0 and needs no row.
+    (Jelinek-Mercer smoothing), so a word that was never seen with a genre simply weighs 0.
     """
     is_prior = F.col("word") == _PRIOR
-    counts, n_words = materialize_counting(
+    counts = materialize(
         films.select(F.array_distinct("genres").alias("genres"), F.explode(_words()).alias("word"))
         .select("word", F.explode("genres").alias("genre"))
         .groupBy("word", "genre")
-        .agg(F.count("*").alias("n")),
-        F.sum(F.when(~is_prior, F.col("n"))),
+        .agg(F.count("*").alias("n"))
     )
-    by_word = counts.groupBy("word").agg(F.sum("n").alias("with_word"))
-    by_genre = counts.groupBy("genre").agg(F.sum(F.when(~is_prior, F.col("n"))).alias("in_genre"))
-    lift = F.col("n") / F.col("in_genre") * n_words / F.col("with_word")
-    weight = F.when(is_prior, F.ln("n")).otherwise(F.log1p(lift * (1 - background) / background))
-    return lookup(lookup(counts, by_word, ["word"]), by_genre, ["genre"]).select(
-        "word", "genre", F.round(weight * _WEIGHT_UNITS).cast("bigint").alias("weight")
+    sizes = counts.groupBy("genre").agg(
+        F.sum(F.when(is_prior, F.col("n"))).alias("films"),
+        F.sum(F.when(~is_prior, F.col("n")).otherwise(0)).alias("words"),
     )
+    genres = sorted(sizes.collect())
+    n_words = sum(genre.words for genre in genres)
 
+    def weight(name: Column, words_in_genre: Column) -> Column:
+        n = F.try_element_at("per_genre", name)
+        lift = F.try_divide(n, words_in_genre) / (F.col("n") / max(n_words, 1))
+        nats = F.when(is_prior, F.ln(n)).otherwise(F.log1p(lift * (1 - background) / background))
+        return F.coalesce(F.round(nats * _WEIGHT_UNITS).cast("bigint"), F.lit(0))
 
-def classify(films: DataFrame, model: DataFrame) -> DataFrame:
-    """``release_id`` and the genre ``predicted`` from the whole ``summary``; no rows without a model."""
-    words = films.select("release_id", F.explode(_words()).alias("word"))
-    return (
-        lookup(words, model, ["word"])
-        .groupBy("release_id", "genre")
-        .agg(F.sum("weight").alias("score"))
+    names = F.lit([genre.genre for genre in genres]).cast("array<string>")
+    lengths = F.lit([genre.words for genre in genres]).cast("array<bigint>")
+    words = counts.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("genre", "n"))).alias("per_genre"), F.sum("n").alias("n")
+    )
+    return GenreModel(
+        films_per_genre={genre.genre: genre.films for genre in genres},
+        words=words.select("word", F.zip_with(names, lengths, weight).alias("weights")),
+    )
+
+
+def classify(films: DataFrame, model: GenreModel) -> DataFrame:
+    """Add the genre ``predicted`` from each release's whole ``summary``; null if none was learned."""
+    names = list(model.films_per_genre)
+    if not names:
+        return films.withColumn("predicted", F.lit(None).cast("string"))
+    sums = F.array(*(F.expr(f"sum(weights[{place}])") for place in range(len(names))))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    predicted = (
+        lookup(films.select("release_id", F.explode(_words()).alias("word")), model.words, ["word"])
         .groupBy("release_id")
-        .agg(winner("genre", "score").alias("predicted"))
+        .agg(sums.alias("scores"))
+        .select("release_id", F.element_at(F.lit(names), best).alias("predicted"))
     )
+    return films.join(predicted, "release_id", "left")
 
 
 def predict_genres(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Evaluated:
@@ -56,27 +83,24 @@ def predict_genres(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> E
 
     The baseline always predicts the genre that most training releases list.
     """
-    described = docs.where(F.col("summary").isNotNull())
-    films = materialize(
-        last_per(described.select("release_id", "doc_id", "year", "genres", "summary"), ["release_id"], "doc_id")
-    ).withColumn("labelled", F.coalesce(F.array_size("genres") > 0, F.lit(False)))
+    described = docs.select("release_id", "doc_id", "year", "genres", "summary").dropna(subset=["summary"])
+    labelled = F.coalesce(F.array_size("genres") > 0, F.lit(False))
+    films = materialize(last_per(described, ["release_id"], "doc_id").withColumn("labelled", labelled))
     teaches = F.col("labelled") & (F.col("year") < first_test_year)
-    model = materialize(learn_genres(films.where(teaches)))
-    tested = films.where(~teaches)
-    labelled_genres = F.when(F.col("labelled"), F.col("genres"))
-    results = materialize(
-        tested.drop("summary")
-        .join(classify(tested, model), "release_id", "left")
-        .withColumn("hit", F.array_contains(labelled_genres, F.col("predicted")))
-    )
-    commonest = model.where(F.col("word") == _PRIOR).agg(winner("genre", "weight")).first()[0]
-    baseline_hit = F.array_contains(labelled_genres, F.lit(commonest).cast("string"))
+    model = learn_genres(films.where(teaches))
+    results = materialize(classify(films.where(~teaches), model).drop("summary"))
+
+    def is_hit(guess: Column) -> Column:
+        return F.when(F.col("labelled"), F.array_contains("genres", guess.cast("string")))
+
+    hit = is_hit(F.col("predicted"))
+    commonest = max(model.films_per_genre, key=model.films_per_genre.get, default=None)
     return Evaluated(
-        predictions=results.select("release_id", "labelled", "predicted", "hit"),
+        predictions=results.select("release_id", "labelled", "predicted", hit.alias("hit")),
         report=results.agg(
-            F.count("hit").alias("n_tested"),
-            F.avg(F.col("hit").cast("int")).alias("hit_rate"),
-            F.avg(baseline_hit.cast("int")).alias("baseline_hit_rate"),
+            F.count(hit).alias("n_tested"),
+            F.avg(hit.cast("int")).alias("hit_rate"),
+            F.avg(is_hit(F.lit(commonest)).cast("int")).alias("baseline_hit_rate"),
         ),
     )
 

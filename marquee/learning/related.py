@@ -6,20 +6,23 @@ counts by its rarity, ``ln(films / films that have it)``, and the score is the s
 
 The best suggestions are found exactly without comparing pairs. Every combination of a film's
 traits is a shelf, such as "this director, a comedy". Whatever film belongs among another's best
-``size`` is near the front of the shelf of all that the two share, because the films before it
-there score at least as much and win the tie. So only the front of each shelf is ever needed.
+is near the front of the shelf of all that the two share, because the films before it there score
+at least as much and win the tie. So only the front of each shelf is ever needed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.learning.genres import classify, learn_genres
 from marquee.operators.roles import is_enriched
 from marquee.plans.keyed import lookup
 from marquee.plans.ordering import best_first, top
-from marquee.plans.workspace import materialize, materialize_counting
+from marquee.plans.workspace import materialize
 
 FACETS = ("director", "actor", "genre", "theme")
+
+# A shelf is a hash of its traits, their summed weight, and one bit for each facet among them.
+_SHELF = ("shelf", "weight", "facets")
 _WEIGHT_UNITS = 1000
 
 
@@ -35,14 +38,9 @@ def film_traits(docs: DataFrame) -> DataFrame:
         )
         .select("release_id", "takings", "details.*")
     )
-    return films.join(classify(films, learn_genres(films)), "release_id", "left").select(
-        "release_id",
-        "takings",
-        _value_list(F.array("director_id")).alias("director"),
-        _value_list(F.col("leads")).alias("actor"),
-        _value_list(F.col("genres")).alias("genre"),
-        _value_list(F.array("predicted")).alias("theme"),
-    )
+    lists = (F.array("director_id"), F.col("leads"), F.col("genres"), F.array("predicted"))
+    traits = (F.array_distinct(values).alias(facet) for facet, values in zip(FACETS, lists, strict=True))
+    return classify(films, learn_genres(films)).select("release_id", "takings", *traits)
 
 
 def related_releases(traits: DataFrame, size: int = 5) -> DataFrame:
@@ -50,51 +48,59 @@ def related_releases(traits: DataFrame, size: int = 5) -> DataFrame:
 
     Ties go to the film with the higher takings, so a film without details gets the biggest hits.
     """
-    films, n_films = materialize_counting(traits)
-    shelved = materialize(_shelves(films, n_films))
-    fronts = top(shelved, best_first("takings", "release_id"), ["shelf"], size + 1).select(
-        "shelf", F.col("release_id").alias("related_id"), "takings"
+    shelved = _shelves(materialize(_weighted(materialize(traits))))
+    # One place more than wanted, since a film may stand at the front of its own shelf.
+    fronts = (
+        top(shelved, best_first("takings", "release_id"), _SHELF, size + 1)
+        .groupBy(*_SHELF)
+        .agg(F.collect_list(F.struct(F.col("release_id").alias("related_id"), "takings")).alias("front"))
+        .where(F.size("front") > 1)
     )
-    # The low bits of ``merit`` name the shelf's facets, so one numeric maximum also gives the reason.
+    # A full front alone supplies enough suggestions, so a film's lighter shelves cannot matter.
+    full_weight = F.when(F.size("front") > size, F.col("weight")).otherwise(0)
     candidates = (
-        lookup(shelved.drop("takings"), fronts, ["shelf"])
+        lookup(shelved.drop("takings"), fronts, _SHELF)
+        .withColumn("enough", F.max(full_weight).over(Window.partitionBy("release_id")))
+        .where(F.col("weight") >= F.col("enough"))
+        .select("release_id", "weight", "facets", F.inline("front"))
         .where(F.col("release_id") != F.col("related_id"))
         .groupBy("release_id", "related_id", "takings")
-        .agg(F.max("merit").alias("merit"))
-        .withColumn("score", F.shiftright("merit", len(FACETS)) / _WEIGHT_UNITS)
+        .agg((F.max("weight") / _WEIGHT_UNITS).alias("score"), F.bit_or("facets").alias("facets"))
     )
     best = top(candidates, [F.desc("score"), *best_first("takings", "related_id")], ["release_id"], size)
-    shared = (F.when(F.bit_get("merit", F.lit(bit)) == 1, facet) for bit, facet in enumerate(FACETS))
-    reason = F.coalesce(F.nullif(F.concat_ws(", ", *shared), F.lit("")), F.lit("popular"))
+    shared = (F.when(F.bit_get("facets", F.lit(bit)) == 1, facet) for bit, facet in enumerate(FACETS))
+    reason = F.when(F.col("facets") == 0, "popular").otherwise(F.concat_ws(", ", *shared))
     return best.select("release_id", "position", "related_id", "score", reason.alias("reason"))
 
 
-def _value_list(values: Column) -> Column:
-    return F.coalesce(F.array_distinct(F.array_compact(values)), F.array().cast("array<string>"))
-
-
-def _shelves(films: DataFrame, n_films: int) -> DataFrame:
-    """One row per film and choice of at most one value from each facet, with its ``merit``."""
+def _weighted(films: DataFrame) -> DataFrame:
+    """``films`` with a ``weight`` beside each value. A value that no other film has is dropped."""
     traits = films.unpivot(["release_id", "takings"], FACETS, "facet", "values").select(
         "release_id", "takings", "facet", F.explode_outer("values").alias("value")
     )
-    frequencies = traits.groupBy("facet", "value").agg(F.count("value").alias("n"))
-    # A value that only one film has relates it to nothing.
-    weighted = lookup(traits, frequencies.where(F.col("n") > 1), ["facet", "value"], "left")
-    weight = F.shiftleft(F.round(F.ln(n_films / F.col("n")) * _WEIGHT_UNITS).cast("bigint"), len(FACETS))
-
-    def options(bit: int, facet: str) -> Column:
-        chosen = F.struct("value", (weight + 2**bit).alias("merit"))
-        skipped = F.struct(F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("merit"))
-        own = F.collect_list(F.when((F.col("facet") == facet) & F.col("n").isNotNull(), chosen))
-        return F.array_append(own, skipped).alias(facet)
-
-    shelves = weighted.groupBy("release_id", "takings").agg(*(options(*it) for it in enumerate(FACETS)))
+    rarity = F.round(F.ln(films.count() / F.col("n")) * _WEIGHT_UNITS).cast("int")
+    weights = (
+        traits.groupBy("facet", "value")
+        .agg(F.count("value").alias("n"))
+        .where(F.col("n") > 1)
+        .select("facet", "value", F.struct("value", rarity.alias("weight")).alias("trait"))
+    )
+    lists = (F.collect_list(F.when(F.col("facet") == facet, F.col("trait"))).alias(facet) for facet in FACETS)
+    return lookup(traits, weights, ["facet", "value"], "left").groupBy("release_id", "takings").agg(*lists)
+
+
+def _shelves(films: DataFrame) -> DataFrame:
+    """One row per film and choice of at most one weighted value from each facet."""
     for facet in FACETS:
-        shelves = shelves.withColumn(facet, F.explode(facet))
-    return shelves.select(
+        films = films.withColumn(facet, F.explode(F.concat(facet, F.array(F.lit(None)))))
+
+    def chosen(bit: int, facet: str) -> Column:
+        return F.col(facet).isNotNull().cast("int") * 2**bit
+
+    return films.select(
         "release_id",
         "takings",
-        F.to_json(F.array(*(f"{facet}.value" for facet in FACETS))).alias("shelf"),
-        sum(F.col(f"{facet}.merit") for facet in FACETS).alias("merit"),
+        F.xxhash64(*(f"{facet}.value" for facet in FACETS)).alias("shelf"),
+        sum(F.coalesce(f"{facet}.weight", F.lit(0)) for facet in FACETS).alias("weight"),
+        sum(chosen(bit, facet) for bit, facet in enumerate(FACETS)).alias("facets"),
     )

@@ -98,7 +98,7 @@ def costar_influence(
             ((1 - damping) * even_share + damping * F.sum("amount")).alias("score")
         )
         if ensembles or iteration % 4 == 0:
-            scores = materialize(scores)
+            scores, _ = materialize_counting(scores)
     return scores
 
 

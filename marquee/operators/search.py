@@ -49,7 +49,7 @@ def search_directors(docs: DataFrame, pattern: str) -> DataFrame:
 def search_batch(docs: DataFrame, requests: DataFrame, block_size: int = 1000) -> DataFrame:
     """Answer every distinct logged search: how many texts and releases it finds, if it is valid.
 
-    Only distinct patterns meet distinct texts. The texts are packed into blocks of about
+    Only distinct patterns meet distinct texts. The texts are packed into blocks of up to about
     ``block_size``, and a pattern is sent to each block of its route. So neither side is
     broadcast, the work is spread evenly, and a pattern is compiled once per block.
     """
@@ -65,14 +65,12 @@ def search_batch(docs: DataFrame, requests: DataFrame, block_size: int = 1000) -
         F.col("valid") & ((F.col("argument") != "") | (F.col("route") == TITLE_ROUTE))
     )
     occurrences = materialize(_searchable_texts(docs))
-    matches = _match_blocks(runnable, occurrences.select("route", "text").distinct(), block_size)
+    is_text = F.col("release_id").isNull()
+    matches = _match_blocks(runnable, occurrences.where(is_text), block_size)
     found = (
         lookup(occurrences, matches, ["route", "text"])
         .groupBy("route", "argument")
-        .agg(
-            F.count_distinct("text").alias("n_texts"),
-            F.count_distinct("release_id").alias("n_releases"),
-        )
+        .agg(F.count_if(is_text).alias("n_texts"), F.count_distinct("release_id").alias("n_releases"))
     )
     return searches.join(found, ["route", "argument"], "left").withColumns(
         {name: F.when(F.col("valid"), F.coalesce(name, F.lit(0))) for name in ("n_texts", "n_releases")}
@@ -90,7 +88,7 @@ def _matching_people(entries: DataFrame, hit: list[str], pattern: str) -> DataFr
 
 
 def _searchable_texts(docs: DataFrame) -> DataFrame:
-    """The distinct ``(route, text, release_id)`` that searches look through."""
+    """``(route, text, release_id)``: each text once per release that holds it, and once with null."""
     return (
         docs.select("release_id", F.array("title"), "full_cast.name", F.array("director.name"))
         .toDF("release_id", *ROUTES)
@@ -98,14 +96,14 @@ def _searchable_texts(docs: DataFrame) -> DataFrame:
         .unpivot("release_id", ROUTES, "route", "texts")
         .select("route", F.explode("texts").alias("text"), "release_id")
         .where(F.col("text").isNotNull())
+        .withColumn("release_id", F.explode(F.array("release_id", F.lit(None))))
         .distinct()
     )
 
 
 def _match_blocks(searches: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
     """``(route, argument, text)`` for every text in which a search's pattern is found."""
-    n_texts = texts.agg(F.approx_count_distinct("text")).first()[0]
-    n_blocks = n_texts // block_size + 1
+    n_blocks = texts.count() // block_size + 1
     block = F.pmod(F.hash("text"), F.lit(n_blocks)).alias("block")
     blocks = texts.groupBy("route", block).agg(F.collect_list("text").alias("texts"))
     visits = searches.select(

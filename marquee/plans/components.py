@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans.keyed import lookup
-from marquee.plans.workspace import materialize
+from marquee.plans.workspace import materialize, materialize_counting
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,11 +49,12 @@ def _roots(edges: DataFrame) -> DataFrame:
     """``(node, parent)`` for every node on an edge, with one parent per component."""
     passes = []
     for seed in count():
-        links = edges.where(F.col("node") != F.col("other")).distinct()
-        hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns})
-        stars = materialize(hashed.mapInPandas(_flatten, hashed.drop("node_hash").schema))
-        if passes and stars.isEmpty():
+        links, n_links = materialize_counting(edges.where(F.col("node") != F.col("other")))
+        if passes and not n_links:
             break
+        hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns}
+        hashed = links.distinct().withColumns(hashes)
+        stars = materialize(hashed.mapInPandas(_flatten, hashed.drop("node_hash").schema))
         nearest = F.min_by("other", F.struct("other_hash", "other"))
         passes.append(materialize(stars.groupBy("node").agg(nearest.alias("parent"))))
         edges = _follow(_follow(stars.drop("other_hash"), "node", passes[-1]), "other", passes[-1])

@@ -40,7 +40,9 @@ def set_fingerprint(member: str) -> Column:
     return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", only_if: Column | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``table`` that has few rows per key.
 
     Null matches null. The null-safe comparison has a second purpose: adaptive execution only
@@ -50,7 +52,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     theirs = {key: f"_their_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+    matches = same if only_if is None else same & only_if
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:

@@ -42,9 +42,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, count: Column | None = None) -> tuple[DataFrame, int]:
-    """:func:`materialize`, together with the number of rows or another ``count`` over them."""
-    frozen = materialize(rows)
-    return frozen, frozen.count() if count is None else frozen.agg(count).first()[0] or 0
+    """:func:`materialize` for loops, together with the number of rows or another ``count`` over them.
+
+    A plain checkpoint inherits the planner's size estimate, which every join multiplies. After a
+    dozen iterations that number has millions of digits and planning takes minutes. Counting a
+    cached copy first replaces the estimate with the true size.
+    """
+    with cached(rows):
+        counted = rows.count() if count is None else rows.agg(count).first()[0] or 0
+        return materialize(rows), counted
 
 
 @contextmanager

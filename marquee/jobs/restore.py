@@ -26,7 +26,7 @@ def restore_backups(store: Store, backup_files: DataFrame, backup_lines: DataFra
         invalid = lines.where(~is_valid).drop("document")
         run_together(
             store.spark,
-            lambda: quarantine(invalid, store.folder, "backup_lines", ["line_id"]),
+            lambda: quarantine(invalid, store.folder, "backup_lines", ["backup_id", "line_id"]),
             lambda: store.insert(new),
         )
     count = F.when(F.col("action").isNotNull(), F.col("announced_count")).otherwise(F.col("local_count"))

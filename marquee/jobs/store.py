@@ -67,7 +67,11 @@ class Store:
         self.insert(add_position(rows, order).withColumn("doc_id", F.col("position") + last_id))
 
     def update(
-        self, changes: DataFrame, keys: Sequence[str], values: dict[str, Column], only_if: Column | None = None
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        values: dict[str, Column],
+        only_if: Column | None = None,
     ) -> None:
         """Set ``values`` on the documents that match a row of ``changes`` and meet ``only_if``.
 

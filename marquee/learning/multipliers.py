@@ -95,9 +95,8 @@ def _evaluate(model: _Model, examples: DataFrame, keys: list[str], first_test_ye
     The reported errors are mean absolute differences of logarithms.
     """
     shown = [*keys, "takings", "actual"]
-    examples = materialize(
-        examples.selectExpr(*shown, "year", "ln(actual / takings) AS label", f"{_features(model)} AS features")
-    )
+    inputs = ["year", "ln(actual / takings) AS label", f"{_features(model)} AS features"]
+    examples = materialize(examples.selectExpr(*shown, *inputs))
     training = examples.where(F.col("year") < first_test_year)
     n_training, constant = training.selectExpr("count(*)", model.baseline).first()
     label = _fit(training, model.usual_range) if n_training else F.lit(0.0)

@@ -3,14 +3,15 @@
 Their windows run over one row per week of a release, so the calendar bounds them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marquee.functions.periods import chart_week, iso_year, week_start
+from marquee.functions.periods import chart_week, iso_week_start, iso_year, week_start
 from marquee.operators.quality import latest_weeks
 from marquee.plans.keyed import lookup
 from marquee.plans.ordering import add_position, best_first
 from marquee.plans.workspace import materialize
+from marquee.schemas import WEEK_KEY
 
 
 def weekly_metrics(reports: DataFrame) -> DataFrame:
@@ -29,13 +30,7 @@ def weekly_metrics(reports: DataFrame) -> DataFrame:
         F.sum("takings").alias("takings"), F.count_distinct("cinema_id").alias("screens")
     )
     ranked = add_position(materialize(weeks), best_first("takings", "release_id"), ["monday"], "rank")
-    run = Window.partitionBy("release_id").orderBy("monday")
-
-    def last_week(name: str) -> Column:
-        adjacent = F.datediff("monday", F.lag("monday").over(run)) == 7
-        return F.when(adjacent, F.lag(name).over(run))
-
-    change = (F.col("takings") - last_week("takings")) * 100.0
+    run = _run()
     return ranked.select(
         "release_id",
         iso_year(F.col("monday")).alias("year"),
@@ -45,9 +40,9 @@ def weekly_metrics(reports: DataFrame) -> DataFrame:
         F.sum("takings").over(run).alias("takings_cumul"),
         "rank",
         (F.datediff("monday", F.min("monday").over(run)) / 7 + 1).cast("int").alias("n_weeks"),
-        last_week("rank").alias("rank_last_week"),
-        (F.col("screens") - last_week("screens")).alias("screens_diff"),
-        F.try_divide(change, last_week("takings")).alias("takings_diff_pct"),
+        _last_week("rank").alias("rank_last_week"),
+        (F.col("screens") - _last_week("screens")).alias("screens_diff"),
+        _takings_change_pct().alias("takings_diff_pct"),
     )
 
 
@@ -81,3 +76,43 @@ def release_runs(docs: DataFrame) -> DataFrame:
         .withColumn("charts_missed", F.row_number().over(release.orderBy("charts_missed")))
         .withColumnRenamed("charts_missed", "run_no")
     )
+
+
+def chart_inconsistencies(docs: DataFrame, tolerance_pct: float = 0.1) -> DataFrame:
+    """Where a chart's comparison with last week does not follow from the stored last week.
+
+    That is the trace of a week whose figures were revised after it was loaded. One row per
+    document and ``field``, with the ``published`` and the ``recomputed`` value.
+    """
+    recomputed = {
+        "rank_last_week": F.nullif(_last_week("rank"), F.lit(0)),
+        "screens_diff": F.col("screens") - _last_week("screens"),
+        "takings_diff_pct": _takings_change_pct(),
+    }
+    comparisons = {
+        name: F.struct(name, value).cast("struct<published: double, recomputed: double>")
+        for name, value in recomputed.items()
+    }
+    return (
+        latest_weeks(docs, "rank", "screens", "takings", *recomputed)
+        .withColumn("monday", iso_week_start(F.col("year"), F.col("week")))
+        .withColumns(comparisons)
+        .unpivot(["doc_id", *WEEK_KEY], list(comparisons), "field", "values")
+        .select("doc_id", *WEEK_KEY, "field", "values.*")
+        .where(F.abs(F.col("published") - F.col("recomputed")) > tolerance_pct)
+    )
+
+
+def _run() -> WindowSpec:
+    return Window.partitionBy("release_id").orderBy("monday")
+
+
+def _last_week(name: str) -> Column:
+    """The release's value in the calendar week just before; null if it had no row then."""
+    adjacent = F.datediff("monday", F.lag("monday").over(_run())) == 7
+    return F.when(adjacent, F.lag(name).over(_run()))
+
+
+def _takings_change_pct() -> Column:
+    before = _last_week("takings")
+    return F.try_divide((F.col("takings") - before) * 100.0, before)

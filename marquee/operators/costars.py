@@ -30,9 +30,10 @@ def costar_distance(docs: DataFrame) -> DataFrame:
     frontier = source.withColumn("via_id", F.lit(None).cast("string"))
     levels: list[DataFrame] = []
     while True:
+        frontier = materialize(frontier.withColumn("distance", F.lit(len(levels))))
+        levels.append(frontier)
         # The frontier's credits bound both its own size and the number of releases it reaches.
-        frontier, n_credits = materialize_counting(frontier, F.sum("n_releases"))
-        levels.append(frontier.withColumn("distance", F.lit(len(levels))))
+        n_credits = frontier.agg(F.sum("n_releases")).first()[0]
         if not n_credits:
             break
         leaving = broadcast_if_few(frontier.select("actor_id"), n_credits)
@@ -61,11 +62,11 @@ def costar_influence(
     Casts of up to ``small_cast`` actors are stored as links, at most that many per credit.
     Larger casts pass their scores on as sums (see :class:`_Ensembles`), with the same result.
     """
-    members = materialize(cast_members(docs, "main_cast"))
+    members = cast_members(docs, "main_cast")
     sizes = members.groupBy("release_id").agg(F.count("*").alias("size"))
-    sized = lookup(members, sizes, ["release_id"])
-    in_large, n_in_large = materialize_counting(sized.where(F.col("size") > small_cast))
-    ensembles = _Ensembles(in_large) if n_in_large else None
+    sized = materialize(lookup(members, sizes, ["release_id"]))
+    in_large = sized.where(F.col("size") > small_cast)
+    ensembles = None if in_large.isEmpty() else _Ensembles(in_large)
 
     links = (
         sized.where(F.col("size").between(2, small_cast))
@@ -80,9 +81,8 @@ def costar_influence(
     counts = links.select("actor_id", F.lit(1).alias("amount"))
     if ensembles:
         counts = counts.unionByName(ensembles.costar_counts())
-    actors, n_actors = materialize_counting(
-        counts.groupBy("actor_id").agg(F.sum("amount").alias("n_costars"))
-    )
+    actors = materialize(counts.groupBy("actor_id").agg(F.sum("amount").alias("n_costars")))
+    n_actors = actors.count()
     # Each link carries its receiver's number of co-stars, which saves a join in every iteration.
     routes = materialize(lookup(links, actors, ["actor_id"]))
 
@@ -97,8 +97,10 @@ def costar_influence(
         scores = received.groupBy("actor_id", "n_costars").agg(
             ((1 - damping) * even_share + damping * F.sum("amount")).alias("score")
         )
-        if ensembles or iteration % 4 == 0:
+        if ensembles:
             scores, _ = materialize_counting(scores)
+        elif iteration % 5 == 0:
+            scores = materialize(scores)
     return scores
 
 

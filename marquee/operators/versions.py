@@ -24,8 +24,8 @@ def film_versions(docs: DataFrame) -> DataFrame:
         {"component": "film_id", "component_size": "n_versions"}
     )
     releases = docs.groupBy("release_id").agg(F.max("takings_cumul").alias("takings"))
-    takings = films.join(releases, "release_id").groupBy("film_id").agg(F.sum("takings").alias("film_takings"))
-    return lookup(films, takings, ["film_id"])
+    by_film = films.join(releases, "release_id").groupBy("film_id")
+    return lookup(films, by_film.agg(F.sum("takings").alias("film_takings")), ["film_id"])
 
 
 def similar_casts(docs: DataFrame, threshold: float = 0.5, min_size: int = 3) -> DataFrame:

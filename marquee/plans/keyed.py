@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of ids and numbers that are broadcast on the strength of a count: a few megabytes.
-MAX_BROADCAST_ROWS = 200_000
+# Session setting: the most rows of ids and numbers that are broadcast on the strength of a count.
+MAX_BROADCAST_ROWS = "spark.marquee.maxBroadcastRows"
+_ABOUT_TEN_MEGABYTES = "200000"
 # What Spark reads in one task by default.
 _SPLIT_BYTES = 128 * 2**20
 
@@ -61,7 +62,8 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
 
     Spark would find out by itself, but only after it has begun to shuffle the other side too.
     """
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, _ABOUT_TEN_MEGABYTES))
+    return F.broadcast(rows) if at_most <= limit else rows
 
 
 def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:

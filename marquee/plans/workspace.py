@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -41,16 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame, count: Column | None = None) -> tuple[DataFrame, int]:
-    """:func:`materialize` for loops, together with the number of rows or another ``count`` over them.
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` that also counts the rows and tells the planner their true size.
 
-    A plain checkpoint inherits the planner's size estimate, which every join multiplies. After a
-    dozen iterations that number has millions of digits and planning takes minutes. Counting a
-    cached copy first replaces the estimate with the true size.
+    A plain checkpoint inherits the planner's estimate. In a loop that joins a result with itself
+    the estimate is squared every time, until it has millions of digits and planning takes minutes.
     """
     with cached(rows):
-        counted = rows.count() if count is None else rows.agg(count).first()[0] or 0
-        return materialize(rows), counted
+        n_rows = rows.count()
+        return materialize(rows), n_rows
 
 
 @contextmanager

@@ -60,9 +60,9 @@ def assemble_release_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return shown(
         items,
-        *("release_id", "title_id", "title", "rating", "genres", "release_date", "running_time"),
-        *("total_domestic", "total_world", "summary", "poster", "country_origin", "budget"),
-        *("director_name", "director_id", "n_cast", "n_main"),
+        "release_id", "title_id", "title", "rating", "genres", "release_date", "running_time",
+        "total_domestic", "total_world", "summary", "poster", "country_origin", "budget",
+        "director_name", "director_id", "n_cast", "n_main",
     )
 
 
@@ -79,8 +79,8 @@ def clean_release_items(spark: SparkSession, data_dir: str, output: str = "") ->
     quarantine(rejected, output or new_folder(spark), "release_items")
     return shown(
         valid,
-        *("item_id", "release_id", "title", "rating", "release_date", "running_time", "genres"),
-        *("total_domestic", "total_world", "budget", "country_origin", "summary", "poster"),
+        "item_id", "release_id", "title", "rating", "release_date", "running_time", "genres",
+        "total_domestic", "total_world", "budget", "country_origin", "summary", "poster",
     )
 
 

@@ -57,8 +57,8 @@ def enrich_from_pages(spark: SparkSession, data_dir: str, output: str = "") -> D
     enrich.enrich_from_pages(store, *fetched)
     return shown(
         store.read().withColumn("updated", F.col("release_page_id").isNotNull()),
-        *("doc_id", "release_id", "updated", "title", "rating", "running_time", "genres"),
-        *("total_domestic", "director_name", "n_cast", "n_main"),
+        "doc_id", "release_id", "updated", "title", "rating", "running_time", "genres",
+        "total_domestic", "director_name", "n_cast", "n_main",
     )
 
 
@@ -82,8 +82,8 @@ def apply_enrichment(spark: SparkSession, data_dir: str, output: str = "") -> Da
     enrich.apply_release_items(store, read_table(spark, data_dir, "release_items"))
     return shown(
         store.read().withColumnRenamed("release_item_id", "item_id"),
-        *("doc_id", "release_id", "item_id", "title", "rating", "budget", "genres"),
-        *("total_domestic", "director_name", "n_cast", "n_main"),
+        "doc_id", "release_id", "item_id", "title", "rating", "budget", "genres",
+        "total_domestic", "director_name", "n_cast", "n_main",
     )
 
 
@@ -101,7 +101,7 @@ def merge_chart_items(spark: SparkSession, data_dir: str, output: str = "") -> D
         *WEEK_KEY,
         action.alias("action"),
         F.col("merged_item_id").alias("item_id"),
-        *("title", "takings", "takings_cumul", "screens", "distributor", "total_domestic"),
+        "title", "takings", "takings_cumul", "screens", "distributor", "total_domestic",
     )
 
 
@@ -110,8 +110,8 @@ def split_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFra
     store = SplitStore.holding(read_docs(spark, data_dir), output or new_folder(spark))
     return shown(
         store.documents(),
-        *("doc_id", *WEEK_KEY, "takings", "title", "total_domestic"),
-        *("director_name", "asof_year", "asof_week"),
+        "doc_id", *WEEK_KEY, "takings", "title", "total_domestic",
+        "director_name", "asof_year", "asof_week",
     )
 
 
@@ -127,8 +127,8 @@ def upsert_release_table(spark: SparkSession, data_dir: str, output: str = "") -
     )
     return shown(
         store.releases.read().join(before, "release_id", "left").withColumn("action", action),
-        *("release_id", "action", "item_id", "title", "rating", "total_domestic", "total_world"),
-        *("director_name", "asof_year", "asof_week"),
+        "release_id", "action", "item_id", "title", "rating", "total_domestic", "total_world",
+        "director_name", "asof_year", "asof_week",
     )
 
 

@@ -6,6 +6,7 @@ carries on with the files that were added to the input since.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
 from marquee.plans.workspace import new_folder
 from marquee.queries._columns import CHART_COLUMNS, shown
@@ -36,8 +37,8 @@ def stream_chart_pages(spark: SparkSession, data_dir: str, output: str = "") ->
     folder = output or new_folder(spark)
     drain(charts.start_replacing_charts(stream_table(spark, data_dir, "chart_pages"), folder))
     return charts.read_current_charts(spark, folder).select(
-        *("url", "row_no", "page_id", *WEEK_KEY, "rank", "title"),
-        *("takings", "takings_cumul", "distributor"),
+        "url", "row_no", "page_id", *WEEK_KEY, "rank", "title",
+        "takings", "takings_cumul", "distributor",
     )
 
 
@@ -55,8 +56,19 @@ def stream_enrich(spark: SparkSession, data_dir: str, output: str = "") -> DataF
     drain(enrichment.start_enriching(stream_table(spark, data_dir, "release_items"), store))
     return shown(
         store.read().withColumnRenamed("release_item_id", "item_id"),
-        *("doc_id", "release_id", "item_id", "title", "rating", "total_domestic", "total_world"),
-        *("director_name", "n_cast"),
+        "doc_id", "release_id", "item_id", "title", "rating", "total_domestic", "total_world",
+        "director_name", "n_cast",
+    )
+
+
+def stream_upsert_releases(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Keep the release table of a split store current, without rewriting any weekly row."""
+    store = SplitStore.holding(read_docs(spark, data_dir), output or new_folder(spark))
+    drain(enrichment.start_upserting_releases(stream_table(spark, data_dir, "release_items"), store))
+    return shown(
+        store.releases.read(),
+        "release_id", "item_id", "title", "rating", "total_domestic", "total_world",
+        "director_name", "asof_year", "asof_week",
     )
 
 

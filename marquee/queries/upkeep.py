@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.jobs.publish import publish
 from marquee.jobs.quarantine import quarantine
-from marquee.operators import cleaning, incremental, quality
+from marquee.operators import charts, cleaning, crawl_health, incremental, quality
 from marquee.operators.roles import is_enriched
 from marquee.plans.workspace import materialize, new_folder
 from marquee.queries._columns import shown
@@ -20,7 +20,7 @@ def dump_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFram
     backups.write_backup(read_docs(spark, data_dir), folder)
     return shown(
         backups.read_backup(spark, folder).withColumn("unscored", F.isnan("rating")),
-        *("doc_id", *WEEK_KEY, "title", "takings", "genres"),
+        "doc_id", *WEEK_KEY, "title", "takings", "genres",
         is_enriched().alias("enriched"),
         "unscored",
         "n_cast",
@@ -36,14 +36,14 @@ def read_backups(spark: SparkSession, data_dir: str, output: str = "") -> DataFr
     lines = materialize(
         shown(
             parsed.select("*", "document.*", F.col("document").isNotNull().alias("valid")),
-            *("line_id", "backup_id", "valid", "doc_id", *WEEK_KEY, "title", "takings", "genres"),
+            "line_id", "backup_id", "valid", "doc_id", *WEEK_KEY, "title", "takings", "genres",
             F.when(valid, is_enriched()).alias("enriched"),
             "n_cast",
             F.when(~valid, F.col("line")).alias("line"),
         )
     )
     corrupt = lines.where(~valid).select("line_id", "backup_id", "line")
-    quarantine(corrupt, output or new_folder(spark), "backup_lines", ["line_id"])
+    quarantine(corrupt, output or new_folder(spark), "backup_lines", ["backup_id", "line_id"])
     return lines.drop("line")
 
 
@@ -57,6 +57,11 @@ def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return backups.completeness(*read_tables(spark, data_dir, "week_docs", "backup_files", "backup_lines"))
 
 
+def backup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backup lines that contradict the stored document, which a restore passes over."""
+    return backups.drift(*read_tables(spark, data_dir, "week_docs", "backup_lines"))
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored week, after which the next load begins."""
     return incremental.high_water_mark(read_docs(spark, data_dir))
@@ -86,6 +91,18 @@ def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.missing_weeks(read_docs(spark, data_dir), links)
 
 
+def unusable_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses to fetch again because their newest fetch failed or held nothing."""
+    fetched = {name: read_table(spark, data_dir, name) for name in crawl_health.EXTRACTORS}
+    return crawl_health.unusable_fetches(fetched)
+
+
+def enrichment_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing page or unreadable field that keeps each waiting release from being enriched."""
+    tables = read_tables(spark, data_dir, "week_docs", "release_pages", "title_pages", "credit_pages")
+    return crawl_health.enrichment_blockers(*tables)
+
+
 def dedup_weeks(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Write the documents without repeated weeks, and show what the repeats had added."""
     written = publish(quality.dedup_weeks(read_docs(spark, data_dir)), output or new_folder(spark))
@@ -99,6 +116,11 @@ def store_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_findings(read_docs(spark, data_dir))
 
 
+def chart_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published week-on-week figures that the stored week before does not bear out."""
+    return charts.chart_inconsistencies(read_docs(spark, data_dir))
+
+
 def enrichment_history(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Write when each release's title, rating and totals changed, which overwriting forgets."""
     items = cleaning.clean_release_items(read_table(spark, data_dir, "release_items"))

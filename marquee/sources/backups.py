@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 from marquee.functions.parsing import parse_count_file
 from marquee.functions.strict_json import parse_json_object
 from marquee.plans.keyed import computed_once, lookup, spread_if_small
-from marquee.schemas import DOUBLE, REQUIRED_COLUMNS, TEXT, WEEK_DOCS, record
+from marquee.schemas import BACKUP_FILES, DOUBLE, REQUIRED_COLUMNS, TEXT, WEEK_DOCS, record
 from marquee.sources.files import create_text, read_text
 
 
@@ -65,6 +65,23 @@ def completeness(docs: DataFrame, backup_files: DataFrame, lines: DataFrame) ->
     )
 
 
+def drift(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The valid backup lines that disagree with the stored document of their id, and in which columns.
+
+    A restore never overwrites, so these differences would otherwise go unnoticed.
+    """
+    backed_up = parse_lines(lines).select("line_id", "backup_id", "document.doc_id", "document")
+    differing = (
+        F.when(~F.col(name).eqNullSafe(F.col(f"document.{name}")), name) for name in WEEK_DOCS.names
+    )
+    return (
+        backed_up.join(docs.select(*WEEK_DOCS.names), "doc_id")
+        .withColumn("differing_columns", F.array_compact(F.array(*differing)))
+        .where(F.size("differing_columns") > 0)
+        .select("line_id", "backup_id", "doc_id", "release_id", "differing_columns")
+    )
+
+
 def write_backup(docs: DataFrame, folder: str, file_format: str = "parquet") -> None:
     """Write all documents to a new folder, as ``parquet`` or as restorable ``json`` lines.
 
@@ -80,6 +97,17 @@ def read_backup(spark: SparkSession, folder: str, file_format: str = "parquet")
     return spark.read.schema(WEEK_DOCS).format(file_format).load(f"{folder}/documents")
 
 
+def as_published(spark: SparkSession, folder: str, backup_id: int) -> tuple[DataFrame, DataFrame]:
+    """A ``json`` folder of :func:`write_backup` as the files and lines that a restore takes."""
+    count_file = [(backup_id, None, read_text(spark, f"{folder}/count.txt"), None)]
+    lines = spark.read.text(f"{folder}/documents").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(backup_id).cast("bigint").alias("backup_id"),
+        F.col("value").alias("line"),
+    )
+    return spark.createDataFrame(count_file, BACKUP_FILES), lines
+
+
 def announced_count(spark: SparkSession, folder: str) -> int:
     """The number in the count file of a folder written by :func:`write_backup`."""
     return int(read_text(spark, f"{folder}/count.txt"))

@@ -174,14 +174,23 @@ def latest_release_facts(release_pages: DataFrame) -> DataFrame:
     return last_per(facts, ["release_id"], "page_id")
 
 
+def latest_title_facts(title_pages: DataFrame) -> DataFrame:
+    """:func:`title_facts` of each film's last usable page."""
+    return last_per(title_facts(title_pages), ["title_id"], "page_id").drop("page_id")
+
+
+def latest_film_credits(credit_pages: DataFrame) -> DataFrame:
+    """:func:`film_credits` of each film's last fetched page."""
+    return last_per(film_credits(credit_pages), ["title_id"], "page_id").drop("page_id")
+
+
 def release_items(releases: DataFrame, title_pages: DataFrame, credit_pages: DataFrame) -> DataFrame:
     """Complete :func:`latest_release_facts` to raw release items, from the pages of their films.
 
     A release whose film lacks a usable title page or credits page gives no item.
     """
-    titles = last_per(title_facts(title_pages), ["title_id"], "page_id").drop("page_id")
-    people = last_per(film_credits(credit_pages), ["title_id"], "page_id").drop("page_id")
-    return lookup(releases, titles.join(people, "title_id"), ["title_id"])
+    films = latest_title_facts(title_pages).join(latest_film_credits(credit_pages), "title_id")
+    return lookup(releases, films, ["title_id"])
 
 
 def pages_about(pages: DataFrame, subjects: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The files of a table as a stream, including those that arrive later."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would ignore a file that is delivered with a timestamp over a week old.
+    reader = spark.readStream.schema(TABLES[name]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
     # A plain path would have to be a folder; as a glob it also matches a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

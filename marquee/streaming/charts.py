@@ -86,7 +86,7 @@ def start_replacing_charts(
             touched = charts.partitions_of(markers.withColumn("bucket", bucket))
             arrived = valid.unionByName(markers, allowMissingColumns=True).withColumn("bucket", bucket)
             known = charts.stacked_on(arrived, touched)
-            latest = known.where(F.col("row_no").isNull()).groupBy("url").agg(F.max("page_id").alias("page_id"))
+            latest = known.groupBy("url").agg(F.max("page_id").alias("page_id"))
             charts.replace(lookup(known, latest, ["url", "page_id"], "left_semi").distinct(), touched)
 
     return start_applying(chart_pages, replace, folder, "charts", interval)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.jobs.enrich import apply_release_items
+from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
 from marquee.operators.cleaning import clean_chart_items, clean_release_items
 from marquee.plans.keyed import lookup
@@ -16,10 +17,20 @@ from marquee.streaming.running import bucket_of, start_applying
 
 
 def start_enriching(items: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Apply raw release items to the store. An older or repeated item changes nothing."""
+    """Apply raw release items to the store. An older or repeated item changes nothing.
+
+    A batch rewrites the years of its releases, so this suits a few large batches a day.
+    """
     return start_applying(items, partial(apply_release_items, store), store.folder, "enrich", interval)
 
 
+def start_upserting_releases(
+    items: DataFrame, store: SplitStore, interval: str | None = None
+) -> StreamingQuery:
+    """Like :func:`start_enriching` for frequent batches: only the release table is written."""
+    return start_applying(items, store.upsert, store.folder, "upsert", interval)
+
+
 def start_queueing_releases(
     chart_items: DataFrame,
     release_items: DataFrame,

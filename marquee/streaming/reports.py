@@ -77,7 +77,7 @@ def start_closing_weeks(
     Its state stays bounded, and the price is that reports for a closed week are ignored.
     """
     # Watermarks need a zoned timestamp; this one is the same instant in every session time zone.
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "shown_at"))
+    instant = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', shown_at))")
     # 1970 began on a Thursday, so weeks from Monday are windows shifted by four days.
     week = F.window("instant", "7 days", startTime="4 days")
     closed = (
@@ -120,7 +120,8 @@ def _usable(reports: DataFrame, *columns: str) -> DataFrame:
             ids = batch["report_id"]
             yield batch.take(pc.index_in(ids.unique(), value_set=ids))
 
-    usable = reports.dropna(subset=["shown_at", "takings"]).select("report_id", "shown_at", "takings", *columns)
+    needed = ["shown_at", "takings"]
+    usable = reports.dropna(subset=needed).select("report_id", *needed, *columns)
     return usable.mapInArrow(first_copies, usable.schema)
 
 

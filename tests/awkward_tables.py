@@ -37,10 +37,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _cast(draw: random.Random, most: int) -> list[dict]:
-    return [
-        build.actor(draw.choice(PEOPLE), draw.choice(NAMES), img_link=draw.choice(LINKS), role=draw.choice(NAMES))
-        for _ in range(draw.randint(0, most))
-    ]
+    choices = {"actor_id": PEOPLE, "name": NAMES, "img_link": LINKS, "role": NAMES}
+    size = draw.randint(0, most)
+    return [{field: draw.choice(options) for field, options in choices.items()} for _ in range(size)]
 
 
 def _document(draw: random.Random) -> dict:
@@ -51,6 +50,9 @@ def _document(draw: random.Random) -> dict:
         draw.choice([-5, 0, 100, 100, 250, 3_000_000_000]),
         takings=draw.choice([-3, 0, 10, 10, 400]),
         rank=draw.randint(0, 3),
+        rank_last_week=draw.choice([None, 1, 2]),
+        screens_diff=draw.choice([None, 0, 1]),
+        takings_diff_pct=draw.choice([None, 0.0, -97.5]),
         n_weeks=draw.randint(0, 4),
         screens=draw.choice([None, 0, *range(1, 12)]),
         distributor=draw.choice([None, "N/A", "Inconnu", "Acme", "acme", "Acme "]),
@@ -81,8 +83,10 @@ def _straddling_runs() -> list[dict]:
     rows = []
     for number, years in enumerate(runs):
         cast = [build.actor(f"chain{number}" if number else "star"), build.actor(f"chain{number + 1}")]
-        people = {"director": build.director(), "main_cast": cast, "full_cast": cast[1:], "title": f"Run {number}"}
-        rows += [build.doc(f"run{number}", year, 53, year * 10 + number, **people) for year in years]
+        people = {"director": build.director(), "main_cast": cast, "full_cast": cast[1:]}
+        for year in years:
+            cumul = year * 10 + number
+            rows.append(build.doc(f"run{number}", year, 53, cumul, title=f"Run {number}", **people))
     return rows
 
 
@@ -134,12 +138,13 @@ def _report(draw: random.Random) -> dict:
 
 def _requests() -> list[dict]:
     patterns = [None, "", "Val", "Val", "^V.l$", "é", "our|Mo[lr]", "nothing", "(", "[a", "*al"]
+    years = [None, "", "abc", "-4", "2006", " 2008 ", "+2009", "2010", "2022", "2031", "9" * 12]
     arguments = {
         "title_search": patterns,
         "cast_search": patterns,
         "director_search": patterns,
         "release_detail": [None, "", "hot", "hot", "rl1", "unknown"],
-        "release_ranking": [None, "", "abc", "-4", "2006", " 2008 ", "+2009", "2010", "2022", "2031", "9" * 12],
+        "release_ranking": years,
     }
     return [
         {"requested_at": build.FETCHED, "route": route, "argument": argument}
@@ -179,7 +184,10 @@ def _pages() -> dict[str, list[dict]]:
     return {
         "index_pages": [build.index_page("2022W40", "2022W41", "2022W41", "special", "2023W1", "2008W7")],
         "chart_pages": [*charts, build.failed_fetch(charts[-1])],
-        "release_pages": [*map(build.release_page, films, films.values()), build.release_page("rl2", "ft2", "-")],
+        "release_pages": [
+            *(build.release_page(release_id, title_id) for release_id, title_id in films.items()),
+            build.release_page("rl2", "ft2", domestic="-"),
+        ],
         "title_pages": [
             build.title_page("ft1", "Old"),
             build.title_page("ft1", "<New>", '{"description": null}'),

@@ -39,7 +39,7 @@ def director(director_id: str | None = "pn9", name: str | None = "Dee") -> dict:
     return {"director_id": director_id, "name": name}
 
 
-def chart_item(release_id: str = "rl1", year: str | None = "2022", week: str | None = "41", **columns) -> dict:
+def chart_item(release_id: str = "rl1", year: str = "2022", week: str = "41", **columns) -> dict:
     """A valid raw chart item, unless ``columns`` spoil it."""
     return {
         "item_id": next(_ids),
@@ -76,7 +76,8 @@ def report(shown_at: datetime | None, takings: int | None = 10, **columns) -> di
 
 
 def backup_file(backup_id: int, announced: str | None, local: str | None = None) -> dict:
-    return {"backup_id": backup_id, "published_at": FETCHED, "announced_count": announced, "local_count": local}
+    counts = {"announced_count": announced, "local_count": local}
+    return {"backup_id": backup_id, "published_at": FETCHED} | counts
 
 
 def backup_line(backup_id: int, line: str | None) -> dict:
@@ -89,12 +90,15 @@ def page(url: str, html: str | None) -> dict:
 
 def index_page(*labels: str) -> dict:
     """An index that links to weeks such as ``2022W41``."""
-    cells = (f'<tr><td class="left interval"><a href="/weekend/{label}/">dates</a></td></tr>' for label in labels)
-    return page("https://charts.example/weekend/by-year/2022/", f"<h1>For 2022</h1><table>{''.join(cells)}</table>")
+    row = '<tr><td class="left interval"><a href="/weekend/{}/">dates</a></td></tr>'
+    html = f"<h1>For 2022</h1><table>{''.join(map(row.format, labels))}</table>"
+    return page("https://charts.example/weekend/by-year/2022/", html)
 
 
 def chart_row(release_id: str, takings: str = "$10", title: str = "Charted", note: str = "") -> str:
-    linked = f'<a href="/release/{release_id}/?ref=chart">{escape(title)}</a>' + (note and f"<br><span>{note}</span>")
+    linked = f'<a href="/release/{release_id}/?ref=chart">{escape(title)}</a>'
+    if note:
+        linked += f"<br><span>{note}</span>"
     cells = ["1", "-", linked, takings, "-", "20", "+2", "$1", "$100", "3", "-", "false"]
     return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
 
@@ -109,7 +113,8 @@ def failed_fetch(of: dict) -> dict:
 
 
 def release_page(release_id: str, title_id: str, domestic: str = "$500") -> dict:
-    blocks = "".join(f'<div><span class="money">{amount}</span></div>' for amount in (domestic, "$400", "$900"))
+    amounts = (domestic, "$400", "$900")
+    blocks = "".join(f'<div><span class="money">{amount}</span></div>' for amount in amounts)
     return page(
         f"https://charts.example/release/{release_id}/weekend/",
         f'<div class="title-box"><a href="https://films.example/title/{title_id}/">Cast</a></div>'
@@ -159,15 +164,16 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, name: str, *rows: dict) -> None:
+def deliver(folder: Path, name: str, *rows: dict) -> Path:
     """Add one more file to a table that is read as a stream."""
-    table = folder / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, list(rows)), table / f"part-{next(_ids)}.parquet")
+    path = folder / f"{name}.parquet" / f"part-{next(_ids)}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, list(rows)), path)
+    return path
 
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values for a single column. Nulls come first."""
     picked = rows.select(*columns) if columns else rows
-    found = sorted(map(tuple, picked.collect()), key=lambda row: [(value is not None, value) for value in row])
+    found = sorted(map(tuple, picked.collect()), key=lambda row: [(it is not None, it) for it in row])
     return [value for (value,) in found] if len(picked.columns) == 1 else found

@@ -6,8 +6,6 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from marquee.plans import keyed
-from marquee.plans.ordering import MAX_GROUP_ROWS
 from marquee.session import build_session
 from marquee.sources import versioned
 from tests.awkward_tables import awkward_tables
@@ -58,13 +56,6 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def as_if_large(configure, monkeypatch) -> None:
-    """Make every size check fail, so that small input takes the plans meant for large input."""
-    configure({MAX_GROUP_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
-
-
 @pytest.fixture
 def stop_at_commit(monkeypatch) -> Callable[..., None]:
     """Simulate a job that is killed once, just before or just after its next commit to a table."""

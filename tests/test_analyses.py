@@ -12,7 +12,12 @@ from tests.comparison import assert_matches_sql
 @pytest.fixture(scope="module")
 def runs(spark):
     """Every shape of run across year ends; each year adds 100 to the running total."""
-    years = {"adjacent": (2009, 2010), "apart": (2008, 2010), "three": (2008, 2009, 2010), "early": (2007, 2008)}
+    years = {
+        "adjacent": (2009, 2010),
+        "apart": (2008, 2010),
+        "three": (2008, 2009, 2010),
+        "early": (2007, 2008),
+    }
     rows = (
         doc(release, year, cumul=100 * number, director=director(release), main_cast=[actor("star")])
         for release, charted in years.items()

@@ -4,8 +4,9 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
+from marquee.jobs import restore
+from marquee.jobs.store import Store
 from marquee.sources import backups
 from marquee.sources.tables import read_docs
 from tests.builders import backup_line, doc, docs_of, frame
@@ -25,14 +26,25 @@ VALID = [
     changed(crawler={"name": 5}, corrupt="x", seal=1),
     changed(director={}, full_cast=[{"name": "Ann", "extra": 1}]),
 ]
-INVALID = [
-    *(None, "", "null", "7", "{}", LINE[:-1], f"[{LINE}]", f"{LINE}x", LINE * 2, LINE.replace('"', "'")),
-    f'{LINE},"seal":0}}',
-    *(changed(release_id=None), changed(n_weeks=None), changed(year="2022"), changed(year=2022.5)),
-    *(changed(week=2**31), changed(title=7), changed(genres="War"), changed(genres=[7]), changed(director=[])),
-    *(changed(rating="7.5"), changed(rating="Infinity"), changed(takings_diff_pct="NaN")),
+NO_OBJECT = [None, "", "null", "7", LINE[:-1], f"[{LINE}]", LINE.replace('"', "'")]
+MORE_THAN_AN_OBJECT = [f"{LINE}x", LINE * 2, f'{LINE},"seal":0}}']
+UNFIT = [
+    "{}",
+    changed(release_id=None),
+    changed(n_weeks=None),
+    changed(year="2022"),
+    changed(year=2022.5),
+    changed(week=2**31),
+    changed(title=7),
+    changed(genres="War"),
+    changed(genres=[7]),
+    changed(director=[]),
+    changed(rating="7.5"),
+    changed(rating="Infinity"),
+    changed(takings_diff_pct="NaN"),
     changed(main_cast=[{"name": {"first": "Ann"}}]),
 ]
+INVALID = NO_OBJECT + MORE_THAN_AN_OBJECT + UNFIT
 
 
 def as_text(rows) -> list[str]:
@@ -53,11 +65,15 @@ def test_a_backup_reads_back_unchanged(spark, awkward_dir, tmp_path, file_format
     assert backups.announced_count(spark, str(tmp_path)) == docs.count()
 
 
-def test_a_json_backup_consists_of_restorable_lines(spark, awkward_dir, tmp_path):
+def test_a_json_backup_restores_into_an_empty_store(spark, awkward_dir, tmp_path):
     docs = read_docs(spark, awkward_dir)
-    backups.write_backup(docs, str(tmp_path), "json")
-    lines = spark.read.text(f"{tmp_path}/documents").select(F.hash("value").alias("line_id"), F.col("value").alias("line"))
-    assert as_text(backups.parse_lines(lines).select("document.*")) == as_text(docs)
+    backups.write_backup(docs, f"{tmp_path}/backup", "json")
+    files, lines = backups.as_published(spark, f"{tmp_path}/backup", backup_id=1)
+    store = Store.holding(docs_of(spark), f"{tmp_path}/store")
+    assert not restore.is_complete(store, files)
+    restore.restore_backups(store, files, lines)
+    assert restore.is_complete(store, files)
+    assert as_text(store.read().select(*docs.columns)) == as_text(docs)
 
 
 def test_a_backup_is_never_overwritten(spark, tmp_path):

@@ -22,19 +22,22 @@ def test_distinct_actors_are_close(spark, data_dir):
         data_dir,
     )
     exact = dict(rows)
-    estimates = {(period, genre): n for period, genre, n in values(market.approx_distinct_cast(spark, data_dir))}
+    found = values(market.approx_distinct_cast(spark, data_dir))
+    estimates = {(period, genre): n for period, genre, n in found}
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - n) <= max(0.05 * n, 2) for key, n in exact.items())
 
 
 def test_quantiles_are_values_near_the_right_place(spark, data_dir):
     _, rows = run_sql(
-        "SELECT coalesce(distributor, 'Inconnu'), list(takings ORDER BY takings) FROM week_docs GROUP BY 1", data_dir
+        "SELECT coalesce(distributor, 'Inconnu'), list(takings ORDER BY takings) FROM week_docs GROUP BY 1",
+        data_dir,
     )
     exact = dict(rows)
     estimates = values(market.approx_takings_quantiles(spark, data_dir))
-    assert [(name, n) for name, n, *_ in estimates] == sorted((name, len(weeks)) for name, weeks in exact.items())
+    assert [name for name, *_ in estimates] == sorted(exact)
     for name, n, *found in estimates:
+        assert n == len(exact[name])
         for quantile, value in zip((0.5, 0.9, 0.99), found, strict=True):
             first, last = math.floor((quantile - 0.005) * n), math.ceil((quantile + 0.005) * n)
             assert value in exact[name][max(first, 1) - 1 : last]

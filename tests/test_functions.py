@@ -89,7 +89,8 @@ def test_iso_weeks_agree_with_the_standard_library(spark):
     def through_the_week_number(day):
         return periods.iso_week_start(periods.iso_year(day), F.weekofyear(day))
 
-    assert applied(spark, through_the_week_number, days, "date") == [day - timedelta(day.weekday()) for day in days]
+    mondays = [day - timedelta(day.weekday()) for day in days]
+    assert applied(spark, through_the_week_number, days, "date") == mondays
 
 
 def test_only_some_years_have_a_week_53(spark):

@@ -22,7 +22,7 @@ def folder(tmp_path) -> str:
     return f"{tmp_path}/store"
 
 
-def test_a_refresh_stopped_in_every_stage_ends_like_an_undisturbed_one(spark, awkward_dir, folder, stop_at_commit):
+def test_a_refresh_survives_a_stop_in_every_stage(spark, awkward_dir, folder, stop_at_commit):
     Store.adopting(spark, table_path(awkward_dir, "week_docs"), folder)
     for table in ("backup_counts", "chart_rows", "release_pages"):
         stop_at_commit(table, committed=table == "chart_rows")
@@ -57,8 +57,8 @@ def test_an_incomplete_store_is_neither_loaded_nor_enriched(spark, tmp_path):
 
 def test_a_restored_backup_is_read_again_only_once_it_has_grown(spark, folder):
     store = Store.holding(docs_of(spark, doc(doc_id=1, title="stored")), folder)
-    rows = [doc(doc_id=1, title="differs"), doc(doc_id=2, title="first"), doc(doc_id=2), doc(doc_id=3, title="late")]
-    lines = [build.backup_line(7, json.dumps(row)) for row in rows]
+    titles = [(1, "differs"), (2, "first"), (2, "second"), (3, "late")]
+    lines = [build.backup_line(7, json.dumps(doc(doc_id=key, title=title))) for key, title in titles]
 
     def restored(announced: str, n_lines: int) -> list[str]:
         files = frame(spark, "backup_files", build.backup_file(7, announced))
@@ -74,7 +74,8 @@ def test_the_chart_load_finds_the_early_weeks_of_a_later_year_once(spark, folder
     store = Store.holding(docs_of(spark, doc("old", 2021, 50, doc_id=5)), folder)
     labels = ["2021W50", "2021W51", "2022W01"]
     index = frame(spark, "index_pages", build.index_page(*labels))
-    charts = frame(spark, "chart_pages", *(build.chart_page(label, build.chart_row("rl1")) for label in labels))
+    row = build.chart_row("rl1")
+    charts = frame(spark, "chart_pages", *(build.chart_page(label, row) for label in labels))
     for _ in range(2):
         load.load_new_charts(store, index, charts)
         assert values(store.read(), "doc_id", "year", "week") == [(5, 2021, 50), (6, 2021, 51), (7, 2022, 1)]
@@ -113,8 +114,8 @@ def test_a_stopped_merge_finishes_and_an_older_item_changes_nothing(spark, folde
 def test_enrichment_overwrites_with_nulls_and_rewrites_only_its_years(spark, folder, stop_at_commit):
     docs = docs_of(spark, doc("rl1", 2021, budget="$1"), doc("rl1", 2022), doc("rl2", 2010, budget="$2"))
     Store.holding(docs, folder)
-    arrived = [release_item(title="Old"), release_item(title="New"), release_item(rating="?"), release_item("rl3")]
-    items = frame(spark, "release_items", *arrived)
+    arrived = [release_item(title="Old"), release_item(title="New"), release_item(rating="?")]
+    items = frame(spark, "release_items", *arrived, release_item("uncharted"))
     stop_at_commit("documents")
     with pytest.raises(InterruptedError):
         enrich.apply_release_items(Store(spark, folder), items)
@@ -129,8 +130,8 @@ def test_enrichment_overwrites_with_nulls_and_rewrites_only_its_years(spark, fol
 
 
 def test_the_release_table_knows_which_releases_wait(spark, folder):
-    docs = [doc("done", director=director()), doc("stale", director=director()), doc("stale", week=2), doc("never")]
-    store = SplitStore.holding(docs_of(spark, *docs), folder)
+    enriched = [doc("done", director=director()), doc("stale", director=director())]
+    store = SplitStore.holding(docs_of(spark, *enriched, doc("stale", week=2), doc("never")), folder)
     assert values(store.waiting_releases()) == ["never", "stale"]
     store.upsert(frame(spark, "release_items", release_item("stale", item_id=2), release_item("uncharted")))
     store.upsert(frame(spark, "release_items", release_item("stale", item_id=1, title="Older")))
@@ -145,7 +146,8 @@ def test_a_published_film_page_reads_back_by_its_id(spark, awkward_dir, folder):
     assert_matches_sql(written.cast, "release_cast", awkward_dir)
     page = publish.read_release_page(spark, folder, "run1")
     assert values(page.headers, "title", "director_id") == [("Run 1", "pn9")]
-    assert values(page.series.where("metric = 'takings_cumul'"), "position", "amount") == [(1, 20091), (2, 20101)]
+    running_total = page.series.where("metric = 'takings_cumul'")
+    assert values(running_total, "position", "amount") == [(1, 20091), (2, 20101)]
     assert values(page.cast, "actor_id") == ["chain2"]
 
 

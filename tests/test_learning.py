@@ -2,11 +2,9 @@
 
 import math
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.learning import genres, multipliers, related, run_shapes
 from marquee.queries import models
@@ -22,13 +20,15 @@ EXAMPLES_SQL = {
         FROM kept now JOIN kept later ON later.release_id = now.release_id AND later.n_weeks = now.n_weeks + 1
         WHERE now.takings > 0 AND later.takings > 0""",
     models.predict_final_total: """
-        WITH kept AS (FROM week_docs WHERE n_weeks = 1 QUALIFY doc_id = max(doc_id) OVER (PARTITION BY release_id))
-        SELECT row(release_id), year, takings, total_domestic FROM kept WHERE takings > 0 AND total_domestic > 0""",
+        WITH kept AS (FROM week_docs QUALIFY doc_id = max(doc_id) OVER (PARTITION BY release_id, n_weeks))
+        SELECT row(release_id), year, takings, total_domestic
+        FROM kept WHERE n_weeks = 1 AND takings > 0 AND total_domestic > 0""",
 }
 
 
 def run(release_id: str, year: int, *takings: int, **columns) -> list[dict]:
-    return [doc(release_id, year, age, n_weeks=age, takings=amount, **columns) for age, amount in enumerate(takings, 1)]
+    weeks = enumerate(takings, 1)
+    return [doc(release_id, year, age, n_weeks=age, takings=amount, **columns) for age, amount in weeks]
 
 
 @pytest.mark.parametrize(
@@ -60,15 +60,17 @@ def test_forecasts_on_awkward_rows_are_positive_and_repeat(spark, awkward_dir, m
 def test_a_forecast_does_not_see_later_weeks_or_totals(spark):
     draw = random.Random(4)
     past = [row for number in range(20) for row in run(f"rl{number}", 2010, *draw.sample(range(10, 9000), 4))]
-    twins = run("flop", 2021, 900, 500, 1, total_domestic=1) + run("hit", 2021, 900, 500, 8000, total_domestic=10**6)
-    second_weeks = multipliers.forecast_next_week(docs_of(spark, *past, *twins)).predictions.where("n_weeks = 2")
-    flop, hit = values(second_weeks, "predicted")
-    assert flop == hit
+    flop = run("flop", 2021, 900, 500, 1, total_domestic=1)
+    hit = run("hit", 2021, 900, 500, 8000, total_domestic=10**6)
+    predictions = multipliers.forecast_next_week(docs_of(spark, *past, *flop, *hit)).predictions
+    lower, higher = values(predictions.where("n_weeks = 2"), "predicted")
+    assert lower == higher
 
 
-@pytest.mark.parametrize(("past", "expected"), [([], 80), (run("old", 2010, 100, 50), 40), (run("old", 2010, 7, 7), 80)])
+@pytest.mark.parametrize(("past", "expected"), [((), 80), ((100, 50), 40), ((7, 7), 80)])
 def test_forecasts_with_next_to_nothing_to_learn_from(spark, past, expected):
-    predictions = multipliers.forecast_next_week(docs_of(spark, *past, *run("new", 2021, 80, 60))).predictions
+    docs = docs_of(spark, *run("old", 2010, *past), *run("new", 2021, 80, 60))
+    predictions = multipliers.forecast_next_week(docs).predictions
     assert values(predictions, "predicted") == [pytest.approx(expected, rel=1e-4)]
 
 
@@ -81,21 +83,24 @@ def test_genres_beat_always_guessing_the_commonest(spark, samples, tmp_path):
 
 
 def test_genres_come_from_the_whole_summary(spark):
-    taught = [("tanks at dawn", ["War"]), ("a Kiss at dawn", ["Romance"] * 2), ("kiss", ["Romance", "Comedy"])]
-    asked = {
-        "long": ("filler " * 20_000 + "TANKS!", ["War"]),
-        "missed": ("tanks", ["Comedy"]),
-        "unknown words": ("", []),
-        "no summary": (None, ["War"]),
-    }
-    past = [doc(f"rl{n}", 2010, summary=summary, genres=listed) for n, (summary, listed) in enumerate(taught)]
-    recent = [doc(release, 2021, summary=summary, genres=listed) for release, (summary, listed) in asked.items()]
+    past = [
+        doc("rl1", 2010, summary="tanks at dawn", genres=["War"]),
+        doc("rl2", 2010, summary="a Kiss at dawn", genres=["Romance", "Romance"]),
+        doc("rl3", 2010, summary="kiss", genres=["Romance", "Comedy"]),
+    ]
+    recent = [
+        doc("long", summary="filler " * 20_000 + "TANKS!", genres=["War"]),
+        doc("missed", summary="tanks", genres=["Comedy"]),
+        doc("unknown words", summary="", genres=[]),
+        doc("no summary", genres=["War"]),
+    ]
     assert values(genres.predict_genres(docs_of(spark, *past, *recent)).predictions) == [
         ("long", True, "War", True),
         ("missed", True, "War", False),
         ("unknown words", False, "Romance", None),
     ]
-    assert values(genres.predict_genres(docs_of(spark, recent[0])).predictions) == [("long", True, None, None)]
+    untrained = genres.predict_genres(docs_of(spark, recent[0]))
+    assert values(untrained.predictions) == [("long", True, None, None)]
 
 
 def test_run_shapes_form_tight_clusters_whatever_the_partitioning(spark, samples, tmp_path):
@@ -107,42 +112,48 @@ def test_run_shapes_form_tight_clusters_whatever_the_partitioning(spark, samples
     assert list(means[:, 0]) == sorted(means[:, 0], reverse=True)
     written = values(spark.read.parquet(f"{tmp_path}/clusters"))
     assert np.array(written) == pytest.approx(np.column_stack([range(1, 5), means, np.bincount(numbers)[1:]]))
-    assert values(run_shapes.cluster_run_shapes(read_docs(spark, f"{samples}/sf0.01").repartition(7)).releases) == rows
+    dealt_anew = read_docs(spark, f"{samples}/sf0.01").repartition(7)
+    assert values(run_shapes.cluster_run_shapes(dealt_anew).releases) == rows
 
 
 def test_few_run_shapes_are_numbered_without_gaps(spark):
     runs = run("a", 2020, 1, 1, 1, 1) + run("b", 2020, 5, 5, 5, 5) + run("c", 2020, 7, 1, 1, 1)
     incomplete = run("short", 2020, 3, 2, 1) + run("refunded", 2020, 3, 2, 0, 1)
     clustered = run_shapes.cluster_run_shapes(docs_of(spark, *runs, *incomplete)).releases
-    assert values(clustered, "release_id", "share_1", "cluster_no") == [("a", 0.25, 2), ("b", 0.25, 2), ("c", 0.7, 1)]
+    assert values(clustered, "release_id", "share_1", "cluster_no") == [
+        ("a", 0.25, 2),
+        ("b", 0.25, 2),
+        ("c", 0.7, 1),
+    ]
     assert run_shapes.cluster_run_shapes(docs_of(spark, *incomplete)).releases.isEmpty()
 
 
 def test_suggestions_equal_those_from_scoring_every_pair(spark):
     draw = random.Random(6)
     pools = [("abcdefgh", 1), ("abcdefghijklmno", 3), ("abcd", 2), ("ab", 1)]
-    films = [
-        (f"rl{number}", draw.randint(0, 5), *(draw.sample(pool, draw.randint(0, most)) for pool, most in pools))
-        for number in range(80)
-    ]
-    counts = Counter((facet, value) for film in films for facet, listed in enumerate(film[2:]) for value in listed)
+    takings = {f"rl{number}": draw.randint(0, 5) for number in range(80)}
+    traits = {film: [draw.sample(pool, draw.randint(0, most)) for pool, most in pools] for film in takings}
+
+    def rarity(facet: int, value: str) -> int:
+        having = sum(value in lists[facet] for lists in traits.values())
+        return round(1000 * math.log(len(traits) / having))
 
-    def score(one, other) -> int:
-        shared = ([(facet, value) for value in listed if value in other[2 + facet]] for facet, listed in enumerate(one[2:]))
-        return sum(max((round(1000 * math.log(80 / counts[trait])) for trait in traits), default=0) for traits in shared)
+    def score(film: str, other: str) -> int:
+        shared = (set(ours) & set(theirs) for ours, theirs in zip(traits[film], traits[other]))
+        return sum(max((rarity(facet, it) for it in both), default=0) for facet, both in enumerate(shared))
 
     expected = []
-    for film in films:
-        ranked = sorted((-score(film, other), -other[1], other[0]) for other in films if other != film)
-        expected += [(film[0], place, best[2], -best[0] / 1000) for place, best in enumerate(ranked[:3], 1)]
+    for film in traits:
+        ranked = sorted((-score(film, other), -takings[other], other) for other in traits if other != film)
+        expected += [(film, place, best[2], -best[0] / 1000) for place, best in enumerate(ranked[:3], 1)]
 
-    lists = ", ".join(f"{facet} array<string>" for facet in related.FACETS)
-    found = related.related_releases(spark.createDataFrame(films, f"release_id string, takings bigint, {lists}"), 3)
-    assert values(found.drop("reason")) == sorted(expected)
+    columns = ["release_id string", "takings bigint", *(f"{facet} array<string>" for facet in related.FACETS)]
+    films = spark.createDataFrame([(it, takings[it], *traits[it]) for it in traits], ", ".join(columns))
+    assert values(related.related_releases(films, size=3).drop("reason")) == sorted(expected)
 
 
 def test_a_sequel_is_suggested_first_and_a_bare_release_gets_the_hits(spark):
-    saga = {"director": director("pn9"), "main_cast": [actor("pn1")], "genres": ["War"], "summary": "tanks roll"}
+    saga = {"director": director("pn9"), "main_cast": [actor("pn1")], "genres": ["War"], "summary": "tanks"}
     other = {"director": director("pn8"), "genres": ["Romance"], "summary": "one kiss"}
     docs = docs_of(spark, doc("one", **saga), doc("two", **saga), doc("hit", cumul=900, **other), doc("bare"))
     best = related.related_releases(related.film_traits(docs), size=1)

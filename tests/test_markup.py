@@ -16,6 +16,7 @@ unhurried = settings(deadline=None, database=None, suppress_health_check=[Health
 texts = st.text("ab <>&\"'=/\né", max_size=6).map(escape)
 attributes = st.one_of(st.just(""), texts.map(' href="{}"'.format), texts.map(" id=x HREF='>{}'".format))
 leaves = st.one_of(texts, attributes.map("<img{}>".format), st.just("<!-- <b>x</b> -->"), st.just("<br/>"))
+debris = st.sampled_from(["<", ">", "</", "tr", "td ", "table", "script", '"', "=", "<!--", "&#", "x"])
 documents = st.recursive(
     leaves,
     lambda inner: st.builds(
@@ -60,7 +61,7 @@ def test_well_formed_markup_reads_as_in_the_standard_library(html):
 
 
 @unhurried
-@given(st.lists(st.sampled_from(["<", ">", "</", "tr", "td ", "table", "script", '"', "=", "<!--", "&#", "x"])))
+@given(st.lists(debris))
 def test_no_debris_makes_a_reader_fail(pieces):
     page = markup.parse("".join(pieces))
     assert all(isinstance(read(page), dict) for read in READERS)

@@ -13,7 +13,8 @@ from tests.comparison import assert_same_rows
 
 def with_casts(spark, casts: dict[str, set[str]]):
     entries = {release: [actor(actor_id) for actor_id in cast] for release, cast in casts.items()}
-    return docs_of(spark, *(doc(release, main_cast=cast, full_cast=cast) for release, cast in entries.items()))
+    rows = (doc(release, main_cast=cast, full_cast=cast) for release, cast in entries.items())
+    return docs_of(spark, *rows)
 
 
 def random_casts(n_casts: int, n_actors: int, sizes: list[int]) -> dict[str, set[str]]:
@@ -30,7 +31,8 @@ def test_influence_is_exact_when_large_casts_overlap_each_other_and_small_ones(s
         linked[second].add(first)
     scores = dict.fromkeys(linked, 1 / len(linked))
     for _ in range(3):
-        scores = {a: 0.15 / len(linked) + 0.85 * sum(scores[b] / len(linked[b]) for b in linked[a]) for a in linked}
+        received = {a: sum(scores[b] / len(linked[b]) for b in linked[a]) for a in linked}
+        scores = {a: 0.15 / len(linked) + 0.85 * received[a] for a in linked}
 
     found = costars.costar_influence(with_casts(spark, casts), iterations=3, small_cast=3)
     assert_same_rows(found.collect(), [(a, len(linked[a]), scores[a]) for a in linked])
@@ -61,7 +63,8 @@ def test_similar_casts_miss_no_pair(spark, threshold):
 
 
 @pytest.mark.parametrize(
-    "analysis", [costars.costar_components, costars.costar_distance, costars.costar_influence, versions.similar_casts]
+    "analysis",
+    [costars.costar_components, costars.costar_distance, costars.costar_influence, versions.similar_casts],
 )
 def test_a_store_without_casts_has_no_network(spark, analysis):
     assert analysis(docs_of(spark, doc())).isEmpty()

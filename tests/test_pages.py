@@ -41,7 +41,8 @@ def test_the_meta_description_only_replaces_an_absent_summary(spark):
         "trailing": '{"description": "a"};',
         "quotes": "{'description': 'a'}",
     }
-    fetched = frame(spark, "title_pages", *(title_page(key, linked_data=text) for key, text in linked_data.items()))
+    films = (title_page(key, linked_data=text) for key, text in linked_data.items())
+    fetched = frame(spark, "title_pages", *films)
     assert values(pages.title_facts(fetched), "title_id", "summary") == [
         ("given", "café &amp;"),
         ("nested", "Teaser"),
@@ -50,7 +51,8 @@ def test_the_meta_description_only_replaces_an_absent_summary(spark):
 
 
 def test_the_director_comes_only_from_the_table_right_after_the_heading(spark):
-    html = '<h4 id="director"></h4><h4 id="writer"></h4><table><tr><td><a href="/name/pn2/">W</a></td></tr></table>'
+    writers = '<h4 id="writer"></h4><table><tr><td><a href="/name/pn2/">W</a></td></tr></table>'
+    html = f'<h4 id="director"></h4>{writers}'
     found = pages.film_credits(frame(spark, "credit_pages", page("u", html), credits_page("ft1")))
     assert values(found, "title_id", "director", "full_cast") == [
         (None, (None, None), []),
@@ -60,11 +62,11 @@ def test_the_director_comes_only_from_the_table_right_after_the_heading(spark):
 
 def test_items_use_the_last_usable_page_of_each_kind(spark):
     first = release_page("rl1", "ft2")
-    releases = [first, release_page("rl1", "ft1"), page(first["url"], "<p>Busy</p>"), release_page("rl2", "ft2")]
-    titles = [title_page("ft1", "Old"), title_page("ft1", "New"), title_page("ft1", "Cut", "{"), title_page("ft2")]
+    releases = [first, release_page("rl1", "ft1"), page(first["url"], "<p>Busy</p>")]
+    titles = [title_page("ft1", "Old"), title_page("ft1", "New"), title_page("ft1", "Cut", "{")]
     items = pages.release_items(
-        pages.latest_release_facts(frame(spark, "release_pages", *releases)),
-        frame(spark, "title_pages", *titles),
+        pages.latest_release_facts(frame(spark, "release_pages", *releases, release_page("rl2", "ft2"))),
+        frame(spark, "title_pages", *titles, title_page("ft2")),
         frame(spark, "credit_pages", credits_page("ft1")),
     )
     assert values(items, "release_id", "title", "main_cast") == [("rl1", "New", [("Ann", "pn1", None)])]

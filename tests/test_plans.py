@@ -49,7 +49,9 @@ def test_positions_within_groups(spark, scores, either_way):
 
 def test_shared_positions(spark, scores, either_way):
     ranked = ordering.add_shared_position(as_frame(spark, scores), [F.desc("score")], ["score"], ["key"])
-    expected = {row[2]: 1 + sum(other[1] > row[1] for other in rows) for rows in in_groups(scores) for row in rows}
+    expected = {
+        row[2]: 1 + sum(other[1] > row[1] for other in rows) for rows in in_groups(scores) for row in rows
+    }
     assert dict(values(ranked, "id", "position")) == expected
 
 
@@ -92,7 +94,7 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(0, 6000, 1, 8).withColumn("key", F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(1))
+    rows = spark.range(0, 6000, 1, 8).withColumn("key", F.expr("if(id % 4 = 0, id, 1)"))
     assert "skew=true" in final_plan(keyed.lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
@@ -106,7 +108,8 @@ def test_components_of_a_long_chain_a_huge_group_and_loners(spark, configure):
     draw = random.Random(2)
     chain = draw.sample(range(300), 300)
     pairs = [(f"c{node}", f"link{place + step}") for place, node in enumerate(chain) for step in (0, 1)]
-    pairs += [(f"h{node}", "huge") for node in range(200)] * 2 + [("loner", None), ("other", None), ("solo", "own")]
+    pairs += [(f"h{node}", "huge") for node in range(200)] * 2
+    pairs += [("loner", None), ("other", None), ("solo", "own")]
     pairs += [(f"r{draw.randrange(150)}", f"g{draw.randrange(150)}") for _ in range(150)]
 
     groups = defaultdict(set)
@@ -114,10 +117,20 @@ def test_components_of_a_long_chain_a_huge_group_and_loners(spark, configure):
         groups[group or member].add(member)
     circles = []
     for members in groups.values():
-        circles = [c for c in circles if not c & members] + [members.union(*(c for c in circles if c & members))]
+        merged = members.union(*(circle for circle in circles if circle & members))
+        circles = [circle for circle in circles if not circle & members] + [merged]
+    expected = [(member, min(circle), len(circle)) for circle in circles for member in circle]
+
+    memberships = spark.createDataFrame(pairs, "member string, team string")
+    assert values(components.connected_components(memberships, "member", "team")) == sorted(expected)
+
 
-    found = components.connected_components(spark.createDataFrame(pairs, "member string, grp string"), "member", "grp")
-    assert values(found) == sorted((member, min(circle), len(circle)) for circle in circles for member in circle)
+def test_size_estimates_do_not_compound_in_a_loop(spark):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows, n_rows = workspace.materialize_counting(rows.join(rows, "id"))
+    assert n_rows == 10
+    assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 10_000
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -22,7 +22,8 @@ def plan_of(rows) -> str:
 
 
 def fields_read(rows) -> set[str]:
-    return {name for schema in re.findall(r"ReadSchema: (\S+)", plan_of(rows)) for name in re.findall(r"(\w+):", schema)}
+    schemas = re.findall(r"ReadSchema: (\S+)", plan_of(rows))
+    return set(re.findall(r"(\w+):", " ".join(schemas)))
 
 
 def test_only_the_needed_fields_are_read(docs):
@@ -31,7 +32,8 @@ def test_only_the_needed_fields_are_read(docs):
     assert not fields_read(search.search_cast(docs, "a")) & {"role", "summary", "main_cast"}
     assert not fields_read(people.evolution(docs, Role.ACTOR)) & {"img_link", "summary", "full_cast"}
     assert not fields_read(releases.release_headers(docs)) & {"full_cast", "main_cast"}
-    assert fields_read(incremental.waiting_releases(docs)) <= {"release_id", "director", "name", "director_id"}
+    waiting = incremental.waiting_releases(docs)
+    assert fields_read(waiting) <= {"release_id", "director", "name", "director_id"}
 
 
 def test_a_single_film_page_filters_in_the_scan(docs):

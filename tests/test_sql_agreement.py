@@ -1,21 +1,39 @@
 """Every query that has SQL must give the same rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from marquee.plans.keyed import MAX_BROADCAST_ROWS
+from marquee.plans.ordering import MAX_GROUP_ROWS
 from marquee.queries import all_queries, has_sql
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
+# Makes every size check fail, so that small input takes the plans meant for large input.
+AS_IF_LARGE = {MAX_GROUP_ROWS: "1", MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, awkward_dir):
+    """The selected comparisons, started a few at a time: one small query leaves most cores idle."""
+    elsewhere = spark.newSession()
+    for key, value in (AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}).items():
+        elsewhere.conf.set(key, value)
+    settings = {"sample": (spark, f"{samples}/sf0.01"), "awkward_as_if_large": (elsewhere, awkward_dir)}
+
+    def compare(name: str, setting: str) -> None:
+        session, data_dir = settings[setting]
+        assert_matches_sql(QUERIES[name](session, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, samples, name):
-    data_dir = f"{samples}/sf0.01"
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["setting"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, configure, name):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+@pytest.mark.parametrize("setting", ["sample", "awkward_as_if_large"])
+def test_query_agrees_with_its_sql(comparisons, setting, name):
+    comparisons[name, setting].result()

@@ -1,5 +1,6 @@
 """Streams must end at their SQL's result however the input is cut up, ordered or interrupted."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from marquee.jobs.quarantine import read_quarantine
 from marquee.queries import streams
 from marquee.sources.tables import stream_table
-from marquee.streaming import reports
+from marquee.streaming import reports, running
 from tests import builders as build
 from tests.builders import chart_item, deliver, doc, release_item, report, values
 from tests.comparison import assert_matches_sql
@@ -26,6 +27,7 @@ def run(spark, tmp_path):
     ("query", "feeds", "stopped_at", "committed"),
     [
         (streams.stream_enrich, ["release_items"], "documents", True),
+        (streams.stream_upsert_releases, ["release_items"], "releases", True),
         (streams.stream_chart_pages, ["chart_pages"], "charts", True),
         (streams.stream_release_ranking, ["chart_items"], "ranking", False),
         (streams.stream_pending_enrichment, ["chart_items", "release_items"], "queue", False),
@@ -33,8 +35,11 @@ def run(spark, tmp_path):
         (streams.stream_genre_takings, ["takings_reports"], "totals", False),
     ],
 )
-def test_shuffled_batches_and_a_stop(run, awkward_dir, tmp_path, stop_at_commit, query, feeds, stopped_at, committed):
-    rows = {name: pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist() for name in ["week_docs", *feeds]}
+def test_shuffled_batches_and_a_stop(
+    run, awkward_dir, tmp_path, stop_at_commit, query, feeds, stopped_at, committed
+):
+    tables = ["week_docs", *feeds]
+    rows = {name: pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist() for name in tables}
     deliver(tmp_path, "week_docs", *rows["week_docs"])
     for feed in feeds:
         random.Random(3).shuffle(rows[feed])
@@ -59,12 +64,14 @@ def test_appended_and_rejected_items_are_each_written_once(spark, run, tmp_path)
 
 def test_admitted_weeks_are_remembered_across_restarts(run, tmp_path, stop_at_commit):
     deliver(tmp_path, "week_docs", doc("stored", 2022, 41))
-    deliver(tmp_path, "chart_items", chart_item("stored"), chart_item(week="05", item_id=9), chart_item("rl2", rank=""))
+    invalid = chart_item("rl2", rank="")
+    deliver(tmp_path, "chart_items", chart_item("stored"), chart_item(week="05", item_id=9), invalid)
     stop_at_commit("admitted", committed=True)
     with pytest.raises(StreamingQueryException, match="simulated stop"):
         run(streams.stream_dedup_weeks)
     deliver(tmp_path, "chart_items", chart_item(week=" 5", item_id=1), chart_item("rl2", item_id=2))
-    assert values(run(streams.stream_dedup_weeks), "release_id", "week", "item_id") == [("rl1", 5, 9), ("rl2", 41, 2)]
+    admitted = run(streams.stream_dedup_weeks)
+    assert values(admitted, "release_id", "week", "item_id") == [("rl1", 5, 9), ("rl2", 41, 2)]
 
 
 def test_an_empty_refetch_removes_rows_for_good_and_a_failed_one_does_not(spark, run, tmp_path):
@@ -79,7 +86,8 @@ def test_an_empty_refetch_removes_rows_for_good_and_a_failed_one_does_not(spark,
 
 
 def test_a_late_week_lowers_the_following_year(run, tmp_path):
-    deliver(tmp_path, "week_docs", doc("rl1", 2020, cumul=10), doc("rl1", 2022, cumul=100), doc("rl2", 2022, cumul=50))
+    stored = [doc("rl1", 2020, cumul=10), doc("rl1", 2022, cumul=100), doc("rl2", 2022, cumul=50)]
+    deliver(tmp_path, "week_docs", *stored)
     deliver(tmp_path, "chart_items", chart_item("rl1", "2021", takings_cumul="$70"))
     assert values(run(streams.stream_release_ranking)) == [
         (2020, 1, "rl1", 10),
@@ -106,15 +114,30 @@ def test_a_closed_week_is_never_revised(run, tmp_path):
     assert values(run(streams.stream_closed_weeks), "week", "takings") == [(1, 10), (9, 7)]
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+def test_a_running_stream_picks_up_a_file_with_an_old_timestamp(spark, tmp_path):
     deliver(tmp_path, "takings_reports", report(datetime(2021, 1, 4)))
     folder = f"{tmp_path}/output"
-    query = reports.start_weekly_totals(stream_table(spark, str(tmp_path), "takings_reports"), folder, "1 second")
+    arriving = stream_table(spark, str(tmp_path), "takings_reports")
+    query = reports.start_weekly_totals(arriving, folder, interval="1 second")
     try:
         query.processAllAvailable()
-        deliver(tmp_path, "takings_reports", report(datetime(2021, 1, 10, 23, 59)))
+        delayed = deliver(tmp_path / "outbox", "takings_reports", report(datetime(2021, 1, 10, 23, 59)))
+        os.utime(delayed, (10**9, 10**9))
+        os.link(delayed, tmp_path / "takings_reports.parquet" / delayed.name)
         query.processAllAvailable()
     finally:
         query.stop()
     assert values(reports.read_totals(spark, folder), "week", "n_reports") == [(1, 2)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, tmp_path):
+    deliver(tmp_path, "chart_items", chart_item())
+    plans = []
+
+    def record_plan(batch):
+        plans.append(batch.distinct()._jdf.queryExecution().executedPlan().toString())
+
+    items = stream_table(spark, str(tmp_path), "chart_items")
+    running.drain(running.start_applying(items, record_plan, f"{tmp_path}/output", "plans", None))
+    assert "AdaptiveSparkPlan" in plans[0]

@@ -24,7 +24,8 @@ def test_replacing_partitions_keeps_the_others_and_earlier_reads(rows, reopen):
     table.replace(rows((1, "e")), [1, -1])
     assert values(reopen().read()) == [(1, "e"), (11, "b")]
     assert values(before, "name") == ["a", "b", "c", "d"]
-    assert sorted(path.rpartition("/")[2] for path in table.unused_folders()) == ["year=-1", "year=1", "year=1"]
+    unused = [path.rpartition("/")[2] for path in table.unused_folders()]
+    assert sorted(unused) == ["year=-1", "year=1", "year=1"]
 
 
 def test_a_stop_before_the_commit_changes_nothing(rows, reopen, stop_at_commit):

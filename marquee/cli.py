@@ -9,7 +9,7 @@ from marquee.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per query, with an option for each of its parameters."""
+    """One subcommand per query, with an argument for each of its parameters."""
     parser = argparse.ArgumentParser(prog="marquee", description="Weekly cinema takings on Spark.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
     for name, query in sorted(all_queries().items()):
@@ -18,10 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result there instead of showing it")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(
-                option, type=parameter.annotation, default=parameter.default, help="default: %(default)r"
-            )
+            _add_parameter(command, parameter)
     return parser
 
 
@@ -32,5 +29,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = query(build_session(), **options)
     if save:
         result.write.parquet(save)
+    elif "position" in result.columns:
+        result.orderBy("position").show(truncate=40)
     else:
         result.show(truncate=40)
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, kind, default = parameter.name, parameter.annotation, parameter.default
+    if default is parameter.empty:
+        command.add_argument(name, type=kind)
+    else:
+        option = "--" + name.replace("_", "-")
+        command.add_argument(option, type=kind, default=default, help="default: %(default)r")

@@ -39,12 +39,12 @@ def publish(
 
 def publish_release_pages(docs: DataFrame, folder: str) -> ReleasePages:
     """Write the header, the weekly series and the cast of every release."""
-    builders = ReleasePages(releases.release_headers, releases.release_series, releases.release_cast)
 
     def write(section: str) -> DataFrame:
-        return publish(getattr(builders, section)(docs), f"{folder}/{section}", ["release_id"])
+        return publish(releases.SECTIONS[section](docs), f"{folder}/{section}", ["release_id"])
 
-    return ReleasePages(*run_together(docs.sparkSession, *(partial(write, s) for s in builders._fields)))
+    writes = (partial(write, section) for section in ReleasePages._fields)
+    return ReleasePages(*run_together(docs.sparkSession, *writes))
 
 
 def publish_person_pages(docs: DataFrame, role: Role, folder: str) -> PersonPages:

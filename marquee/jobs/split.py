@@ -26,8 +26,8 @@ class SplitStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.weekly = VersionedTable(spark, f"{folder}/weekly", partition_by="year")
-        self.releases = VersionedTable(spark, f"{folder}/releases")
+        self.weekly = VersionedTable(spark, f"{folder}/weekly", "year", sort_by=["release_id"])
+        self.releases = VersionedTable(spark, f"{folder}/releases", sort_by=["release_id"])
 
     @classmethod
     def holding(cls, docs: DataFrame, folder: str) -> "SplitStore":

@@ -34,7 +34,9 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.documents = VersionedTable(spark, f"{folder}/documents", partition_by="year")
+        # With a release's weeks side by side, their repeated details compress to almost nothing
+        # and a lookup by id skips the other row groups.
+        self.documents = VersionedTable(spark, f"{folder}/documents", "year", sort_by=["release_id"])
 
     @classmethod
     def holding(cls, docs: DataFrame, folder: str) -> "Store":

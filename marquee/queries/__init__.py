@@ -1,7 +1,8 @@
 """Ready-made queries: each reads its tables from a folder and returns one DataFrame.
 
-All take ``(spark, data_dir)``; further parameters have defaults. Those that write take an
-``output`` folder, and otherwise use a new one inside the cluster's shared folder.
+All take ``(spark, data_dir)``. Further parameters have defaults, except the ids in
+:mod:`~marquee.queries.lookups`. Queries that write take an ``output`` folder, and without one
+use a new folder inside the cluster's shared folder.
 
 ``sql/`` states most results a second time in plain DuckDB SQL, which the tests compare them with.
 """

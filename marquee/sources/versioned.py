@@ -28,9 +28,12 @@ class VersionedTable:
     must be one writer at a time; one that has fallen behind fails at its next commit.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = folder
+        self.sort_by = sort_by
         self.version = 0
         self._state = {"partition_by": partition_by, "parts": [], "adopted": None, "superseded": []}
         if versions := list_names(spark, f"{folder}/versions"):
@@ -111,6 +114,8 @@ class VersionedTable:
         layout = [self.partition_by] if self.partition_by else []
         # Rebalancing merges small partitions into few files and splits large ones over tasks.
         sized = rows.select(*StructType.fromJson(schema).names).hint("rebalance", *layout)
+        if self.sort_by:
+            sized = sized.sortWithinPartitions(*layout, *self.sort_by)
         sized.write.partitionBy(*layout).parquet(f"{self.folder}/data/{commit}")
         self._commit(schema=schema, parts=keeping + self._parts_of(commit), **changes)
 

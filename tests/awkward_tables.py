@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from tests import builders as build
 
 RELEASES = ["hot"] * 8 + [f"rl{number}" for number in range(14)] + ["RL1", "rl1 "]
-TITLES = [None, "", "Val", "Ma tour", "Ma tour", "Amour", "Amélie", "Amélie", "\U0001f3ac", "Ａ"]
+TITLES = [None, "", "Val", "Ma tour", "Ma tour", "Amour", "Ame\u0301lie", "Amélie", "\U0001f3ac", "\uff21"]
 NAMES = [None, "", "Val Mol", "Val Mol", "Al Mor", "Lou Bour", "val mol", "Zoë"]
 PEOPLE = [None, "star", "star", "star", *(f"pn{number}" for number in range(9))]
 LINKS = [None, "a._V1_x.jpg", "b.jpg"]

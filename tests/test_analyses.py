@@ -102,7 +102,7 @@ def test_the_empty_pattern_finds_all_titles_but_no_people(spark):
 
 
 def test_only_a_line_feed_ends_a_line(spark):
-    docs = docs_of(spark, *(doc(title=title) for title in ("box", "box\n", "box\r", "box ")))
+    docs = docs_of(spark, *(doc(title=title) for title in ("box", "box\n", "box\r", "box\u2028")))
     assert values(search.search_titles(docs, "x$"), "title") == ["box", "box\n"]
 
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from marquee import cli
 from marquee.queries import all_queries
 from tests.builders import doc, values, write_tables
@@ -14,3 +16,21 @@ def test_a_query_takes_its_parameters_as_options(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", week_docs=[doc("old", 2010), doc("new", 2022)])
     cli.main(["release_ranking_year", data_dir, "--year", "2010", "--save", f"{tmp_path}/out"])
     assert values(spark.read.parquet(f"{tmp_path}/out"), "release_id", "takings_text") == [("old", "$100.00")]
+
+
+@pytest.mark.parametrize(
+    ("query", "arguments", "shown"),
+    [
+        ("release_page", ["run1", "--section", "cast"], "chain2"),
+        ("person_page", ["director", "pn9", "Dee", "--section", "films"], "Run 4"),
+        ("person_ranking", ["actor", "2010"], "chain3"),
+    ],
+)
+def test_a_single_page_is_shown(spark, awkward_dir, capsys, query, arguments, shown):
+    cli.main([query, awkward_dir, *arguments])
+    assert shown in capsys.readouterr().out
+
+
+def test_an_unknown_section_is_explained(spark, awkward_dir):
+    with pytest.raises(ValueError, match="the sections are headers, series, cast"):
+        cli.main(["release_page", awkward_dir, "run1", "--section", "trailer"])

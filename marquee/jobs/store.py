@@ -63,10 +63,10 @@ class Store:
         """Store documents that have a ``doc_id``. Columns they lack are null."""
         self.documents.append(_as_stored(docs))
 
-    def append(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Store chart rows under new ids that follow all stored ones, in the given order."""
+    def with_new_ids(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Give chart rows a ``doc_id`` above all stored ones, rising in the given order."""
         last_id = self.read().agg(F.max("doc_id")).first()[0] or 0
-        self.insert(add_position(rows, order).withColumn("doc_id", F.col("position") + last_id))
+        return add_position(rows, order, name="doc_id").withColumn("doc_id", F.col("doc_id") + last_id)
 
     def update(
         self,
@@ -81,7 +81,7 @@ class Store:
         overwrite like any other value. Only the years that hold such a document are rewritten.
         """
         with cached(changes):
-            keyed = changes.toDF(*(name if name in keys else f"new_{name}" for name in changes.columns))
+            keyed = as_changes(changes, keys)
             years = self.documents.partitions_of(lookup(self.read(), keyed, keys, "left_semi", only_if))
             if not years:
                 return
@@ -93,13 +93,18 @@ class Store:
             self.documents.replace(untouched.union(updated.select(*docs.columns)), years)
 
 
+def as_changes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare ``rows`` for a join with the documents on ``keys``, by setting their other columns apart."""
+    return rows.toDF(*(name if name in keys else f"new_{name}" for name in rows.columns))
+
+
 def new(name: str) -> Column:
-    """For :meth:`Store.update`: a column of the change that matches a document."""
+    """A column of the change that has been joined to a document."""
     return F.col(f"new_{name}")
 
 
 def supersedes(lineage_column: str) -> Column:
-    """For :meth:`Store.update`: whether the new item arrived after the one a document carries."""
+    """Whether the new item arrived after the one a document carries."""
     return F.coalesce(new("item_id") > F.col(lineage_column), F.lit(True))
 
 

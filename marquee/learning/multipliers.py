@@ -95,11 +95,11 @@ def _evaluate(model: _Model, examples: DataFrame, keys: list[str], first_test_ye
     The reported errors are mean absolute differences of logarithms.
     """
     shown = [*keys, "takings", "actual"]
-    inputs = ["year", "ln(actual / takings) AS label", f"{_features(model)} AS features"]
-    examples = materialize(examples.selectExpr(*shown, *inputs))
+    inputs = (f"double({value}) AS input_{place}" for place, value in enumerate(model.effects))
+    examples = materialize(examples.selectExpr(*shown, "year", "ln(actual / takings) AS label", *inputs))
     training = examples.where(F.col("year") < first_test_year)
     n_training, constant = training.selectExpr("count(*)", model.baseline).first()
-    label = _fit(training, model.usual_range) if n_training else F.lit(0.0)
+    label = _fit(model, training) if n_training else F.lit(0.0)
     tested = examples.where(F.col("year") >= first_test_year)
     return Evaluated(
         predictions=tested.select(*shown, (F.col("takings") * F.exp(label)).alias("predicted")),
@@ -111,25 +111,26 @@ def _evaluate(model: _Model, examples: DataFrame, keys: list[str], first_test_ye
     )
 
 
-def _features(model: _Model) -> str:
-    """An array with a null flag per input, and a ramp from 0 to 1 between each two of its knots."""
+def _features(model: _Model) -> list[str]:
+    """As SQL, a null flag per input, and the input held between each two of its knots."""
     features = []
-    for value, knots in model.effects.items():
-        features.append(f"double(({value}) IS NULL)")
-        for low, high in pairwise(knots):
-            features.append(f"least(greatest((({value}) - {low}D) / {high - low}D, 0D), 1D)")
-    return f"array({', '.join(features)})"
+    for place, knots in enumerate(model.effects.values()):
+        features.append(f"double(input_{place} IS NULL)")
+        features += [f"least(greatest(input_{place}, {low}D), {high}D)" for low, high in pairwise(knots)]
+    return features
 
 
-def _fit(training: DataFrame, usual_range: tuple[float, float]) -> Column:
-    """The predicted ``label`` as an expression over ``features``."""
+def _fit(model: _Model, training: DataFrame) -> Column:
+    """The predicted ``label`` as an expression over the inputs."""
+    features = _features(model)
     points = training.select(
-        _clip(F.col("label"), *usual_range).alias("label"), array_to_vector("features").alias("features")
+        _clip(F.col("label"), *model.usual_range).alias("label"),
+        array_to_vector(F.array(*map(F.expr, features))).alias("features"),
     )
     fitted = LinearRegression(solver="normal", regParam=1e-3).fit(points)
     # Rounded, because the last digits depend on the order in which partitions were summed.
-    terms = [f"{weight:.6f}D * features[{place}]" for place, weight in enumerate(fitted.coefficients)]
-    return _clip(F.expr(" + ".join([f"{fitted.intercept:.6f}D", *terms])), *usual_range)
+    terms = [f"{weight:.6f}D * {feature}" for weight, feature in zip(fitted.coefficients, features)]
+    return _clip(F.expr(" + ".join([f"{fitted.intercept:.6f}D", *terms])), *model.usual_range)
 
 
 def _clip(value: Column, low: float, high: float) -> Column:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marquee.operators.roles import cast_members
 from marquee.plans.components import connected_components
-from marquee.plans.keyed import broadcast_if_few, lookup, set_fingerprint
+from marquee.plans.keyed import broadcast_if_few, lookup
 from marquee.plans.ordering import best_first
-from marquee.plans.workspace import materialize, materialize_counting
+from marquee.plans.pagerank import pagerank
+from marquee.plans.workspace import materialize
 
 
 def costar_components(docs: DataFrame) -> DataFrame:
@@ -17,6 +18,12 @@ def costar_components(docs: DataFrame) -> DataFrame:
     return connected_components(cast_members(docs, "full_cast"), "actor_id", "release_id")
 
 
+def costar_influence(docs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """PageRank of the main actors, where two actors are linked once however many films they share."""
+    scores = pagerank(cast_members(docs, "main_cast"), "actor_id", "release_id", iterations, damping)
+    return scores.withColumnRenamed("degree", "n_costars")
+
+
 def costar_distance(docs: DataFrame) -> DataFrame:
     """Each main actor's steps from the busiest one, and the co-star one step closer (``via_id``).
 
@@ -24,7 +31,7 @@ def costar_distance(docs: DataFrame) -> DataFrame:
     """
     members = materialize(cast_members(docs, "main_cast"))
     actors = members.groupBy("actor_id").agg(F.count("*").alias("n_releases"))
-    credits = materialize(lookup(members, actors, ["actor_id"]))
+    roles = materialize(lookup(members, actors, ["actor_id"]))
 
     source = actors.orderBy(*best_first("n_releases", "actor_id")).limit(1)
     frontier = source.withColumn("via_id", F.lit(None).cast("string"))
@@ -32,17 +39,17 @@ def costar_distance(docs: DataFrame) -> DataFrame:
     while True:
         frontier = materialize(frontier.withColumn("distance", F.lit(len(levels))))
         levels.append(frontier)
-        # The frontier's credits bound both its own size and the number of releases it reaches.
-        n_credits = frontier.agg(F.sum("n_releases")).first()[0]
-        if not n_credits:
+        # The frontier's roles bound both its own size and the number of releases it reaches.
+        n_roles = frontier.agg(F.sum("n_releases")).first()[0]
+        if not n_roles:
             break
-        leaving = broadcast_if_few(frontier.select("actor_id"), n_credits)
+        leaving = broadcast_if_few(frontier.select("actor_id"), n_roles)
         releases = (
-            lookup(credits, leaving, ["actor_id"], "left_semi")
+            lookup(roles, leaving, ["actor_id"], "left_semi")
             .groupBy("release_id")
             .agg(F.min("actor_id").alias("via_id"))
         )
-        met = lookup(credits, broadcast_if_few(releases, n_credits), ["release_id"])
+        met = lookup(roles, broadcast_if_few(releases, n_roles), ["release_id"])
         # A co-star of the frontier is new unless they are on one of the last two levels.
         frontier = (
             _stack([met, *levels[-2:]])
@@ -54,90 +61,5 @@ def costar_distance(docs: DataFrame) -> DataFrame:
     return actors.join(_stack(levels), "actor_id", "left").select("actor_id", "distance", "via_id")
 
 
-def costar_influence(
-    docs: DataFrame, iterations: int = 20, damping: float = 0.85, small_cast: int = 64
-) -> DataFrame:
-    """PageRank of the main actors, where two actors are linked once however many films they share.
-
-    Casts of up to ``small_cast`` actors are stored as links, at most that many per credit.
-    Larger casts pass their scores on as sums (see :class:`_Ensembles`), with the same result.
-    """
-    members = cast_members(docs, "main_cast")
-    sizes = members.groupBy("release_id").agg(F.count("*").alias("size"))
-    sized = materialize(lookup(members, sizes, ["release_id"]))
-    in_large = sized.where(F.col("size") > small_cast)
-    ensembles = None if in_large.isEmpty() else _Ensembles(in_large)
-
-    links = (
-        sized.where(F.col("size").between(2, small_cast))
-        .groupBy("release_id")
-        .agg(F.collect_list("actor_id").alias("cast"))
-        .select(F.explode("cast").alias("actor_id"), "cast")
-        .select("actor_id", F.explode(F.array_remove("cast", F.col("actor_id"))).alias("costar_id"))
-        .distinct()
-    )
-    links = materialize(ensembles.uncovered(links) if ensembles else links)
-
-    counts = links.select("actor_id", F.lit(1).alias("amount"))
-    if ensembles:
-        counts = counts.unionByName(ensembles.costar_counts())
-    actors = materialize(counts.groupBy("actor_id").agg(F.sum("amount").alias("n_costars")))
-    n_actors = actors.count()
-    # Each link carries its receiver's number of co-stars, which saves a join in every iteration.
-    routes = materialize(lookup(links, actors, ["actor_id"]))
-
-    even_share = 1 / max(n_actors, 1)
-    scores = actors.withColumn("score", F.lit(even_share))
-    for iteration in range(1, iterations + 1):
-        offers = scores.withColumn("amount", F.col("score") / F.col("n_costars")).drop("score")
-        by_costar = offers.select(F.col("actor_id").alias("costar_id"), "amount")
-        received = lookup(routes, broadcast_if_few(by_costar, n_actors), ["costar_id"])
-        if ensembles:
-            received = _stack([received, ensembles.from_costars(offers)])
-        scores = received.groupBy("actor_id", "n_costars").agg(
-            ((1 - damping) * even_share + damping * F.sum("amount")).alias("score")
-        )
-        if ensembles:
-            scores, _ = materialize_counting(scores)
-        elif iteration % 5 == 0:
-            scores = materialize(scores)
-    return scores
-
-
-class _Ensembles:
-    """Sums over distinct co-stars in casts that are too large to be stored as links.
-
-    Actors who are in exactly the same large casts form a troupe. An actor's co-stars there are
-    the troupes that share a cast with their own, each taken once, less the actor themselves.
-    One cast of any size is thus a single troupe and a single sum.
-    """
-
-    def __init__(self, members: DataFrame):
-        members = members.select("release_id", "actor_id")
-        troupe = set_fingerprint("release_id").alias("troupe")
-        self.troupes = materialize(members.groupBy("actor_id").agg(troupe))
-        casts = lookup(members, self.troupes, ["actor_id"]).select("release_id", "troupe").distinct()
-        sharing = casts.join(casts.withColumnRenamed("troupe", "other_troupe"), "release_id")
-        self.overlaps = materialize(sharing.select("troupe", "other_troupe").distinct())
-
-    def uncovered(self, links: DataFrame) -> DataFrame:
-        """The links between actors who share no large cast, and so are not counted here."""
-        theirs = self.troupes.toDF("costar_id", "other_troupe")
-        placed = lookup(lookup(links, self.troupes, ["actor_id"], "left"), theirs, ["costar_id"], "left")
-        return lookup(placed, self.overlaps, self.overlaps.columns, "left_anti").select(*links.columns)
-
-    def costar_counts(self) -> DataFrame:
-        """Each actor's number of distinct co-stars in large casts, as ``amount``."""
-        return self.from_costars(self.troupes.select("actor_id", F.lit(1).alias("amount")))
-
-    def from_costars(self, offers: DataFrame) -> DataFrame:
-        """Replace each actor's ``amount`` by the sum of their co-stars' amounts."""
-        placed = offers.join(self.troupes, "actor_id")
-        sums = placed.groupBy(F.col("troupe").alias("other_troupe")).agg(F.sum("amount").alias("sum"))
-        reach = lookup(self.overlaps, sums, ["other_troupe"]).groupBy("troupe").agg(F.sum("sum").alias("sum"))
-        received = lookup(placed, reach, ["troupe"]).withColumn("amount", F.col("sum") - F.col("amount"))
-        return received.select(*offers.columns)
-
-
 def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

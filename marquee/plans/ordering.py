@@ -1,23 +1,23 @@
 """Positions and neighbours in sorted groups of any size.
 
-A window function sorts each of its groups in a single task. That is the cheapest plan while
-all groups are small, and a bottleneck as soon as one release, person or year holds a large
-share of the rows. The functions here measure the largest group first. If it is too large, or
-if the whole table is one group, they number the rows through a range-partitioned sort, which
-spreads a group over as many tasks as it needs. Both ways give the same result.
-
-Measuring reads the grouping columns of the input once more, so pass in a scan or a
-materialized frame rather than a long chain of joins.
+A window function sorts each of its groups in a single task. That is the cheapest plan for small
+groups, and a bottleneck as soon as one release, person or year holds a large share of the rows.
+The functions here therefore measure the groups first. Small ones go through a window. Large
+ones, and a table that is numbered as a whole, go through a range-partitioned sort, which spreads
+a group over as many tasks as it needs. Both ways give the same result.
+
+The input is read more than once, so pass in a scan or a materialized frame rather than a long
+chain of joins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.plans.keyed import lookup
-from marquee.plans.workspace import materialize
+from marquee.plans.workspace import materialize, materialize_counting
 
 # Session setting: the most rows of one group that a single task may be given to sort. Unset, it
 # is a quarter of an average task's rows, and at least what any task sorts in a moment.
@@ -36,9 +36,11 @@ def add_position(
     rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 to n."""
-    if _groups_are_small(rows, within):
-        return rows.withColumn(name, position_in(within, order))
-    return _restart_in_groups(_index_by_sorting(rows, [*within, *order]), within, name)
+
+    def by_ranges(large: DataFrame) -> DataFrame:
+        return _restart_in_groups(_index_by_sorting(large, [*within, *order]), within, name)
+
+    return _by_group_size(rows, within, {name: position_in(within, order)}, by_ranges)
 
 
 def add_shared_position(
@@ -48,19 +50,21 @@ def add_shared_position(
 
     ``tied_on`` names the columns of ``order``; rows equal in them share their position.
     """
-    if _groups_are_small(rows, within):
-        window = Window.partitionBy(*within).orderBy(*order)
-        return rows.withColumn("position", F.rank().over(window).cast("bigint"))
-    indexed = _index_by_sorting(rows, [*within, *order])
-    ties = (
-        indexed.groupBy(*within, *tied_on)
-        .agg(F.min("_index").alias("_first"), F.max("_index").alias("_last"))
-        .where(F.col("_first") < F.col("_last"))
-    )
-    shared = lookup(indexed, ties, [*within, *tied_on], "left").select(
-        *rows.columns, F.coalesce("_first", "_index").alias("_index")
-    )
-    return _restart_in_groups(shared, within, "position")
+
+    def by_ranges(large: DataFrame) -> DataFrame:
+        indexed = _index_by_sorting(large, [*within, *order])
+        ties = (
+            indexed.groupBy(*within, *tied_on)
+            .agg(F.min("_index").alias("_first"), F.max("_index").alias("_last"))
+            .where(F.col("_first") < F.col("_last"))
+        )
+        shared = lookup(indexed, ties, [*within, *tied_on], "left").select(
+            *rows.columns, F.coalesce("_first", "_index").alias("_index")
+        )
+        return _restart_in_groups(shared, within, "position")
+
+    rank = F.rank().over(Window.partitionBy(*within).orderBy(*order))
+    return _by_group_size(rows, within, {"position": rank.cast("bigint")}, by_ranges)
 
 
 def add_neighbour(
@@ -71,16 +75,17 @@ def add_neighbour(
     The struct is null where the group has no such row.
     """
     values = F.struct(*columns)
-    if _groups_are_small(rows, within):
-        window = Window.partitionBy(*within).orderBy(*order)
-        return rows.withColumns(
-            {"position": position_in(within, order), "neighbour": F.lead(values, step).over(window)}
+
+    def by_ranges(large: DataFrame) -> DataFrame:
+        numbered = _restart_in_groups(_index_by_sorting(large, [*within, *order]), within, "position")
+        shifted = numbered.select(
+            *within, (F.col("position") - step).alias("position"), values.alias("neighbour")
         )
-    numbered = _restart_in_groups(_index_by_sorting(rows, [*within, *order]), within, "position")
-    shifted = numbered.select(
-        *within, (F.col("position") - step).alias("position"), values.alias("neighbour")
-    )
-    return lookup(numbered, shifted, [*within, "position"], "left")
+        return lookup(numbered, shifted, [*within, "position"], "left")
+
+    neighbour = F.lead(values, step).over(Window.partitionBy(*within).orderBy(*order))
+    by_window = {"position": position_in(within, order), "neighbour": neighbour}
+    return _by_group_size(rows, within, by_window, by_ranges)
 
 
 def top(rows: DataFrame, order: Order, within: Sequence[str], size: int) -> DataFrame:
@@ -99,13 +104,25 @@ def position_in(within: Sequence[str], order: Order) -> Column:
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")
 
 
-def _groups_are_small(rows: DataFrame, within: Sequence[str]) -> bool:
+def _by_group_size(
+    rows: DataFrame,
+    within: Sequence[str],
+    by_window: dict[str, Column],
+    by_ranges: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add the same columns ``by_window`` to the small groups and ``by_ranges`` to the large ones."""
     if not within:
-        return False
+        return by_ranges(rows)
+    sizes = rows.groupBy(*within).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
     settings = rows.sparkSession.conf
-    largest, total = rows.groupBy(*within).count().agg(F.max("count"), F.sum("count")).first()
-    fair_share = (total or 0) // (4 * int(settings.get("spark.sql.shuffle.partitions")))
-    return (largest or 0) <= int(settings.get(MAX_GROUP_ROWS, None) or max(fair_share, _HARMLESS_ROWS))
+    fair_share = total // (4 * int(settings.get("spark.sql.shuffle.partitions")))
+    limit = int(settings.get(MAX_GROUP_ROWS, None) or max(fair_share, _HARMLESS_ROWS))
+    if largest <= limit:
+        return rows.withColumns(by_window)
+    hot_keys, _ = materialize_counting(sizes.where(F.col("count") > limit).drop("count"))
+    small, large = (lookup(rows, hot_keys, within, how) for how in ("left_anti", "left_semi"))
+    return small.withColumns(by_window).unionByName(by_ranges(large))
 
 
 def _index_by_sorting(rows: DataFrame, order: Order) -> DataFrame:
@@ -128,6 +145,7 @@ def _restart_in_groups(indexed: DataFrame, within: Sequence[str], name: str) ->
     """Turn the table-wide ``_index`` into a position that starts at 1 in every group."""
     if not within:
         return indexed.withColumn(name, F.col("_index") + 1).drop("_index")
-    starts = indexed.groupBy(*within).agg(F.min("_index").alias("_start"))
+    # Large groups are few. Knowing that, Spark broadcasts their starts and leaves the rows in place.
+    starts, _ = materialize_counting(indexed.groupBy(*within).agg(F.min("_index").alias("_start")))
     position = F.col("_index") - F.col("_start") + 1
     return lookup(indexed, starts, within).withColumn(name, position).drop("_index", "_start")

@@ -11,7 +11,6 @@ from marquee.functions.periods import chart_week
 from marquee.jobs import enrich, load, refresh, restore
 from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
-from marquee.plans.keyed import last_per
 from marquee.plans.workspace import new_folder
 from marquee.queries._columns import CHART_COLUMNS, shown
 from marquee.schemas import WEEK_KEY
@@ -88,10 +87,9 @@ def apply_enrichment(spark: SparkSession, data_dir: str, output: str = "") -> Da
 
 
 def merge_chart_items(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Upsert chart items into a store with one document per release and week."""
-    docs = last_per(read_docs(spark, data_dir), WEEK_KEY, "doc_id")
-    store = Store.holding(docs, output or new_folder(spark))
-    load.merge_chart_items(store, read_table(spark, data_dir, "chart_items"))
+    """Upsert the chart items, leaving the whole store with one document per release and week."""
+    store = _store(spark, data_dir, output)
+    load.merge_chart_items(store, read_table(spark, data_dir, "chart_items"), all_years=True)
     action = (
         F.when(F.col("merged_item_id").isNull(), "kept")
         .when(F.col("chart_item_id").isNull(), "updated")

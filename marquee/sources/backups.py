@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 from marquee.functions.parsing import parse_count_file
 from marquee.functions.strict_json import parse_json_object
 from marquee.plans.keyed import computed_once, lookup, spread_if_small
+from marquee.plans.workspace import materialize
 from marquee.schemas import BACKUP_FILES, DOUBLE, REQUIRED_COLUMNS, TEXT, WEEK_DOCS, record
 from marquee.sources.files import create_text, read_text
 
@@ -70,12 +71,14 @@ def drift(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     A restore never overwrites, so these differences would otherwise go unnoticed.
     """
-    backed_up = parse_lines(lines).select("line_id", "backup_id", "document.doc_id", "document")
+    backed_up = materialize(parse_lines(lines).select("line_id", "backup_id", "document.doc_id", "document"))
+    # Matching the ids first keeps the other stored documents out of the bulky join.
+    stored = docs.select(*WEEK_DOCS.names).join(backed_up, "doc_id", "left_semi")
     differing = (
         F.when(~F.col(name).eqNullSafe(F.col(f"document.{name}")), name) for name in WEEK_DOCS.names
     )
     return (
-        backed_up.join(docs.select(*WEEK_DOCS.names), "doc_id")
+        lookup(backed_up, stored, ["doc_id"])
         .withColumn("differing_columns", F.array_compact(F.array(*differing)))
         .where(F.size("differing_columns") > 0)
         .select("line_id", "backup_id", "doc_id", "release_id", "differing_columns")

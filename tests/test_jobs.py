@@ -94,10 +94,11 @@ def test_each_item_is_appended_or_quarantined_once(spark, folder, stop_at_commit
     ]
 
 
-def test_a_stopped_merge_finishes_and_an_older_item_changes_nothing(spark, folder, stop_at_commit):
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_stopped_merge_finishes_and_an_older_item_changes_nothing(spark, folder, stop_at_commit, committed):
     Store.holding(docs_of(spark, doc("rl1", 2022, 41, title="Film", screens=9, director=director())), folder)
     items = frame(spark, "chart_items", chart_item("rl1", item_id=5), chart_item("rl2", item_id=6))
-    stop_at_commit("documents", committed=True)
+    stop_at_commit("documents", committed)
     with pytest.raises(InterruptedError):
         load.merge_chart_items(Store(spark, folder), items)
     store = Store(spark, folder)
@@ -111,6 +112,18 @@ def test_a_stopped_merge_finishes_and_an_older_item_changes_nothing(spark, folde
     assert values(store.read()) == values(merged)
 
 
+def test_a_merge_keeps_ids_and_leaves_other_years_alone(spark, folder):
+    stored = [doc("rl1", year, 41, doc_id=number) for number, year in enumerate([2010, 2010, 2022, 2022])]
+    store = Store.holding(docs_of(spark, *stored), folder)
+    load.merge_chart_items(store, frame(spark, "chart_items", chart_item("rl2"), chart_item("rl1")))
+    assert values(store.read(), "doc_id", "release_id", "title") == [
+        (0, "rl1", None),
+        (1, "rl1", None),
+        (3, "rl1", "Charted"),
+        (4, "rl2", "Charted"),
+    ]
+
+
 def test_enrichment_overwrites_with_nulls_and_rewrites_only_its_years(spark, folder, stop_at_commit):
     docs = docs_of(spark, doc("rl1", 2021, budget="$1"), doc("rl1", 2022), doc("rl2", 2010, budget="$2"))
     Store.holding(docs, folder)

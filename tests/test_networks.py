@@ -7,6 +7,8 @@ from itertools import combinations
 import pytest
 
 from marquee.operators import costars, versions
+from marquee.operators.roles import cast_members
+from marquee.plans.pagerank import pagerank
 from tests.builders import actor, doc, docs_of, values
 from tests.comparison import assert_same_rows
 
@@ -34,7 +36,8 @@ def test_influence_is_exact_when_large_casts_overlap_each_other_and_small_ones(s
         received = {a: sum(scores[b] / len(linked[b]) for b in linked[a]) for a in linked}
         scores = {a: 0.15 / len(linked) + 0.85 * received[a] for a in linked}
 
-    found = costars.costar_influence(with_casts(spark, casts), iterations=3, small_cast=3)
+    members = cast_members(with_casts(spark, casts), "main_cast")
+    found = pagerank(members, "actor_id", "release_id", iterations=3, damping=0.85, small_group=3)
     assert_same_rows(found.collect(), [(a, len(linked[a]), scores[a]) for a in linked])
 
 

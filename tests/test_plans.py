@@ -14,10 +14,9 @@ from tests.builders import values
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.fixture(params=["window", "range partitions"])
+@pytest.fixture(params=["1000", "100", "10"], ids=["no large group", "one large group", "only large groups"])
 def either_way(request, configure):
-    if request.param != "window":
-        configure({ordering.MAX_GROUP_ROWS: "10", **UNCOALESCED})
+    configure({ordering.MAX_GROUP_ROWS: request.param, **UNCOALESCED})
 
 
 @pytest.fixture(scope="module")
@@ -75,9 +74,12 @@ def test_a_whole_table_is_numbered_without_a_window(spark, scores, configure):
     assert numbered.rdd.getNumPartitions() > 1
 
 
-def test_a_large_group_is_not_sorted_in_one_task(spark, scores, configure):
+def test_a_large_group_is_not_sorted_in_one_task(spark, scores, configure, monkeypatch):
     configure({ordering.MAX_GROUP_ROWS: "100"})
-    assert "Window" not in final_plan(ordering.add_position(as_frame(spark, scores), ["id"], ["key"]))
+    monkeypatch.setattr(ordering, "position_in", lambda within, order: F.lit(-1))
+    numbered = ordering.add_position(as_frame(spark, scores), ["id"], ["key"])
+    assert set(values(numbered.where("position = -1"), "key")) == {None, "", "a"}
+    assert "Window" not in final_plan(numbered)
 
 
 def test_top_cuts_groups_before_the_shuffle(spark, scores):

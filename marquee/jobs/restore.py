@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.jobs.quarantine import quarantine
 from marquee.jobs.store import Store
-from marquee.plans.keyed import first_per, lookup
+from marquee.plans.keyed import first_per, lookup, shared_keys
 from marquee.plans.workspace import cached, run_together
 from marquee.sources.backups import backup_status, parse_lines
 from marquee.sources.versioned import VersionedTable
@@ -22,7 +22,8 @@ def restore_backups(store: Store, backup_files: DataFrame, backup_lines: DataFra
     with cached(parse_lines(lookup(backup_lines, due, ["backup_id"], "left_semi"))) as lines:
         is_valid = F.col("document").isNotNull()
         documents = lines.where(is_valid).select("document.*", "backup_id", "line_id")
-        new = first_per(documents, ["doc_id"], "line_id").join(store.read(), "doc_id", "left_anti")
+        stored = shared_keys(store.read(), documents, ["doc_id"])
+        new = first_per(documents, ["doc_id"], "line_id").join(stored, "doc_id", "left_anti")
         invalid = lines.where(~is_valid).drop("document")
         run_together(
             store.spark,

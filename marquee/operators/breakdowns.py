@@ -102,7 +102,9 @@ def _bars(chart: str, rows: DataFrame, label: Column, x: Column) -> DataFrame:
 
 
 def _with_period(docs: DataFrame, period: Period) -> DataFrame:
+    """Each document once for every wanted period that it counts in."""
+    counted = docs.withColumn("period", F.explode(periods_of(F.col("year"))))
     if period is None:
-        return docs.withColumn("period", F.explode(periods_of(F.col("year"))))
+        return counted
     period = check_period(period)
-    return docs.where(in_period(period)).withColumn("period", F.lit(period))
+    return counted.where(in_period(period) & (F.col("period") == period))

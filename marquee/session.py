@@ -6,8 +6,12 @@ SETTINGS = {
     # Skewed joins are split, and small sides broadcast, from sizes measured at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The tables take about ten times their Parquet size in memory; size checks should know that.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Sketches are kept for a few hundred groups at a time; beyond this many, Spark sorts the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # One batch of a stream generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Let Spark drop its checkpoint files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column operation costs some twenty calls into the JVM each.

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from marquee.functions.parsing import parse_count_file
 from marquee.functions.strict_json import parse_json_object
-from marquee.plans.keyed import computed_once, lookup, spread_if_small
+from marquee.plans.keyed import computed_once, lookup, shared_keys, spread_if_small
 from marquee.plans.workspace import materialize
 from marquee.schemas import BACKUP_FILES, DOUBLE, REQUIRED_COLUMNS, TEXT, WEEK_DOCS, record
 from marquee.sources.files import create_text, read_text
@@ -42,12 +42,12 @@ def backup_status(backup_files: DataFrame) -> DataFrame:
 
 def completeness(docs: DataFrame, backup_files: DataFrame, lines: DataFrame) -> DataFrame:
     """For each backup, how many documents were announced, delivered and found in the store."""
-    delivered = (
+    delivered = materialize(
         parse_lines(lines)
         .groupBy("backup_id", F.col("document.doc_id").alias("doc_id"))
         .agg(F.count("*").alias("n_lines"))
     )
-    stored = docs.select("doc_id", F.lit(True).alias("stored"))
+    stored = shared_keys(docs, delivered, ["doc_id"]).withColumn("stored", F.lit(True))
     counts = (
         lookup(delivered, stored, ["doc_id"], "left")
         .groupBy("backup_id")
@@ -73,7 +73,8 @@ def drift(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     backed_up = materialize(parse_lines(lines).select("line_id", "backup_id", "document.doc_id", "document"))
     # Matching the ids first keeps the other stored documents out of the bulky join.
-    stored = docs.select(*WEEK_DOCS.names).join(backed_up, "doc_id", "left_semi")
+    ids = backed_up.select("doc_id").distinct()
+    stored = docs.select(*WEEK_DOCS.names).join(ids, "doc_id", "left_semi")
     differing = (
         F.when(~F.col(name).eqNullSafe(F.col(f"document.{name}")), name) for name in WEEK_DOCS.names
     )

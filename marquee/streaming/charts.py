@@ -10,7 +10,7 @@ from marquee.jobs.quarantine import quarantine
 from marquee.operators.cleaning import clean_chart_items
 from marquee.operators.rankings import top_releases_by_year
 from marquee.operators.year_end import year_totals
-from marquee.plans.keyed import first_per, lookup
+from marquee.plans.keyed import first_per, lookup, shared_keys
 from marquee.plans.workspace import cached
 from marquee.schemas import CHART, CHART_ITEMS, WEEK_KEY
 from marquee.sources import pages
@@ -54,7 +54,7 @@ def start_admitting_weeks(
     def admit(batch: DataFrame) -> None:
         with cached(first_per(batch, WEEK_KEY, "item_id")) as offered:
             years = admitted.partitions_of(offered)
-            stored = docs.where(F.col("year").isin(years)).select(*WEEK_KEY).distinct()
+            stored = shared_keys(docs.where(F.col("year").isin(years)), offered, WEEK_KEY)
             admitted.append_missing(offered.join(stored, list(WEEK_KEY), "left_anti"), WEEK_KEY, years)
 
     valid = clean_chart_items(items).valid.select(*WEEKLY_ITEMS.names)

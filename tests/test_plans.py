@@ -74,6 +74,18 @@ def test_a_whole_table_is_numbered_without_a_window(spark, scores, configure):
     assert numbered.rdd.getNumPartitions() > 1
 
 
+def test_positions_survive_the_loss_of_everything_on_the_executors(spark, scores, configure):
+    configure({ordering.MAX_GROUP_ROWS: "100", **UNCOALESCED})
+    numbered = ordering.add_position(as_frame(spark, scores).distinct(), ["id"], ["key"])
+    before = sorted(numbered.collect(), key=lambda row: row.id)
+
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+    assert sorted(numbered.collect(), key=lambda row: row.id) == before
+
+
 def test_a_large_group_is_not_sorted_in_one_task(spark, scores, configure, monkeypatch):
     configure({ordering.MAX_GROUP_ROWS: "100"})
     monkeypatch.setattr(ordering, "position_in", lambda within, order: F.lit(-1))

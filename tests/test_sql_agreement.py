@@ -1,5 +1,6 @@
-"""Every query that has SQL must give the same rows as DuckDB does."""
+"""Every query that has SQL must give the same rows as DuckDB does, by a plan that can scale."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,6 +15,9 @@ QUERIES = all_queries()
 # Makes every size check fail, so that small input takes the plans meant for large input.
 AS_IF_LARGE = {MAX_GROUP_ROWS: "1", MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Cross joins, row-at-a-time Python, and a sort of everything in one task.
+UNSCALABLE = re.compile(r"Cartesian|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, samples, awkward_dir):
@@ -25,7 +29,9 @@ def comparisons(request, spark, samples, awkward_dir):
 
     def compare(name: str, setting: str) -> None:
         session, data_dir = settings[setting]
-        assert_matches_sql(QUERIES[name](session, data_dir), name, data_dir)
+        result = QUERIES[name](session, data_dir)
+        assert not UNSCALABLE.findall(result._jdf.queryExecution().executedPlan().toString())
+        assert_matches_sql(result, name, data_dir)
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(4)

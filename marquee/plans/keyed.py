@@ -60,7 +60,7 @@ def lookup(
 def shared_keys(store: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct ``keys`` of a ``batch`` that a much larger ``store`` has too.
 
-    Asked this way round, the store is only scanned while the batch is small, and what comes out
+    Asked in this direction, the store is only scanned while the batch is small, and what comes out
     is never larger than the batch.
     """
     return lookup(store.select(*keys), batch.select(*keys).distinct(), keys, "left_semi").distinct()

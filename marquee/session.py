@@ -6,6 +6,7 @@ SETTINGS = {
     # Skewed joins are split, and small sides broadcast, from sizes measured at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The tables take about ten times their Parquet size in memory; size checks should know that.
     "spark.sql.sources.fileCompressionFactor": "10",
     # Sketches are kept for a few hundred groups at a time; beyond this many, Spark sorts the input.

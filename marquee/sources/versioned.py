@@ -14,6 +14,8 @@ from marquee.sources.files import create_text, full_path, list_names, read_text
 # Values of the partition column; ``None`` stands for the whole table.
 Partitions = Collection[int] | None
 
+COMPACT_EVERY = 100
+
 
 class VersionedTable:
     """A table whose changes are written beside the old data and then switched to at once.
@@ -90,8 +92,13 @@ class VersionedTable:
         self._write(rows, keeping=self._state["parts"])
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions = None) -> None:
-        """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
+        """Add the rows whose key the given partitions lack, so that a repeated call adds nothing.
+
+        A stream calls this for every batch, so now and then its many small folders are merged.
+        """
         self.append(rows.join(self.read(partitions), list(keys), "left_anti") if self.exists() else rows)
+        if self.version % COMPACT_EVERY == 0:
+            self.replace(self.read(partitions), partitions)
 
     def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""

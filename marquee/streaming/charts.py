@@ -23,7 +23,7 @@ WEEKLY_ITEMS = StructType([CHART_ITEMS["item_id"], *CHART])
 def start_appending_weeks(
     items: DataFrame, folder: str, interval: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append valid chart items to ``weekly`` and invalid ones to ``rejected``, each exactly once.
+    """Append valid chart items to ``weekly`` and invalid ones to ``quarantine``, each exactly once.
 
     Both are Spark file sinks, which commit a batch's files together with its number.
     """
@@ -33,7 +33,7 @@ def start_appending_weeks(
         sink = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
         return start(sink.partitionBy(*partition_by), folder, name, interval)
 
-    return append(valid.select(*WEEKLY_ITEMS.names), "weekly", "year"), append(rejected, "rejected")
+    return append(valid.select(*WEEKLY_ITEMS.names), "weekly", "year"), append(rejected, "quarantine")
 
 
 def read_appended_weeks(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,6 +158,8 @@ def _backups(draw: random.Random, docs: list[dict]) -> dict[str, list[dict]]:
         return json.dumps(row).replace("NaN", '"NaN"')
 
     new = [_document(draw) | {"doc_id": 10**10 + draw.randint(0, 15)} for _ in range(30)]
+    changes = [{"takings": 1}, {"title": None, "genres": ["Noir"]}, {"main_cast": [build.actor("pn0", "X")]}]
+    revised = [row | change for row in docs[:2] for change in changes]
     wrong_values = [{"year": "n/a"}, {"title": 7}, {"takings": None}, {"week": 2**31}]
     corrupt = [None, "", "[]", line(new[0])[:-9], *(line(new[0] | wrong) for wrong in wrong_values)]
     counts = [("9\n", None), (None, None), ("10", "9"), ("9", "10"), ("4", "oops"), ("<h1>", "3"), ("0", "0")]
@@ -165,7 +167,7 @@ def _backups(draw: random.Random, docs: list[dict]) -> dict[str, list[dict]]:
         "backup_files": [build.backup_file(number, *pair) for number, pair in enumerate(counts)],
         "backup_lines": [
             build.backup_line(draw.choice([0, 0, 1, 2, 3, 4, 5, 99]), text)
-            for text in [*map(line, new + docs[:15]), *corrupt]
+            for text in [*map(line, new + revised + docs[:15]), *corrupt]
         ],
     }
 

@@ -19,6 +19,7 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     columns, expected = run_sql(sql_for(name), data_dir)
+    assert expected, "the data gives this query nothing to get wrong"
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
 

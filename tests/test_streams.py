@@ -59,7 +59,7 @@ def test_appended_and_rejected_items_are_each_written_once(spark, run, tmp_path)
     run(streams.stream_append_weeks)
     deliver(tmp_path, "chart_items", chart_item(item_id=1, year="1999"), chart_item(item_id=2, rank=None))
     assert values(run(streams.stream_append_weeks), "item_id") == [1, 3]
-    assert values(spark.read.parquet(f"{tmp_path}/output/rejected"), "item_id") == [2, 4]
+    assert values(spark.read.parquet(f"{tmp_path}/output/quarantine"), "item_id") == [2, 4]
 
 
 def test_admitted_weeks_are_remembered_across_restarts(run, tmp_path, stop_at_commit):

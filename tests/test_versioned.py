@@ -2,6 +2,7 @@
 
 import pytest
 
+from marquee.sources import versioned
 from marquee.sources.versioned import VersionedTable
 from tests.builders import values
 
@@ -28,6 +29,14 @@ def test_replacing_partitions_keeps_the_others_and_earlier_reads(rows, reopen):
     assert sorted(unused) == ["year=-1", "year=1", "year=1"]
 
 
+def test_repeated_appends_add_each_key_once_and_are_merged(rows, reopen, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 3)
+    for name in "abb":
+        reopen().append_missing(rows((1, name)), ["name"], [1])
+    assert values(reopen().read(), "name") == ["a", "b"]
+    assert len(reopen().read().inputFiles()) == 1
+
+
 def test_a_stop_before_the_commit_changes_nothing(rows, reopen, stop_at_commit):
     reopen().create(rows((1, "a")))
     stop_at_commit("table")

@@ -7,9 +7,10 @@ analysis", 2020). Before that, each task flattens the edges it happens to hold i
 saves most of the passes.
 """
 
+import math
 import sys
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,9 @@ from marquee.plans.workspace import materialize, materialize_counting
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How many Arrow batches of edges a task flattens at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 100
+# Session setting: how many edges a task flattens, which bounds its memory.
+MAX_TASK_EDGES = "spark.marquee.maxTaskEdges"
+_ABOUT_A_HUNDRED_MEGABYTES = "500000"
 
 
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -35,26 +37,35 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     memberships = materialize(memberships.select(F.col(member).alias("node"), group))
     linking = memberships.where(F.col(group).isNotNull())
     hubs = linking.groupBy(group).agg(F.min("node").alias("other"))
-    roots = _roots(lookup(linking, hubs, [group]).select("node", "other"))
+    edges = lookup(linking, hubs, [group]).select("node", "other")
 
-    members = memberships.select("node").distinct().join(roots, "node", "left")
-    rooted = materialize(members.select("node", F.coalesce("parent", "node").alias("root")))
+    rooted = materialize(with_roots(memberships.select("node").distinct(), edges))
     components = rooted.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
     return lookup(rooted, components, ["root"]).drop("root").withColumnRenamed("node", member)
 
 
+def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct ``nodes`` with a ``root`` that those share which ``edges`` (``node``, ``other``) connect."""
+    rooted = nodes.join(_roots(edges), "node", "left")
+    return rooted.withColumn("root", F.coalesce("parent", "node")).drop("parent")
+
+
 def _roots(edges: DataFrame) -> DataFrame:
     """``(node, parent)`` for every node on an edge, with one parent per component."""
+    edges_per_task = int(edges.sparkSession.conf.get(MAX_TASK_EDGES, _ABOUT_A_HUNDRED_MEGABYTES))
     passes = []
     for seed in count():
-        links, n_links = materialize_counting(edges.where(F.col("node") != F.col("other")))
-        if passes and not n_links:
-            break
+        links, n_links = materialize_counting(edges.where(F.col("node") != F.col("other")).distinct())
+        n_tasks = max(1, math.ceil(n_links / edges_per_task))
         hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns}
-        hashed = links.distinct().withColumns(hashes)
+        hashed = links.repartition(n_tasks).withColumns(hashes)
         stars = materialize(hashed.mapInPandas(_flatten, hashed.drop("node_hash").schema))
+        if n_tasks == 1:
+            # The graph has shrunk to what one task holds, whose stars are its components.
+            passes.append(stars.select("node", F.col("other").alias("parent")))
+            break
         nearest = F.min_by("other", F.struct("other_hash", "other"))
         passes.append(materialize(stars.groupBy("node").agg(nearest.alias("parent"))))
         edges = _follow(_follow(stars.drop("other_hash"), "node", passes[-1]), "other", passes[-1])
@@ -73,21 +84,22 @@ def _follow(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
 
 
 def _flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Link each node straight to the one with the smallest hash that these edges connect it to."""
-    for some in batched(batches, _BATCHES_AT_ONCE):
-        edges = pd.concat(some)
-        ends = np.concatenate([edges["node"], edges["other"]])
-        hashes = np.concatenate([edges["node_hash"], edges["other_hash"]])
-        by_hash = np.argsort(hashes)
-        codes = np.empty(len(ends), dtype=np.int64)
-        codes[by_hash], nodes = pd.factorize(ends[by_hash])
-        node_hashes = np.empty(len(nodes), dtype=np.int64)
-        node_hashes[codes] = hashes
-        centres = _smallest_connected(*codes.reshape(2, -1), len(nodes))
-        yield pd.DataFrame({"node": nodes, "other": nodes[centres], "other_hash": node_hashes[centres]})
-
-
-def _smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """Link each node straight to the one with the smallest hash that this task's edges connect it to."""
+    if not (batches := list(batches)):
+        return
+    edges = pd.concat(batches)
+    ends = np.concatenate([edges["node"], edges["other"]])
+    hashes = np.concatenate([edges["node_hash"], edges["other_hash"]])
+    by_hash = np.argsort(hashes)
+    codes = np.empty(len(ends), dtype=np.int64)
+    codes[by_hash], nodes = pd.factorize(ends[by_hash])
+    node_hashes = np.empty(len(nodes), dtype=np.int64)
+    node_hashes[codes] = hashes
+    centres = smallest_connected(*codes.reshape(2, -1), len(nodes))
+    yield pd.DataFrame({"node": nodes, "other": nodes[centres], "other_hash": node_hashes[centres]})
+
+
+def smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` numbered nodes, the smallest number that the edges connect it to."""
     roots = np.arange(size)
     while not np.array_equal(roots[left], roots[right]):

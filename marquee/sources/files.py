@@ -1,4 +1,4 @@
-"""Small text files beside the tables, on whatever file system Spark is configured for."""
+"""Small files beside the tables, on whatever file system Spark is configured for."""
 
 import uuid
 
@@ -38,12 +38,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`create_file` with text in UTF-8."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears complete or not at all. An existing file is an error."""
     system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):

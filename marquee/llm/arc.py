@@ -16,7 +16,8 @@ from marquee.llm.archive_files import read_up_to
 
 # Old crawlers left spaces in addresses and content types, so the fields are told apart by their form.
 _COMMON_FIELDS = (
-    rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>[0-9A-Fa-f.:]+|-) (?P<date>(?:\d\d){4,7}) (?P<content_type>[^\s;]+(?:; ?\S+)*)"
+    rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>[0-9A-Fa-f.:]+|-) (?P<date>(?:\d\d){4,7})"
+    rb" (?P<content_type>\S++(?:(?<=;) \S++)*)"
 )
 _VERSION_2_FIELDS = rb" (?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+|-) (?P<file>\S+)"
 _LENGTH_FIELD = rb" (?P<length>\d{1,18})\r?\n"

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marquee.llm.arrays import IntTable, bounds_of, from_ragged, ranges, run_bounds, to_ragged
+from marquee.llm.arrays import IntTable, from_ragged, ranges, run_bounds, to_ragged
 from marquee.llm.splitting import Splitter
 from marquee.llm.vocabulary import Vocabulary
 from marquee.llm.workers import per_block, with_fields

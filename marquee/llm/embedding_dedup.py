@@ -123,7 +123,7 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
         F.pmod(F.xxhash64("node"), n_blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),
     )
-    tiled = members.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+    tiled = members.selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
     return tiled.drop("partner").join(coded.drop("scope"), "node").repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
@@ -148,9 +148,8 @@ def _rerank(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
                 close &= blocks[tile, None] != blocks[tile]
             linked[tile] = close @ weights[tile]
             roots[tile] = start + smallest_connected(*np.nonzero(np.triu(close)), end - start)
-        members = np.flatnonzero(linked)
         nodes = batch["node"]
-        yield pa.record_batch({"node": nodes.take(members), "other": nodes.take(roots[members]), "linked": linked[members]})
+        yield pa.record_batch({"node": nodes, "other": nodes.take(roots), "linked": linked}).filter(linked > 0)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -44,7 +44,9 @@ FORMATS = {
         f"{_NORTH_AMERICAN_NUMBER}|{_INTERNATIONAL_NUMBER}|{_NUMBER_IN_PAIRS}", f"{_COUNTRY_CODE}|1(?=[ .-])|0"
     ),
     "ipv4": Format(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    "ipv6": Format(rf"(?=[23Ff][0-9A-Fa-f]{{3}}:)(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{1,6}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}"),
+    "ipv6": Format(
+        rf"(?=[23Ff][0-9A-Fa-f]{{3}}:)(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{1,6}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}"
+    ),
 }
 NAME_KINDS = FEMALE_NAME, MALE_NAME, SURNAME = "female_name", "male_name", "surname"
 # Kinds whose value is the same with any separators, and kinds whose value is the same in any case.
@@ -72,7 +74,7 @@ def may_hold_entities(text: Column) -> Column:
 
 
 def with_candidates(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the ``candidates`` for mentions in ``text``, as structs of ``mention`` and ``kind``, and the ``gaps`` around them.
+    """Add the ``candidates`` in ``text``, as structs of ``mention`` and ``kind``, and the ``gaps`` around them.
 
     A person is recognised by a common given name or a form of address before a capitalised word. Each
     word of such a name is then a mention wherever it stands in that text, also alone or in capitals.

@@ -17,7 +17,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENCE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 # A passage speaks of licensing if its lower-case text holds one of these.
-_CUES = ["licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "creative commons", "cc0"]
+_CUES = "licen|copyright|rights reserved|permission|redistribut|public domain|creative commons|cc0".split("|")
 # Words that wrap a licence's name in a sentence without telling which licence it is.
 _FILLERS = """a an and are available code content distributed file identifier is licence licenced license licensed
 of program project published released see software spdx terms the this under v version work""".split()
@@ -51,8 +51,8 @@ def scan_licences(
     stay, and other columns are ignored.
     """
     if templates is None:
-        pairs = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in standard_templates()]
-        templates = files.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*pairs)))
+        pairs = F.transform(F.lit(list(map(list, standard_templates()))), lambda pair: F.struct(pair[0], pair[1]))
+        templates = files.sparkSession.range(1, numPartitions=1).select(F.inline(pairs)).toDF("licence", "text")
     scanned = materialize(
         files.select(
             F.col(key).alias("key"),
@@ -88,15 +88,16 @@ def similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
     ``evidence`` is the length of the passage's vector along the template's: it also grows with how much
     text matches.
     """
-    terms = _term_weights(templates.select(F.struct("licence", F.xxhash64("text")).alias("template"), "text").distinct())
-    idf = F.log((1 + templates.count()) / (1 + F.count("*"))) + 1
+    named = templates.select(F.struct("licence", F.xxhash64("text")).alias("template"), "text").distinct()
+    terms, n_templates = _term_weights(named), named.count()
+    idf = F.log((1 + n_templates) / (1 + F.count("*"))) + 1
     idfs, n_terms = materialize_counting(terms.groupBy("term").agg(idf.alias("idf")))
     weighted = terms.join(idfs, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     lengths = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    unit = weighted.join(lengths, "template").select("term", "template", (F.col("weight") / F.col("length")).alias("unit"))
+    unit = weighted.join(lengths, "template").selectExpr("term", "template", "weight / length AS unit")
     postings, n_postings = materialize_counting(unit)
 
-    rarest = F.log(F.lit(1 + templates.count())) + 1
+    rarest = F.log(F.lit(1 + n_templates)) + 1
     vectors = materialize(
         _term_weights(passages)
         .join(broadcast_if_few(idfs, n_terms), "term", "left")
@@ -122,7 +123,8 @@ def _passages(text: Column) -> Column:
 
     def speaks_of_licensing(passage: Column) -> Column:
         # As the element of an array, the lower-case text is computed once for all cues.
-        return F.exists(F.array(F.lower(passage)), lambda lower: F.exists(F.lit(_CUES), lambda cue: lower.contains(cue)))
+        lowered = F.array(F.lower(passage))
+        return F.exists(lowered, lambda lower: F.exists(F.lit(_CUES), lambda cue: lower.contains(cue)))
 
     sentences = F.filter(F.split(text, _BETWEEN_SENTENCES), speaks_of_licensing)
     paragraphs = F.filter(F.split(text, _BETWEEN_PARAGRAPHS), speaks_of_licensing)

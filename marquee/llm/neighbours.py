@@ -137,7 +137,8 @@ class VantageTree:
             if not len(query):
                 return
             if not node.halves:
-                scores[query], found[query] = self._improve(node, queries[query], units[query], scores[query], found[query])
+                best = self._improve(node, queries[query], units[query], scores[query], found[query])
+                scores[query], found[query] = best
                 return
             distance = _chord(units[query] @ self._units[node.vantage])
             inside = distance <= node.halves[0].span[1]

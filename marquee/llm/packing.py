@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import blocks, bounds_of, from_ragged, run_bounds
-from marquee.llm.bpe import ID_TYPE, Encoder
+from marquee.llm.bpe import Encoder
 from marquee.llm.vocabulary import Vocabulary
 from marquee.llm.workers import prepare_workers
 
 _TASK_BYTES = 64 * 2**20
-_PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, token_ids binary"
+_PIECE_COLUMNS = (
+    "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, token_ids binary"
+)
 
 
 @dataclass(frozen=True)

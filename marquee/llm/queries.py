@@ -121,7 +121,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """
     pieces = packing.pack(docs, load_vocabulary(_VOCABULARY), _END_OF_DOCUMENT, capacity=2048)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "token_ids")
+    placement = ["sequence_id", "offset", "cost"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *placement, "token_ids")
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -104,7 +104,8 @@ def _scrambled(value: Column, seed: Column) -> Column:
 def _in_script(value: Column, make: Callable[[Script], Column]) -> Column:
     """What ``make`` gives for the script of ``value``; the first script stands in for unknown ones."""
     usual, *others = SCRIPTS
-    return F.coalesce(*(F.when(value.rlike(rf"^\p{{Is{script.name}}}"), make(script)) for script in others), make(usual))
+    made = (F.when(value.rlike(rf"^\p{{Is{script.name}}}"), make(script)) for script in others)
+    return F.coalesce(*made, make(usual))
 
 
 def _given_name(names: list[str], seed: Column, n_parts: int) -> Column:
@@ -112,7 +113,8 @@ def _given_name(names: list[str], seed: Column, n_parts: int) -> Column:
 
 
 def _surname(script: Script, value: Column, seed: Column, n_syllables: int) -> Column:
-    letters = (_pick(choices, seed, place) for place, choices in enumerate([script.consonants, script.vowels] * n_syllables))
+    alphabets = [script.consonants, script.vowels] * n_syllables
+    letters = (_pick(alphabet, seed, place) for place, alphabet in enumerate(alphabets))
     ending = F.when(value.rlike(FEMALE_SURNAME), script.female_surname_ending).otherwise(script.surname_ending)
     return F.concat(*letters, ending)
 

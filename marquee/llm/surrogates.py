@@ -43,9 +43,8 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
     replaced = lookup(mentions, assign_surrogates(mentions, secret), _ENTITY).withColumn(
         "mention", F.concat("label", written_like(F.col("surrogate"), F.col("body"), F.col("kind")))
     )
-    rewritten = suspects.drop("candidates").join(
-        _per_text(replaced.select(*candidates.columns).union(candidates.where(F.col("kind").isNull()))), "row_id", "left"
-    )
+    per_text = _per_text(replaced.select(*candidates.columns).union(candidates.where(F.col("kind").isNull())))
+    rewritten = suspects.drop("candidates").join(per_text, "row_id", "left")
     pieces = F.zip_with("gaps", F.coalesce("mentions", F.array()), lambda gap, mention: F.concat_ws("", gap, mention))
     changed = F.col("row").withField(f"`{text}`", F.concat_ws("", pieces))
     changed = changed.withField("entities", F.coalesce("entities", F.expr(_NO_ENTITIES)))

@@ -23,7 +23,8 @@ def record(version: int, url: bytes, block: bytes, date=b"19961104142103", conte
 
 
 def description(version: int) -> bytes:
-    return record(version, b"filedesc://old.arc", b"%d 0 Example\nURL IP-address\n" % version, content_type=b"text/plain")
+    block = b"%d 0 Example\nURL IP-address\n" % version
+    return record(version, b"filedesc://old.arc", block, content_type=b"text/plain")
 
 
 def parsed(content: bytes) -> list:

@@ -51,7 +51,8 @@ def files(spark, pairs):
 
 def test_a_file_has_its_own_licence_or_that_of_the_nearest_folder(spark):
     rows = scan_licences(files(spark, [(path, text) for path, (text, *_) in TREE.items()])).collect()
-    assert {row.path: (row.licence, row.evidence_path) for row in rows} == {path: case[1:] for path, case in TREE.items()}
+    expected = {path: case[1:] for path, case in TREE.items()}
+    assert {row.path: (row.licence, row.evidence_path) for row in rows} == expected
     assert Counter(row.origin for row in rows) == {"licence file": 5, "notice": 4, "inherited": 8, None: 2}
 
 

@@ -1,4 +1,4 @@
-"""Find the wanted pieces of a fetched page. This is the only per-row Python in the library.
+"""Find the wanted pieces of a fetched page.
 
 Each ``*_page`` function takes a parsed page and returns raw text nodes and attribute values.
 What they mean is decided by column expressions in :mod:`marquee.sources.pages`. The tokenizer
@@ -6,9 +6,9 @@ is one regular expression, because ``html.parser`` takes several times as long p
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from html import unescape
+from html import entities, unescape
 
 import pyarrow as pa
 
@@ -23,10 +23,13 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# In an attribute a name counts only as a whole, and not before "=": ``?a=1&copy=2`` holds no entity.
+_ATTRIBUTE_ENTITY = re.compile(r"&#[0-9a-z]+;?|&([0-9a-z]++(?:;|(?!=)))", re.IGNORECASE | re.ASCII)
 
-# HTML elements that have no content, and the open elements that a start tag closes by itself.
+# HTML elements that have no content; the open elements that a start tag closes by itself; and what shields them.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSES = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "li": {"li"}, "p": {"p"}}
+_SHIELDS = {tag: {"table"} for tag in _CLOSES} | {"li": {"table", "ul", "ol"}}
 
 
 class Element:
@@ -49,11 +52,12 @@ class Element:
         """The decoded value of an attribute."""
         for key, *values in _ATTRIBUTE.findall(self._attributes):
             if key.lower() == name:
-                return _decode("".join(values))
+                return _ATTRIBUTE_ENTITY.sub(_decode_in_attribute, "".join(values))
         return None
 
     def has_class(self, word: str) -> bool:
-        return word in self._attributes and word in (self.get("class") or "").split()
+        may_have = word in self._attributes or "&" in self._attributes
+        return may_have and word in (self.get("class") or "").split()
 
     def inside(self, tag: str | None = None, word: str | None = None) -> list["Element"]:
         """The descendants in document order, optionally only those of a tag and a class."""
@@ -77,31 +81,35 @@ def parse(html: str) -> Element:
     texts: list[str] = []
     page = ([], texts)
     stack = [Element("", "", None, page)]
-    depth = Counter()
-
-    def close_innermost() -> str:
-        closed = stack.pop()
-        closed.close()
-        depth[closed.tag] -= 1
-        return closed.tag
-
-    for text, end_tag, raw_tag, raw_attributes, script, tag, attributes in _TOKEN.findall(html):
-        if tag:
-            tag = tag.lower()
-            while tag in _CLOSES and stack[-1].tag in _CLOSES[tag]:
-                close_innermost()
-            element = Element(tag, attributes, stack[-1], page)
+    # The places in the stack of the open elements of each tag, and the pieces of the text node being read.
+    open_at, pieces = defaultdict(list), []
+
+    def close_from(place: int) -> None:
+        while len(stack) > place:
+            stack[-1].close()
+            open_at[stack.pop().tag].pop()
+
+    def innermost(tags: set[str]) -> list[int]:
+        return [open_at[tag][-1] for tag in tags if open_at[tag]]
+
+    for text, end_tag, raw_tag, raw_attributes, script, tag, attributes in [*_TOKEN.findall(html), [""] * 7]:
+        if text:
+            pieces.append(_decode(text) if "&" in text else text)
+        if text or end_tag and not open_at[end_tag := end_tag.lower()]:
+            continue
+        if pieces:
+            texts.append("".join(pieces))
+            pieces.clear()
+        if end_tag:
+            close_from(open_at[end_tag][-1])
+        elif tag := tag.lower():
+            if tag in _CLOSES and (unclosed := innermost(_CLOSES[tag])):
+                shield = max(innermost(_SHIELDS[tag]), default=0)
+                close_from(min((place for place in unclosed if place > shield), default=len(stack)))
+            open_at[tag].append(len(stack))
+            stack.append(Element(tag, attributes, stack[-1], page))
             if tag in _VOID:
-                element.close()
-            else:
-                stack.append(element)
-                depth[tag] += 1
-        elif end_tag:
-            end_tag = end_tag.lower()
-            while depth[end_tag] and close_innermost() != end_tag:
-                continue
-        elif text:
-            texts.append(_decode(text) if "&" in text else text)
+                close_from(len(stack) - 1)
         elif raw_tag:
             element = Element(raw_tag.lower(), raw_attributes, stack[-1], page)
             element.script = script
@@ -119,6 +127,10 @@ def _decode(text: str) -> str:
         return text
 
 
+def _decode_in_attribute(entity: re.Match) -> str:
+    return entities.html5.get(entity[1], entity[0]) if entity[1] else _decode(entity[0])
+
+
 def _first(values: Iterable):
     return next((value for value in values if value is not None), None)
 

@@ -72,6 +72,21 @@ def test_cells_and_rows_close_each_other():
     assert [row.texts() for row in rows] == [["a", "b"], ["c"]]
 
 
+def test_an_unclosed_inline_tag_does_not_keep_a_row_open_but_an_inner_table_does():
+    assert [row.texts() for row in markup.parse("<tr><td><b>a<td>b<tr><td>c").inside("tr")] == [["a", "b"], ["c"]]
+    nested = markup.parse("<tr><td>a<table><tr><td>b</table><td>c")
+    assert [row.texts() for row in nested.inside("tr")] == [["a", "b", "c"], ["b"]]
+
+
+def test_a_stray_end_tag_does_not_split_a_text():
+    assert markup.parse("<td>a</b>b<!-- -->c</td>d").texts() == ["ab", "c", "d"]
+
+
+def test_an_attribute_holds_an_entity_only_where_its_name_ends():
+    link = markup.parse('<a href="?a&region=1&copy=2&amp;b&#61;&eacute;&copy &nosuch;">').inside("a")[0]
+    assert link.get("href") == "?a&region=1&copy=2&b=é© &nosuch;"
+
+
 def test_comments_and_scripts_hide_their_markup():
     page = markup.parse('<!-- <h1>a</h1> --><SCRIPT>x = "<h1>&amp;</h1>"</script ><h1>c &amp; d < e</h1>')
     assert page.texts() == ["c & d < e"]

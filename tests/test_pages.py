@@ -70,3 +70,28 @@ def test_items_use_the_last_usable_page_of_each_kind(spark):
         frame(spark, "credit_pages", credits_page("ft1")),
     )
     assert values(items, "release_id", "title", "main_cast") == [("rl1", "New", [("Ann", "pn1", None)])]
+
+
+def test_addresses_keep_parameters_that_look_like_entities_and_classes_are_decoded(spark):
+    query = "?area=FR&region=1&copy=2"
+    html = (
+        f'<table><tr><td class="le&#102;t interval"><a href="/weekend/2022W41/{query}"></table>'
+        f'<div class="p&#111;ster"><img src="p{query}"></div><div class="le&#97;d"><img src="a{query}">Ann</div>'
+        '<div class="f&#97;ct"><b>Genres</b><b>War</b></div>'
+        '<p class="title-box"><a href="https://x/title/ft1/"></a></p>'
+        f'<table class="cast&#45;list"><tr><td class="photo"><a href="/name/pn1/"><img data-late="c{query}">'
+        '<td><a>Cy</a></table><script type="application/ld+json">{}</script>'
+    )
+    fetched = frame(spark, "title_pages", page("https://films.example/title/ft1/", html))
+    assert values(pages.week_links(fetched), "link") == [f"/weekend/2022W41/{query}"]
+    assert values(pages.release_facts(fetched), "genres") == ["War"]
+    assert values(pages.title_facts(fetched), "poster") == [f"p{query}"]
+    assert values(pages.main_casts(fetched), "main_cast.img_link") == [[f"a{query}"]]
+    assert values(pages.film_credits(fetched), "full_cast.name", "full_cast.img_link") == [(["Cy"], [f"c{query}"])]
+
+
+def test_unclosed_and_stray_tags_shift_no_chart_column(spark):
+    unclosed = chart_row("rl1").replace("</a>", "").replace("</td>", "").replace("</tr>", "")
+    stray = chart_row("rl2", "$1</b>0")
+    rows = pages.chart_rows(frame(spark, "chart_pages", chart_page("2022W05", unclosed, stray)))
+    assert values(rows, "release_id", "takings", "n_weeks") == [("rl1", "$10", "3"), ("rl2", "$10", "3")]

@@ -1,19 +1,19 @@
 """Regular-expression search over titles and names.
 
-A pattern may be found anywhere in the text. Case and accents matter, and null never matches.
+A pattern is written as in Perl, and may be found anywhere in the text. Case and accents matter,
+and null never matches.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.perl_regex import to_java, to_java_or_none
 from marquee.operators.roles import Role, billed, cast_entries
 from marquee.plans.keyed import lookup
 from marquee.plans.ordering import add_shared_position
 from marquee.plans.workspace import materialize
 
-# Makes Java treat only a line feed as the end of a line, as Perl does.
-_PERL_LINES = "(?d)"
-
 TITLE_ROUTE, CAST_ROUTE, DIRECTOR_ROUTE = ROUTES = ("title_search", "cast_search", "director_search")
 
 
@@ -53,12 +53,18 @@ def search_batch(docs: DataFrame, requests: DataFrame, block_size: int = 1000) -
     ``block_size``, and a pattern is sent to each block of its route. So neither side is
     broadcast, the work is spread evenly, and a pattern is compiled once per block.
     """
+
+    @F.arrow_udf("string")
+    def translated(arguments: pa.Array) -> pa.Array:
+        return pa.array(map(to_java_or_none, arguments.to_pylist()), pa.string())
+
     # Compiling is the only reliable test of a pattern; ``try_reflect`` gives null if it throws.
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "argument")
-    searches = (
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "pattern")
+    searches = materialize(
         requests.where(F.col("route").isin(*ROUTES) & F.col("argument").isNotNull())
         .groupBy("route", "argument")
         .agg(F.count("*").alias("requests"))
+        .withColumn("pattern", translated("argument"))
         .withColumn("valid", compiled.isNotNull())
     )
     runnable = searches.where(
@@ -72,13 +78,13 @@ def search_batch(docs: DataFrame, requests: DataFrame, block_size: int = 1000) -
         .groupBy("route", "argument")
         .agg(F.count_if(is_text).alias("n_texts"), F.count_distinct("release_id").alias("n_releases"))
     )
-    return searches.join(found, ["route", "argument"], "left").withColumns(
+    return searches.drop("pattern").join(found, ["route", "argument"], "left").withColumns(
         {name: F.when(F.col("valid"), F.coalesce(name, F.lit(0))) for name in ("n_texts", "n_releases")}
     )
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(_PERL_LINES + pattern)
+    return text.rlike(to_java(pattern))
 
 
 def _matching_people(entries: DataFrame, hit: list[str], pattern: str) -> DataFrame:
@@ -109,7 +115,7 @@ def _match_blocks(searches: DataFrame, texts: DataFrame, block_size: int) -> Dat
     visits = searches.select(
         "route",
         "argument",
-        F.concat(F.lit(_PERL_LINES), "argument").alias("pattern"),
+        "pattern",
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
     )
     matching = F.filter("texts", lambda text: F.regexp_instr(text, "pattern") > 0)

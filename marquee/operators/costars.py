@@ -1,16 +1,18 @@
 """The network of actors who appear together."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.roles import cast_members
 from marquee.plans.components import connected_components
-from marquee.plans.keyed import broadcast_if_few, lookup
+from marquee.plans.keyed import broadcast_if_few, lookup, stack
 from marquee.plans.ordering import best_first
 from marquee.plans.pagerank import pagerank
-from marquee.plans.workspace import materialize
+from marquee.plans.workspace import materialize, materialize_counting, materialize_summing
+
+_LEVELS_PER_FOLD = 16
 
 
 def costar_components(docs: DataFrame) -> DataFrame:
@@ -28,6 +30,8 @@ def costar_distance(docs: DataFrame) -> DataFrame:
     """Each main actor's steps from the busiest one, and the co-star one step closer (``via_id``).
 
     The search goes from actors to their releases and back, so it never forms pairs of actors.
+    Every few levels, those so far are folded into one frame, and their actors' roles are dropped.
+    So the plans stay the same size, and each level scans less than the one before.
     """
     members = materialize(cast_members(docs, "main_cast"))
     actors = members.groupBy("actor_id").agg(F.count("*").alias("n_releases"))
@@ -35,14 +39,18 @@ def costar_distance(docs: DataFrame) -> DataFrame:
 
     source = actors.orderBy(*best_first("n_releases", "actor_id")).limit(1)
     frontier = source.withColumn("via_id", F.lit(None).cast("string"))
+    folded: list[DataFrame] = []
     levels: list[DataFrame] = []
-    while True:
-        frontier = materialize(frontier.withColumn("distance", F.lit(len(levels))))
+    for distance in count():
+        frontier, n_roles = materialize_summing(frontier.withColumn("distance", F.lit(distance)), "n_releases")
         levels.append(frontier)
         # The frontier's roles bound both its own size and the number of releases it reaches.
-        n_roles = frontier.agg(F.sum("n_releases")).first()[0]
         if not n_roles:
             break
+        if len(levels) > _LEVELS_PER_FOLD:
+            passed = stack(levels[:-1])
+            roles, _ = materialize_counting(lookup(roles, passed, ["actor_id"], "left_anti"))
+            folded, levels = [materialize(stack([*folded, passed]).hint("rebalance"))], levels[-1:]
         leaving = broadcast_if_few(frontier.select("actor_id"), n_roles)
         releases = (
             lookup(roles, leaving, ["actor_id"], "left_semi")
@@ -52,14 +60,10 @@ def costar_distance(docs: DataFrame) -> DataFrame:
         met = lookup(roles, broadcast_if_few(releases, n_roles), ["release_id"])
         # A co-star of the frontier is new unless they are on one of the last two levels.
         frontier = (
-            _stack([met, *levels[-2:]])
+            stack([met, *levels[-2:]])
             .groupBy("actor_id", "n_releases")
             .agg(F.min("via_id").alias("via_id"), F.count("distance").alias("n_visits"))
             .where(F.col("n_visits") == 0)
             .drop("n_visits")
         )
-    return actors.join(_stack(levels), "actor_id", "left").select("actor_id", "distance", "via_id")
-
-
-def _stack(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    return actors.join(stack([*folded, *levels]), "actor_id", "left").select("actor_id", "distance", "via_id")

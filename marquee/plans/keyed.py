@@ -1,6 +1,7 @@
 """Picking and joining by key, where one key may hold a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``. A column that one of them lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def shared_keys(store: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct ``keys`` of a ``batch`` that a much larger ``store`` has too.
 

@@ -2,6 +2,10 @@
 
 Small groups are stored as links between their members, which costs a bounded number of links
 per membership. Large groups are never paired up: they pass their scores on as sums.
+
+The worst case is many large groups that overlap at random, so that hardly two members are in the
+same ones. The pairs of crowds then approach the number of neighbouring members, which any exact
+count of distinct neighbours has to go through. They are made and summed evenly across the cluster.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +15,7 @@ from marquee.plans.keyed import broadcast_if_few, lookup, set_fingerprint
 from marquee.plans.workspace import materialize, materialize_counting
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_CROWDS_PER_SALT = 16
 
 
 def pagerank(
@@ -71,6 +76,22 @@ def _iterate(links: DataFrame, crowds: "_Crowds | None", iterations: int, dampin
     return scores
 
 
+def pairs_sharing_a_group(groups: DataFrame) -> DataFrame:
+    """``crowd`` and ``other_crowd`` for all two rows of ``groups`` with the same ``group``.
+
+    The input is small and the output large, so adaptive execution would leave a group to one task.
+    Each group is therefore salted by its size, and the number of tasks is fixed.
+    """
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / _CROWDS_PER_SALT).alias("n_salts"))
+    sized = lookup(groups, sizes, ["group"])
+    ours = sized.select("group", F.pmod(F.xxhash64("crowd"), "n_salts").alias("salt"), "crowd")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+    theirs = sized.select("group", every_salt, F.col("crowd").alias("other_crowd"))
+    n_tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ours, theirs = (side.repartition(n_tasks, "group", "salt") for side in (ours, theirs))
+    return ours.join(theirs, ["group", "salt"]).select("crowd", "other_crowd")
+
+
 class _Crowds:
     """Sums over distinct neighbours in the large groups.
 
@@ -82,8 +103,7 @@ class _Crowds:
     def __init__(self, memberships: DataFrame):
         self._crowds = materialize(memberships.groupBy("node").agg(set_fingerprint("group").alias("crowd")))
         groups = lookup(memberships, self._crowds, ["node"]).select("group", "crowd").distinct()
-        sharing = groups.join(groups.withColumnRenamed("crowd", "other_crowd"), "group")
-        self._overlaps = materialize(sharing.select("crowd", "other_crowd").distinct())
+        self._overlaps = materialize(pairs_sharing_a_group(materialize(groups)).distinct())
 
     def uncovered(self, links: DataFrame) -> DataFrame:
         """The links between nodes that share no large group, and so are not counted here."""

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +50,13 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
         return materialize(rows), n_rows
 
 
+def materialize_summing(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """:func:`materialize_counting` with the sum of a column in place of the count."""
+    with cached(rows):
+        total = rows.agg(F.sum(column)).first()[0]
+        return materialize(rows), total or 0
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a job writes several things from them.

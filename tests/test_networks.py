@@ -5,10 +5,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import costars, versions
 from marquee.operators.roles import cast_members
-from marquee.plans.pagerank import pagerank
+from marquee.plans.pagerank import pagerank, pairs_sharing_a_group
 from tests.builders import actor, doc, docs_of, values
 from tests.comparison import assert_same_rows
 
@@ -54,6 +55,23 @@ def test_distances_follow_the_smallest_closer_costar(spark):
     ]
 
 
+def test_the_pairs_of_one_large_group_are_made_by_many_tasks(spark):
+    crowds = spark.range(1000).select(F.lit("epic").alias("group"), F.col("id").alias("crowd"))
+    per_task = values(pairs_sharing_a_group(crowds).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1000**2 and max(per_task) < 0.3 * 1000**2
+
+
+def test_a_long_chain_ends_in_a_plan_as_small_as_a_short_one(spark, monkeypatch):
+    monkeypatch.setattr(costars, "_LEVELS_PER_FOLD", 3)
+    leaves = []
+    for length in (5, 14):
+        casts = {f"rl{n}": {f"pn{n:02}", f"pn{n + 1:02}"} for n in range(length)} | {"solo": {"pn00"}}
+        distances = costars.costar_distance(with_casts(spark, casts))
+        assert values(distances) == [(f"pn{n:02}", n, f"pn{n - 1:02}" if n else None) for n in range(length + 1)]
+        leaves.append(distances._jdf.queryExecution().analyzed().collectLeaves().size())
+    assert leaves[0] == leaves[1]
+
+
 @pytest.mark.parametrize("threshold", [1 / 3, 0.5, 0.8])
 def test_similar_casts_miss_no_pair(spark, threshold):
     casts = random_casts(150, 11, [2, 3, 3, 4, 5, 6, 9, 10])

@@ -117,8 +117,9 @@ def test_winner_breaks_ties_to_the_smallest_value(spark):
     assert rows.agg(keyed.winner("name", "n")).first()[0] == "a"
 
 
-def test_components_of_a_long_chain_a_huge_group_and_loners(spark, configure):
-    configure(UNCOALESCED)
+@pytest.mark.parametrize("edges_per_task", ["40", "100000"])
+def test_components_of_a_long_chain_a_huge_group_and_loners(spark, configure, edges_per_task):
+    configure(UNCOALESCED | {components.MAX_TASK_EDGES: edges_per_task})
     draw = random.Random(2)
     chain = draw.sample(range(300), 300)
     pairs = [(f"c{node}", f"link{place + step}") for place, node in enumerate(chain) for step in (0, 1)]

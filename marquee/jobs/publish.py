@@ -1,21 +1,32 @@
 """Write the data behind the pages.
 
 Each job writes plain Parquet to a new folder and fails rather than overwrite one, so an edition
-that is being served is never disturbed. Files are sorted by their page's key, which lets Parquet's
-statistics skip to one page.
+that is being served is never disturbed. Pages are dealt into bucket folders by a checksum of their
+id. The buckets grow in number with the store, so reading one page opens one small folder per section.
 """
 
-from collections.abc import Sequence
+import json
+import zlib
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.operators import people, releases
 from marquee.operators.people import PersonPages
 from marquee.operators.roles import Role
-from marquee.plans.workspace import materialize, run_together
+from marquee.plans.workspace import run_together
+from marquee.sources.files import create_text, list_names, read_text
+
+_MIN_BUCKETS = 8
+_DOCS_PER_BUCKET = 1_000_000
+
+# Stores a finished section, given its name and rows, and returns it for the next ones to be built from.
+Keep = Callable[[str, DataFrame], DataFrame]
 
 
 class ReleasePages(NamedTuple):
@@ -26,61 +37,122 @@ class ReleasePages(NamedTuple):
     cast: DataFrame
 
 
+@dataclass(frozen=True)
+class Section:
+    """One written section of many pages, whose ids are in the column ``key``."""
+
+    spark: SparkSession
+    folder: str
+    key: str
+    buckets: int
+    schema: StructType
+
+    @classmethod
+    def write(cls, rows: DataFrame, folder: str, key: str, buckets: int) -> "Section":
+        """Write ``rows`` to a new folder."""
+        section = cls(rows.sparkSession, folder, key, buckets, rows.schema)
+        _write(rows.withColumn("bucket", section._bucket()), folder, [key], ["bucket"])
+        layout = {"key": key, "buckets": buckets, "schema": rows.schema.jsonValue()}
+        create_text(section.spark, f"{folder}/_layout.json", json.dumps(layout))
+        return section
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Section":
+        """The section that was written to ``folder``."""
+        layout = json.loads(read_text(spark, f"{folder}/_layout.json"))
+        return cls(spark, folder, layout["key"], layout["buckets"], StructType.fromJson(layout["schema"]))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the buckets that hold the ids in ``near``."""
+        rows = self.spark.read.schema(StructType([*self.schema]).add("bucket", "integer")).parquet(self.folder)
+        if near is not None:
+            wanted = [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(wanted))
+        return rows.drop("bucket")
+
+    def read_id(self, page_id: str) -> DataFrame:
+        """The rows with one id. No other bucket is so much as listed."""
+        folder = f"{self.folder}/bucket={zlib.crc32(page_id.encode()) % self.buckets}"
+        if not list_names(self.spark, folder):
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(folder).where(F.col(self.key) == page_id)
+
+    def _bucket(self) -> Column:
+        return F.crc32(self.key) % self.buckets
+
+
 def publish(
     rows: DataFrame, folder: str, sort_by: Sequence[str] = (), partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a result to a new folder and return it as read back from there."""
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    if sort_by:
-        laid_out = laid_out.sortWithinPartitions(*partition_by, *sort_by)
-    laid_out.write.partitionBy(*partition_by).parquet(folder)
+    _write(rows, folder, sort_by, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def publish_release_pages(docs: DataFrame, folder: str) -> ReleasePages:
     """Write the header, the weekly series and the cast of every release."""
+    return build_release_pages(docs, section_writer(docs, folder, "release_id"))
 
-    def write(section: str) -> DataFrame:
-        return publish(releases.SECTIONS[section](docs), f"{folder}/{section}", ["release_id"])
 
-    writes = (partial(write, section) for section in ReleasePages._fields)
-    return ReleasePages(*run_together(docs.sparkSession, *writes))
+def publish_person_pages(docs: DataFrame, role: Role, folder: str) -> PersonPages:
+    """Write the films, genre mix, yearly takings and header of everyone in a role."""
+    return build_person_pages(docs, role, section_writer(docs, folder, role.id_column))
 
 
-def publish_person_pages(docs: DataFrame, role: Role, folder: str) -> PersonPages:
-    """Write the films, genre mix and yearly takings of everyone in a role, and then their headers.
+def read_release_page(spark: SparkSession, folder: str, release_id: str) -> ReleasePages:
+    """One release's sections from :func:`publish_release_pages`."""
+    sections = (Section.open(spark, f"{folder}/{name}") for name in ReleasePages._fields)
+    return ReleasePages(*(section.read_id(release_id) for section in sections))
 
-    The headers are computed from the written sections, so a page cannot contradict itself.
-    """
 
-    def write(section: str, rows: DataFrame, *order: str) -> DataFrame:
-        return publish(rows, f"{folder}/{section}", [*role.person, *order])
+def read_person_page(
+    spark: SparkSession, folder: str, role: Role, person_id: str, name: str
+) -> PersonPages:
+    """One person's sections from :func:`publish_person_pages`."""
+    is_person = (F.col(role.id_column) == person_id) & (F.col("name") == name)
+    sections = (Section.open(spark, f"{folder}/{section}") for section in PersonPages._fields)
+    return PersonPages(*(section.read_id(person_id).where(is_person) for section in sections))
+
+
+def section_writer(docs: DataFrame, folder: str, key: str) -> Keep:
+    """Keeps sections under ``folder``, in as many buckets as suit pages made from ``docs``."""
+    buckets = max(_MIN_BUCKETS, docs.count() // _DOCS_PER_BUCKET)
+    return lambda name, rows: Section.write(rows, f"{folder}/{name}", key, buckets).read()
+
+
+def build_release_pages(docs: DataFrame, keep: Keep) -> ReleasePages:
+    """Hand the sections of every film page to ``keep``."""
+
+    def build(section: str) -> DataFrame:
+        return keep(section, releases.SECTIONS[section](docs))
+
+    builds = (partial(build, section) for section in ReleasePages._fields)
+    return ReleasePages(*run_together(docs.sparkSession, *builds))
+
+
+def build_person_pages(docs: DataFrame, role: Role, keep: Keep) -> PersonPages:
+    """Hand the sections of the page of everyone in a role to ``keep``.
+
+    The headers come last and are computed from the kept sections, so a page cannot contradict itself.
+    """
 
     def films_and_genres() -> list[DataFrame]:
-        listed = materialize(people.person_films(docs, role))
+        listed = people.person_films(docs, role)
         return run_together(
             docs.sparkSession,
-            lambda: write("films", people.filmography(listed, role), "position"),
-            lambda: write("genres", people.genre_mix(listed, role), "genre"),
+            lambda: keep("films", people.filmography(listed, role)),
+            lambda: keep("genres", people.genre_mix(listed, role)),
         )
 
     (films, genres), years = run_together(
-        docs.sparkSession, films_and_genres, lambda: write("years", people.evolution(docs, role), "year")
+        docs.sparkSession, films_and_genres, lambda: keep("years", people.evolution(docs, role))
     )
     headers = people.page_headers(role, films, genres, years, people.totals(docs, role))
-    return PersonPages(write("headers", headers), films, genres, years)
-
-
-def read_release_page(spark: SparkSession, folder: str, release_id: str) -> ReleasePages:
-    """One release's sections from :func:`publish_release_pages`."""
-    sections = (spark.read.parquet(f"{folder}/{section}") for section in ReleasePages._fields)
-    return ReleasePages(*(rows.where(F.col("release_id") == release_id) for rows in sections))
+    return PersonPages(keep("headers", headers), films, genres, years)
 
 
-def read_person_page(
-    spark: SparkSession, folder: str, role: Role, person_id: str, name: str
-) -> PersonPages:
-    """One person's sections from :func:`publish_person_pages`."""
-    is_person = (F.col(role.id_column) == person_id) & (F.col("name") == name)
-    sections = (spark.read.parquet(f"{folder}/{section}") for section in PersonPages._fields)
-    return PersonPages(*(rows.where(is_person) for rows in sections))
+def _write(rows: DataFrame, folder: str, sort_by: Sequence[str], partition_by: Sequence[str]) -> None:
+    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+    if sort_by:
+        laid_out = laid_out.sortWithinPartitions(*partition_by, *sort_by)
+    laid_out.write.partitionBy(*partition_by).parquet(folder)

@@ -22,7 +22,7 @@ def restore_backups(store: Store, backup_files: DataFrame, backup_lines: DataFra
     with cached(parse_lines(lookup(backup_lines, due, ["backup_id"], "left_semi"))) as lines:
         is_valid = F.col("document").isNotNull()
         documents = lines.where(is_valid).select("document.*", "backup_id", "line_id")
-        stored = shared_keys(store.read(), documents, ["doc_id"])
+        stored = shared_keys(store.documents.read(), documents, ["doc_id"])
         new = first_per(documents, ["doc_id"], "line_id").join(stored, "doc_id", "left_anti")
         invalid = lines.where(~is_valid).drop("document")
         run_together(
@@ -53,7 +53,7 @@ def with_recorded_counts(store: Store, backup_files: DataFrame) -> DataFrame:
 def is_complete(store: Store, backup_files: DataFrame) -> bool:
     """Whether the store has at least as many documents as the largest backup announces."""
     expected = backup_status(backup_files).agg(F.max("announced")).first()[0]
-    return expected is None or store.read().count() >= expected
+    return expected is None or store.charted().count() >= expected
 
 
 def _recorded_counts(store: Store) -> VersionedTable:

@@ -1,6 +1,6 @@
 """The store as two tables: chart rows by year, and one row of film details per release.
 
-Enriching then replaces one small row instead of rewriting every week of the release.
+Details are stored once per release, and a week that is charted later shows them at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from marquee.jobs.quarantine import quarantine
 from marquee.operators.cleaning import clean_release_items
 from marquee.operators.roles import is_enriched
 from marquee.plans.keyed import last_per, lookup
-from marquee.plans.workspace import run_together
+from marquee.plans.workspace import cached, run_together
 from marquee.schemas import CHART, DETAIL_COLUMNS, WEEK_DOCS
+from marquee.sources.revised import RevisedTable
 from marquee.sources.versioned import VersionedTable
 
 
@@ -21,13 +22,14 @@ class SplitStore:
 
     A release's ``asof_year`` and ``asof_week`` are its newest week at the time of its details.
     ``item_id`` is the release item they came from, and null if they came with the documents.
+    ``inserted`` tells whether it took an item to bring the release into the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.weekly = VersionedTable(spark, f"{folder}/weekly", "year", sort_by=["release_id"])
-        self.releases = VersionedTable(spark, f"{folder}/releases", sort_by=["release_id"])
+        self.releases = RevisedTable(spark, f"{folder}/releases", ["release_id"])
 
     @classmethod
     def holding(cls, docs: DataFrame, folder: str) -> "SplitStore":
@@ -53,25 +55,38 @@ class SplitStore:
     def waiting_releases(self) -> DataFrame:
         """The ``release_id`` of releases without details, or charted again since they got them."""
         current = self.releases.read().select("release_id", "asof_year", "asof_week")
-        return self._newest_weeks().join(current, current.columns, "left_anti").select("release_id")
+        newest = _newest_weeks(self.weekly.read())
+        return newest.join(current, current.columns, "left_anti").select("release_id")
 
     def upsert(self, items: DataFrame) -> None:
-        """Replace or add the details of charted releases by their last valid raw item."""
+        """Replace or add the details of charted releases by their last valid raw item. Only those rows are written."""
         valid, rejected = clean_release_items(items)
-        winners = last_per(valid.select("release_id", "item_id", *DETAIL_COLUMNS), ["release_id"], "item_id")
-        offered = winners.join(self._newest_weeks(), "release_id")
+
+        def revise() -> None:
+            details = valid.select("release_id", "item_id", *DETAIL_COLUMNS)
+            with cached(last_per(details, ["release_id"], "item_id")) as winners:
+                self.releases.revise(self._improvements(winners))
+
+        run_together(self.spark, lambda: quarantine(rejected, self.folder, "release_items"), revise)
+
+    def _improvements(self, winners: DataFrame) -> DataFrame:
+        def concerning_winners(rows: DataFrame) -> DataFrame:
+            return lookup(rows, winners.select("release_id"), ["release_id"], "left_semi")
+
         # A stored row without an item sorts before any item; one from a later item stays.
         recency = F.struct("item_id", "asof_year", "asof_week")
-        merged = last_per(self.releases.stacked_on(offered), ["release_id"], recency)
-        run_together(
-            self.spark,
-            lambda: quarantine(rejected, self.folder, "release_items"),
-            lambda: self.releases.replace(merged),
+        stored = concerning_winners(self.releases.read()).select("release_id", recency.alias("stored"), "inserted")
+        return (
+            winners.join(_newest_weeks(concerning_winners(self.weekly.read())), "release_id")
+            .join(stored, "release_id", "left")
+            .where(F.col("stored").isNull() | (recency > F.col("stored")))
+            .fillna(True, ["inserted"])
         )
 
-    def _newest_weeks(self) -> DataFrame:
-        newest = self.weekly.read().groupBy("release_id").agg(F.max(chart_week()).alias("asof"))
-        return newest.select("release_id", "asof.*").toDF("release_id", "asof_year", "asof_week")
+
+def _newest_weeks(weekly: DataFrame) -> DataFrame:
+    newest = weekly.groupBy("release_id").agg(F.max(chart_week()).alias("asof"))
+    return newest.select("release_id", "asof.*").toDF("release_id", "asof_year", "asof_week")
 
 
 def _latest_details(docs: DataFrame) -> DataFrame:
@@ -88,5 +103,6 @@ def _latest_details(docs: DataFrame) -> DataFrame:
             F.col("asof.year").alias("asof_year"),
             F.col("asof.week").alias("asof_week"),
             F.lit(None).cast("bigint").alias("item_id"),
+            F.lit(False).alias("inserted"),
         )
     )

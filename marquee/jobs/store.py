@@ -8,32 +8,42 @@ from pyspark.sql.types import StructType
 
 from marquee.plans.keyed import lookup
 from marquee.plans.ordering import add_position
-from marquee.plans.workspace import cached
-from marquee.schemas import BIGINT, WEEK_DOCS, record
+from marquee.schemas import BIGINT, CHART, DETAIL_COLUMNS, INT, WEEK_DOCS, WEEK_KEY, record
+from marquee.sources.revised import RevisedTable
 from marquee.sources.versioned import VersionedTable
 
-# The input that inserted a document, and the inputs that last overwrote parts of it. They are
-# committed together with the values, which is what lets a restarted job see what it has done.
+# The version and the input that inserted a document, and the inputs that last overwrote parts of it. They
+# are committed together with the values, which is what lets a restarted job see what it has done.
 LINEAGE = record(
+    stored_in=INT,
     backup_id=BIGINT,
     chart_item_id=BIGINT,
     chart_page_id=BIGINT,
+    archive_page_id=BIGINT,
     merged_item_id=BIGINT,
     release_item_id=BIGINT,
     release_page_id=BIGINT,
 )
 STORED = StructType([*WEEK_DOCS, *LINEAGE])
 
+# What a correction of one document sets, and what the details of a release set on all of its documents.
+CORRECTED = (*(name for name in CHART.names if name not in WEEK_KEY), "merged_item_id")
+DETAILS = (*DETAIL_COLUMNS, "release_item_id", "release_page_id")
+
 
 class Store:
-    """The documents under a folder. Every change is one atomic commit.
+    """The documents under a folder. Every change is one atomic commit, and writes only what is new.
 
-    The jobs keep their quarantines and bookkeeping under the same folder.
+    Corrections and film details wait in small tables of their own and are laid over the documents
+    when those are read, until :meth:`compact` writes them in. The jobs keep their quarantines and
+    bookkeeping under the same folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.corrections = RevisedTable(spark, f"{folder}/corrections", ["doc_id"])
+        self.details = RevisedTable(spark, f"{folder}/details", ["release_id"])
         # With a release's weeks side by side, their repeated details compress to almost nothing
         # and a lookup by id skips the other row groups.
         self.documents = VersionedTable(spark, f"{folder}/documents", "year", sort_by=["release_id"])
@@ -42,7 +52,8 @@ class Store:
     def holding(cls, docs: DataFrame, folder: str) -> "Store":
         """Open the store in ``folder``, first writing ``docs`` into it if there is none."""
         store = cls(docs.sparkSession, folder)
-        store.documents.create(_as_stored(docs))
+        if not store.documents.exists():
+            store.insert(docs)
         return store
 
     @classmethod
@@ -57,40 +68,49 @@ class Store:
 
     def read(self) -> DataFrame:
         """The documents as of now, with the lineage columns."""
-        return self.documents.read()
+        docs = self.charted()
+        if not self.details.table.has_rows():
+            return docs
+        # Weeks that were stored after the details came stay without them, and so get fresh ones.
+        covered = F.zeroifnull("stored_in") <= new("covers")
+        return _overlaid(lookup(docs, _changes_in(self.details), ["release_id"], "left"), DETAILS, covered)
+
+    def charted(self) -> DataFrame:
+        """Like :meth:`read`, and a join cheaper, for those who need neither the title nor film details."""
+        docs = self.documents.read()
+        if not self.corrections.table.has_rows():
+            return docs
+        both = lookup(docs, _changes_in(self.corrections), ["doc_id"], "left")
+        return _overlaid(both.where(~new("removed").eqNullSafe(True)), CORRECTED, ~new("removed"))
 
     def insert(self, docs: DataFrame) -> None:
         """Store documents that have a ``doc_id``. Columns they lack are null."""
-        self.documents.append(_as_stored(docs))
+        self.documents.append(_as_stored(docs.withColumn("stored_in", F.lit(self.documents.version + 1))))
 
     def with_new_ids(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Give chart rows a ``doc_id`` above all stored ones, rising in the given order."""
-        last_id = self.read().agg(F.max("doc_id")).first()[0] or 0
+        last_id = self.documents.read().agg(F.max("doc_id")).first()[0] or 0
         return add_position(rows, order, name="doc_id").withColumn("doc_id", F.col("doc_id") + last_id)
 
-    def update(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        values: dict[str, Column],
-        only_if: Column | None = None,
-    ) -> None:
-        """Set ``values`` on the documents that match a row of ``changes`` and meet ``only_if``.
-
-        ``changes`` has one row per key, whose columns the expressions reach with :func:`new`. Nulls
-        overwrite like any other value. Only the years that hold such a document are rewritten.
+    def correct(self, corrections: DataFrame) -> None:
+        """Set the ``CORRECTED`` columns of the documents with these ``doc_id``, or drop those marked ``removed``."""
+        self.corrections.revise(_with_blanks(corrections).select("doc_id", *CORRECTED, "removed"))
+
+    def describe(self, details: DataFrame) -> None:
+        """Set ``DETAILS`` on all documents that each ``release_id`` has so far. Nulls overwrite too."""
+        self.details.revise(details.select("release_id", *DETAILS, F.lit(self.documents.version).alias("covers")))
+
+    def compact(self) -> None:
+        """Rewrite the years that waiting changes concern, so that reading is a plain scan again.
+
+        It pays before a job that reads the whole store many times. No value changes, even after a stop.
         """
-        with cached(changes):
-            keyed = as_changes(changes, keys)
-            years = self.documents.partitions_of(lookup(self.read(), keyed, keys, "left_semi", only_if))
-            if not years:
-                return
-            # Two joins instead of an outer one keep the bulky details out of the shuffle: the
-            # untouched documents meet only the keys, and the others leave their old values behind.
-            docs = self.documents.read(years)
-            untouched = lookup(docs, keyed, keys, "left_anti", only_if)
-            updated = lookup(docs, keyed, keys, "inner", only_if).withColumns(values)
-            self.documents.replace(untouched.union(updated.select(*docs.columns)), years)
+        waiting = [changes for changes in (self.corrections, self.details) if changes.table.has_rows()]
+        concerned = (lookup(self.documents.read(), changes.read(), changes.keys, "left_semi") for changes in waiting)
+        if years := {year for docs in concerned for year in self.documents.partitions_of(docs)}:
+            self.documents.replace(self.read().where(F.col("year").isin(*years)), years)
+        for changes in waiting:
+            changes.replace(changes.read().limit(0))
 
 
 def as_changes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,11 +123,18 @@ def new(name: str) -> Column:
     return F.col(f"new_{name}")
 
 
-def supersedes(lineage_column: str) -> Column:
-    """Whether the new item arrived after the one a document carries."""
-    return F.coalesce(new("item_id") > F.col(lineage_column), F.lit(True))
+def _changes_in(table: RevisedTable) -> DataFrame:
+    return as_changes(table.read(), table.keys)
+
+
+def _overlaid(joined: DataFrame, names: Sequence[str], applies: Column) -> DataFrame:
+    values = {name: F.when(applies, new(name)).otherwise(F.col(name)) for name in names}
+    return joined.withColumns(values).select(*STORED.names)
+
+
+def _with_blanks(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in STORED if f.name not in rows.columns})
 
 
 def _as_stored(docs: DataFrame) -> DataFrame:
-    blanks = {f.name: F.lit(None).cast(f.dataType) for f in STORED if f.name not in docs.columns}
-    return docs.withColumns(blanks).select(*STORED.names)
+    return _with_blanks(docs).select(*STORED.names)

@@ -15,6 +15,7 @@ from marquee.plans.workspace import materialize
 
 # What a filmography shows of a film. A release whose documents differ in these is several films.
 FILM = ("release_id", "title", "poster", "release_date", "total_domestic", "total_world", "genres")
+_FILM_KEY = ("release_id", "release_date", "film")
 
 
 class PersonPages(NamedTuple):
@@ -26,34 +27,49 @@ class PersonPages(NamedTuple):
     years: DataFrame
 
 
-def person_films(docs: DataFrame, role: Role) -> DataFrame:
+class PersonFilms(NamedTuple):
+    """Who has which ``film``, and what each film shows.
+
+    The two stay apart until the end, so that titles, posters and genres are not sorted with every credit.
+    """
+
+    credits: DataFrame
+    films: DataFrame
+
+
+def person_films(docs: DataFrame, role: Role) -> PersonFilms:
     """The distinct films of everyone who has an id and a name.
 
     An actor's page shows one portrait, the smallest link, and only the credits that carry it.
     """
+    variant = F.xxhash64(*(part for name in FILM for part in (F.isnull(name), F.col(name))))
+    keyed = docs.withColumn("film", variant)
     identified = F.col(role.id_column).isNotNull() & (F.col("name") != "")
     if role is Role.DIRECTOR:
-        return billed(docs, role, *FILM).where(identified).distinct()
-
-    # Every week repeats the cast, so the repeats go before the lists multiply the rows.
-    cast = cast_entries("full_cast", *role.person, "img_link").alias("cast")
-    casts = docs.select(*FILM, cast).distinct()
-    credits = casts.select(F.inline("cast"), *FILM).where(identified)
-    portraits = credits.groupBy(*role.person).agg(F.min("img_link").alias("img_link"))
-    return lookup(credits, portraits, [*role.person, "img_link"], "left_semi").distinct()
+        credits = billed(keyed, role, *_FILM_KEY).where(identified)
+    else:
+        # Every week repeats the cast, so the repeats go before the lists multiply the rows.
+        cast = cast_entries("full_cast", *role.person, "img_link").alias("cast")
+        entries = keyed.select(*_FILM_KEY, cast).distinct().select(F.inline("cast"), *_FILM_KEY).where(identified)
+        portraits = entries.groupBy(*role.person).agg(F.min("img_link").alias("img_link"))
+        credits = lookup(entries, portraits, [*role.person, "img_link"], "left_semi")
+    return PersonFilms(materialize(credits.distinct()), keyed.select("film", *FILM).distinct())
 
 
-def filmography(films: DataFrame, role: Role) -> DataFrame:
+def filmography(listed: PersonFilms, role: Role) -> DataFrame:
     """:func:`person_films` with ``released_on`` and a ``position``: newest first, undated last."""
-    dated = films.withColumn("released_on", parse_release_date(F.col("release_date")))
+    dated = listed.credits.withColumn("released_on", parse_release_date(F.col("release_date")))
     newest_first = [F.desc_nulls_last("released_on"), "release_id"]
-    return add_shared_position(dated, newest_first, ["released_on", "release_id"], role.person)
+    placed = add_shared_position(dated, newest_first, ["released_on", "release_id"], role.person)
+    person = listed.credits.drop(*_FILM_KEY).columns
+    return lookup(placed, listed.films, _FILM_KEY).select(*person, *FILM, "released_on", "position")
 
 
-def genre_mix(films: DataFrame, role: Role) -> DataFrame:
+def genre_mix(listed: PersonFilms, role: Role) -> DataFrame:
     """How many of each person's :func:`person_films` list a genre, and that genre's share."""
     return (
-        films.select(*role.person, F.explode("genres").alias("genre"))
+        lookup(listed.credits, listed.films, _FILM_KEY)
+        .select(*role.person, F.explode("genres").alias("genre"))
         .groupBy(*role.person, "genre")
         .agg(F.count("*").alias("films"))
         .withColumn("share", F.col("films") / F.sum("films").over(Window.partitionBy(*role.person)))
@@ -125,7 +141,8 @@ def person_page(docs: DataFrame, role: Role, person_id: str, name: str) -> Perso
     all_weeks = lookup(docs, own.select("release_id").distinct(), ["release_id"], "left_semi")
 
     is_person = (F.col(role.id_column) == person_id) & (F.col("name") == name)
-    listed = materialize(person_films(own, role).where(is_person))
+    everyone = person_films(own, role)
+    listed = everyone._replace(credits=everyone.credits.where(is_person))
     films, genres = filmography(listed, role), genre_mix(listed, role)
     years = evolution(all_weeks, role).where(is_person)
     return PersonPages(page_headers(role, films, genres, years, totals(own, role)), films, genres, years)

@@ -13,8 +13,9 @@ from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
 from marquee.plans.workspace import new_folder
 from marquee.queries._columns import CHART_COLUMNS, shown
+from marquee.queries._inputs import open_store, read_docs
 from marquee.schemas import WEEK_KEY
-from marquee.sources.tables import read_docs, read_table, read_tables, table_path
+from marquee.sources.tables import read_table, read_tables
 
 
 def refresh_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -35,7 +36,7 @@ def refresh_store(spark: SparkSession, data_dir: str, output: str = "") -> DataF
 
 def restore_backups(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Insert the documents that the store lacks from new and grown backups."""
-    store = _store(spark, data_dir, output)
+    store = open_store(spark, data_dir, output)
     restore.restore_backups(store, *read_tables(spark, data_dir, "backup_files", "backup_lines"))
     return shown(
         store.read(), "doc_id", *WEEK_KEY, "title", "takings", "takings_cumul", "n_cast", "backup_id"
@@ -44,14 +45,22 @@ def restore_backups(spark: SparkSession, data_dir: str, output: str = "") -> Dat
 
 def load_new_charts(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Append the fetched charts of the weeks after the newest stored one, and return their rows."""
-    store = _store(spark, data_dir, output)
+    store = open_store(spark, data_dir, output)
     load.load_new_charts(store, *read_tables(spark, data_dir, "index_pages", "chart_pages"))
     return store.read().where(F.col("chart_page_id").isNotNull()).select(*CHART_COLUMNS)
 
 
+def backfill_missing_weeks(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Append the archived charts of the earlier weeks that the store lacks, and return their rows."""
+    store = open_store(spark, data_dir, output)
+    archive = read_tables(spark, data_dir, "archive_index_pages", "archive_chart_pages")
+    load.backfill_missing_weeks(store, *archive)
+    return store.read().where(F.col("archive_page_id").isNotNull()).select(*CHART_COLUMNS)
+
+
 def enrich_from_pages(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Give the releases that lack details what their fetched pages say."""
-    store = _store(spark, data_dir, output)
+    store = open_store(spark, data_dir, output)
     fetched = read_tables(spark, data_dir, "release_pages", "title_pages", "credit_pages")
     enrich.enrich_from_pages(store, *fetched)
     return shown(
@@ -63,7 +72,7 @@ def enrich_from_pages(spark: SparkSession, data_dir: str, output: str = "") -> D
 
 def append_chart_items(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Append the valid chart items, and sum the store up per week."""
-    store = _store(spark, data_dir, output)
+    store = open_store(spark, data_dir, output)
     load.append_chart_items(store, read_table(spark, data_dir, "chart_items"))
     weeks = store.read().groupBy("year", "week")
     return weeks.agg(
@@ -77,7 +86,7 @@ def append_chart_items(spark: SparkSession, data_dir: str, output: str = "") ->
 
 def apply_enrichment(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Write each release's last valid item onto all its stored weeks."""
-    store = _store(spark, data_dir, output)
+    store = open_store(spark, data_dir, output)
     enrich.apply_release_items(store, read_table(spark, data_dir, "release_items"))
     return shown(
         store.read().withColumnRenamed("release_item_id", "item_id"),
@@ -88,8 +97,9 @@ def apply_enrichment(spark: SparkSession, data_dir: str, output: str = "") -> Da
 
 def merge_chart_items(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Upsert the chart items, leaving the whole store with one document per release and week."""
-    store = _store(spark, data_dir, output)
-    load.merge_chart_items(store, read_table(spark, data_dir, "chart_items"), all_years=True)
+    store = open_store(spark, data_dir, output)
+    load.merge_chart_items(store, read_table(spark, data_dir, "chart_items"))
+    load.remove_repeats(store)
     action = (
         F.when(F.col("merged_item_id").isNull(), "kept")
         .when(F.col("chart_item_id").isNull(), "updated")
@@ -116,19 +126,14 @@ def split_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFra
 def upsert_release_table(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Bring the release table up to date from the release items, and show what happened to each row."""
     store = SplitStore.holding(read_docs(spark, data_dir), output or new_folder(spark))
-    before = store.releases.read().select("release_id", F.lit(True).alias("was_known"))
     store.upsert(read_table(spark, data_dir, "release_items"))
     action = (
         F.when(F.col("item_id").isNull(), "kept")
-        .when(F.col("was_known"), "updated")
-        .otherwise("inserted")
+        .when(F.col("inserted"), "inserted")
+        .otherwise("updated")
     )
     return shown(
-        store.releases.read().join(before, "release_id", "left").withColumn("action", action),
+        store.releases.read().withColumn("action", action),
         "release_id", "action", "item_id", "title", "rating", "total_domestic", "total_world",
         "director_name", "asof_year", "asof_week",
     )
-
-
-def _store(spark: SparkSession, data_dir: str, output: str) -> Store:
-    return Store.adopting(spark, table_path(data_dir, "week_docs"), output or new_folder(spark))

@@ -1,11 +1,22 @@
-"""One page of the site on request, straight from the documents."""
+"""One page of the site on request, from the published pages or straight from the documents."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.jobs.site import Kind, Site
 from marquee.operators import people, rankings, releases
 from marquee.operators.roles import Role
-from marquee.sources.tables import read_docs
+from marquee.queries._inputs import read_docs
+
+
+def published_page(
+    spark: SparkSession, data_dir: str, kind: Kind, page_key: str, name: str = "", section: str = "headers"
+) -> DataFrame:
+    """A section of one page, from a folder of published pages. This is the cheap way to read one."""
+    page = Site(spark, data_dir).page(kind, page_key, name)
+    if page is None:
+        return spark.createDataFrame([(page_key, False)], "page_key string, found boolean")
+    return _choose(page._asdict(), section)
 
 
 def release_page(spark: SparkSession, data_dir: str, release_id: str, section: str = "headers") -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.jobs.publish import publish
 from marquee.operators import breakdowns, charts, market
 from marquee.plans.workspace import new_folder
-from marquee.sources.tables import read_docs, read_table
+from marquee.queries._inputs import read_docs
+from marquee.sources.tables import read_table
 
 
 def publish_breakdown_page(

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.jobs.publish import publish
 from marquee.learning import genres, multipliers, related, run_shapes
 from marquee.learning.holdout import Evaluated
-from marquee.plans.workspace import new_folder
-from marquee.sources.tables import read_docs
+from marquee.plans.workspace import materialize, new_folder
+from marquee.queries._inputs import read_docs
+from marquee.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,14 @@ def related_releases(spark: SparkSession, data_dir: str, size: int = 5) -> DataF
     return related.related_releases(related.film_traits(read_docs(spark, data_dir)), size)
 
 
+def suggestion_quality(spark: SparkSession, data_dir: str, size: int = 5, output: str = "") -> DataFrame:
+    """Write how often visitors went on to a suggested film, and how often to one of the biggest hits."""
+    traits = materialize(related.film_traits(read_docs(spark, data_dir)))
+    views = read_table(spark, data_dir, "page_views")
+    report = related.suggestion_quality(related.related_releases(traits, size), traits, views, size)
+    return publish(report, f"{output or new_folder(spark)}/report")
+
+
 def _reported(model: Evaluated, output: str) -> DataFrame:
     folder = f"{output or new_folder(model.report.sparkSession)}/report"
     publish(model.report, folder)

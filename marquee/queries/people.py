@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marquee.jobs.publish import publish_person_pages
 from marquee.operators import costars, people
 from marquee.operators.roles import Role
-from marquee.plans.workspace import materialize, new_folder
-from marquee.sources.tables import read_docs
+from marquee.plans.workspace import new_folder
+from marquee.queries._inputs import read_docs
 
 _SUMMARY = ("top_genre", "domestic", "world", "share_pct", "best_year")
 
@@ -29,13 +29,13 @@ def publish_director_pages(spark: SparkSession, data_dir: str, output: str = "")
 
 def cast_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every actor's portrait and films, newest first."""
-    films = materialize(people.person_films(read_docs(spark, data_dir), Role.ACTOR))
+    films = people.person_films(read_docs(spark, data_dir), Role.ACTOR)
     return people.filmography(films, Role.ACTOR)
 
 
 def director_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every director's films, newest first."""
-    films = materialize(people.person_films(read_docs(spark, data_dir), Role.DIRECTOR))
+    films = people.person_films(read_docs(spark, data_dir), Role.DIRECTOR)
     return people.filmography(films, Role.DIRECTOR)
 
 

@@ -8,7 +8,8 @@ from marquee.jobs.publish import publish
 from marquee.operators import cleaning, rankings, year_end
 from marquee.operators.roles import Role
 from marquee.plans.workspace import new_folder
-from marquee.sources.tables import read_docs, read_table
+from marquee.queries._inputs import read_docs
+from marquee.sources.tables import read_table
 
 
 def release_ranking_year(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:

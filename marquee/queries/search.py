@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import search
-from marquee.sources.tables import read_docs, read_table
+from marquee.queries._inputs import read_docs
+from marquee.sources.tables import read_table
 
 
 def search_titles(spark: SparkSession, data_dir: str, pattern: str = "^[MV]a|ou[lr]") -> DataFrame:

@@ -7,12 +7,13 @@ carries on with the files that were added to the input since.
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.jobs.split import SplitStore
-from marquee.jobs.store import Store
 from marquee.plans.workspace import new_folder
 from marquee.queries._columns import CHART_COLUMNS, shown
+from marquee.queries._inputs import open_store, read_docs
 from marquee.schemas import WEEK_KEY
-from marquee.sources.tables import read_docs, stream_table, table_path
+from marquee.sources.tables import stream_table
 from marquee.streaming import charts, enrichment, reports
+from marquee.streaming.closing import WeekLedger
 from marquee.streaming.running import drain
 
 
@@ -52,7 +53,7 @@ def stream_release_ranking(spark: SparkSession, data_dir: str, output: str = "")
 
 def stream_enrich(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Apply arriving release items to a store that starts out holding ``week_docs``."""
-    store = Store.adopting(spark, table_path(data_dir, "week_docs"), output or new_folder(spark))
+    store = open_store(spark, data_dir, output)
     drain(enrichment.start_enriching(stream_table(spark, data_dir, "release_items"), store))
     return shown(
         store.read().withColumnRenamed("release_item_id", "item_id"),
@@ -96,7 +97,7 @@ def stream_genre_takings(spark: SparkSession, data_dir: str, output: str = "") -
 
 
 def stream_closed_weeks(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Issue each ISO week's final takings once, four weeks of showings after it ended."""
-    folder = output or new_folder(spark)
-    drain(reports.start_closing_weeks(stream_table(spark, data_dir, "takings_reports"), folder))
-    return reports.read_closed_weeks(spark, folder)
+    """Issue each ISO week's final takings once, four weeks after it ended; later reports are set aside."""
+    ledger = WeekLedger(spark, output or new_folder(spark))
+    ledger.advance(stream_table(spark, data_dir, "takings_reports"))
+    return ledger.closed_weeks()

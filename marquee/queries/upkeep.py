@@ -9,9 +9,10 @@ from marquee.operators import charts, cleaning, crawl_health, incremental, quali
 from marquee.operators.roles import is_enriched
 from marquee.plans.workspace import materialize, new_folder
 from marquee.queries._columns import shown
+from marquee.queries._inputs import read_docs
 from marquee.schemas import WEEK_KEY
 from marquee.sources import backups, pages
-from marquee.sources.tables import read_docs, read_table, read_tables
+from marquee.sources.tables import read_table, read_tables
 
 
 def dump_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -54,7 +55,8 @@ def backup_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the store holds as many of each backup's documents as were announced."""
-    return backups.completeness(*read_tables(spark, data_dir, "week_docs", "backup_files", "backup_lines"))
+    published = read_tables(spark, data_dir, "backup_files", "backup_lines")
+    return backups.completeness(read_docs(spark, data_dir), *published)
 
 
 def backup_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,7 @@ PAGES = record(page_id=BIGINT, url=TEXT, fetched_at=TIME, html=TEXT)
 BACKUP_FILES = record(backup_id=BIGINT, published_at=TIME, announced_count=TEXT, local_count=TEXT)
 BACKUP_LINES = record(line_id=BIGINT, backup_id=BIGINT, line=TEXT)
 PAGE_REQUESTS = record(requested_at=TIME, route=TEXT, argument=TEXT)
+PAGE_VIEWS = record(view_id=BIGINT, visit_id=BIGINT, viewed_at=TIME, kind=TEXT, page_key=TEXT, name=TEXT)
 
 TAKINGS_REPORTS = record(
     report_id=BIGINT,
@@ -130,8 +131,11 @@ TABLES = {
     "release_pages": PAGES,
     "title_pages": PAGES,
     "credit_pages": PAGES,
+    "archive_index_pages": PAGES,
+    "archive_chart_pages": PAGES,
     "backup_files": BACKUP_FILES,
     "backup_lines": BACKUP_LINES,
     "takings_reports": TAKINGS_REPORTS,
     "page_requests": PAGE_REQUESTS,
+    "page_views": PAGE_VIEWS,
 }

@@ -47,6 +47,10 @@ class VersionedTable:
         """Whether anything has been committed, if only an empty table."""
         return self.version > 0
 
+    def has_rows(self, partitions: Partitions = None) -> bool:
+        """Whether rows have been written to these partitions and are still there."""
+        return bool(self._parts_in(partitions))
+
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The table's rows, or only those of the given partitions."""
         if not self.exists():

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marquee.functions.urls import page_subject
 from marquee.jobs.quarantine import quarantine
 from marquee.operators.cleaning import clean_chart_items
 from marquee.operators.rankings import top_releases_by_year
@@ -14,8 +13,9 @@ from marquee.plans.keyed import first_per, lookup, shared_keys
 from marquee.plans.workspace import cached
 from marquee.schemas import CHART, CHART_ITEMS, WEEK_KEY
 from marquee.sources import pages
+from marquee.sources.revised import RevisedTable
 from marquee.sources.versioned import VersionedTable
-from marquee.streaming.running import bucket_of, start, start_applying
+from marquee.streaming.running import start, start_applying
 
 WEEKLY_ITEMS = StructType([CHART_ITEMS["item_id"], *CHART])
 
@@ -66,36 +66,29 @@ def read_admitted_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/admitted").read()
 
 
-def start_replacing_charts(
-    chart_pages: DataFrame, folder: str, interval: str | None = None, buckets: int = 16
-) -> StreamingQuery:
-    """Keep, for each url, exactly the valid rows of its last successful fetch.
+def start_replacing_charts(chart_pages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Keep, for each url, exactly the valid rows of its last successful fetch. A batch writes only its own rows.
 
     Each page also leaves a marker without a ``row_no``, so that a page without rows still
-    outranks an earlier fetch that arrives after it. The sheets of a week share one of the
-    ``buckets``, whose number must stay the same for a folder.
+    outranks an earlier fetch that arrives after it.
     """
-    charts = VersionedTable(chart_pages.sparkSession, f"{folder}/charts", partition_by="bucket")
-    bucket = bucket_of(page_subject(F.col("url")), buckets)
+    charts = RevisedTable(chart_pages.sparkSession, f"{folder}/charts", ["url"])
 
     def replace(batch: DataFrame) -> None:
         markers = batch.where(F.col("html").isNotNull()).select("url", "page_id")
         with cached(markers), cached(pages.chart_rows(batch)) as rows:
             valid, rejected = clean_chart_items(rows)
             quarantine(rejected, folder, "chart_rows", ["page_id", "row_no"])
-            touched = charts.partitions_of(markers.withColumn("bucket", bucket))
-            arrived = valid.unionByName(markers, allowMissingColumns=True).withColumn("bucket", bucket)
-            known = charts.stacked_on(arrived, touched)
-            latest = known.groupBy("url").agg(F.max("page_id").alias("page_id"))
-            charts.replace(lookup(known, latest, ["url", "page_id"], "left_semi").distinct(), touched)
+            latest = charts.stacked_on(markers).groupBy("url").agg(F.max("page_id").alias("page_id"))
+            arrived = valid.unionByName(markers, allowMissingColumns=True)
+            charts.revise(lookup(arrived, latest, ["url", "page_id"], "left_semi"))
 
     return start_applying(chart_pages, replace, folder, "charts", interval)
 
 
 def read_current_charts(spark: SparkSession, folder: str) -> DataFrame:
     """The chart rows kept by :func:`start_replacing_charts`."""
-    rows = VersionedTable(spark, f"{folder}/charts").read()
-    return rows.where(F.col("row_no").isNotNull()).drop("bucket")
+    return RevisedTable(spark, f"{folder}/charts", ["url"]).read().where(F.col("row_no").isNotNull())
 
 
 def start_ranking_releases(

@@ -12,47 +12,37 @@ from marquee.jobs.store import Store
 from marquee.operators.cleaning import clean_chart_items, clean_release_items
 from marquee.plans.keyed import lookup
 from marquee.plans.workspace import cached
-from marquee.sources.versioned import VersionedTable
-from marquee.streaming.running import bucket_of, start_applying
+from marquee.sources.revised import RevisedTable
+from marquee.streaming.running import start_applying
 
 
 def start_enriching(items: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Apply raw release items to the store. An older or repeated item changes nothing.
-
-    A batch rewrites the years of its releases, so this suits a few large batches a day.
-    """
+    """Apply raw release items to the store. An older or repeated item changes nothing."""
     return start_applying(items, partial(apply_release_items, store), store.folder, "enrich", interval)
 
 
 def start_upserting_releases(
     items: DataFrame, store: SplitStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Like :func:`start_enriching` for frequent batches: only the release table is written."""
+    """Like :func:`start_enriching` for a split store, whose weekly rows are never touched."""
     return start_applying(items, store.upsert, store.folder, "upsert", interval)
 
 
 def start_queueing_releases(
-    chart_items: DataFrame,
-    release_items: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    buckets: int = 16,
+    chart_items: DataFrame, release_items: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the queue of releases with chart items that were fetched after their details.
 
     The state holds each release's ``enriched_at`` and its pending chart items. That time only
-    moves forward, so an item it has passed is dropped for good. Both tables are split into
-    ``buckets`` by release, whose number must stay the same for a folder.
+    moves forward, so an item it has passed is dropped for good. A batch writes only the state and
+    the places in the queue of its own releases.
     """
-    spark = chart_items.sparkSession
-    state = VersionedTable(spark, f"{folder}/pending", partition_by="bucket")
-    queue = VersionedTable(spark, f"{folder}/queue", partition_by="bucket")
-    release = ["bucket", "release_id"]
+    spark, release = chart_items.sparkSession, ["release_id"]
+    state, queue = (RevisedTable(spark, f"{folder}/{name}", release) for name in ("pending", "queue"))
 
     def update(batch: DataFrame) -> None:
         with cached(batch):
-            touched = state.partitions_of(batch)
-            known = state.stacked_on(batch, touched)
+            known = state.stacked_on(batch)
             enriched = (
                 known.where(F.col("enriched_at").isNotNull())
                 .groupBy(*release)
@@ -62,25 +52,22 @@ def start_queueing_releases(
             pending = lookup(charted, enriched, release, "left").where(
                 F.col("enriched_at").isNull() | (F.col("enriched_at") < F.col("fetched_at"))
             )
-            state.replace(pending.unionByName(enriched, allowMissingColumns=True), touched)
-        waiting = state.read(touched).where(F.col("item_id").isNotNull())
-        queue.replace(
-            waiting.groupBy(*release, "enriched_at").agg(
-                F.count("*").alias("pending_items"), F.min("fetched_at").alias("waiting_since")
-            ),
-            touched,
-        )
+            with cached(pending.unionByName(enriched, allowMissingColumns=True)) as current:
+                state.revise(current)
+                queue.revise(
+                    current.groupBy(*release, "enriched_at").agg(
+                        F.count("item_id").alias("pending_items"), F.min("fetched_at").alias("waiting_since")
+                    )
+                )
 
     charted = clean_chart_items(chart_items).valid.select("release_id", "item_id", "fetched_at")
     described = clean_release_items(release_items).valid.select(
         "release_id", F.col("fetched_at").alias("enriched_at")
     )
-    arrivals = charted.unionByName(described, allowMissingColumns=True).withColumn(
-        "bucket", bucket_of(F.col("release_id"), buckets)
-    )
+    arrivals = charted.unionByName(described, allowMissingColumns=True)
     return start_applying(arrivals, update, folder, "queue", interval)
 
 
 def read_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The queue kept by :func:`start_queueing_releases`."""
-    return VersionedTable(spark, f"{folder}/queue").read().drop("bucket")
+    return RevisedTable(spark, f"{folder}/queue", ["release_id"]).read().where(F.col("pending_items") > 0)

@@ -32,8 +32,8 @@ def start_weekly_totals(reports: DataFrame, folder: str, interval: str | None =
 
     def by_week(new: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("shown_at") + F.expr(LATE_AFTER)
-        weeks = new.groupBy(*_week_columns(week_start(F.col("shown_at"))))
-        return weeks.agg(*_report_totals(), F.count_if(is_late).alias("n_late"))
+        weeks = new.groupBy(*week_columns(week_start(F.col("shown_at"))))
+        return weeks.agg(*report_totals(), F.count_if(is_late).alias("n_late"))
 
     counted = _counted_once(reports, "received_at")
     return _start_totals(counted, by_week, ["week_start", "year", "week"], folder, interval)
@@ -52,7 +52,7 @@ def start_genre_totals(
     def by_genre(new: DataFrame) -> DataFrame:
         month = F.trunc(F.col("shown_at").cast("date"), "month").alias("month_start")
         # Summed before the join, so that a blockbuster is one row per month.
-        releases = new.groupBy(month, "release_id").agg(*_report_totals())
+        releases = new.groupBy(month, "release_id").agg(*report_totals())
         return (
             lookup(releases, genres.read(), ["release_id"], "left")
             .withColumn("genre", F.explode_outer(F.array_distinct("genres")))
@@ -68,43 +68,13 @@ def read_totals(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/totals").read()
 
 
-def start_closing_weeks(
-    reports: DataFrame, folder: str, interval: str | None = None, patience: str = "28 days"
-) -> StreamingQuery:
-    """Append each ISO week's totals once, when a showing ``patience`` after its end is reported.
-
-    This is the counterpart to :func:`start_weekly_totals` for figures that must never be revised.
-    Its state stays bounded, and the price is that reports for a closed week are ignored.
-    """
-    # Watermarks need a zoned timestamp; this one is the same instant in every session time zone.
-    instant = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', shown_at))")
-    # 1970 began on a Thursday, so weeks from Monday are windows shifted by four days.
-    week = F.window("instant", "7 days", startTime="4 days")
-    closed = (
-        _usable(reports)
-        .withColumn("instant", instant)
-        .withWatermark("instant", patience)
-        .dropDuplicates(["report_id", "instant"])
-        .groupBy(week, *_week_columns(week_start(F.col("shown_at"))))
-        .agg(*_report_totals())
-        .drop("window")
-    )
-    with _state_on_disk(reports.sparkSession):
-        sink = closed.writeStream.format("parquet").option("path", f"{folder}/closed_weeks")
-        return start(sink, folder, "closed_weeks", interval)
-
-
-def read_closed_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of :func:`start_closing_weeks`."""
-    columns = "week_start date, year int, week int, n_reports bigint, takings bigint"
-    return spark.read.schema(columns).parquet(f"{folder}/closed_weeks")
-
-
-def _week_columns(monday: Column) -> list[Column]:
+def week_columns(monday: Column) -> list[Column]:
+    """The ``week_start``, ISO ``year`` and ``week`` of a Monday."""
     return [monday.alias("week_start"), iso_year(monday).alias("year"), F.weekofyear(monday).alias("week")]
 
 
-def _report_totals() -> list[Column]:
+def report_totals() -> list[Column]:
+    """Aggregates: ``n_reports`` and their ``takings``."""
     return [F.count("*").alias("n_reports"), F.sum("takings").alias("takings")]
 
 

@@ -31,6 +31,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "release_items": [_release_item(draw) for _ in range(60)],
         "takings_reports": reports + reports[:20] + reports[:1] * 60,
         "page_requests": _requests(),
+        "page_views": [
+            build.view(kind, key, name)
+            for kind in ("release", "actor", "director", "Actor", None)
+            for key in ("hot", "run1", "RL1", "unknown", *PEOPLE[:7])
+            for name in NAMES
+        ],
         **_backups(draw, docs),
         **_pages(),
     }
@@ -186,6 +192,13 @@ def _pages() -> dict[str, list[dict]]:
     return {
         "index_pages": [build.index_page("2022W40", "2022W41", "2022W41", "special", "2023W1", "2008W7")],
         "chart_pages": [*charts, build.failed_fetch(charts[-1])],
+        "archive_index_pages": [build.index_page("2022W40", "2022W41", "2021W07", "1990W1", "2021W8")],
+        "archive_chart_pages": [
+            *(build.chart_page(label, row("rl1")) for label in ("2022W40", "2022W41", "2021W07", "2021W09")),
+            build.chart_page("2021W07", row("rl2"), row("new", "$1.5")),
+            build.chart_page("2021W07", row("rl2"), sheet=2),
+            build.chart_page("1990W01", row("old")),
+        ],
         "release_pages": [
             *(build.release_page(release_id, title_id) for release_id, title_id in films.items()),
             build.release_page("rl2", "ft2", domestic="-"),

@@ -75,6 +75,11 @@ def report(shown_at: datetime | None, takings: int | None = 10, **columns) -> di
     return fixed | {"shown_at": shown_at, "takings": takings} | columns
 
 
+def view(kind: str | None, page_key: str | None, name: str | None = None, visit_id: int | None = 1) -> dict:
+    logged = {"view_id": next(_ids), "visit_id": visit_id, "viewed_at": FETCHED}
+    return logged | {"kind": kind, "page_key": page_key, "name": name}
+
+
 def backup_file(backup_id: int, announced: str | None, local: str | None = None) -> dict:
     counts = {"announced_count": announced, "local_count": local}
     return {"backup_id": backup_id, "published_at": FETCHED} | counts
@@ -103,7 +108,7 @@ def chart_row(release_id: str, takings: str = "$10", title: str = "Charted", not
     return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
 
 
-def chart_page(label: str, *rows: str, sheet: int = 1) -> dict:
+def chart_page(label: str, *rows: str, sheet: int | str = 1) -> dict:
     html = f"<h1>Weekend {label[-2:]}</h1><table><tr><th>Rank</th></tr>{''.join(rows)}</table>"
     return page(f"https://charts.example/weekend/{label}/?sheet={sheet}", html)
 
@@ -172,6 +177,11 @@ def deliver(folder: Path, name: str, *rows: dict) -> Path:
     return path
 
 
+def rows_written(folder: Path | str) -> int:
+    """The rows in all Parquet files under a folder, whether current or superseded."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values for a single column. Nulls come first."""
     picked = rows.select(*columns) if columns else rows

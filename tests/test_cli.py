@@ -34,3 +34,12 @@ def test_a_single_page_is_shown(spark, awkward_dir, capsys, query, arguments, sh
 def test_an_unknown_section_is_explained(spark, awkward_dir):
     with pytest.raises(ValueError, match="the sections are headers, series, cast"):
         cli.main(["release_page", awkward_dir, "run1", "--section", "trailer"])
+
+
+def test_a_refreshed_store_can_be_ranked_and_searched(spark, awkward_dir, tmp_path):
+    store = f"{tmp_path}/store"
+    cli.main(["refresh_store", awkward_dir, "--output", store])
+    cli.main(["release_ranking_year", store, "--year", "2023", "--save", f"{tmp_path}/ranking"])
+    cli.main(["search_titles", store, "--pattern", "^<New", "--save", f"{tmp_path}/found"])
+    assert values(spark.read.parquet(f"{tmp_path}/ranking"), "release_id", "title") == [("new", "<New>")]
+    assert "new" in values(spark.read.parquet(f"{tmp_path}/found"), "release_id")

@@ -124,12 +124,12 @@ def test_a_merge_keeps_ids_and_leaves_other_years_alone(spark, folder):
     ]
 
 
-def test_enrichment_overwrites_with_nulls_and_rewrites_only_its_years(spark, folder, stop_at_commit):
+def test_enrichment_overwrites_with_nulls_and_compacting_rewrites_only_its_years(spark, folder, stop_at_commit):
     docs = docs_of(spark, doc("rl1", 2021, budget="$1"), doc("rl1", 2022), doc("rl2", 2010, budget="$2"))
     Store.holding(docs, folder)
     arrived = [release_item(title="Old"), release_item(title="New"), release_item(rating="?")]
     items = frame(spark, "release_items", *arrived, release_item("uncharted"))
-    stop_at_commit("documents")
+    stop_at_commit("details")
     with pytest.raises(InterruptedError):
         enrich.apply_release_items(Store(spark, folder), items)
     store = Store(spark, folder)
@@ -138,10 +138,83 @@ def test_enrichment_overwrites_with_nulls_and_rewrites_only_its_years(spark, fol
     for _ in range(2):
         enrich.apply_release_items(store, items)
         assert values(store.read(), "title", "budget") == [(None, "$2"), ("New", None), ("New", None)]
-        assert store.documents.version == 2
+        assert store.details.table.read().count() == store.documents.version == 1
+    enriched = values(store.read())
+    store.compact()
+    assert values(store.documents.read()) == values(store.read()) == enriched
     assert not any(path.endswith("year=2010") for path in store.documents.unused_folders())
 
 
+def test_weeks_stored_after_the_details_stay_without_them_until_they_are_applied_again(spark, folder):
+    store = Store.holding(docs_of(spark, doc("rl1", week=1)), folder)
+    older, newer = (frame(spark, "release_items", release_item(title=title)) for title in ("Older", "Newer"))
+    enrich.apply_release_items(store, newer)
+    load.merge_chart_items(store, frame(spark, "chart_items", chart_item(week="1"), chart_item(week="2")))
+    enrich.apply_release_items(store, older)
+    assert values(store.read(), "week", "title", "total_domestic") == [(1, "Newer", 500), (2, "Charted", None)]
+    enrich.apply_release_items(store, newer)
+    assert values(store.read(), "title") == ["Newer", "Newer"]
+
+
+def test_a_stopped_compaction_changes_no_value(spark, folder, stop_at_commit):
+    store = Store.holding(docs_of(spark, doc("rl1", week=41), doc("rl1", week=41), doc("rl2", 2010)), folder)
+    load.merge_chart_items(store, frame(spark, "chart_items", chart_item(takings="$7")))
+    enrich.apply_release_items(store, frame(spark, "release_items", release_item("rl2")))
+    stop_at_commit("details")
+    with pytest.raises(InterruptedError):
+        store.compact()
+    assert values(Store(spark, folder).read(), "title", "takings") == [("Charted", 7), ("Described", 10)]
+
+
+@pytest.mark.parametrize("n_releases", [20, 200])
+def test_one_item_writes_one_row_however_large_the_store(spark, tmp_path, n_releases):
+    weeks = (doc(f"rl{n}", week=week, director=director()) for n in range(n_releases) for week in (40, 41))
+    docs = docs_of(spark, *weeks)
+    store, split = Store.holding(docs, f"{tmp_path}/store"), SplitStore.holding(docs, f"{tmp_path}/split")
+    for change in (
+        lambda: enrich.apply_release_items(store, frame(spark, "release_items", release_item())),
+        lambda: split.upsert(frame(spark, "release_items", release_item())),
+        lambda: load.merge_chart_items(store, frame(spark, "chart_items", chart_item())),
+    ):
+        before = build.rows_written(tmp_path)
+        change()
+        assert build.rows_written(tmp_path) == before + 1
+
+
+def test_repeats_are_removed_once_and_then_only_among_later_weeks(spark, folder):
+    store = Store.holding(docs_of(spark, *(doc(week=41, doc_id=number) for number in (1, 2))), folder)
+    for _ in range(2):
+        load.remove_repeats(store)
+        assert values(store.read(), "doc_id") == [2] and store.corrections.table.version == 1
+    load.append_chart_items(store, frame(spark, "chart_items", chart_item()))
+    load.remove_repeats(store)
+    assert values(store.read(), "doc_id") == [3]
+
+
+def test_a_backfill_loads_only_gaps_and_quarantines_only_their_rows(spark, folder, stop_at_commit):
+    Store.holding(docs_of(spark, doc(year=2020, week=5, doc_id=1), doc(year=2021, week=2, doc_id=2)), folder)
+    linked = ["2019W50", "2020W05", "2020W06", "2021W03"]
+    index = frame(spark, "index_pages", build.index_page(*linked))
+    rows = [build.chart_row("rl2"), build.chart_row("rl3", "$?")]
+    charts = frame(spark, "chart_pages", *(build.chart_page(label, *rows) for label in [*linked, "2020W07"]))
+    stop_at_commit("documents")
+    with pytest.raises(InterruptedError):
+        load.backfill_missing_weeks(Store(spark, folder), index, charts)
+    for _ in range(2):
+        load.backfill_missing_weeks(store := Store(spark, folder), index, charts)
+        assert values(store.read().where("doc_id > 2"), "doc_id", "year", "week") == [(3, 2019, 50), (4, 2020, 6)]
+    assert values(read_quarantine(spark, folder, "archive_rows"), "week") == ["06", "50"]
+
+    load.backfill_missing_weeks(empty := Store.holding(docs_of(spark), f"{folder}-empty"), index, charts)
+    assert empty.read().isEmpty()
+
+
+def test_an_upsert_tells_the_same_story_when_run_again(spark, awkward_dir, folder):
+    for _ in range(2):
+        table = loading.upsert_release_table(spark, awkward_dir, folder)
+        assert_matches_sql(table, "upsert_release_table", awkward_dir)
+
+
 def test_the_release_table_knows_which_releases_wait(spark, folder):
     enriched = [doc("done", director=director()), doc("stale", director=director())]
     store = SplitStore.holding(docs_of(spark, *enriched, doc("stale", week=2), doc("never")), folder)

@@ -12,6 +12,7 @@ from marquee.jobs.quarantine import read_quarantine
 from marquee.queries import streams
 from marquee.sources.tables import stream_table
 from marquee.streaming import reports, running
+from marquee.streaming.closing import WeekLedger
 from tests import builders as build
 from tests.builders import chart_item, deliver, doc, release_item, report, values
 from tests.comparison import assert_matches_sql
@@ -26,7 +27,7 @@ def run(spark, tmp_path):
 @pytest.mark.parametrize(
     ("query", "feeds", "stopped_at", "committed"),
     [
-        (streams.stream_enrich, ["release_items"], "documents", True),
+        (streams.stream_enrich, ["release_items"], "details", True),
         (streams.stream_upsert_releases, ["release_items"], "releases", True),
         (streams.stream_chart_pages, ["chart_pages"], "charts", True),
         (streams.stream_release_ranking, ["chart_items"], "ranking", False),
@@ -114,6 +115,53 @@ def test_a_closed_week_is_never_revised(run, tmp_path):
     assert values(run(streams.stream_closed_weeks), "week", "takings") == [(1, 10), (9, 7)]
 
 
+def test_a_shuffled_backlog_of_many_batches_closes_the_same_weeks_as_one_file(spark, awkward_dir, tmp_path):
+    delivered = pq.read_table(f"{awkward_dir}/takings_reports.parquet").to_pylist()
+    random.Random(3).shuffle(delivered)
+    for first in range(40):
+        deliver(tmp_path, "takings_reports", *delivered[first::40])
+    ledger = WeekLedger(spark, f"{tmp_path}/output")
+    ledger.advance(stream_table(spark, str(tmp_path), "takings_reports", files_per_batch=10))
+    assert_matches_sql(ledger.closed_weeks(), "stream_closed_weeks", awkward_dir)
+
+
+def test_every_report_is_closed_open_or_late_and_wrong_dates_close_nothing(spark, run, tmp_path, stop_at_commit):
+    january, march = datetime(2021, 1, 4), datetime(2021, 3, 1)
+    on_time, late = report(january, 1), report(january, 2)
+    misdated = [report(datetime(2099, 1, 5), 4), report(datetime(2022, 1, 3), 8, received_at=march)]
+    deliver(tmp_path, "takings_reports", on_time, *misdated, report(march, 16), report(None), report(march, None))
+    run(streams.stream_closed_weeks)
+    deliver(tmp_path, "takings_reports", on_time, late, late, report(march, 32))
+    stop_at_commit("late_reports", committed=True)
+    with pytest.raises(StreamingQueryException, match="simulated stop"):
+        run(streams.stream_closed_weeks)
+
+    assert values(run(streams.stream_closed_weeks), "year", "week", "takings") == [(2021, 1, 1)]
+    ledger = WeekLedger(spark, f"{tmp_path}/output")
+    assert values(ledger.open_weeks(), "year", "takings") == [(2021, 48), (2022, 8), (2099, 4)]
+    assert values(ledger.late_reports(), "takings") == [2]
+
+
+def test_a_later_small_batch_writes_only_its_own_pages_and_releases(run, tmp_path):
+    releases = [f"rl{number}" for number in range(100)]
+    deliver(tmp_path, "chart_pages", *(build.chart_page("2022W41", build.chart_row(it), sheet=it) for it in releases))
+    deliver(tmp_path, "chart_items", *map(chart_item, releases))
+    deliver(tmp_path, "release_items")
+    run(streams.stream_chart_pages)
+    run(streams.stream_pending_enrichment)
+    before = build.rows_written(tmp_path / "output")
+
+    deliver(tmp_path, "chart_pages", build.chart_page("2022W41", build.chart_row("other"), sheet="rl7"))
+    assert run(streams.stream_chart_pages).count() == 100
+    # The page's marker and its row.
+    assert build.rows_written(tmp_path / "output") == before + 2
+
+    deliver(tmp_path, "release_items", release_item("rl7"))
+    assert run(streams.stream_pending_enrichment).count() == 99
+    # The release's state and its place in the queue.
+    assert build.rows_written(tmp_path / "output") == before + 4
+
+
 def test_a_running_stream_picks_up_a_file_with_an_old_timestamp(spark, tmp_path):
     deliver(tmp_path, "takings_reports", report(datetime(2021, 1, 4)))
     folder = f"{tmp_path}/output"

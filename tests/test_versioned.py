@@ -3,6 +3,7 @@
 import pytest
 
 from marquee.sources import versioned
+from marquee.sources.revised import RevisedTable
 from marquee.sources.versioned import VersionedTable
 from tests.builders import values
 
@@ -74,3 +75,13 @@ def test_an_empty_table_differs_from_a_missing_one(rows, reopen):
     reopen().create(rows((1, "too late")))
     assert reopen().read().columns == ["year", "name"]
     assert reopen().read().isEmpty()
+
+
+def test_a_revision_replaces_all_rows_of_its_keys_before_and_after_settling(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 4)
+    table = RevisedTable(spark, f"{tmp_path}/table", ["year"])
+    table.create(rows((1, "a"), (1, "b"), (2, "c")))
+    for name in "def":
+        table.revise(rows((1, name), (3, name), (3, "g")))
+        assert values(table.read()) == [(1, name), (2, "c"), (3, name), (3, "g")]
+    assert len(table.read().inputFiles()) == 1

@@ -1,16 +1,14 @@
 """Tell a film's genre from its plot summary, by naive Bayes.
 
-The model is a table with one row per word, so the vocabulary needs no limit and never has to
+The model is a table with one row per word and genre, so neither needs a limit or has to
 fit on one machine. Weights are whole numbers, whose sums do not depend on the order of rows.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.learning.holdout import FIRST_TEST_YEAR, Evaluated
-from marquee.plans.keyed import last_per, lookup
+from marquee.plans.keyed import last_per, lookup, winner
 from marquee.plans.workspace import materialize
 
 # A word that every summary is given. Its counts are the films per genre, and its weights the prior.
@@ -18,62 +16,37 @@ _PRIOR = ""
 _WEIGHT_UNITS = 1_000_000
 
 
-class GenreModel(NamedTuple):
-    """The training films of each genre in name order, and each ``word``'s ``weights`` in that order."""
-
-    films_per_genre: dict[str, int]
-    words: DataFrame
-
+def learn_genres(films: DataFrame, background: float = 0.5) -> DataFrame:
+    """Learn the ``weight`` of each ``word`` for each ``genre`` from films' ``summary`` and ``genres``.
 
-def learn_genres(films: DataFrame, background: float = 0.5) -> GenreModel:
-    """Learn from films' ``summary`` and ``genres``. A film teaches each genre that it lists.
-
-    A genre's word frequencies are mixed with a ``background`` share of the overall ones
-    (Jelinek-Mercer smoothing), so a word that was never seen with a genre simply weighs 0.
+    A film teaches each genre that it lists. A genre's word frequencies are mixed with a
+    ``background`` share of the overall ones (Jelinek-Mercer smoothing), so a word that was never
+    seen with a genre weighs 0 and needs no row.
     """
-    is_prior = F.col("word") == _PRIOR
+    is_prior, n = F.col("word") == _PRIOR, F.col("n")
     counts = materialize(
         films.select(F.array_distinct("genres").alias("genres"), F.explode(_words()).alias("word"))
         .select("word", F.explode("genres").alias("genre"))
         .groupBy("word", "genre")
         .agg(F.count("*").alias("n"))
     )
-    sizes = counts.groupBy("genre").agg(
-        F.sum(F.when(is_prior, F.col("n"))).alias("films"),
-        F.sum(F.when(~is_prior, F.col("n")).otherwise(0)).alias("words"),
-    )
-    genres = sorted(sizes.collect())
-    n_words = sum(genre.words for genre in genres)
-
-    def weight(name: Column, words_in_genre: Column) -> Column:
-        n = F.try_element_at("per_genre", name)
-        lift = F.try_divide(n, words_in_genre) / (F.col("n") / max(n_words, 1))
-        nats = F.when(is_prior, F.ln(n)).otherwise(F.log1p(lift * (1 - background) / background))
-        return F.coalesce(F.round(nats * _WEIGHT_UNITS).cast("bigint"), F.lit(0))
-
-    names = F.lit([genre.genre for genre in genres]).cast("array<string>")
-    lengths = F.lit([genre.words for genre in genres]).cast("array<bigint>")
-    words = counts.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("genre", "n"))).alias("per_genre"), F.sum("n").alias("n")
-    )
-    return GenreModel(
-        films_per_genre={genre.genre: genre.films for genre in genres},
-        words=words.select("word", F.zip_with(names, lengths, weight).alias("weights")),
-    )
+    n_words = counts.where(~is_prior).agg(F.sum(n)).first()[0] or 1
+    genres = counts.groupBy("genre").agg(F.sum(F.when(~is_prior, n)).alias("in_genre"))
+    words = counts.groupBy("word").agg(F.sum(n).alias("overall"))
+    lift = (n / F.col("in_genre")) / (F.col("overall") / n_words)
+    nats = F.when(is_prior, F.ln(n)).otherwise(F.log1p(lift * (1 - background) / background))
+    weighted = lookup(lookup(counts, genres, ["genre"]), words, ["word"])
+    return materialize(weighted.select("word", "genre", F.round(nats * _WEIGHT_UNITS).cast("bigint").alias("weight")))
 
 
-def classify(films: DataFrame, model: GenreModel) -> DataFrame:
+def classify(films: DataFrame, model: DataFrame) -> DataFrame:
     """Add the genre ``predicted`` from each release's whole ``summary``; null if none was learned."""
-    names = list(model.films_per_genre)
-    if not names:
-        return films.withColumn("predicted", F.lit(None).cast("string"))
-    sums = F.array(*(F.expr(f"sum(weights[{place}])") for place in range(len(names))))
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
     predicted = (
-        lookup(films.select("release_id", F.explode(_words()).alias("word")), model.words, ["word"])
+        lookup(films.select("release_id", F.explode(_words()).alias("word")), model, ["word"])
+        .groupBy("release_id", "genre")
+        .agg(F.sum("weight").alias("score"))
         .groupBy("release_id")
-        .agg(sums.alias("scores"))
-        .select("release_id", F.element_at(F.lit(names), best).alias("predicted"))
+        .agg(winner("genre", "score").alias("predicted"))
     )
     return films.join(predicted, "release_id", "left")
 
@@ -94,7 +67,7 @@ def predict_genres(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> E
         return F.when(F.col("labelled"), F.array_contains("genres", guess.cast("string")))
 
     hit = is_hit(F.col("predicted"))
-    commonest = max(model.films_per_genre, key=model.films_per_genre.get, default=None)
+    commonest = model.where(F.col("word") == _PRIOR).agg(winner("genre", "weight")).first()[0]
     return Evaluated(
         predictions=results.select("release_id", "labelled", "predicted", hit.alias("hit")),
         report=results.agg(
@@ -105,6 +78,10 @@ def predict_genres(docs: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> E
     )
 
 
+def summary_words() -> Column:
+    """The distinct lower-case words of ``summary``, in any script."""
+    return F.array_remove(F.array_distinct(F.split(F.lower("summary"), r"[^\p{L}\p{M}\p{N}]+")), "")
+
+
 def _words() -> Column:
-    """The distinct words of ``summary`` in any script, and the word that stands for the prior."""
-    return F.array_union(F.split(F.lower("summary"), r"[^\p{L}\p{M}\p{N}]+"), F.lit([_PRIOR]))
+    return F.array_append(summary_words(), _PRIOR)

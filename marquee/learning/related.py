@@ -1,7 +1,7 @@
 """Suggest related films for every film page.
 
 Two films are related by up to four things: their director, their rarest shared main actor,
-their rarest shared genre, and the theme that a classifier reads from their summaries. Each
+their rarest shared genre, and a theme: two of the rarest words of their summaries. Each
 counts by its rarity, ``ln(films / films that have it)``, and the score is the sum.
 
 The best suggestions are found exactly without comparing pairs. Every combination of a film's
@@ -10,13 +10,15 @@ is near the front of the shelf of all that the two share, because the films befo
 at least as much and win the tie. So only the front of each shelf is ever needed.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.learning.genres import classify, learn_genres
+from marquee.learning.genres import summary_words
 from marquee.operators.roles import is_enriched
 from marquee.plans.keyed import lookup
-from marquee.plans.ordering import best_first, top
+from marquee.plans.ordering import add_neighbour, best_first, top
 from marquee.plans.workspace import materialize
 
 FACETS = ("director", "actor", "genre", "theme")
@@ -24,6 +26,7 @@ FACETS = ("director", "actor", "genre", "theme")
 # A shelf is a hash of its traits, their summed weight, and one bit for each facet among them.
 _SHELF = ("shelf", "weight", "facets")
 _WEIGHT_UNITS = 1000
+_KEYWORDS = 4
 
 
 def film_traits(docs: DataFrame) -> DataFrame:
@@ -38,9 +41,9 @@ def film_traits(docs: DataFrame) -> DataFrame:
         )
         .select("release_id", "takings", "details.*")
     )
-    lists = (F.array("director_id"), F.col("leads"), F.col("genres"), F.array("predicted"))
+    lists = (F.array("director_id"), F.col("leads"), F.col("genres"), F.col("themes"))
     traits = (F.array_distinct(values).alias(facet) for facet, values in zip(FACETS, lists, strict=True))
-    return classify(films, learn_genres(films)).select("release_id", "takings", *traits)
+    return films.join(_themes(films), "release_id", "left").select("release_id", "takings", *traits)
 
 
 def related_releases(traits: DataFrame, size: int = 5) -> DataFrame:
@@ -73,6 +76,50 @@ def related_releases(traits: DataFrame, size: int = 5) -> DataFrame:
     return best.select("release_id", "position", "related_id", "score", reason.alias("reason"))
 
 
+def suggestion_quality(suggestions: DataFrame, traits: DataFrame, views: DataFrame, size: int = 5) -> DataFrame:
+    """How often the next film that a visitor opened was suggested, against suggesting the ``size`` biggest hits.
+
+    A step leads from one known film to another within a visit. The suggestions never saw the ``views``.
+    """
+    opened = views.where("kind = 'release' AND visit_id IS NOT NULL").withColumnRenamed("page_key", "release_id")
+    known = materialize(lookup(opened, traits.select("release_id"), ["release_id"], "left_semi"))
+    steps = (
+        add_neighbour(known, ["viewed_at", "view_id"], ["visit_id"], ["release_id"], step=1)
+        .groupBy("release_id", F.col("neighbour.release_id").alias("related_id"))
+        .count()
+        .where(F.col("release_id") != F.col("related_id"))
+    )
+    biggest = traits.orderBy(*best_first("takings", "release_id")).select("release_id").limit(size + 1)
+    hits = F.lit([release_id for (release_id,) in biggest.collect()]).cast("array<string>")
+    is_hit = F.array_contains(F.slice(F.array_remove(hits, F.col("release_id")), 1, size), F.col("related_id"))
+
+    def share(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0)) / F.sum("count")
+
+    return steps.join(suggestions, ["release_id", "related_id"], "left").agg(
+        F.zeroifnull(F.sum("count")).alias("n_steps"),
+        share(F.col("position").isNotNull()).alias("hit_rate"),
+        share(is_hit).alias("baseline_hit_rate"),
+    )
+
+
+def _themes(films: DataFrame) -> DataFrame:
+    """The pairs among the rarest words that each summary shares with any other.
+
+    Two films often share one rare word by chance, but hardly ever two.
+    """
+    words = films.select("release_id", F.explode(summary_words()).alias("word"))
+    shared = words.groupBy("word").agg(F.count("*").alias("n_films")).where("n_films > 1")
+    rarest = top(lookup(words, shared, ["word"]), ["n_films", "word"], ["release_id"], _KEYWORDS)
+    pairs = (
+        F.concat(F.get("keywords", one), F.lit(" "), F.get("keywords", other))
+        for one, other in combinations(range(_KEYWORDS), 2)
+    )
+    themes = F.when(F.size("keywords") == 1, F.col("keywords")).otherwise(F.array_compact(F.array(*pairs)))
+    listed = rarest.groupBy("release_id").agg(F.sort_array(F.collect_list("word")).alias("keywords"))
+    return listed.select("release_id", themes.alias("themes"))
+
+
 def _weighted(films: DataFrame) -> DataFrame:
     """``films`` with a ``weight`` beside each value. A value that no other film has is dropped."""
     traits = films.unpivot(["release_id", "takings"], FACETS, "facet", "values").select(

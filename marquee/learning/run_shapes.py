@@ -16,7 +16,10 @@ Centres = dict[int, list[float]]
 
 
 class Clustering(NamedTuple):
-    """Each release with its shares and ``cluster_no``, and each cluster's mean shares and size."""
+    """Each release with its shares and ``cluster_no``, and each cluster's mean shares and size.
+
+    The clusters also tell whether they ``converged``, or were still moving after the last pass allowed.
+    """
 
     releases: DataFrame
     clusters: DataFrame
@@ -43,18 +46,18 @@ def cluster_run_shapes(
     """
     shapes = materialize(run_shapes(docs))
     cluster = _equal_slices(shapes, n_clusters)
-    centres = _means(shapes, cluster)
+    centres, converged = _means(shapes, cluster), False
     for _ in range(max_passes if centres else 0):
         cluster = _nearest(centres)
         previous, centres = centres, _means(shapes, cluster)
-        if all(math.dist(centres[key], previous[key]) <= tolerance for key in centres):
+        if converged := all(math.dist(centres[key], previous[key]) <= tolerance for key in centres):
             break
     front_loaded_first = F.lit(sorted(centres, key=centres.get, reverse=True)).cast("array<int>")
     releases = shapes.withColumn("cluster_no", F.array_position(front_loaded_first, cluster).cast("int"))
     clusters = releases.groupBy("cluster_no").agg(
         *(F.avg(name).alias(name) for name in SHARES.values()), F.count("*").alias("n_releases")
     )
-    return Clustering(releases, clusters)
+    return Clustering(releases, clusters.withColumn("converged", F.lit(converged)))
 
 
 def _equal_slices(shapes: DataFrame, n_slices: int) -> Column:

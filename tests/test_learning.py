@@ -9,7 +9,7 @@ import pytest
 from marquee.learning import genres, multipliers, related, run_shapes
 from marquee.queries import models
 from marquee.sources.tables import read_docs
-from tests.builders import actor, director, doc, docs_of, values
+from tests.builders import actor, director, doc, docs_of, frame, values, view
 from tests.comparison import run_sql
 
 # The examples of both forecasts, as (key, year, known amount, actual).
@@ -49,6 +49,14 @@ def test_forecasts_beat_a_constant_factor(spark, samples, tmp_path, query, typic
     assert reported == pytest.approx((len(rows), error, baseline), rel=1e-3)
 
 
+@pytest.mark.parametrize(
+    ("model", "bound"), [(multipliers.forecast_next_week, 0.75), (multipliers.predict_final_total, 0.85)]
+)
+def test_forecasts_also_win_on_two_years_before_the_usual_test_years(spark, samples, model, bound):
+    report = model(read_docs(spark, f"{samples}/sf0.1").where("year < 2020"), first_test_year=2018).report.first()
+    assert report.error <= bound * report.baseline_error
+
+
 @pytest.mark.parametrize("model", [multipliers.forecast_next_week, multipliers.predict_final_total])
 def test_forecasts_on_awkward_rows_are_positive_and_repeat(spark, awkward_dir, model):
     docs = read_docs(spark, awkward_dir)
@@ -110,7 +118,7 @@ def test_run_shapes_form_tight_clusters_whatever_the_partitioning(spark, samples
     means = np.array([shares[numbers == number].mean(axis=0) for number in (1, 2, 3, 4)])
     assert ((shares - means[numbers - 1]) ** 2).sum() <= 0.1 * ((shares - shares.mean(axis=0)) ** 2).sum()
     assert list(means[:, 0]) == sorted(means[:, 0], reverse=True)
-    written = values(spark.read.parquet(f"{tmp_path}/clusters"))
+    written = values(spark.read.parquet(f"{tmp_path}/clusters").where("converged").drop("converged"))
     assert np.array(written) == pytest.approx(np.column_stack([range(1, 5), means, np.bincount(numbers)[1:]]))
     dealt_anew = read_docs(spark, f"{samples}/sf0.01").repartition(7)
     assert values(run_shapes.cluster_run_shapes(dealt_anew).releases) == rows
@@ -161,3 +169,27 @@ def test_a_sequel_is_suggested_first_and_a_bare_release_gets_the_hits(spark):
         ("bare", "hit", "popular"),
         ("one", "two", "director, actor, genre, theme"),
     ]
+
+
+def test_the_same_plot_counts_for_more_than_the_same_genre(spark):
+    plots = {
+        "original": ("Drama", "a lighthouse keeper hides a smuggler"),
+        "remake": ("Comedy", "A smuggler is hidden by a lighthouse keeper."),
+        "other drama": ("Drama", "a widow sells a farm"),
+        "third drama": ("Drama", "a boxer quits"),
+    }
+    films = (doc(name, director=director(name), genres=[genre], summary=plot) for name, (genre, plot) in plots.items())
+    best = related.related_releases(related.film_traits(docs_of(spark, *films)), size=2)
+    assert values(best.where("release_id = 'original'"), "position", "related_id", "reason") == [
+        (1, "remake", "theme"),
+        (2, "other drama", "genre"),
+    ]
+
+
+def test_suggestions_are_judged_by_the_steps_between_known_films_of_one_visit(spark):
+    traits = spark.createDataFrame([("a", 1), ("b", 2), ("hit", 9)], "release_id string, takings bigint")
+    suggested = spark.createDataFrame([("a", 1, "b")], "release_id string, position bigint, related_id string")
+    visits = {1: ["a", "a", "unknown", "b", "hit"], 2: ["a", "b", "a"], None: ["a", "hit"]}
+    views = [view("release", key, visit_id=visit) for visit, keys in visits.items() for key in keys]
+    report = related.suggestion_quality(suggested, traits, frame(spark, "page_views", *views), size=1)
+    assert values(report) == [(4, 0.5, 0.25)]

@@ -4,23 +4,54 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from marquee.plans.components import MAX_TASK_EDGES
 from marquee.plans.keyed import MAX_BROADCAST_ROWS
 from marquee.plans.ordering import MAX_GROUP_ROWS
-from marquee.queries import all_queries, has_sql
+from marquee.queries import all_queries, has_sql, lookups
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 
 # Makes every size check fail, so that small input takes the plans meant for large input.
-AS_IF_LARGE = {MAX_GROUP_ROWS: "1", MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {
+    MAX_GROUP_ROWS: "1",
+    MAX_BROADCAST_ROWS: "0",
+    MAX_TASK_EDGES: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 # Cross joins, row-at-a-time Python, and a sort of everything in one task.
 UNSCALABLE = re.compile(r"Cartesian|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
 
 
+def assert_scalable(rows) -> None:
+    assert not UNSCALABLE.findall(rows._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, samples, awkward_dir):
+def guarded_steps(spark):
+    """Look at the plan behind every checkpoint and write too; a result's own plan begins after the last one."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def guarded_checkpoint(rows):
+        assert_scalable(rows)
+        return checkpoint(rows)
+
+    def guarded_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", guarded_checkpoint)
+        patch.setattr(DataFrameWriter, "parquet", guarded_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, awkward_dir, guarded_steps):
     """The selected comparisons, started a few at a time: one small query leaves most cores idle."""
     elsewhere = spark.newSession()
     for key, value in (AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}).items():
@@ -30,8 +61,11 @@ def comparisons(request, spark, samples, awkward_dir):
     def compare(name: str, setting: str) -> None:
         session, data_dir = settings[setting]
         result = QUERIES[name](session, data_dir)
-        assert not UNSCALABLE.findall(result._jdf.queryExecution().executedPlan().toString())
-        assert_matches_sql(result, name, data_dir)
+        assert_scalable(result)
+        if has_sql(name):
+            assert_matches_sql(result, name, data_dir)
+        else:
+            result.collect()
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(4)
@@ -43,3 +77,9 @@ def comparisons(request, spark, samples, awkward_dir):
 @pytest.mark.parametrize("setting", ["sample", "awkward_as_if_large"])
 def test_query_agrees_with_its_sql(comparisons, setting, name):
     comparisons[name, setting].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name) and not hasattr(lookups, name)])
+@pytest.mark.parametrize("setting", ["awkward_as_if_large"])
+def test_query_without_sql_runs_by_a_plan_that_can_scale(comparisons, setting, name):
+    comparisons[name, setting].result()

@@ -3,6 +3,7 @@
 Ragged data is a flat array with *bounds*: item ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +12,9 @@ import pyarrow as pa
 # Array code keeps some tens of bytes of temporaries per byte of text.
 BLOCK_BYTES = 2**20
 
+# A printable ASCII character, or one of two bytes from U+00C0 on, before white space.
+_END_OF_WORD = re.compile(rb"[!-~](?=[ \t\r\n])|(?<=[\xc3-\xdf])[\x80-\xbf](?=[ \t\r\n])")
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive items with these lengths."""
@@ -58,6 +62,21 @@ def blocks(values: pa.Array) -> Iterator[pa.Array]:
     return (values[start:end] for start, end in zip(cuts[:-1], cuts[1:]))
 
 
+def parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``texts`` with the long ones cut into parts of about a block, and the bounds of each text among the parts.
+
+    A cut lies between the end of a word and white space, where no word or token goes across.
+    """
+    data, bounds = to_ragged(texts)
+    cuts, n_parts = [], np.ones(len(texts), np.int64)
+    for long in np.flatnonzero(np.diff(bounds) > BLOCK_BYTES):
+        cut = bounds[long]
+        while word_end := _END_OF_WORD.search(data, cut + BLOCK_BYTES, bounds[long + 1]):
+            cuts.append(cut := word_end.end())
+            n_parts[long] += 1
+    return from_ragged(data, np.sort(np.append(bounds, cuts))), bounds_of(n_parts)
+
+
 def prefix_scan(items: np.ndarray, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """The running combination of ``items`` under an associative, element-wise ``combine``.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marquee.llm.arrays import IntTable, from_ragged, ranges, run_bounds, to_ragged
+from marquee.llm.arrays import IntTable, blocks, bounds_of, from_ragged, parts, ranges, run_bounds, to_ragged
 from marquee.llm.splitting import Splitter
 from marquee.llm.vocabulary import Vocabulary
 from marquee.llm.workers import per_block, with_fields
@@ -146,6 +146,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in order, and the bounds of each text among them."""
+        pieces, text_bounds = parts(texts)
+        encoded = [self._encode_block(block) for block in [*blocks(pieces)] or [pieces]]
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        return ids, bounds_of(lengths)[text_bounds]
+
+    def _encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         slices, text_bounds = self._splitter.split(texts)
         n_cached = len(self._slices)
         # Values are numbered by first appearance, so the cached slices keep their numbers.
@@ -155,7 +161,7 @@ class Encoder:
         self._ids = pa.concat_arrays([self._ids, self._merger.merge(self._slices[n_cached:])])
         id_bytes, bounds = to_ragged(self._ids.take(numbers))
         self._forget_rare(np.bincount(numbers.to_numpy(), minlength=len(self._slices)))
-        return id_bytes.view(ID_TYPE), bounds[text_bounds] // ID_TYPE.itemsize
+        return id_bytes.view(ID_TYPE), np.diff(bounds[text_bounds]) // ID_TYPE.itemsize
 
     def _forget_rare(self, new_uses: np.ndarray) -> None:
         # Old uses fade, so that the cache follows a change of language.

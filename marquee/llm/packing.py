@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marquee.llm.arrays import blocks, bounds_of, from_ragged, run_bounds
 from marquee.llm.bpe import Encoder
 from marquee.llm.vocabulary import Vocabulary
-from marquee.llm.workers import prepare_workers
+from marquee.llm.workers import prepare_workers, text_bytes
 
 _TASK_BYTES = 64 * 2**20
 _PIECE_COLUMNS = (
@@ -72,7 +72,7 @@ def pack(
         raise ValueError("a sequence must hold at least one token")
     spark = docs.sparkSession
     prepare_workers(spark)
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), text_bytes(docs, text).alias("text"))
     total_bytes = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     n_shards = math.ceil(total_bytes / shard_bytes)
     n_tasks = min(n_shards, max(math.ceil(total_bytes / _TASK_BYTES), 2 * spark.sparkContext.defaultParallelism))

@@ -5,8 +5,9 @@ Texts that share most of their word shingles get 64-bit fingerprints that differ
 :mod:`~marquee.llm.gray_index` links the distinct ones. Texts are never shuffled to find the groups.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.arrays import parts
 from marquee.llm.gray_index import spanning_links
 from marquee.llm.workers import per_block
 from marquee.plans.components import with_roots
@@ -88,16 +90,26 @@ def _with_smallest(prints: DataFrame, name: str, max_distance: int) -> DataFrame
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    bits = np.array([_majority_bits(text, shingle_words) for text in texts.to_pylist()])
-    return pa.array(np.packbits(bits).view("<i8"))
-
-
-def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shifted = (islice(words, skipped, None) for skipped in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        some = hashes[first : first + _SHINGLES_AT_ONCE]
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return 2 * votes > len(hashes)
+    pieces, text_bounds = parts(texts)
+    pieces = pieces.to_pylist()
+    # For each bit, the hashes that have it less those that do not.
+    margins = np.zeros((len(texts), 64), np.int64)
+    for margin, (first, end) in zip(margins, pairwise(text_bounds)):
+        for hashes in _shingle_hashes(pieces[first:end], shingle_words):
+            ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+            margin += 2 * ones.astype(np.int64) - len(hashes)
+    return pa.array(np.packbits(margins > 0).view("<i8"))
+
+
+def _shingle_hashes(pieces: list[bytes], shingle_words: int) -> Iterator[np.ndarray]:
+    """The hashes of the shingles of one text, a bounded number at a time."""
+    words, n_shingles = [], 0
+    for piece in pieces:
+        words = words[max(0, len(words) - shingle_words + 1) :] + piece.lower().split()
+        shingles = map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(shingle_words))))
+        hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
+        while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
+            n_shingles += len(some)
+            yield some
+    if words and not n_shingles:
+        yield np.array([xxhash.xxh64_intdigest(b" ".join(words), _SEED)], "<u8")

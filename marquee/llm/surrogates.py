@@ -55,7 +55,7 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
 def assign_surrogates(mentions: DataFrame, secret: str) -> DataFrame:
     """Each distinct ``kind`` and ``value`` of ``mentions`` with a ``surrogate`` of its own.
 
-    In every round the values still waiting propose one. A proposal fails if it is a real value or
+    At every attempt the values still waiting propose one. A proposal fails if it is a real value or
     already given away, and of equal proposals only that of the smallest value succeeds.
     """
     waiting, _ = materialize_counting(mentions.select(*_ENTITY).distinct())

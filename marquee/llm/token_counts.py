@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marquee.llm.arrays import IntTable, bounds_of, prefix_scan, ranges, to_ragged
+from marquee.llm.arrays import IntTable, blocks, bounds_of, parts, prefix_scan, ranges, to_ragged
 from marquee.llm.bpe import ID_TYPE, Merger
 from marquee.llm.splitting import Splitter
 from marquee.llm.vocabulary import Vocabulary
@@ -156,6 +156,15 @@ class TokenCounter:
         self._splitter = Splitter(vocabulary.special)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        pieces, text_bounds = parts(texts)
+        counts = [count for block in blocks(pieces) for count in self._count_block(block)]
+        return pa.array(np.diff(bounds_of(np.array(counts, np.int64))[text_bounds]))
+
+    @cached_property
+    def _transducer(self) -> CountingTransducer:
+        return CountingTransducer(self._vocabulary)
+
+    def _count_block(self, texts: pa.Array) -> np.ndarray:
         if len(self._transducer) > self._max_transitions:
             self._transducer.reset()
         slices, text_bounds = self._splitter.split(texts)
@@ -164,11 +173,7 @@ class TokenCounter:
         for string in self._vocabulary.special:
             if (number := numbered.dictionary.index(string).as_py()) >= 0:
                 counts[number] = 1
-        return pa.array(np.diff(bounds_of(counts[numbered.indices.to_numpy()])[text_bounds]))
-
-    @cached_property
-    def _transducer(self) -> CountingTransducer:
-        return CountingTransducer(self._vocabulary)
+        return np.diff(bounds_of(counts[numbered.indices.to_numpy()])[text_bounds])
 
     def _count_slices(self, slices: pa.Array) -> np.ndarray:
         data, bounds = to_ragged(slices)

@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.arrays import blocks, from_ragged, ranges, run_bounds, to_ragged
+from marquee.llm.arrays import blocks, from_ragged, parts, ranges, run_bounds, to_ragged
 from marquee.llm.codepoints import NUMBER, class_table, classify
 from marquee.llm.pu_learning import Examples, fit_weights
-from marquee.llm.workers import per_block, prepare_workers
+from marquee.llm.workers import per_block, prepare_workers, text_bytes
 from marquee.plans.workspace import materialize_counting
 
 THRESHOLD = 0.5
@@ -48,6 +48,17 @@ class Features:
 
     def known_in(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the positions of the ``names`` that it contains."""
+        pieces, text_bounds = parts(texts)
+        owners, found = np.repeat(np.arange(len(texts)), np.diff(text_bounds)), [np.zeros(0, np.int64)]
+        for block in blocks(pieces):
+            found.append(self._occurrences(block, owners))
+            owners = owners[len(block) :]
+        pairs = _sorted_distinct(np.concatenate(found))
+        bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), pairs.astype(np.int32))
+
+    def _occurrences(self, texts: pa.Array, owners: np.ndarray) -> np.ndarray:
+        """The distinct pairs of a text's owner and a feature of that text, the one above the other in a number."""
         words, text_of_word = self._words(texts)
         numbered = words.dictionary_encode()
         known = pc.index_in(_word_features(numbered.dictionary), self.names).fill_null(-1).to_numpy()
@@ -56,10 +67,7 @@ class Features:
 
         word = numbered.indices.to_numpy()
         features = by_word[by_word >= 0][ranges((np.cumsum(n_known) - n_known)[word], n_known[word])]
-        pairs = np.sort(np.repeat(text_of_word, n_known[word]) << 32 | features)
-        pairs = pairs[run_bounds(pairs)[:-1]]
-        bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), pairs.astype(np.int32))
+        return _sorted_distinct(np.repeat(owners[text_of_word], n_known[word]) << 32 | features)
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All runs of letters and digits, and the text that each is in."""
@@ -75,6 +83,11 @@ class Features:
         return runs.filter(in_word[firsts]), np.repeat(np.arange(len(texts)), n_words)
 
 
+def _sorted_distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers = np.sort(numbers)
+    return numbers[run_bounds(numbers)[:-1]]
+
+
 def _word_features(words: pa.Array) -> pa.Array:
     """The words, followed by their stems of each length."""
     star, nothing = (pa.scalar(text, pa.large_string()) for text in ("*", ""))
@@ -117,9 +130,11 @@ def train(
     """Learn from confirmed ``toxic`` texts and an unlabelled ``corpus``, of which the share ``prior`` is toxic.
 
     Feature frequencies are counted over the whole corpus. The weights are fitted on random samples
-    of at most ``max_toxic`` and ``max_unlabelled`` texts, of which the driver receives only the numbers
-    of the at most ``max_features`` features. Null texts are empty, and repeated rows count each time.
-    Without toxic texts, corpus or prior, the model finds nothing toxic.
+    of at most ``max_toxic`` and ``max_unlabelled`` texts, each reduced to the numbers of its
+    features, of which there are at most ``max_features``.
+
+    Null texts are empty, and repeated rows count each time. Without toxic texts, corpus or prior, the
+    model finds nothing toxic.
     """
     prepare_workers(corpus.sparkSession)
     positives, n_positives = materialize_counting(_sample(toxic.select(text), toxic.count(), max_toxic))
@@ -169,7 +184,7 @@ def _document_frequencies(corpus: DataFrame, text: str, features: Features) -> t
             counts[-1] += len(texts)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    texts = corpus.select(F.coalesce(text, F.lit("")))
+    texts = corpus.select(text_bytes(corpus, text))
     summed = texts.mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_features + 1, np.int64)
     counts[summed["feature"].to_numpy()] = summed["n"].to_numpy()

@@ -73,6 +73,7 @@ def _require_plain_byte_level(description: dict) -> None:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[flag] for token in description["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
+        *(sign.isspace() for token in description["added_tokens"] for sign in token["content"]),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(variations):
         raise ValueError("only plain byte-level BPE tokenizers are supported")

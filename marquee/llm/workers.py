@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 import marquee
 from marquee.llm.arrays import blocks
@@ -41,10 +42,16 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def text_bytes(rows: DataFrame, column: str) -> Column:
+    """A text or binary ``column`` as bytes. Null is empty, and what is not UTF-8 in a text becomes U+FFFD."""
+    is_text = isinstance(rows.schema[column].dataType, StringType)
+    return F.coalesce((F.make_valid_utf8(column) if is_text else F.col(column)).cast("binary"), F.lit(b""))
+
+
 def per_block(rows: DataFrame, column: str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column with ``compute`` of a text or binary ``column``, called on about a megabyte at a time.
 
-    ``compute`` gets binary values in which null is empty. It is broadcast, so it must be of bounded
+    ``compute`` gets the values as :func:`text_bytes` gives them. It is broadcast, so it must be of bounded
     size; in return a worker keeps its copy, and whatever that has cached, from task to task.
     """
     prepare_workers(rows.sparkSession)
@@ -55,7 +62,7 @@ def per_block(rows: DataFrame, column: str, compute: Callable[[pa.Array], pa.Arr
         for values in batches:
             yield from map(shared.value, blocks(values))
 
-    return blockwise(F.coalesce(F.col(column).cast("binary"), F.lit(b"")))
+    return blockwise(text_bytes(rows, column))
 
 
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:

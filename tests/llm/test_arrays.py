@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marquee.llm.arrays import BLOCK_BYTES, IntTable, blocks, prefix_scan, ranges
+from marquee.llm.arrays import BLOCK_BYTES, IntTable, blocks, parts, prefix_scan, ranges
 
 
 @given(st.lists(st.text(max_size=2), max_size=40))
@@ -34,3 +34,10 @@ def test_blocks_hold_every_value_once_and_whole():
     assert [len(block) for block in blocks(values)] == [2, 3, 1]
     assert pa.concat_arrays(list(blocks(values))) == values
     assert not list(blocks(values[:0]))
+
+
+def test_long_texts_are_cut_only_between_a_word_and_white_space():
+    block = BLOCK_BYTES * "a"
+    pieces, bounds = parts(pa.array(["", f"{block}\xa0 é  {block}.\nb", f"{block}{block}", "a b"]))
+    assert bounds.tolist() == [0, 1, 4, 5, 6]
+    assert pieces[1:4].cast(pa.string()).to_pylist() == [f"{block}\xa0 é", f"  {block}.", "\nb"]

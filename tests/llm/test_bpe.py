@@ -88,6 +88,12 @@ def test_no_documents_and_null_ids(spark, no_docs, vocabulary):
     assert bpe.decode(spark.createDataFrame([(None,)], "token_ids binary"), vocabulary).first().decoded == b""
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary):
+    # A text corrupted on purpose.
+    docs = spark.sql("SELECT CAST(X'8061F0' AS string) AS text")
+    assert bpe.decode(bpe.encode(docs, vocabulary), vocabulary).first().decoded.decode() == "\ufffda\ufffd"
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_kinds_of_tokenizer_are_refused(name):
     with pytest.raises(ValueError):

@@ -6,7 +6,7 @@ Their windows run over one row per week of a release, so the calendar bounds the
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marquee.functions.periods import chart_week, iso_week_start, iso_year, week_start
+from marquee.functions.periods import iso_week_start, iso_year, week_start
 from marquee.operators.quality import latest_weeks
 from marquee.plans.keyed import lookup
 from marquee.plans.ordering import add_position, best_first
@@ -51,12 +51,7 @@ def release_runs(docs: DataFrame) -> DataFrame:
 
     ``legs`` is the run's takings as a multiple of its first week's.
     """
-    calendar = (
-        docs.select("year", "week")
-        .distinct()
-        .agg(F.posexplode(F.sort_array(F.collect_list(chart_week()))).alias("chart_no", "chart"))
-        .select("chart_no", "chart.*")
-    )
+    calendar = add_position(docs.select("year", "week").distinct(), ["year", "week"], name="chart_no")
     weeks = lookup(latest_weeks(docs, "takings", "rank", "screens"), calendar, ["year", "week"])
     release = Window.partitionBy("release_id")
     # Within a run both numbers advance together, so their difference identifies the run.

@@ -223,17 +223,21 @@ def _credits(docs: DataFrame) -> DataFrame:
 def _releases_naming_actors(docs: DataFrame) -> DataFrame:
     """Each main actor's releases: those with a cast that holds their id and, anywhere, their name.
 
-    An id is only tried with the names of its cast that lie within the range of its own
-    spellings. That is normally one name, and it avoids joining every spelling of a busy actor
-    with every one of their casts.
+    Only an id that has several spellings can go with the name of another entry. It is tried with
+    the names of its cast that lie within the range of those spellings, which avoids joining every
+    spelling of a busy actor with every one of their casts.
     """
-    person = Role.ACTOR.person
+    person, cast_key = Role.ACTOR.person, ["release_id", "cast_id"]
     casts = docs.select("release_id", cast_entries("main_cast", *person).alias("cast")).distinct()
-    entries = casts.select("release_id", F.col("cast.name").alias("names"), F.inline("cast"))
-    people = entries.select(*person).dropna().distinct()
-    ranges = people.groupBy("actor_id").agg(F.min("name").alias("low"), F.max("name").alias("high"))
-    possible = F.filter("names", lambda name: name.between(F.col("low"), F.col("high")))
-    candidates = lookup(entries.drop("name"), ranges, ["actor_id"]).select(
-        "actor_id", F.explode(possible).alias("name"), "release_id"
+    casts = casts.withColumn("cast_id", F.xxhash64("cast.name"))
+    entries = casts.select(*cast_key, F.inline("cast")).where(F.col("actor_id").isNotNull())
+    people = entries.select(*person).distinct()
+    ranges = people.groupBy("actor_id").agg(
+        F.min("name").alias("low"), F.max("name").alias("high"), F.count("*").alias("n_spellings")
     )
-    return lookup(candidates, people, person, "left_semi").distinct()
+    variable = lookup(entries.drop("name"), ranges.where("n_spellings > 1"), ["actor_id"])
+    names = casts.select(*cast_key, F.array_compact("cast.name").alias("names")).distinct()
+    possible = F.filter("names", lambda name: name.between(F.col("low"), F.col("high")))
+    crossed = lookup(variable, names, cast_key).select("actor_id", F.explode(possible).alias("name"), "release_id")
+    as_listed = entries.select(*person, "release_id").dropna()
+    return as_listed.union(lookup(crossed, people, person, "left_semi")).distinct()

@@ -1 +1,5 @@
-"""Structured Streaming jobs. Their results do not depend on batch sizes, order or restarts."""
+"""Structured Streaming jobs.
+
+Their results do not depend on batch sizes or restarts. The order of arrival matters only where a job
+is about it: to the first item admitted for a week, and to the reports that come after a week has closed.
+"""

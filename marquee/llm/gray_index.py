@@ -6,19 +6,22 @@ down and drops a group as soon as they exceed the distance (Tang et al., "Effici
 Hamming-distance-based similarity-search queries over MapReduce", 2015).
 
 A single such order would send each fingerprint to thousands of partitions. But fingerprints within
-``d`` bits agree on at least one of ``d + 1`` blocks. So there is one order per block, with that block
-rotated to the front, and a search never leaves the stretch that shares it. Each order is cut into
-*pages* of bounded size. A stretch that spans several pages, as that of a large group of near copies
-does, is searched pair of pages by pair of pages, in different tasks.
+``d`` bits agree on at least ``k`` of ``d + k`` blocks (Manku, Jain and Das Sarma, 2007). So for each choice
+of ``k`` blocks, the *stretches* of fingerprints that agree on them are put in Gray order one by one, and
+a search never leaves its stretch. A larger ``k`` keeps the stretches of a larger corpus short.
+
+Each order is cut into *pages* of bounded size. A stretch that spans several pages, as that of a large
+group of near copies does, is searched pair of pages by pair of pages, in different tasks.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import run_bounds
@@ -28,30 +31,43 @@ from marquee.plans.workspace import materialize
 
 _FANOUT = 4
 _VISITS_AT_ONCE = 2**16
-_PAGE_COLUMNS = "turn int, first long, last long, shared long, members array<long>"
+# Searching a stretch of this length costs a fingerprint about as much as its place in one more order.
+_STRETCH_PER_ORDER = 256
+_PAGE_COLUMNS = "blocks long, first long, last long, shared long, members array<long>"
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, page_size: int = 2048) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, max_distance: int, page_size: int = 2048, agreeing_blocks: int | None = None
+) -> DataFrame:
     """Edges ``(node, other)`` that connect the distinct fingerprints in ``node`` as all close pairs would.
 
     Every pair within ``max_distance`` bits is found, but a search returns only a spanning forest of
-    its pairs, so the result is not quadratic in a group of near copies.
+    its pairs, so the result is not quadratic in a group of near copies. The other parameters only
+    affect the cost; ``agreeing_blocks`` defaults to the cheapest for the number of fingerprints.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63 bits")
     prepare_workers(fingerprints.sparkSession)
-    block_bits = 64 // (max_distance + 1)
-    turned = fingerprints.withColumn("turn", F.explode(F.lit([n * block_bits for n in range(max_distance + 1)])))
-    turned = turned.selectExpr("turn", "shiftleft(node, turn) | shiftrightunsigned(node, 64 - turn) AS bits")
-    ordered = _with_gray_rank(turned).repartitionByRange("turn", "rank").sortWithinPartitions("turn", "rank")
+    agreeing_blocks = agreeing_blocks or cheapest_agreement(fingerprints.count(), max_distance)
+    masks = F.lit(_block_masks(max_distance, agreeing_blocks)).cast("array<long>")
+    entries = _with_gray_rank(fingerprints.select("node")).withColumn("blocks", F.explode(masks))
+    order = ["blocks", F.expr("node & blocks"), "rank"]
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order).drop("rank")
     # The ranges come from a sample, so the pages are fixed before anything refers to them.
     pages = materialize(ordered.mapInArrow(partial(_cut_pages, page_size=page_size), _PAGE_COLUMNS))
 
-    searches = pages.select("turn", "members", F.lit(None).alias("queries")).union(
-        _page_pairs(pages, block_bits, max_distance)
-    )
-    search = partial(_search_pages, block_bits=block_bits, max_distance=max_distance)
-    return searches.mapInArrow(search, "node long, other long")
+    searches = pages.select("blocks", "members", F.lit(None).alias("queries")).union(_page_pairs(pages, max_distance))
+    return searches.mapInArrow(partial(_search_pages, max_distance=max_distance), "node long, other long")
+
+
+def cheapest_agreement(n_fingerprints: int, max_distance: int) -> int:
+    """The number of agreeing blocks that best trades the number of orders against the length of a stretch."""
+
+    def cost(agreeing: int) -> float:
+        stretch = n_fingerprints / 2 ** (64 * agreeing / (max_distance + agreeing))
+        return math.comb(max_distance + agreeing, agreeing) * (1 + stretch / _STRETCH_PER_ORDER)
+
+    return min(range(1, 65 - max_distance), key=cost)
 
 
 class GrayIndex:
@@ -95,9 +111,16 @@ class GrayIndex:
                 pending.append((level - 1, query[parents], children[exist], distance[parents]))
 
 
+def _block_masks(max_distance: int, agreeing_blocks: int) -> list[int]:
+    """The bits of every choice of blocks, as signed numbers."""
+    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    blocks = [block.sum() for block in np.array_split(bits, max_distance + agreeing_blocks)]
+    return np.array(list(combinations(blocks, agreeing_blocks))).sum(axis=1).view(np.int64).tolist()
+
+
 def _with_gray_rank(rows: DataFrame) -> DataFrame:
-    """Add the position of ``bits`` in the reflected Gray code: each bit is the parity of those down to it."""
-    rows = rows.withColumn("rank", F.col("bits"))
+    """Add the position of ``node`` in the reflected Gray code: each bit is the parity of those down to it."""
+    rows = rows.withColumn("rank", F.col("node"))
     for shift in (1, 2, 4, 8, 16, 32):
         rows = rows.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
     return rows
@@ -106,56 +129,47 @@ def _with_gray_rank(rows: DataFrame) -> DataFrame:
 def _cut_pages(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
     """Pages of neighbours in one order, each with the mask of the bits that its members share."""
     for batch in batches:
-        turns, bits = batch["turn"].to_numpy(), batch["bits"].to_numpy()
-        starts = np.concatenate([np.arange(start, end, page_size) for start, end in pairwise(run_bounds(turns))])
-        bounds = np.append(starts, len(bits))
+        blocks, nodes = batch["blocks"].to_numpy(), batch["node"].to_numpy()
+        starts = np.concatenate([np.arange(start, end, page_size) for start, end in pairwise(run_bounds(blocks))])
+        bounds = np.append(starts, len(nodes))
         yield pa.record_batch(
             {
-                "turn": turns[starts],
-                "first": bits[starts],
-                "last": bits[bounds[1:] - 1],
-                "shared": ~(np.bitwise_and.reduceat(bits, starts) ^ np.bitwise_or.reduceat(bits, starts)),
-                "members": pa.ListArray.from_arrays(bounds.astype(np.int32), bits),
+                "blocks": blocks[starts],
+                "first": nodes[starts],
+                "last": nodes[bounds[1:] - 1],
+                "shared": ~(np.bitwise_and.reduceat(nodes, starts) ^ np.bitwise_or.reduceat(nodes, starts)),
+                "members": pa.ListArray.from_arrays(bounds.astype(np.int32), nodes),
             }
         )
 
 
-def _page_pairs(pages: DataFrame, block_bits: int, max_distance: int) -> DataFrame:
+def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
     """``members`` and ``queries`` of the pairs of pages that share a stretch and are not too far apart.
 
     Pages are the top level of the hierarchy, and are pruned by their shared bits like any node.
     """
-
-    def stretch(bits: str) -> Column:
-        return F.shiftrightunsigned(bits, 64 - block_bits)
-
     # Only the stretches at the two ends of a page can go on in another page.
-    ends = F.explode(F.array_distinct(F.array(stretch("first"), stretch("last"))))
-    ours = pages.select("turn", "first", "shared", ends.alias("stretch"))
+    ends = F.expr("explode(array_distinct(array(first & blocks, last & blocks)))")
+    ours = pages.select("blocks", "first", "shared", ends.alias("stretch"))
     theirs = ours.withColumnsRenamed({"first": "their_first", "shared": "their_shared"})
     certain_differences = F.expr("bit_count((first ^ their_first) & shared & their_shared)")
-    pairs = ours.join(theirs, ["turn", "stretch"]).where(
+    pairs = ours.join(theirs, ["blocks", "stretch"]).where(
         (F.col("first") < F.col("their_first")) & (certain_differences <= max_distance)
     )
-    members = pages.select("turn", "first", "members")
-    pairs = pairs.join(members, ["turn", "first"])
-    pairs = pairs.join(members.toDF("turn", "their_first", "queries"), ["turn", "their_first"])
-    return pairs.hint("rebalance", "first", "their_first").select("turn", "members", "queries")
+    members = pages.select("blocks", "first", "members")
+    pairs = pairs.join(members, ["blocks", "first"])
+    pairs = pairs.join(members.toDF("blocks", "their_first", "queries"), ["blocks", "their_first"])
+    return pairs.hint("rebalance", "first", "their_first").select("blocks", "members", "queries")
 
 
-def _search_pages(batches: Iterator[pa.RecordBatch], block_bits: int, max_distance: int) -> Iterator[pa.RecordBatch]:
+def _search_pages(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Search the ``members`` of each row for its ``queries``, or for themselves where it has none."""
-    leading_block = (1 << block_bits) - 1 << 64 - block_bits
     for batch in batches:
-        for turn, members, queries in zip(batch["turn"].to_pylist(), batch["members"], batch["queries"]):
-            both = np.concatenate([page.values.to_numpy() for page in (members, queries) if page.is_valid])
-            both = both.view(np.uint64)
+        for blocks, members, queries in zip(batch["blocks"].to_pylist(), batch["members"], batch["queries"]):
+            nodes = np.concatenate([page.values.to_numpy() for page in (members, queries) if page.is_valid])
+            bits, roots = nodes.view(np.uint64), np.arange(len(nodes))
             first_query = len(members) if queries.is_valid else 0
-            roots = np.arange(len(both))
-            index = GrayIndex(both[: len(members)])
-            for query, member in index.search(both[first_query:], max_distance, leading_block):
-                roots = smallest_connected(roots[first_query + query], roots[member], len(both))[roots]
-
-            nodes = (both >> turn | both << -turn % 64).view(np.int64)
-            linked = np.flatnonzero(roots != np.arange(len(both)))
-            yield pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})
+            index = GrayIndex(bits[: len(members)])
+            for query, member in index.search(bits[first_query:], max_distance, exact_bits=blocks % 2**64):
+                roots = smallest_connected(roots[first_query + query], roots[member], len(nodes))[roots]
+            yield pa.record_batch({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from marquee.llm import queries, simhash
-from marquee.llm.gray_index import GrayIndex, spanning_links
+from marquee.llm.gray_index import GrayIndex, cheapest_agreement, spanning_links
 from marquee.plans.components import MAX_TASK_EDGES
 from marquee.plans.keyed import MAX_BROADCAST_ROWS
 from tests.llm.corpus import ODD_ROWS, counted, documents, prose, smallest_reachable
@@ -43,24 +43,32 @@ def test_the_index_finds_exactly_the_close_pairs(size):
     assert Counter(found) == Counter(close_pairs(fingerprints, 4))
 
 
-@pytest.mark.parametrize(("max_distance", "page_size"), [(4, 2048), (4, 16), (1, 7), (9, 100), (0, 16)])
-def test_links_connect_what_all_close_pairs_connect(spark, configure, max_distance, page_size):
+@pytest.mark.parametrize(
+    ("max_distance", "page_size", "agreeing_blocks"),
+    [(4, 2048, None), (4, 16, None), (4, 16, 3), (1, 7, None), (9, 100, None), (0, 16, None)],
+)
+def test_links_connect_what_all_close_pairs_connect(spark, configure, max_distance, page_size, agreeing_blocks):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     fingerprints = clustered_fingerprints(900)
     nodes = fingerprints.tolist()
-    links = spanning_links(spark.createDataFrame(zip(nodes), "node long"), max_distance, page_size).collect()
+    rows = spark.createDataFrame(zip(nodes), "node long")
+    links = spanning_links(rows, max_distance, page_size, agreeing_blocks).collect()
     expected = [(nodes[one], nodes[other]) for one, other in close_pairs(fingerprints, max_distance)]
     assert smallest_reachable(nodes, links) == smallest_reachable(nodes, expected)
 
 
 def test_a_pair_that_differs_in_four_of_the_five_blocks_is_found(spark):
-    spread = [sum(1 << 62 - 12 * block for block in range(5) if block != spared) for spared in range(5)]
+    spread = [sum(1 << 13 * block for block in range(5) if block != spared) for spared in range(5)]
     centres = np.random.default_rng(2).integers(2**62, size=5).tolist()
     pairs = [(centre, centre ^ flips) for centre, flips in zip(centres, spread)]
     links = spanning_links(spark.createDataFrame([(node,) for pair in pairs for node in pair], "node long"), 4)
     assert set(map(frozenset, links.collect())) == set(map(frozenset, pairs))
 
 
+def test_a_larger_corpus_is_split_by_more_blocks():
+    assert [cheapest_agreement(n, 4) for n in (0, 10**6, 10**8, 3 * 10**10)] == [1, 1, 2, 3]
+
+
 def test_the_query_equals_brute_force(spark, samples, configure):
     configure({MAX_TASK_EDGES: "5"})
     docs = spark.read.parquet(f"{samples}/sf0.01/documents.parquet").collect()

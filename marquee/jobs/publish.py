@@ -49,9 +49,10 @@ class Section:
 
     @classmethod
     def write(cls, rows: DataFrame, folder: str, key: str, buckets: int) -> "Section":
-        """Write ``rows`` to a new folder."""
+        """Write ``rows`` to a new folder, each page's in the order in which it lists them."""
         section = cls(rows.sparkSession, folder, key, buckets, rows.schema)
-        _write(rows.withColumn("bucket", section._bucket()), folder, [key], ["bucket"])
+        order = [name for name in (key, "position", "year") if name in rows.columns]
+        _write(rows.withColumn("bucket", section._bucket()), folder, order, ["bucket"])
         layout = {"key": key, "buckets": buckets, "schema": rows.schema.jsonValue()}
         create_text(section.spark, f"{folder}/_layout.json", json.dumps(layout))
         return section

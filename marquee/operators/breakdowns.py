@@ -18,13 +18,8 @@ Period = int | str | None
 
 def takings_by_genre(docs: DataFrame, period: Period = None) -> DataFrame:
     """Takings per genre, highest first. A film counts fully in each genre it lists."""
-    return (
-        _with_period(docs, period)
-        .select("period", F.explode("genres").alias("genre"), "takings")
-        .groupBy("period", "genre")
-        .agg(F.sum("takings").alias("takings"))
-        .withColumn("position", position_in(["period"], best_first("takings", "genre")))
-    )
+    genres = _summed(docs.withColumn("genre", F.explode("genres")), "genre", period)
+    return genres.withColumn("position", position_in(["period"], best_first("takings", "genre")))
 
 
 def takings_by_rating(docs: DataFrame, period: Period = None) -> DataFrame:
@@ -53,8 +48,7 @@ def takings_by_rating(docs: DataFrame, period: Period = None) -> DataFrame:
 
 def takings_by_week(docs: DataFrame, period: Period = None) -> DataFrame:
     """Takings per week number. All time merges the same week of all years."""
-    weeks = _with_period(docs, period).groupBy("period", "week")
-    return weeks.agg(F.sum("takings").alias("takings"))
+    return _summed(docs, "week", period)
 
 
 def takings_by_distributor(
@@ -64,13 +58,8 @@ def takings_by_distributor(
 
     The ``hidden`` placeholder is dropped after ranking, so its position stays unused.
     """
-    totals = (
-        _with_period(docs, period)
-        .groupBy("period", "distributor")
-        .agg(F.sum("takings").alias("takings"))
-    )
     return (
-        top(totals, best_first("takings", "distributor"), ["period"], size)
+        top(_summed(docs, "distributor", period), best_first("takings", "distributor"), ["period"], size)
         .where(~F.col("distributor").eqNullSafe(hidden))
         .select("period", "position", "distributor", "takings")
     )
@@ -101,8 +90,14 @@ def _bars(chart: str, rows: DataFrame, label: Column, x: Column) -> DataFrame:
     )
 
 
+def _summed(docs: DataFrame, key: str, period: Period) -> DataFrame:
+    """Takings per period and ``key``. The years are summed first, so only their sums count in two periods."""
+    years = docs.groupBy("year", key).agg(F.sum("takings").alias("takings"))
+    return _with_period(years, period).groupBy("period", key).agg(F.sum("takings").alias("takings"))
+
+
 def _with_period(docs: DataFrame, period: Period) -> DataFrame:
-    """Each document once for every wanted period that it counts in."""
+    """Each row once for every wanted period that it counts in."""
     counted = docs.withColumn("period", F.explode(periods_of(F.col("year"))))
     if period is None:
         return counted

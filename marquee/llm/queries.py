@@ -79,10 +79,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with surrogates for its personal data, and how many of which kinds it holds."""
+    """Every document's text with surrogates for its personal data, and the kind and place of each."""
     replaced = surrogates.replace_entities(_read(spark, data_dir, "documents").select("doc_id", "text"), _secret(spark))
-    kinds = F.concat_ws(",", F.sort_array(F.array_distinct("entities.kind")))
-    return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), kinds.alias("kinds"))
+    return replaced.withColumn("n_entities", F.size("entities").cast("long"))
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -107,8 +106,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     All other values, nulls included, stay as they are, and no row or column is added or lost.
     """
-    rows = surrogates.replace_entities(docs.select("text", F.struct(*docs.drop("text")).alias("rest")), _secret(spark))
-    columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
+    rows = surrogates.replace_entities(docs.select("text", F.struct("*").alias("original")), _secret(spark))
+    columns = {name: F.col("original")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.size("entities") > 0, F.length("text")).otherwise(columns["n_chars"])
     return rows.select(*(column.alias(name) for name, column in columns.items()))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 
+from marquee.llm import queries
 from marquee.llm.embedding_dedup import near_duplicates
 from marquee.llm.quantisation import fit_quantiser, learn_rotation
 from marquee.llm.vectors import unit_rows
@@ -77,5 +78,14 @@ def test_odd_rows(spark):
     assert counted(near_duplicates(embeddings, within="label")) == Counter(linked + alone)
 
 
+def test_the_query_chains_links_within_a_label(spark, tmp_path):
+    # Neighbours are 0.15 radians apart, a cosine of 0.989; the ends of the chain have only 0.955.
+    chain = [(step, [float(np.cos(0.15 * step)), float(np.sin(0.15 * step))], 1) for step in range(3)]
+    rows = spark.createDataFrame([*chain, (3, [1.0, 0.0], 2)], COLUMNS.replace("double", "float"))
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = [(0, 1, 0, True), (1, 2, 0, False), (2, 1, 0, False), (3, 0, 3, True)]
+    assert counted(queries.embedding_duplicates(spark, str(tmp_path))) == Counter(expected)
+
+
 def test_no_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], COLUMNS)).collect() == []

@@ -39,8 +39,8 @@ def nearest_neighbours(
     A query never finds its own key. With a ``relaxation`` of 1 the search is exact. A larger one skips
     more, and returns neighbours whose chords are at most that many times as long as the true ones.
 
-    Candidates are dealt by hash into shards of about ``shard_values`` components, queries into blocks
-    of that size, and one task searches one shard for one block.
+    Candidates are dealt by hash into shards of up to about ``shard_values`` components, and queries into
+    blocks of that size. One task searches one shard for one block.
 
     Rows with a null key take no part, nor do vectors that are null, empty or zero, or hold null or
     non-finite components. Only vectors of equal length are compared. Rows with the same key count as
@@ -50,8 +50,9 @@ def nearest_neighbours(
     if k < 1 or relaxation < 1:
         raise ValueError("k and the relaxation must be at least 1")
     prepare_workers(queries.sparkSession)
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
     asked, n_blocks = _dealt(queries, key, vector, "block", shard_values)
-    offered, n_shards = _dealt(candidates, key, vector, "shard", shard_values)
+    offered, n_shards = _dealt(candidates, key, vector, "shard", shard_values, math.ceil(n_cores / n_blocks))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
 
@@ -71,11 +72,13 @@ def nearest_neighbours(
     return ranked.select("query_id", "rank", F.col("key").alias(key), "score")
 
 
-def _dealt(rows: DataFrame, key: str, vector: str, part: str, part_values: int) -> tuple[DataFrame, int]:
+def _dealt(
+    rows: DataFrame, key: str, vector: str, part: str, part_values: int, min_parts: int = 1
+) -> tuple[DataFrame, int]:
     """The usable rows with the number of their ``part``, and how many parts there are."""
     usable = rows.where(has_direction(vector) & F.col(key).isNotNull())
     usable = usable.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.size(vector).alias("length"))
-    n_parts = math.ceil((usable.agg(F.sum("length")).first()[0] or 1) / part_values)
+    n_parts = max(min_parts, math.ceil((usable.agg(F.sum("length")).first()[0] or 0) / part_values))
     return usable.withColumn(part, F.pmod(F.hash("key"), F.lit(n_parts))), n_parts
 
 

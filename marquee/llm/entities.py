@@ -19,6 +19,8 @@ class Format:
     pattern: str
     label: str = ""
     """The beginning of a mention that only tells its kind or country, and is no part of the value."""
+    telltale: str = ""
+    """For a format that may begin like any word: a piece of each mention that begins with a rarer character."""
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -34,9 +36,19 @@ _NUMBER_IN_PAIRS = r"0[1-9](?:[ .]\d\d){4}"
 
 # Where several formats fit, the first one counts.
 FORMATS = {
-    "secret": Format(_SECRET_LABEL + r"(?=[^\s\d]{0,64}\d)[\w+/!@#$%^&*=.~-]{7,}[\w=!]", _SECRET_LABEL),
-    "email": Format(rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,24}}"),
-    "access_key": Format(_KEY_PREFIX + r"[A-Za-z0-9][A-Za-z0-9-]{14,}[A-Za-z0-9]", _KEY_PREFIX),
+    "secret": Format(
+        _SECRET_LABEL + r"(?=[^\s\d]{0,64}\d)[\w+/!@#$%^&*=.~-]{7,}[\w=!]",
+        label=_SECRET_LABEL,
+        telltale=r"[=:] {0,3}[^\s\d]{0,65}+\d",
+    ),
+    "email": Format(
+        rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,24}}", telltale=r"@[\p{L}\p{N}-]++\."
+    ),
+    "access_key": Format(
+        _KEY_PREFIX + "[A-Za-z0-9][A-Za-z0-9-]{14,}[A-Za-z0-9]",
+        label=_KEY_PREFIX,
+        telltale="(?:A[KS]IA|[_-])[A-Za-z0-9][A-Za-z0-9-]{15}",
+    ),
     "iban": Format(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d[A-Z0-9]{0,2})?"),
     "card": Format(r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     "ssn": Format(r"\d{3}-\d\d-\d{4}"),
@@ -45,7 +57,8 @@ FORMATS = {
     ),
     "ipv4": Format(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     "ipv6": Format(
-        rf"(?=[23Ff][0-9A-Fa-f]{{3}}:)(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{1,6}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}"
+        rf"(?=[23Ff][0-9A-Fa-f]{{3}}:)(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{1,6}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}",
+        telltale=":[0-9A-Fa-f]{0,4}:",
     ),
 }
 NAME_KINDS = FEMALE_NAME, MALE_NAME, SURNAME = "female_name", "male_name", "surname"
@@ -66,11 +79,16 @@ _PERSON = rf"(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}{_NAME_WORD}(?: {_NAME_WORD})?|(?
 _IDENTIFIER = _any_of(form.pattern for form in FORMATS.values()) + "(?![A-Za-z0-9])"
 _CAPITALISED_WORD = rf"(?<!\p{{L}})(?:{_NAME_WORD}|\p{{Lu}}{{2,}}+)(?!\p{{L}})"
 _WORD_START = "(?<![A-Za-z0-9])"
+# What a telltale, a person or any other format can begin with. One look at it rules out most positions.
+_RARER_CHARACTER = rf"(?=[^a-z ])(?=[-0-9+(=:@_\p{{Lu}}{''.join(title[0] for title in FEMALE_TITLES + MALE_TITLES)}])"
 
 
 def may_hold_entities(text: Column) -> Column:
-    """One pass that is false for every text in which :func:`with_candidates` would find nothing."""
-    return F.coalesce(text.rlike(f"{_WORD_START}(?:{_IDENTIFIER}|{_PERSON})"), F.lit(False))
+    """A quick test that is true for every text in which :func:`with_candidates` finds a mention, and few others."""
+    telltales = [form.telltale for form in FORMATS.values() if form.telltale]
+    others = [form.pattern for form in FORMATS.values() if not form.telltale]
+    pattern = _RARER_CHARACTER + _any_of([*telltales, _WORD_START + _any_of([*others, _PERSON])])
+    return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
 def with_candidates(rows: DataFrame, text: Column) -> DataFrame:

@@ -6,12 +6,12 @@ templates, so a file's verdict does not depend on the rest of the corpus. Everyt
 Spark's own functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.licence_templates import standard_templates
 from marquee.plans.keyed import broadcast_if_few, lookup
-from marquee.plans.workspace import materialize, materialize_counting
+from marquee.plans.workspace import materialize, materialize_summing
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -89,35 +89,47 @@ def similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
     text matches.
     """
     named = templates.select(F.struct("licence", F.xxhash64("text")).alias("template"), "text").distinct()
-    terms, n_templates = _term_weights(named), named.count()
-    idf = F.log((1 + n_templates) / (1 + F.count("*"))) + 1
-    idfs, n_terms = materialize_counting(terms.groupBy("term").agg(idf.alias("idf")))
-    weighted = terms.join(idfs, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    lengths = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    unit = weighted.join(lengths, "template").selectExpr("term", "template", "weight / length AS unit")
-    postings, n_postings = materialize_counting(unit)
-
-    rarest = F.log(F.lit(1 + n_templates)) + 1
-    vectors = materialize(
-        _term_weights(passages)
-        .join(broadcast_if_few(idfs, n_terms), "term", "left")
-        .select("passage", "term", (F.col("tf") * F.coalesce("idf", rarest)).alias("weight"))
-    )
-    norms = vectors.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    n_templates = named.count()
+    vocabulary, n_postings = materialize_summing(_vocabulary(named, n_templates), "n_templates")
+    weight = F.col("tf") * _idf(F.zeroifnull("n_templates"), n_templates)
+    vectors = _term_weights(passages).join(broadcast_if_few(vocabulary, n_postings), "term", "left")
+
+    # Under the null template a passage is multiplied with itself, which gives its length in the same pass.
+    itself = F.array(F.struct(F.lit(None).alias("template"), F.col("weight").alias("unit")))
     products = (
-        vectors.join(broadcast_if_few(postings, n_postings), "term")
+        vectors.withColumn("weight", weight)
+        .select("passage", "weight", F.inline(F.coalesce(F.concat("postings", itself), itself)))
         .groupBy("passage", "template")
-        .agg(F.sum(F.col("weight") * F.col("unit")).alias("evidence"))
+        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
     )
+    length = F.sqrt(F.max(F.when(F.isnull("template"), F.col("product"))).over(Window.partitionBy("passage")))
     # Rounded, so that the order in which terms were added cannot decide a tie.
-    return products.join(norms, "passage").select(
+    scored = products.select(
         "passage",
         "template.licence",
-        F.round(F.col("evidence") / F.col("norm"), 9).alias("similarity"),
-        F.round("evidence", 9).alias("evidence"),
+        F.round(F.col("product") / length, 9).alias("similarity"),
+        F.round("product", 9).alias("evidence"),
+    )
+    return scored.dropna(subset=["licence"])
+
+
+def _vocabulary(templates: DataFrame, n_templates: int) -> DataFrame:
+    """Each ``term`` with its ``postings``: the templates that have it, and its weight in their unit vectors."""
+    weight = F.col("tf") * _idf(F.count("*").over(Window.partitionBy("term")), n_templates)
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
+    return (
+        _term_weights(templates)
+        .withColumn("weight", weight)
+        .withColumn("unit", F.col("weight") / length)
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("template", "unit")).alias("postings"), F.count("*").alias("n_templates"))
     )
 
 
+def _idf(n_with_term: Column, n_templates: int) -> Column:
+    return F.log((1 + n_templates) / (1 + n_with_term)) + 1
+
+
 def _passages(text: Column) -> Column:
     """The sentences and the paragraphs that speak of licensing, and those paragraphs together."""
 
@@ -148,7 +160,8 @@ def _verdicts(passages: DataFrame, templates: DataFrame, min_similarity: float)
     So a whole BSD header outweighs the "All rights reserved" inside it, which matches perfectly.
     """
     passages = passages.withColumn("passage", F.xxhash64("text"))
-    matches = similarities(passages.select("passage", "text").distinct(), templates)
+    # This one shuffle by passage also serves every sum over a passage's terms.
+    matches = similarities(passages.groupBy("passage").agg(F.min("text").alias("text")), templates)
     nearest = (
         matches.where(F.col("similarity") >= min_similarity)
         .groupBy("passage")

@@ -26,6 +26,8 @@ from marquee.llm.vocabulary import Vocabulary
 from marquee.llm.workers import prepare_workers, text_bytes
 
 _TASK_BYTES = 64 * 2**20
+# With several tasks to a core, the last ones leave few cores waiting.
+_TASKS_PER_CORE = 16
 _PIECE_COLUMNS = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, token_ids binary"
 )
@@ -75,11 +77,11 @@ def pack(
     rows = docs.select(F.col(key).alias("key"), text_bytes(docs, text).alias("text"))
     total_bytes = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     n_shards = math.ceil(total_bytes / shard_bytes)
-    n_tasks = min(n_shards, max(math.ceil(total_bytes / _TASK_BYTES), 2 * spark.sparkContext.defaultParallelism))
+    n_tasks = max(math.ceil(total_bytes / _TASK_BYTES), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     dealt = (
         rows.withColumn("place", F.xxhash64("key", "text"))
         .withColumn("shard", F.pmod("place", F.lit(n_shards)).cast("int"))
-        .repartitionById(n_tasks, "shard")
+        .repartitionById(min(n_tasks, n_shards), "shard")
         .sortWithinPartitions("shard", "place", "key")
     )
     encoder = spark.sparkContext.broadcast(Encoder(vocabulary))

@@ -1,23 +1,30 @@
 """What common licences are called, and the standard notices that their stewards publish, by SPDX id."""
 
+ALL_RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 _NAMES = {
     "MIT": ["MIT License"],
     "ISC": ["ISC License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License, Version 2.0, January 2004"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "GPL-1.0": ["GNU General Public License, Version 1"],
     "GPL-2.0": ["GNU General Public License, Version 2", "GNU General Public License, Version 2, June 1991"],
     "GPL-3.0": ["GNU General Public License, Version 3", "GNU General Public License, Version 3, 29 June 2007"],
+    "LGPL-2.0": ["GNU Library General Public License, Version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, Version 2.1"],
     "LGPL-3.0": [
         "GNU Lesser General Public License, Version 3",
         "GNU Lesser General Public License, Version 3, 29 June 2007",
     ],
     "AGPL-3.0": ["GNU Affero General Public License, Version 3"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "CC0-1.0": ["Creative Commons CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "LicenseRef-Proprietary": ["All rights reserved."],
+    ALL_RIGHTS_RESERVED: ["All rights reserved."],
 }
 
 _CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
@@ -54,6 +61,9 @@ used to endorse or promote products derived from this software without specific
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at"""
 
+_OLD_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the License at"""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
 
@@ -67,9 +77,12 @@ _NOTICES = {
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
     "Apache-2.0": _APACHE,
+    "MPL-1.1": _OLD_MOZILLA,
     "MPL-2.0": _MOZILLA,
+    "GPL-1.0": _GNU.format(kind="General", version="1"),
     "GPL-2.0": _GNU.format(kind="General", version="2"),
     "GPL-3.0": _GNU.format(kind="General", version="3"),
+    "LGPL-2.0": _GNU.format(kind="Library General", version="2"),
     "LGPL-2.1": _GNU.format(kind="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU.format(kind="Lesser General", version="3"),
     "AGPL-3.0": _GNU.format(kind="Affero General", version="3"),

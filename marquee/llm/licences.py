@@ -9,7 +9,7 @@ Spark's own functions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.licence_templates import standard_templates
+from marquee.llm.licence_templates import ALL_RIGHTS_RESERVED, standard_templates
 from marquee.plans.keyed import broadcast_if_few, lookup
 from marquee.plans.workspace import materialize, materialize_summing
 
@@ -17,7 +17,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENCE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 # A passage speaks of licensing if its lower-case text holds one of these.
-_CUES = "licen|copyright|rights reserved|permission|redistribut|public domain|creative commons|cc0".split("|")
+_CUES = "licen|copyright|rights reserved|permission|redistribut|warrant|public domain|creative commons|cc0".split("|")
 # Words that wrap a licence's name in a sentence without telling which licence it is.
 _FILLERS = """a an and are available code content distributed file identifier is licence licenced license licensed
 of program project published released see software spdx terms the this under v version work""".split()
@@ -157,7 +157,8 @@ def _term_weights(texts: DataFrame) -> DataFrame:
 def _verdicts(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """For each ``content``, the licence and similarity of its weightiest recognised passage.
 
-    So a whole BSD header outweighs the "All rights reserved" inside it, which matches perfectly.
+    So a whole notice outweighs a licence that it merely names. "All rights reserved" often stands
+    beside a grant of rights, and counts only where there is none.
     """
     passages = passages.withColumn("passage", F.xxhash64("text"))
     # This one shuffle by passage also serves every sum over a passage's terms.
@@ -167,7 +168,8 @@ def _verdicts(passages: DataFrame, templates: DataFrame, min_similarity: float)
         .groupBy("passage")
         .agg(F.max(F.struct("similarity", "evidence", "licence")).alias("match"))
     )
-    weightiest = F.max(F.struct("match.evidence", "match.similarity", "match.licence"))
+    grants = F.col("match.licence") != ALL_RIGHTS_RESERVED
+    weightiest = F.max(F.struct(grants, "match.evidence", "match.similarity", "match.licence"))
     recognised = lookup(passages.select("content", "passage").distinct(), nearest, ["passage"])
     return recognised.groupBy("content").agg(*(weightiest[name].alias(name) for name in ("licence", "similarity")))
 

@@ -39,6 +39,7 @@ TREE = {
     "b/LICENSE-MIT": ("MIT License", "MIT", "b/LICENSE-MIT"),
     "b/LICENSE-GPL": ("Licensed under the GPLv3", "GPL-3.0", "b/LICENSE-GPL"),
     "b/code.c": ("", "GPL-3.0", "b/LICENSE-GPL"),
+    "c/both.cs": ("// Copyright Example Ltd. All rights reserved.\n// MIT licensed.", "MIT", "c/both.cs"),
     "c/code.c": ("no notice", None, None),
     "top.txt": ("All rights reserved.", "LicenseRef-Proprietary", "top.txt"),
     None: ("no notice", None, None),
@@ -53,7 +54,7 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_folder(spark):
     rows = scan_licences(files(spark, [(path, text) for path, (text, *_) in TREE.items()])).collect()
     expected = {path: case[1:] for path, case in TREE.items()}
     assert {row.path: (row.licence, row.evidence_path) for row in rows} == expected
-    assert Counter(row.origin for row in rows) == {"licence file": 5, "notice": 4, "inherited": 8, None: 2}
+    assert Counter(row.origin for row in rows) == {"licence file": 5, "notice": 5, "inherited": 8, None: 2}
 
 
 def test_every_template_is_recognised_as_its_own_licence(spark):

@@ -84,7 +84,7 @@ def _pick(choices: Sequence[str], seed: Column, purpose: str | int) -> Column:
 
 
 def _scrambled(value: Column, seed: Column) -> Column:
-    """Digits for digits and letters for letters, in their case. Hexadecimal stays hexadecimal."""
+    """Digits for digits and letters for letters, in their case and script. Hexadecimal stays hexadecimal."""
 
     def scramble(n_letters: int) -> Column:
         def replace(character: Column, place: Column) -> Column:
@@ -94,6 +94,9 @@ def _scrambled(value: Column, seed: Column) -> Column:
                 .when(character.rlike(r"\p{L}"), ascii_lowercase[:n_letters])
                 .otherwise(character)
             )
+            for script in SCRIPTS[1:]:
+                in_script = character.rlike(rf"[\p{{Ll}}&&\p{{Is{script.name}}}]")
+                alphabet = F.when(in_script, script.consonants + script.vowels).otherwise(alphabet)
             return F.substr(alphabet, _draw(seed, place, F.length(alphabet)) + 1, F.lit(1))
 
         return F.concat_ws("", F.transform(F.split(value, ""), replace))

@@ -8,13 +8,15 @@ moves without looking at each number and ``numpy.frombuffer(value, "<u4")`` read
 """
 
 import heapq
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marquee.llm.arrays import IntTable, blocks, bounds_of, from_ragged, parts, ranges, run_bounds, to_ragged
+from marquee.llm.arrays import IntTable, blocks, bounds_of, from_ragged, parts, ranges, to_ragged
 from marquee.llm.splitting import Splitter
 from marquee.llm.vocabulary import Vocabulary
 from marquee.llm.workers import per_block, with_fields
@@ -23,6 +25,8 @@ ID_TYPE = np.dtype("<u4")
 
 # Merging side by side takes a pass per merge, which is quadratic in the length of a slice.
 _LONG_SLICE_BYTES = 128
+# Above every rank, and low enough for a rank and a place in a slice to share 32 bits.
+_NO_MERGE = 2**23 - 1
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -46,22 +50,33 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
 
 class Merger:
-    """Applies a vocabulary's merges to slices: always the pair of lowest rank, the leftmost of equals."""
+    """Applies a vocabulary's merges to slices: always the pair of lowest rank, the leftmost of equals.
+
+    Special strings, and whole tokens where the vocabulary says so, are taken as they are.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         left, right, merged, rank = vocabulary.merges.T
-        self._byte_ids = vocabulary.byte_ids()
-        # A pair of ids maps to its rank above the merged id, so the smallest value is the next merge.
-        self._pairs, self._merges = left << 32 | right, rank << 32 | merged
+        self._byte_ids = vocabulary.byte_ids().astype(np.int32)
+        self._pairs, self._ranks = left << 32 | right, rank.copy()
+        self._merged = np.zeros(rank.max(initial=0) + 1, np.int32)
+        self._merged[rank] = merged
+        whole = {token: n for n, token in enumerate(vocabulary.tokens) if token} if vocabulary.whole_slices else {}
+        whole |= vocabulary.special
+        self._whole, self._whole_ids = pa.array(list(whole), pa.large_binary()), np.array(list(whole.values()), int)
 
     def merge(self, slices: pa.Array) -> pa.Array:
         """The ids of each slice, as a binary value."""
         data, bounds = to_ragged(slices)
         lengths = np.diff(bounds)
-        # A token's id stands at its first byte, and -1 at its others.
+        # A slice's ids are written over its bytes, and -1 where some are left over.
         ids = self._byte_ids[data]
+        as_whole = pc.index_in(slices, self._whole)
+        whole = np.flatnonzero(as_whole.is_valid())
+        ids[ranges(bounds[whole], lengths[whole])] = -1
+        ids[bounds[whole]], lengths[whole] = self._whole_ids[as_whole.drop_null().to_numpy()], 0
         short = np.flatnonzero(lengths <= _LONG_SLICE_BYTES)
-        self._merge_side_by_side(ids, ranges(bounds[short], lengths[short]), np.repeat(short, lengths[short]))
+        self._merge_side_by_side(ids, data, bounds[short], lengths[short])
         for long in np.flatnonzero(lengths > _LONG_SLICE_BYTES):
             span = slice(bounds[long], bounds[long + 1])
             ids[span] = self._merge_by_heap(ids[span].tolist())
@@ -71,71 +86,137 @@ class Merger:
     @cached_property
     def _table(self) -> IntTable:
         table = IntTable()
-        table.put(self._pairs, self._merges)
+        table.put(self._pairs, self._ranks)
         return table
 
     @cached_property
     def _by_pair(self) -> dict[int, int]:
-        return dict(zip(self._pairs.tolist(), self._merges.tolist()))
-
-    def _merge_side_by_side(self, ids: np.ndarray, places: np.ndarray, owners: np.ndarray) -> None:
-        """Do one merge in every slice per pass. ``owners`` are the slices of the tokens at ``places``."""
-        merges = np.full(len(places), IntTable.MISSING)
-        changed = np.arange(len(places) - 1)
-        while len(places):
-            changed = changed[owners[changed] == owners[changed + 1]]
-            merges[changed] = self._table.get(ids[places[changed]] << 32 | ids[places[changed + 1]])
-
-            bounds = run_bounds(owners)
-            best = np.repeat(np.minimum.reduceat(merges, bounds[:-1]), np.diff(bounds))
-            unfinished = best != IntTable.MISSING
-            chosen = np.flatnonzero((merges == best) & unfinished)
-            chosen = chosen[run_bounds(owners[chosen])[:-1]]
-            ids[places[chosen]] = merges[chosen] & 0xFFFFFFFF
-            ids[places[chosen + 1]] = -1
-
-            merges[chosen] = IntTable.MISSING
-            unfinished[chosen + 1] = False
-            staying = np.flatnonzero(unfinished)
-            places, owners, merges = places[staying], owners[staying], merges[staying]
-            chosen = np.searchsorted(staying, chosen)
-            changed = np.append(chosen[chosen > 0] - 1, chosen[chosen < len(places) - 1])
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
+    @cached_property
+    def _byte_pair_ranks(self) -> np.ndarray:
+        return self._rank(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.minimum(self._table.get(left.astype(np.int64) << 32 | right), _NO_MERGE).astype(np.int32)
+
+    def _merge_side_by_side(self, ids: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Merge in a matrix with a column per slice, which every pass makes one token shorter.
+
+        A slice joins when the matrix has come down to its length, and leaves when it has no merge left.
+        """
+        longest = lengths.max(initial=1)
+        tokens, ranks = np.empty((longest, 0), np.int32), np.empty((longest - 1, 0), np.int32)
+        origins = starts[:0]
+        for height in range(longest, 0, -1):
+            place, joining = np.arange(height, dtype=np.int32)[:, None], starts[lengths == height]
+            spans, origins = joining + place, np.append(origins, joining)
+            octets = data[spans].astype(np.uint16)
+            tokens = np.hstack([tokens, ids[spans]])
+            ranks = np.hstack([ranks, self._byte_pair_ranks.take(octets[:-1] << 8 | octets[1:])])
+            ids[spans] = -1
+
+            best = (ranks << 8 | place[:-1]).min(axis=0, initial=_NO_MERGE << 8)
+            done, going = np.flatnonzero(best >> 8 == _NO_MERGE), np.flatnonzero(best >> 8 != _NO_MERGE)
+            ids[origins[done] + place] = tokens.take(done, axis=1)
+            tokens, ranks, origins, best = (held.take(going, axis=-1) for held in (tokens, ranks, origins, best))
+
+            # Below its merge, each column moves up by one row. Only the two pairs beside it are new.
+            at = best & 0xFF
+            tokens = tokens[:-1] + np.diff(tokens, axis=0) * (place[:-1] > at)
+            tokens[at, np.arange(len(at))] = self._merged[best >> 8]
+            ranks = ranks[:-1] + np.diff(ranks, axis=0) * (place[:-2] > at)
+            for pair in (at - 1, at):
+                column = np.flatnonzero((pair >= 0) & (pair < height - 2))
+                cell = pair[column] * len(at) + column
+                ranks.put(cell, self._rank(tokens.take(cell), tokens.take(cell + len(at))))
 
     def _merge_by_heap(self, ids: list[int]) -> list[int]:
         """Merge one slice in ``n log n`` steps, with its tokens in a linked list."""
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
 
-        def merge_at(place: int) -> int | None:
+        def rank_at(place: int) -> int | None:
             paired = place >= 0 and ids[place] >= 0 and after[place] < len(ids)
             return self._by_pair.get(ids[place] << 32 | ids[after[place]]) if paired else None
 
-        due = sorted((merge, place) for place in range(len(ids)) if (merge := merge_at(place)) is not None)
+        due = sorted((rank, place) for place in range(len(ids)) if (rank := rank_at(place)) is not None)
         while due:
-            merge, place = heapq.heappop(due)
-            if merge_at(place) != merge:
+            rank, place = heapq.heappop(due)
+            if rank_at(place) != rank:
                 continue
-            ids[place], ids[after[place]] = merge & 0xFFFFFFFF, -1
+            ids[place], ids[after[place]] = int(self._merged[rank]), -1
             after[place] = after[after[place]]
             before[after[place]] = place
             for neighbour in (before[place], place):
-                if (merge := merge_at(neighbour)) is not None:
-                    heapq.heappush(due, (merge, neighbour))
+                if (rank := rank_at(neighbour)) is not None:
+                    heapq.heappush(due, (rank, neighbour))
         return ids
 
 
+class SliceCache:
+    """Remembers the ids that ``merge`` gave for short slices, and looks up whole arrays of slices at once.
+
+    A slice has one place in the table, found by hash, where it ousts whichever was there. Its key is
+    its own bytes and length, so a hit is never false. The ids lie in a pool; when that is full, all is forgotten.
+    """
+
+    _KEY_BYTES = 24
+    _IDS_PER_PLACE = 16
+    _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+    def __init__(self, merge: Callable[[pa.Array], pa.Array], place_bits: int) -> None:
+        self._merge, self._shift = merge, np.uint64(64 - place_bits)
+        # Three numbers of key, then the start in the pool above the number of ids.
+        self._table = np.zeros((1 << place_bits, 4), np.uint64)
+        self._pool, self._n_pooled = np.empty(0, ID_TYPE), 0
+        self._masks = (np.tri(self._KEY_BYTES + 1, self._KEY_BYTES, -1, np.uint8) * np.uint8(255)).view("<u8")
+
+    def ids(self, slices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``slices`` in order, and how many each has."""
+        if self._n_pooled > self._IDS_PER_PLACE * len(self._table):
+            self._table[:], self._n_pooled = 0, 0
+        keys, short = self._keys(slices)
+        places = (keys @ self._MIXERS >> self._shift).view(np.int64)
+        found = self._table.take(places, axis=0)
+        hit = short & (found[:, 0] == keys[:, 0]) & (found[:, 1] == keys[:, 1]) & (found[:, 2] == keys[:, 2])
+
+        missed = np.flatnonzero(~hit)
+        numbered = slices.take(missed).dictionary_encode()
+        found[missed, :3] = keys[missed]
+        found[missed, 3] = self._pooled(self._merge(numbered.dictionary))[numbered.indices.to_numpy()]
+        missed = missed[short[missed]]
+        free_places, first = np.unique(places[missed], return_index=True)
+        self._table[free_places] = found[missed[first]]
+
+        spans = found[:, 3].astype(np.int64)
+        n_ids = spans & 0xFFFFFFFF
+        return self._pool.take(ranges(spans >> 32, n_ids)), n_ids
+
+    def _keys(self, slices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each slice's bytes, padded with zeros and ended by its length, and whether it is short enough for that."""
+        data, bounds = to_ragged(slices)
+        lengths = np.minimum(np.diff(bounds), self._KEY_BYTES)
+        windows = np.ndarray(len(data), f"V{self._KEY_BYTES}", np.pad(data, (0, self._KEY_BYTES)), strides=1)
+        keys = windows[bounds[:-1]].view("<u8").reshape(-1, 3) & self._masks.take(lengths, axis=0)
+        keys.view(np.uint8)[:, -1] = lengths
+        return keys, lengths < self._KEY_BYTES
+
+    def _pooled(self, id_lists: pa.Array) -> np.ndarray:
+        id_bytes, bounds = to_ragged(id_lists)
+        bounds = self._n_pooled + bounds // ID_TYPE.itemsize
+        self._n_pooled = bounds[-1]
+        if self._n_pooled > len(self._pool):
+            self._pool.resize(self._n_pooled + len(self._table), refcheck=False)
+        self._pool[bounds[0] : bounds[-1]] = id_bytes.view(ID_TYPE)
+        return bounds[:-1] << 32 | np.diff(bounds)
+
+
 class Encoder:
-    """Encodes blocks of texts, and remembers the ids of up to ``cached_slices`` often used slices."""
+    """Encodes texts, and remembers the ids of up to ``2 ** cache_bits`` recent slices."""
 
-    def __init__(self, vocabulary: Vocabulary, cached_slices: int = 100_000) -> None:
-        self._splitter, self._merger = Splitter(vocabulary.special), Merger(vocabulary)
+    def __init__(self, vocabulary: Vocabulary, cache_bits: int = 19) -> None:
+        self._splitter, self._merger, self._cache_bits = Splitter(vocabulary.special), Merger(vocabulary), cache_bits
         self._token_lengths = np.array([len(token) for token in vocabulary.tokens], ID_TYPE)
-        whole = {token: n for n, token in enumerate(vocabulary.tokens)} if vocabulary.whole_slices else {}
-        whole |= vocabulary.special
-        # The cache begins with the slices that are never merged, and never forgets those.
-        self._n_whole, self._cached_slices = len(whole), cached_slices
-        self._slices = pa.array(list(whole), pa.large_binary())
-        self._ids = from_ragged(np.array(list(whole.values()), ID_TYPE), np.arange(len(whole) + 1))
-        self._uses = np.zeros(len(whole))
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         ids, bounds = self.encode(texts)
@@ -151,26 +232,14 @@ class Encoder:
         ids, lengths = map(np.concatenate, zip(*encoded))
         return ids, bounds_of(lengths)[text_bounds]
 
+    @cached_property
+    def _cache(self) -> SliceCache:
+        return SliceCache(self._merger.merge, self._cache_bits)
+
     def _encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         slices, text_bounds = self._splitter.split(texts)
-        n_cached = len(self._slices)
-        # Values are numbered by first appearance, so the cached slices keep their numbers.
-        numbered = pa.concat_arrays([self._slices, slices]).dictionary_encode()
-        numbers = numbered.indices[n_cached:]
-        self._slices = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._merger.merge(self._slices[n_cached:])])
-        id_bytes, bounds = to_ragged(self._ids.take(numbers))
-        self._forget_rare(np.bincount(numbers.to_numpy(), minlength=len(self._slices)))
-        return id_bytes.view(ID_TYPE), np.diff(bounds[text_bounds]) // ID_TYPE.itemsize
-
-    def _forget_rare(self, new_uses: np.ndarray) -> None:
-        # Old uses fade, so that the cache follows a change of language.
-        self._uses = new_uses + 0.9 * np.pad(self._uses, (0, len(new_uses) - len(self._uses)))
-        self._uses[: self._n_whole] = np.inf
-        capacity = self._n_whole + self._cached_slices
-        if len(self._uses) > capacity:
-            kept = np.sort(np.argpartition(-self._uses, capacity)[:capacity])
-            self._slices, self._ids, self._uses = self._slices.take(kept), self._ids.take(kept), self._uses[kept]
+        ids, n_ids = self._cache.ids(slices)
+        return ids, np.diff(bounds_of(n_ids)[text_bounds])
 
 
 class Decoder:

@@ -10,6 +10,7 @@ composes the maps. So a slice of a million bytes takes as few array operations a
 """
 
 from array import array
+from dataclasses import replace
 from functools import cached_property
 
 import numpy as np
@@ -126,7 +127,8 @@ class CountingTransducer:
 
     def _build_trie(self, vocabulary: Vocabulary) -> None:
         """The trie of the tokens that merging can produce: those that are their own encoding."""
-        _, bounds = to_ragged(Merger(vocabulary).merge(pa.array(vocabulary.tokens, pa.large_binary())))
+        merger = Merger(replace(vocabulary, special={}))
+        _, bounds = to_ragged(merger.merge(pa.array(vocabulary.tokens, pa.large_binary())))
         self._children, self._token_at, self._has_children = {}, array("i", [_NONE]), bytearray(1)
         for token in np.flatnonzero(np.diff(bounds) == ID_TYPE.itemsize).tolist():
             node = _ROOT

@@ -34,7 +34,7 @@ def tiktoken_ids():
 @pytest.fixture(scope="module")
 def encoders(vocabulary, library_ids, tiktoken_ids):
     """Encoders with a cache so small that it is always forgetting, each with the library it must equal."""
-    return [(bpe.Encoder(vocabulary, 20), library_ids), (bpe.Encoder(load_vocabulary(RANKS), 20), tiktoken_ids)]
+    return [(bpe.Encoder(vocabulary, 4), library_ids), (bpe.Encoder(load_vocabulary(RANKS), 4), tiktoken_ids)]
 
 
 @pytest.fixture(scope="module")

@@ -139,9 +139,10 @@ def test_enrichment_overwrites_with_nulls_and_compacting_rewrites_only_its_years
         enrich.apply_release_items(store, items)
         assert values(store.read(), "title", "budget") == [(None, "$2"), ("New", None), ("New", None)]
         assert store.details.table.read().count() == store.documents.version == 1
-    enriched = values(store.read())
+    enriched = store.read().collect()
     store.compact()
-    assert values(store.documents.read()) == values(store.read()) == enriched
+    assert_same_rows(store.documents.read().collect(), enriched)
+    assert not store.details.table.has_rows()
     assert not any(path.endswith("year=2010") for path in store.documents.unused_folders())
 
 

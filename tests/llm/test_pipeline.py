@@ -8,7 +8,9 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import counted, documents
 
-PRIVATE = re.compile(r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\b4\d{15}\b|\d+\.\d+\.\d+\.\d+|AKIA\w{16}|(?<=password=)\w+")
+PRIVATE = re.compile(
+    r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\b[2-6]\d{15}\b|\d+\.\d+\.\d+\.\d+|AKIA\w{16}|(?<=password=)\w+"
+)
 
 
 def private_values(text: str) -> list[str]:

@@ -72,13 +72,17 @@ def shared_keys(store: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return lookup(store.select(*keys), batch.select(*keys).distinct(), keys, "left_semi").distinct()
 
 
+def are_few(rows: DataFrame, at_most: int) -> bool:
+    """Whether narrow ``rows``, with this counted bound on their number, may be broadcast."""
+    return at_most <= int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, _ABOUT_TEN_MEGABYTES))
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if a counted bound on their number allows it.
 
     Spark would find out by itself, but only after it has begun to shuffle the other side too.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, _ABOUT_TEN_MEGABYTES))
-    return F.broadcast(rows) if at_most <= limit else rows
+    return F.broadcast(rows) if are_few(rows, at_most) else rows
 
 
 def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:

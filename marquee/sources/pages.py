@@ -14,7 +14,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from marquee.functions.strict_json import parse_json_object
 from marquee.functions.urls import chart_year, link_subject, page_subject, person_id
-from marquee.plans.keyed import computed_once, last_per, lookup, spread_if_small
+from marquee.plans.keyed import are_few, computed_once, last_per, lookup, spread_if_small
+from marquee.plans.workspace import materialize_counting
 from marquee.schemas import BIGINT, TEXT, record
 from marquee.sources import markup
 
@@ -52,9 +53,18 @@ _WEEK_LABEL = r"\A[0-9]{4}W[0-9]{1,2}\z"
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """The last successful fetch of each url."""
+    """The last successful fetch of each url.
+
+    The urls alone tell which were fetched more than once. While those are few, only their HTML is shuffled.
+    """
     fetched = pages.where(F.col("html").isNotNull()).select("url", "page_id", "html")
-    return last_per(fetched, ["url"], "page_id")
+    fetches = pages.groupBy(F.xxhash64("url").alias("url_hash")).count()
+    refetched, n_refetched = materialize_counting(fetches.where(F.col("count") > 1).select("url_hash"))
+    if not are_few(refetched, n_refetched):
+        return last_per(fetched, ["url"], "page_id")
+    same_url = F.xxhash64("url") == F.col("url_hash")
+    once, again = (fetched.join(F.broadcast(refetched), same_url, how) for how in ("left_anti", "left_semi"))
+    return once.union(last_per(again, ["url"], "page_id"))
 
 
 def week_links(index_pages: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Extraction from pages written for the purpose; their content is made up."""
 
+import pytest
+
+from marquee.plans.keyed import MAX_BROADCAST_ROWS
 from marquee.sources import pages
 from tests.builders import chart_page, chart_row, credits_page, frame, page, release_page, title_page, values
 
@@ -95,3 +98,18 @@ def test_unclosed_and_stray_tags_shift_no_chart_column(spark):
     stray = chart_row("rl2", "$1</b>0")
     rows = pages.chart_rows(frame(spark, "chart_pages", chart_page("2022W05", unclosed, stray)))
     assert values(rows, "release_id", "takings", "n_weeks") == [("rl1", "$10", "3"), ("rl2", "$10", "3")]
+
+
+@pytest.mark.parametrize("max_broadcast", ["0", "100"])
+def test_each_url_keeps_its_last_successful_fetch(spark, configure, max_broadcast):
+    configure({MAX_BROADCAST_ROWS: max_broadcast})
+    fetches = [
+        page("once", "only"),
+        *(page("revised", html) for html in ("old", "new")),
+        *(page("failed later", html) for html in ("earlier", None)),
+        *(page(None, html) for html in ("first unnamed", "last unnamed")),
+        *[page("logged twice", "same")] * 2,
+        page("never fetched", None),
+    ]
+    latest = pages.latest_fetches(frame(spark, "chart_pages", *fetches))
+    assert values(latest, "html") == ["earlier", "last unnamed", "new", "only", "same"]

@@ -15,6 +15,7 @@ from marquee.sources.files import create_text, full_path, list_names, read_text
 Partitions = Collection[int] | None
 
 COMPACT_EVERY = 100
+MAX_PARTITIONS = 1_000_000
 
 
 class VersionedTable:
@@ -74,8 +75,11 @@ class VersionedTable:
         return rows.unionByName(self.read(partitions)) if self.exists() else rows
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` fall into. There are no more of them than folders."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        """The partitions that ``rows`` fall into. Each is a folder, so more than ``MAX_PARTITIONS`` are an error."""
+        found = rows.select(self.partition_by).distinct().take(MAX_PARTITIONS + 1)
+        if len(found) > MAX_PARTITIONS:
+            raise ValueError(f"the rows have over {MAX_PARTITIONS} different values of {self.partition_by}")
+        return [value for (value,) in found]
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it exists already."""

@@ -85,3 +85,10 @@ def test_a_revision_replaces_all_rows_of_its_keys_before_and_after_settling(spar
         table.revise(rows((1, name), (3, name), (3, "g")))
         assert values(table.read()) == [(1, name), (2, "c"), (3, name), (3, "g")]
     assert len(table.read().inputFiles()) == 1
+
+
+def test_rows_of_too_many_partitions_are_refused_and_not_cut_short(rows, reopen, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTITIONS", 2)
+    assert sorted(reopen().partitions_of(rows((1, "a"), (2, "b"), (2, "c")))) == [1, 2]
+    with pytest.raises(ValueError, match="over 2 different values of year"):
+        reopen().partitions_of(rows((1, "a"), (2, "b"), (3, "c")))

@@ -2,13 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+COMPRESSION_FACTOR = "spark.sql.sources.fileCompressionFactor"
+
 SETTINGS = {
     # Skewed joins are split, and small sides broadcast, from sizes measured at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The tables take about ten times their Parquet size in memory; size checks should know that.
-    "spark.sql.sources.fileCompressionFactor": "10",
+    COMPRESSION_FACTOR: "10",
     # Sketches are kept for a few hundred groups at a time; beyond this many, Spark sorts the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # One batch of a stream generates more classes than the default cache of 100 holds.
@@ -25,3 +27,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Get or create a session. Without a ``master`` it runs wherever ``spark-submit`` points it."""
     builder = SparkSession.builder.appName("marquee").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def allow_for_compression(spark: SparkSession) -> None:
+    """Keep a session built elsewhere from broadcasting a table that is small only on disk.
+
+    A factor that the session sets itself is respected.
+    """
+    if spark.conf.get(COMPRESSION_FACTOR, None) is None:
+        spark.conf.set(COMPRESSION_FACTOR, SETTINGS[COMPRESSION_FACTOR])

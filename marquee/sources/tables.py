@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schemas import TABLES
+from marquee.session import allow_for_compression
 
 
 def table_path(folder: str, name: str) -> str:
@@ -11,7 +12,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
+    """A table with its declared schema, whose size the planner reckons as it is in memory."""
+    allow_for_compression(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 

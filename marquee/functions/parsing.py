@@ -1,5 +1,7 @@
 """Read the text that the crawlers deliver. Every parser gives null for text it cannot read."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,7 +87,8 @@ def parse_running_time(text: Column) -> Column:
 def parse_release_date(text: Column) -> Column:
     """The date in ``'Jan 5, 2021'``, whatever the session's date parser settings are."""
     name, day, year = (F.regexp_extract(text, _DATE, group) for group in (1, 2, 3))
-    month = F.find_in_set(F.lower(name), F.lit(",".join(MONTHS)))
+    # The name is ASCII, and lower() would make every executor spend seconds on building Unicode case tables.
+    month = F.find_in_set(F.translate(name, ascii_uppercase, ascii_lowercase), F.lit(",".join(MONTHS)))
     return F.when(month > 0, F.concat_ws("-", year, month.cast("string"), day).try_cast("date"))
 
 

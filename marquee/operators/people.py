@@ -28,7 +28,7 @@ class PersonPages(NamedTuple):
 
 
 class PersonFilms(NamedTuple):
-    """Who has which ``film``, and what each film shows.
+    """Who has which ``film`` and the day it was ``released_on``, and what each film shows.
 
     The two stay apart until the end, so that titles, posters and genres are not sorted with every credit.
     """
@@ -45,23 +45,24 @@ def person_films(docs: DataFrame, role: Role) -> PersonFilms:
     variant = F.xxhash64(*(part for name in FILM for part in (F.isnull(name), F.col(name))))
     keyed = docs.withColumn("film", variant)
     identified = F.col(role.id_column).isNotNull() & (F.col("name") != "")
+    released_on = parse_release_date(F.col("release_date")).alias("released_on")
     if role is Role.DIRECTOR:
-        credits = billed(keyed, role, *_FILM_KEY).where(identified)
+        credits = billed(keyed, role, *_FILM_KEY).where(identified).distinct().select("*", released_on)
     else:
-        # Every week repeats the cast, so the repeats go before the lists multiply the rows.
+        # Every week repeats the cast, so repeats go and dates are read before the lists multiply the rows.
         cast = cast_entries("full_cast", *role.person, "img_link").alias("cast")
-        entries = keyed.select(*_FILM_KEY, cast).distinct().select(F.inline("cast"), *_FILM_KEY).where(identified)
+        casts = keyed.select(*_FILM_KEY, cast).distinct().select("*", released_on)
+        entries = casts.select(F.inline("cast"), *_FILM_KEY, "released_on").where(identified)
         portraits = entries.groupBy(*role.person).agg(F.min("img_link").alias("img_link"))
-        credits = lookup(entries, portraits, [*role.person, "img_link"], "left_semi")
-    return PersonFilms(materialize(credits.distinct()), keyed.select("film", *FILM).distinct())
+        credits = lookup(entries, portraits, [*role.person, "img_link"], "left_semi").distinct()
+    return PersonFilms(materialize(credits), keyed.select("film", *FILM).distinct())
 
 
 def filmography(listed: PersonFilms, role: Role) -> DataFrame:
     """:func:`person_films` with ``released_on`` and a ``position``: newest first, undated last."""
-    dated = listed.credits.withColumn("released_on", parse_release_date(F.col("release_date")))
     newest_first = [F.desc_nulls_last("released_on"), "release_id"]
-    placed = add_shared_position(dated, newest_first, ["released_on", "release_id"], role.person)
-    person = listed.credits.drop(*_FILM_KEY).columns
+    placed = add_shared_position(listed.credits, newest_first, ["released_on", "release_id"], role.person)
+    person = listed.credits.drop(*_FILM_KEY, "released_on").columns
     return lookup(placed, listed.films, _FILM_KEY).select(*person, *FILM, "released_on", "position")
 
 

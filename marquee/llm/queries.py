@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm import bpe, embedding_dedup, neighbours, packing, simhash, surrogates, token_counts, toxicity
 from marquee.llm.vocabulary import load_vocabulary
+from marquee.llm.workers import text_bytes
 from marquee.plans.keyed import broadcast_if_few
+from marquee.plans.workspace import materialize
 from marquee.sources.tables import table_path
 
 # Session setting: the secret that surrogates are derived from. Spark hides settings so named in its logs.
@@ -137,10 +139,12 @@ def _held_out() -> Column:
 
 
 def _toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Labels of 0 serve only to estimate the share of toxic documents; their texts count as unlabelled."""
+    """Labels of 0 serve only to estimate the toxic share of the distinct texts; their texts count as unlabelled."""
     corpus = docs.select("doc_id", "text").where(~_held_out())
     verdicts = labels.where(~_held_out()).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    verdicts = verdicts.join(corpus.select("doc_id"), "doc_id")
-    prior, n_toxic = verdicts.agg(F.zeroifnull(F.avg("toxic")), F.zeroifnull(F.sum("toxic"))).first()
+    hashes = corpus.select("doc_id", F.xxhash64(text_bytes(corpus, "text")).alias("hash"))
+    verdicts = materialize(verdicts.join(hashes, "doc_id"))
+    by_text = verdicts.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.sum("toxic").alias("n_toxic"))
+    prior, n_toxic = by_text.agg(F.zeroifnull(F.avg("toxic")), F.zeroifnull(F.sum("n_toxic"))).first()
     confirmed = broadcast_if_few(verdicts.where("toxic = 1").select("doc_id"), n_toxic)
     return toxicity.train(corpus.join(confirmed, "doc_id", "left_semi"), corpus, prior)

@@ -19,6 +19,7 @@ from marquee.llm.arrays import blocks, from_ragged, parts, ranges, run_bounds, t
 from marquee.llm.codepoints import NUMBER, class_table, classify
 from marquee.llm.pu_learning import Examples, fit_weights
 from marquee.llm.workers import per_block, prepare_workers, text_bytes
+from marquee.plans.keyed import are_few
 from marquee.plans.workspace import materialize_counting
 
 THRESHOLD = 0.5
@@ -125,42 +126,56 @@ def train(
     text: str = "text",
     max_toxic: int = 5_000,
     max_unlabelled: int = 50_000,
-    max_features: int = 4_000,
 ) -> ToxicityModel:
-    """Learn from confirmed ``toxic`` texts and an unlabelled ``corpus``, of which the share ``prior`` is toxic.
+    """Learn from confirmed ``toxic`` texts and an unlabelled ``corpus``.
 
-    Feature frequencies are counted over the whole corpus. The weights are fitted on random samples
-    of at most ``max_toxic`` and ``max_unlabelled`` texts, each reduced to the numbers of its
-    features, of which there are at most ``max_features``.
+    Equal texts count once, so that the ordinary words of a much copied text do not look telling.
+    Accordingly, ``prior`` is the toxic share of the corpus's distinct texts.
 
-    Null texts are empty, and repeated rows count each time. Without toxic texts, corpus or prior, the
-    model finds nothing toxic.
+    Feature frequencies are counted over the whole corpus, and every telling feature is weighed. The
+    weights are fitted on random samples of at most ``max_toxic`` and ``max_unlabelled`` texts, each
+    reduced to the numbers of its features.
+
+    Null texts are empty. Without toxic texts, corpus or prior, the model finds nothing toxic.
     """
     prepare_workers(corpus.sparkSession)
-    positives, n_positives = materialize_counting(_sample(toxic.select(text), toxic.count(), max_toxic))
+    toxic, corpus = _distinct_texts(toxic, text), _distinct_texts(corpus, text)
+    positives, n_positives = materialize_counting(_sample(toxic, toxic.count(), max_toxic))
     candidates, in_positives = _candidates(positives, text)
     in_corpus, n_corpus = _document_frequencies(corpus, text, candidates)
 
     # By Bayes' rule, with one more text in the corpus as a caution against rare features.
     precision = prior * (in_positives / max(n_positives, 1)) * n_corpus / (in_corpus + 1)
-    telling = np.flatnonzero(precision >= _MIN_PRECISION)
-    strength = in_positives[telling] * np.minimum(precision[telling], 1)
-    features = Features(candidates.names.take(telling[np.argsort(-strength, kind="stable")[:max_features]]))
-    if not len(telling):
+    features = Features(candidates.names.filter(precision >= _MIN_PRECISION))
+    if not len(features.names):
         return ToxicityModel(features, np.zeros(0))
 
     def examples(rows: DataFrame, at_most: int) -> Examples:
-        lists = rows.select(per_block(rows, text, features.known_in, "array<int>")).limit(at_most)
-        return Examples.from_lists(lists.toArrow().column(0).combine_chunks())
+        found = per_block(rows, text, features.known_in, "array<int>")
+        lists = rows.select(F.xxhash64(text).alias("hash"), found.alias("found")).limit(at_most)
+        # Dropout goes by position, so the order must not depend on how the rows were shuffled.
+        return Examples.from_lists(lists.toArrow().sort_by("hash")["found"].combine_chunks())
 
-    unlabelled = examples(_sample(corpus.select(text), n_corpus, max_unlabelled), max_unlabelled)
+    unlabelled = examples(_sample(corpus, n_corpus, max_unlabelled), max_unlabelled)
     weights = fit_weights(examples(positives, max_toxic), unlabelled, len(features.names), prior, _BIAS)
     return ToxicityModel(Features(features.names.filter(weights > 0)), weights[weights > 0])
 
 
+def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:
+    """Each text once, as bytes. While few texts have copies, only those are shuffled."""
+    texts = rows.select(text_bytes(rows, text).alias(text))
+    hashes = texts.groupBy(F.xxhash64(text).alias("_hash")).count()
+    copied, n_copied = materialize_counting(hashes.where(F.col("count") > 1).select("_hash"))
+    if not are_few(copied, n_copied):
+        return texts.distinct()
+    is_copied = F.xxhash64(text) == F.col("_hash")
+    single, repeated = (texts.join(F.broadcast(copied), is_copied, how) for how in ("left_anti", "left_semi"))
+    return single.union(repeated.distinct())
+
+
 def _sample(rows: DataFrame, n_rows: int, at_most: int) -> DataFrame:
-    """All rows, or a random sample whose expected size leaves a margin to ``at_most``."""
-    return rows if n_rows <= at_most else rows.sample(fraction=0.9 * at_most / n_rows, seed=0)
+    """All of the distinct ``rows``, or a sample by hash whose expected size leaves a margin to ``at_most``."""
+    return rows if n_rows <= at_most else rows.where(F.pmod(F.xxhash64(*rows.columns), n_rows) < 0.9 * at_most)
 
 
 def _candidates(positives: DataFrame, text: str) -> tuple[Features, np.ndarray]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import queries, toxicity
 from marquee.llm.pu_learning import Examples, risk
+from marquee.plans.keyed import MAX_BROADCAST_ROWS
 from tests.llm.corpus import ODD_ROWS, counted, documents, prose
 
 # Insults made up for the test.
@@ -54,6 +55,31 @@ def test_one_insult_is_found_in_any_form_at_the_end_of_a_long_text(spark, model)
     assert counted(model.drop_toxic(documents(spark, enumerate(texts))), "doc_id") == Counter([(3,), (4,)])
 
 
+def test_a_thousand_copies_of_a_long_toxic_text_change_no_score(spark, tmp_path, configure):
+    long = " ".join(f"{n:04d}word" for n in range(1000))
+    texts = [f"{prose(n, 60)} {INSULTS[n // 10 % 3]}" if n % 10 == 0 else prose(n, 60) for n in range(600)]
+
+    def scores(n_copies: int) -> dict[int, float]:
+        folder, rows = f"{tmp_path}/{n_copies}", list(enumerate(texts + [f"{long} {INSULTS[0]}"] * n_copies))
+        labels = [(n, int(n % 10 == 0 or n >= 600)) for n, _ in rows]
+        documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        return {row.doc_id: row.score for row in queries.toxicity_scores(spark, folder).collect()}
+
+    many = scores(1000)
+    assert {n for n, score in many.items() if score >= toxicity.THRESHOLD} == {*range(0, 600, 10), *range(600, 1600)}
+    configure({MAX_BROADCAST_ROWS: "0"})
+    assert scores(5).items() <= many.items()
+
+
+def test_an_insult_is_weighed_beside_thousands_of_more_frequent_telling_features(spark):
+    long = " ".join(f"{n:04d}word" for n in range(1000))
+    toxic = [f"{long} {n}" for n in range(20)] + [f"{prose(n, 20)} {INSULTS[0]}" for n in range(10)]
+    corpus = documents(spark, enumerate(toxic + [prose(n, 20) for n in range(30, 300)]))
+    model = toxicity.train(corpus.where("doc_id < 30"), corpus, prior=0.1)
+    assert counted(model.drop_toxic(corpus), "doc_id") == Counter((n,) for n in range(30, 300))
+
+
 def test_odd_rows_are_scored_and_kept(model, odd_docs, no_docs):
     scored = model.score(odd_docs).collect()
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(ODD_ROWS)

@@ -8,6 +8,7 @@ finds the features that are much more frequent in the toxic texts than in the wh
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ THRESHOLD = 0.5
 _STEM_LENGTHS = range(4, 8)
 # The log-odds of a text without any telling feature. It sets the scale of the weights.
 _BIAS = -2.0
-_MAX_CANDIDATES = 100_000
+# Bounds a task's memory, and changes no count.
+_BLOCKS_PER_SUM = 8
 # A feature is worth weighing if it is in this many toxic examples, and this share of the texts with it seem toxic.
 _MIN_EXAMPLES = 3
 _MIN_PRECISION = 0.6
@@ -42,11 +44,16 @@ class Features:
 
     def all_in(self, texts: pa.Array) -> pa.ListArray:
         """The distinct features of each text, whether or not they are among the ``names``."""
-        words, _ = self._words(texts)
-        present = Features(_word_features(words.unique()).unique())
+        present = self._present_in(texts)
         numbers = present.known_in(texts)
         return pa.ListArray.from_arrays(numbers.offsets, present.names.take(numbers.values).cast(pa.string()))
 
+    def counted_in(self, texts: pa.Array) -> pa.Table:
+        """The ``name`` of each feature that :meth:`all_in` finds, and the number ``n`` of texts with it."""
+        present = self._present_in(texts)
+        counts = np.bincount(present.known_in(texts).values, minlength=len(present.names))
+        return pa.table({"name": present.names.cast(pa.string()), "n": counts})
+
     def known_in(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the positions of the ``names`` that it contains."""
         pieces, text_bounds = parts(texts)
@@ -58,6 +65,10 @@ class Features:
         bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), pairs.astype(np.int32))
 
+    def _present_in(self, texts: pa.Array) -> "Features":
+        words = [self._words(block)[0].unique() for block in blocks(parts(texts)[0])]
+        return Features(_word_features(pa.chunked_array(words, pa.large_string()).unique()).unique())
+
     def _occurrences(self, texts: pa.Array, owners: np.ndarray) -> np.ndarray:
         """The distinct pairs of a text's owner and a feature of that text, the one above the other in a number."""
         words, text_of_word = self._words(texts)
@@ -141,12 +152,8 @@ def train(
     prepare_workers(corpus.sparkSession)
     toxic, corpus = _distinct_texts(toxic, text), _distinct_texts(corpus, text)
     positives, n_positives = materialize_counting(_sample(toxic, toxic.count(), max_toxic))
-    candidates, in_positives = _candidates(positives, text)
-    in_corpus, n_corpus = _document_frequencies(corpus, text, candidates)
-
-    # By Bayes' rule, with one more text in the corpus as a caution against rare features.
-    precision = prior * (in_positives / max(n_positives, 1)) * n_corpus / (in_corpus + 1)
-    features = Features(candidates.names.filter(precision >= _MIN_PRECISION))
+    n_corpus = corpus.count()
+    features = _telling_features(positives, n_positives, corpus, prior * n_corpus)
     if not len(features.names):
         return ToxicityModel(features, np.zeros(0))
 
@@ -178,29 +185,24 @@ def _sample(rows: DataFrame, n_rows: int, at_most: int) -> DataFrame:
     return rows if n_rows <= at_most else rows.where(F.pmod(F.xxhash64(*rows.columns), n_rows) < 0.9 * at_most)
 
 
-def _candidates(positives: DataFrame, text: str) -> tuple[Features, np.ndarray]:
-    """The most frequent features of the toxic examples, and in how many each is."""
-    found = per_block(positives, text, Features(pa.array([])).all_in, "array<string>")
-    counts = positives.select(F.explode(found).alias("name")).groupBy("name").count()
-    best = counts.where(F.col("count") >= _MIN_EXAMPLES).orderBy(F.desc("count"), "name").limit(_MAX_CANDIDATES)
-    table = best.toArrow()
-    return Features(table["name"].combine_chunks()), table["count"].to_numpy()
-
-
-def _document_frequencies(corpus: DataFrame, text: str, features: Features) -> tuple[np.ndarray, int]:
-    """How many texts contain each feature, and how many texts there are."""
-    shared, n_features = corpus.sparkSession.sparkContext.broadcast(features), len(features.names)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The place after the features counts the texts.
-        counts = np.zeros(n_features + 1, np.int64)
-        for texts in (texts for batch in batches for texts in blocks(batch.column(0))):
-            counts += np.bincount(shared.value.known_in(texts).values, minlength=n_features + 1)
-            counts[-1] += len(texts)
-        yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    texts = corpus.select(text_bytes(corpus, text))
-    summed = texts.mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_features + 1, np.int64)
-    counts[summed["feature"].to_numpy()] = summed["n"].to_numpy()
-    return counts[:-1], int(counts[-1])
+def _telling_features(positives: DataFrame, n_positives: int, corpus: DataFrame, expected_toxic: float) -> Features:
+    """All features that are mostly found in toxic texts, of which ``corpus`` holds about ``expected_toxic``."""
+    candidates = _document_frequencies(positives, "in_positives").where(F.col("in_positives") >= _MIN_EXAMPLES)
+    counts = candidates.join(_document_frequencies(corpus, "in_corpus"), "name", "left")
+    # By Bayes' rule, with one more text in the corpus as a caution against rare features.
+    precision = F.col("in_positives") / max(n_positives, 1) * expected_toxic / (F.zeroifnull("in_corpus") + 1)
+    telling = counts.where(precision >= _MIN_PRECISION).select("name")
+    return Features(telling.toArrow()["name"].combine_chunks().sort())
+
+
+def _document_frequencies(texts: DataFrame, column: str) -> DataFrame:
+    """The ``name`` of each feature of :func:`_distinct_texts`, and in ``column`` how many of them contain it."""
+    return texts.mapInArrow(_count_features, "name string, n long").groupBy("name").agg(F.sum("n").alias(column))
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the texts with each feature, summed over several blocks before they are handed on."""
+    all_blocks = (texts for batch in batches for texts in blocks(batch.column(0)))
+    for counts in batched(map(Features(pa.array([])).counted_in, all_blocks), _BLOCKS_PER_SUM):
+        summed = pa.concat_tables(counts).group_by("name", use_threads=False).aggregate([("n", "sum")])
+        yield from pa.table({"name": summed["name"], "n": summed["n_sum"]}).to_batches()

@@ -80,6 +80,14 @@ def test_an_insult_is_weighed_beside_thousands_of_more_frequent_telling_features
     assert counted(model.drop_toxic(corpus), "doc_id") == Counter((n,) for n in range(30, 300))
 
 
+def test_an_insult_is_weighed_beside_over_a_hundred_thousand_more_frequent_harmless_features(spark):
+    harmless = " ".join(f"{n:06d}word" for n in range(40_000))
+    toxic = [f"{harmless} {n} {INSULTS[0]}" for n in range(9)] + [f"{n} {INSULTS[1]}" for n in range(9, 17)]
+    corpus = documents(spark, enumerate(toxic + [f"{harmless} {n}" for n in range(17, 34)]))
+    model = toxicity.train(corpus.where("doc_id < 17"), corpus, prior=0.5)
+    assert counted(model.drop_toxic(corpus), "doc_id") == Counter((n,) for n in range(17, 34))
+
+
 def test_odd_rows_are_scored_and_kept(model, odd_docs, no_docs):
     scored = model.score(odd_docs).collect()
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(ODD_ROWS)

@@ -1,7 +1,7 @@
 """Suggest related films for every film page.
 
 Two films are related by up to four things: their director, their rarest shared main actor,
-their rarest shared genre, and a theme: two of the rarest words of their summaries. Each
+their rarest shared genre, and a theme: two rare words that their summaries share. Each
 counts by its rarity, ``ln(films / films that have it)``, and the score is the sum.
 
 The best suggestions are found exactly without comparing pairs. Every combination of a film's
@@ -26,6 +26,8 @@ FACETS = ("director", "actor", "genre", "theme")
 # A shelf is a hash of its traits, their summed weight, and one bit for each facet among them.
 _SHELF = ("shelf", "weight", "facets")
 _WEIGHT_UNITS = 1000
+# A word is rare if at most this many different summaries use it, or if it is among a summary's few rarest.
+_RARE_IN_SUMMARIES = 10
 _KEYWORDS = 4
 
 
@@ -104,10 +106,45 @@ def suggestion_quality(suggestions: DataFrame, traits: DataFrame, views: DataFra
 
 
 def _themes(films: DataFrame) -> DataFrame:
-    """The pairs among the rarest words that each summary shares with any other.
+    """The pairs of rare words that each film's summary may share with another.
 
     Two films often share one rare word by chance, but hardly ever two.
     """
+    themes = _shared_rare_pairs(films).union(_keyword_pairs(films))
+    return themes.groupBy("release_id").agg(F.flatten(F.collect_list("themes")).alias("themes"))
+
+
+def _shared_rare_pairs(films: DataFrame) -> DataFrame:
+    """A theme for every two different summaries that share rare words, however many rarer ones each has.
+
+    Their two rarest shared words name it, so a summary's themes grow with its words and not with their square.
+    Every film with both words has the theme.
+    """
+    plots = films.select("release_id", "summary", F.md5("summary").alias("plot"))
+    words = plots.select("plot", F.explode(summary_words()).alias("word")).distinct()
+    rare = words.groupBy("word").count().where(F.col("count").between(2, _RARE_IN_SUMMARIES))
+    uses = materialize(lookup(words, rare, ["word"]))
+    pairs = (
+        uses.join(uses.select("word", F.col("plot").alias("other_plot")), "word")
+        .where(F.col("plot") < F.col("other_plot"))
+        .groupBy("plot", "other_plot")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("shared"))
+        .where(F.size("shared") > 1)
+        .select(F.get("shared", 0).alias("word"), F.get("shared", 1).alias("second"))
+        .distinct()
+    )
+    seconds = uses.select("plot", F.col("word").alias("second"))
+    themes = (
+        pairs.join(uses, "word")
+        .join(seconds, ["plot", "second"], "left_semi")
+        .groupBy("plot")
+        .agg(F.collect_list(F.concat_ws(" ", F.sort_array(F.array("word", "second")))).alias("themes"))
+    )
+    return lookup(plots, themes, ["plot"]).select("release_id", "themes")
+
+
+def _keyword_pairs(films: DataFrame) -> DataFrame:
+    """The pairs among each summary's rarest shared words, which relate equal plots and those without rare words."""
     words = films.select("release_id", F.explode(summary_words()).alias("word"))
     shared = words.groupBy("word").agg(F.count("*").alias("n_films")).where("n_films > 1")
     rarest = top(lookup(words, shared, ["word"]), ["n_films", "word"], ["release_id"], _KEYWORDS)

@@ -186,6 +186,20 @@ def test_the_same_plot_counts_for_more_than_the_same_genre(spark):
     ]
 
 
+def test_shared_rare_words_are_a_theme_beside_rarer_words_and_many_re_releases(spark):
+    plots = {
+        "original": "amber birch cedar dune lighthouse smuggler",
+        "forest": "amber birch cedar dune",
+        "meadow": "elm fern gorse heath",
+        "coast": "lighthouse cliff",
+        **{f"remake {n}": "elm fern gorse heath lighthouse smuggler" for n in range(12)},
+    }
+    films = (doc(name, director=director(name), summary=plot) for name, plot in plots.items())
+    best = related.related_releases(related.film_traits(docs_of(spark, *films)), size=len(plots))
+    themed = best.where("release_id = 'original' AND reason LIKE '%theme%'")
+    assert values(themed, "related_id") == sorted(["forest", *(f"remake {n}" for n in range(12))])
+
+
 def test_suggestions_are_judged_by_the_steps_between_known_films_of_one_visit(spark):
     traits = spark.createDataFrame([("a", 1), ("b", 2), ("hit", 9)], "release_id string, takings bigint")
     suggested = spark.createDataFrame([("a", 1, "b")], "release_id string, position bigint, related_id string")

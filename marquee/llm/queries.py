@@ -1,17 +1,33 @@
 """Ready-made corpus jobs: each reads its tables from a folder and returns one DataFrame.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id,
-embedding, label). Vocabulary files are looked up in the folder that ``TOKENIZER_DIR`` names.
+The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding, label). Vocabulary files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, embedding_dedup, neighbours, packing, simhash, surrogates, token_counts, toxicity
+from marquee.llm import (
+    alignment,
+    bpe,
+    embedding_dedup,
+    neighbours,
+    packing,
+    simhash,
+    surrogates,
+    token_counts,
+    toxicity,
+    vector_codes,
+)
+from marquee.llm.decontamination import find_contamination
+from marquee.llm.positional_index import PositionalIndex
+from marquee.llm.tokenisers import load_tokeniser
 from marquee.llm.vocabulary import load_vocabulary
 from marquee.llm.workers import text_bytes
-from marquee.plans.keyed import broadcast_if_few
-from marquee.plans.workspace import materialize
+from marquee.plans.keyed import broadcast_if_few, lookup
+from marquee.plans.workspace import materialize, new_folder
 from marquee.sources.tables import table_path
 
 # Session setting: the secret that surrogates are derived from. Spark hides settings so named in its logs.
@@ -20,6 +36,7 @@ _PUBLIC_SECRET = "anyone can test a guess against surrogates made with this"
 
 _VOCABULARY = "byte_bpe_50k.json"
 _MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+_PIECE_VOCABULARY = "piece_bpe_32k.model"
 _END_OF_DOCUMENT = 1
 
 
@@ -86,6 +103,49 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.withColumn("n_entities", F.size("entities").cast("long"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str, window_words: int = 10, slop: int = 0) -> DataFrame:
+    """Count each document's words that lie in a passage of the benchmark, and the items that it quotes."""
+    index = PositionalIndex.build(_read(spark, data_dir, "documents"), new_folder(spark))
+    found = find_contamination(index, _read(spark, data_dir, "benchmark"), window_words, slop)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.documents.select(
+        F.col("key").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes, with what is lost of it and of its label, and the codebooks' digest."""
+    embeddings = _read(spark, data_dir, "embeddings")
+    codebooks = vector_codes.train(embeddings, n_parts=16, n_entries=64, rounds=2, scale=256)
+    coded = materialize(codebooks.encode(embeddings).select("vec_id", "label", "code", "error"))
+    label_error = F.when(F.every(F.col("error").isNotNull()), F.try_sum("error")).alias("label_error")
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return lookup(coded, coded.groupBy("label").agg(label_error), ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, vocabulary_a: str = _VOCABULARY, vocabulary_b: str = _PIECE_VOCABULARY
+) -> DataFrame:
+    """Align every document's tokens under two vocabularies, and tell how usual its links are in the corpus."""
+    tokenisers = map(load_tokeniser, (vocabulary_a, vocabulary_b))
+    aligned = alignment.align(_read(spark, data_dir, "documents"), *tokenisers)
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    # The links are needed twice, and a compressed table of them is far smaller than a checkpoint.
+    folder = new_folder(spark)
+    aligned.select("doc_id", *sizes, digest, "links").write.option("compression", "zstd").parquet(folder)
+    stored = spark.read.parquet(folder)
+    weighed = alignment.weigh_links(stored, alignment.count_links(stored))
+    return weighed.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: the rows of ``docs`` that a model learnt from them and ``labels`` does not find toxic.
 

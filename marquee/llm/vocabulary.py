@@ -28,9 +28,14 @@ class Vocabulary:
         return np.array([singles[byte] for byte in range(256)], np.int64)
 
 
+def vocabulary_path(name: str, folder: str | None = None) -> Path:
+    """Where a vocabulary file lies. ``folder`` defaults to the variable ``TOKENIZER_DIR``."""
+    return Path(name) if os.path.isabs(name) else Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a ``.json`` or ``.tiktoken`` file. ``folder`` defaults to the variable ``TOKENIZER_DIR``."""
-    path = Path(name) if os.path.isabs(name) else Path(folder or os.environ["TOKENIZER_DIR"], name)
+    """Read the ``.json`` or ``.tiktoken`` file at :func:`vocabulary_path`."""
+    path = vocabulary_path(name, folder)
     if path.suffix == ".json":
         return _from_json(json.loads(path.read_bytes()))
     if path.suffix == ".tiktoken":

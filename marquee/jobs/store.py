@@ -44,8 +44,7 @@ class Store:
         self.folder = folder
         self.corrections = RevisedTable(spark, f"{folder}/corrections", ["doc_id"])
         self.details = RevisedTable(spark, f"{folder}/details", ["release_id"])
-        # With a release's weeks side by side, their repeated details compress to almost nothing
-        # and a lookup by id skips the other row groups.
+        # With a release's weeks side by side, their repeated details compress to almost nothing.
         self.documents = VersionedTable(spark, f"{folder}/documents", "year", sort_by=["release_id"])
 
     @classmethod
@@ -68,12 +67,11 @@ class Store:
 
     def read(self) -> DataFrame:
         """The documents as of now, with the lineage columns."""
-        docs = self.charted()
-        if not self.details.table.has_rows():
-            return docs
-        # Weeks that were stored after the details came stay without them, and so get fresh ones.
-        covered = F.zeroifnull("stored_in") <= new("covers")
-        return _overlaid(lookup(docs, _changes_in(self.details), ["release_id"], "left"), DETAILS, covered)
+        return self._described(F.lit(True))
+
+    def release(self, release_id: str) -> DataFrame:
+        """The documents of one release. Row groups without it are skipped by their Bloom filters."""
+        return self._described(F.col("release_id") == release_id)
 
     def charted(self) -> DataFrame:
         """Like :meth:`read`, and a join cheaper, for those who need neither the title nor film details."""
@@ -87,10 +85,13 @@ class Store:
         """Store documents that have a ``doc_id``. Columns they lack are null."""
         self.documents.append(_as_stored(docs.withColumn("stored_in", F.lit(self.documents.version + 1))))
 
+    def last_id(self) -> int:
+        """The greatest ``doc_id``, or 0 in an empty store."""
+        return self.documents.read().agg(F.max("doc_id")).first()[0] or 0
+
     def with_new_ids(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Give chart rows a ``doc_id`` above all stored ones, rising in the given order."""
-        last_id = self.documents.read().agg(F.max("doc_id")).first()[0] or 0
-        return add_position(rows, order, name="doc_id").withColumn("doc_id", F.col("doc_id") + last_id)
+        return add_position(rows, order, name="doc_id").withColumn("doc_id", F.col("doc_id") + self.last_id())
 
     def correct(self, corrections: DataFrame) -> None:
         """Set the ``CORRECTED`` columns of the documents with these ``doc_id``, or drop those marked ``removed``."""
@@ -112,6 +113,15 @@ class Store:
         for changes in waiting:
             changes.replace(changes.read().limit(0))
 
+    def _described(self, of_releases: Column) -> DataFrame:
+        docs = self.charted().where(of_releases)
+        if not self.details.table.has_rows():
+            return docs
+        # Weeks that were stored after the details came stay without them, and so get fresh ones.
+        covered = F.zeroifnull("stored_in") <= new("covers")
+        details = _changes_in(self.details).where(of_releases)
+        return _overlaid(lookup(docs, details, ["release_id"], "left"), DETAILS, covered)
+
 
 def as_changes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare ``rows`` for a join with the documents on ``keys``, by setting their other columns apart."""

@@ -6,19 +6,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from marquee.sources import files
+from marquee.sources.pointers import commit, newest_version, read_pointer
 
 
 def published_editions(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the finished editions under ``folder``, oldest first."""
-    pointers = files.list_names(spark, f"{folder}/versions")
-    return [f"{folder}/{files.read_text(spark, f'{folder}/versions/{pointer}')}" for pointer in pointers]
+    versions = range(1, newest_version(spark, folder) + 1)
+    return [f"{folder}/{read_pointer(spark, folder, version)}" for version in versions]
+
+
+def newest_edition(spark: SparkSession, folder: str) -> str | None:
+    """The last of the :func:`published_editions`, if there is one."""
+    version = newest_version(spark, folder)
+    return f"{folder}/{read_pointer(spark, folder, version)}" if version else None
 
 
 @contextmanager
 def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
     """A path to write to, which becomes the newest edition if the block ends without an error."""
-    number = len(files.list_names(spark, f"{folder}/versions")) + 1
-    name = f"edition-{number}-{uuid.uuid4().hex}"
+    version = newest_version(spark, folder) + 1
+    name = f"edition-{version}-{uuid.uuid4().hex}"
     yield f"{folder}/{name}"
-    files.create_text(spark, f"{folder}/versions/{number:012d}", name)
+    commit(spark, folder, version, name)

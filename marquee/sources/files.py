@@ -1,6 +1,8 @@
 """Small files beside the tables, on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,14 +12,25 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """An existing path in a form that does not depend on the working directory."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that depends neither on the default file system nor on the working directory."""
     system, located = _locate(spark, path)
-    if not system.exists(located):
-        raise FileNotFoundError(path)
     return system.makeQualified(located).toString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """An existing path, :func:`qualified`."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    return qualified(spark, path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
     system, located = _locate(spark, folder)
@@ -44,12 +57,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears complete or not at all. An existing file is an error."""
+    with drafted(spark, path) as draft:
+        system, located = _locate(spark, draft)
+        stream = system.create(located, False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write a file or folder to, which becomes the new ``path`` if the block ends without an error."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    yield draft
     system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(content))
-    finally:
-        stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
         raise FileExistsError(path)

@@ -1,6 +1,7 @@
 """The input tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from marquee.schemas import TABLES
 from marquee.session import allow_for_compression
@@ -31,9 +32,22 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The files of a table as a stream, including those that arrive later."""
-    # By default Spark would ignore a file that is delivered with a timestamp over a week old.
-    reader = spark.readStream.schema(TABLES[name]).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
     # A plain path would have to be a folder; as a glob it also matches a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_reader(spark, name, files_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def stream_reader(spark: SparkSession, name: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that have the declared schema of a table."""
+    # By default Spark would ignore a file that is delivered with a timestamp over a week old.
+    return spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def bloom_filter_options(*columns: str) -> dict[str, str]:
+    """Options for writing Parquet whose row groups can be skipped when they lack a value of one of ``columns``.
+
+    The ids of a weekly chart are spread over the whole range, so the smallest and greatest rule nothing out.
+    Each filter is sized by the number of values that it turns out to hold, from 2 kB to 1 MB.
+    """
+    sizing = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.candidates.number": "10"}
+    enabled = {f"parquet.bloom.filter.enabled#{name}": "true" for name in columns}
+    return sizing | enabled | {f"parquet.bloom.filter.candidates.number#{name}": "10" for name in columns}

@@ -1,6 +1,5 @@
 """Parquet tables that can be updated safely without a table format on the class path."""
 
-import json
 import uuid
 from collections.abc import Collection, Sequence
 from functools import reduce
@@ -9,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.sources.files import create_text, full_path, list_names, read_text
+from marquee.sources import pointers
+from marquee.sources.files import full_path, list_names
+from marquee.sources.tables import bloom_filter_options
 
 # Values of the partition column; ``None`` stands for the whole table.
 Partitions = Collection[int] | None
@@ -37,11 +38,10 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self.sort_by = sort_by
-        self.version = 0
+        self.version = pointers.newest_version(spark, folder)
         self._state = {"partition_by": partition_by, "parts": [], "adopted": None, "superseded": []}
-        if versions := list_names(spark, f"{folder}/versions"):
-            self.version = int(versions[-1].removesuffix(".json"))
-            self._state = json.loads(read_text(spark, f"{folder}/versions/{versions[-1]}"))
+        if self.version:
+            self._state = pointers.read_pointer(spark, folder, self.version)
         self.partition_by = self._state["partition_by"]
 
     def exists(self) -> bool:
@@ -131,12 +131,13 @@ class VersionedTable:
         sized = rows.select(*StructType.fromJson(schema).names).hint("rebalance", *layout)
         if self.sort_by:
             sized = sized.sortWithinPartitions(*layout, *self.sort_by)
-        sized.write.partitionBy(*layout).parquet(f"{self.folder}/data/{commit}")
+        writer = sized.write.options(**bloom_filter_options(*self.sort_by)).partitionBy(*layout)
+        writer.parquet(f"{self.folder}/data/{commit}")
         self._commit(schema=schema, parts=keeping + self._parts_of(commit), **changes)
 
     def _commit(self, **changes) -> None:
         state = self._state | changes
-        create_text(self.spark, f"{self.folder}/versions/{self.version + 1:012d}.json", json.dumps(state))
+        pointers.commit(self.spark, self.folder, self.version + 1, state)
         self.version += 1
         self._state = state
 

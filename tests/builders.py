@@ -187,3 +187,14 @@ def values(rows: DataFrame, *columns: str) -> list:
     picked = rows.select(*columns) if columns else rows
     found = sorted(map(tuple, picked.collect()), key=lambda row: [(it is not None, it) for it in row])
     return [value for (value,) in found] if len(picked.columns) == 1 else found
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan that is not adaptive, and count the rows in the row groups that its scans could not skip."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(number).metrics().apply("numOutputRows").value() for number in range(leaves.size()))

@@ -4,10 +4,10 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from marquee.session import build_session
-from marquee.sources import versioned
+from marquee.sources import pointers
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 
@@ -58,17 +58,34 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture
 def stop_at_commit(monkeypatch) -> Callable[..., None]:
     """Simulate a job that is killed once, just before or just after its next commit to a table."""
-    create_text = versioned.create_text
+    create_text = pointers.create_text
 
     def arm(table: str, committed: bool = False) -> None:
         def commit(spark, path: str, text: str) -> None:
             if f"/{table}/versions/" not in path:
                 return create_text(spark, path, text)
-            monkeypatch.setattr(versioned, "create_text", create_text)
+            monkeypatch.setattr(pointers, "create_text", create_text)
             if committed:
                 create_text(spark, path, text)
             raise InterruptedError("simulated stop")
 
-        monkeypatch.setattr(versioned, "create_text", commit)
+        monkeypatch.setattr(pointers, "create_text", commit)
+
+    return arm
+
+
+@pytest.fixture
+def stop_after_write(monkeypatch) -> Callable[[str], None]:
+    """Simulate a job that is killed once, just after its next call of a method of Spark's writer."""
+
+    def arm(method: str) -> None:
+        write = getattr(DataFrameWriter, method)
+
+        def write_and_stop(writer: DataFrameWriter, target: str) -> None:
+            monkeypatch.setattr(DataFrameWriter, method, write)
+            write(writer, target)
+            raise InterruptedError("simulated stop")
+
+        monkeypatch.setattr(DataFrameWriter, method, write_and_stop)
 
     return arm

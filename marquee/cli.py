@@ -41,4 +41,5 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(name, type=kind)
     else:
         option = "--" + name.replace("_", "-")
-        command.add_argument(option, type=kind, default=default, help="default: %(default)r")
+        parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+        command.add_argument(option, default=default, help="default: %(default)r", **parsing)

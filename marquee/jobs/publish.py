@@ -20,7 +20,7 @@ from marquee.operators import people, releases
 from marquee.operators.people import PersonPages
 from marquee.operators.roles import Role
 from marquee.plans.workspace import run_together
-from marquee.sources.files import create_text, list_names, read_text
+from marquee.sources.files import create_text, exists, read_text
 
 _MIN_BUCKETS = 8
 _DOCS_PER_BUCKET = 1_000_000
@@ -52,7 +52,7 @@ class Section:
         """Write ``rows`` to a new folder, each page's in the order in which it lists them."""
         section = cls(rows.sparkSession, folder, key, buckets, rows.schema)
         order = [name for name in (key, "position", "year") if name in rows.columns]
-        _write(rows.withColumn("bucket", section._bucket()), folder, order, ["bucket"])
+        _write(rows.withColumn("bucket", section.bucket()), folder, order, ["bucket"])
         layout = {"key": key, "buckets": buckets, "schema": rows.schema.jsonValue()}
         create_text(section.spark, f"{folder}/_layout.json", json.dumps(layout))
         return section
@@ -65,21 +65,30 @@ class Section:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the buckets that hold the ids in ``near``."""
-        rows = self.spark.read.schema(StructType([*self.schema]).add("bucket", "integer")).parquet(self.folder)
-        if near is not None:
-            wanted = [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()]
-            rows = rows.where(F.col("bucket").isin(wanted))
-        return rows.drop("bucket")
+        return self.read_buckets(None if near is None else self.buckets_of(near))
 
     def read_id(self, page_id: str) -> DataFrame:
-        """The rows with one id. No other bucket is so much as listed."""
-        folder = f"{self.folder}/bucket={zlib.crc32(page_id.encode()) % self.buckets}"
-        if not list_names(self.spark, folder):
+        """The rows with one id."""
+        return self.read_buckets([self.bucket_of(page_id)]).where(F.col(self.key) == page_id)
+
+    def read_buckets(self, buckets: Sequence[int] | None) -> DataFrame:
+        """The rows of these buckets, or of all. No other bucket is so much as listed."""
+        folders = [self.folder] if buckets is None else [f"{self.folder}/bucket={bucket}" for bucket in buckets]
+        if not (folders := [folder for folder in folders if exists(self.spark, folder)]):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(folder).where(F.col(self.key) == page_id)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
+
+    def bucket(self) -> Column:
+        """The bucket of each row's id."""
+        return (F.crc32(F.col(self.key).cast("string")) % self.buckets).cast("int")
+
+    def bucket_of(self, page_id: str) -> int:
+        """The :meth:`bucket` of one id."""
+        return zlib.crc32(page_id.encode()) % self.buckets
 
-    def _bucket(self) -> Column:
-        return F.crc32(self.key) % self.buckets
+    def buckets_of(self, ids: DataFrame) -> list[int]:
+        """The buckets that hold the ``ids``."""
+        return [bucket for (bucket,) in ids.select(self.bucket()).distinct().collect()]
 
 
 def publish(

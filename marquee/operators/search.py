@@ -4,22 +4,23 @@ A pattern is written as in Perl, and may be found anywhere in the text. Case and
 and null never matches.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.perl_regex import to_java, to_java_or_none
+from marquee.functions.matching import is_found, with_patterns
+from marquee.operators import trigrams
 from marquee.operators.roles import Role, billed, cast_entries
+from marquee.operators.trigrams import SEARCH
 from marquee.plans.keyed import lookup
 from marquee.plans.ordering import add_shared_position
-from marquee.plans.workspace import materialize
+from marquee.plans.workspace import materialize, materialize_counting
 
 TITLE_ROUTE, CAST_ROUTE, DIRECTOR_ROUTE = ROUTES = ("title_search", "cast_search", "director_search")
 
 
 def search_titles(docs: DataFrame, pattern: str) -> DataFrame:
     """The films with a matching title, positioned by title. The empty pattern matches all."""
-    hits = docs.where(_matches(F.col("title"), pattern)).select(
+    hits = docs.where(is_found(pattern, F.col("title"))).select(
         "release_id",
         "title",
         "running_time",
@@ -49,47 +50,61 @@ def search_directors(docs: DataFrame, pattern: str) -> DataFrame:
 def search_batch(docs: DataFrame, requests: DataFrame, block_size: int = 1000) -> DataFrame:
     """Answer every distinct logged search: how many texts and releases it finds, if it is valid.
 
-    Only distinct patterns meet distinct texts. The texts are packed into blocks of up to about
-    ``block_size``, and a pattern is sent to each block of its route. So neither side is
-    broadcast, the work is spread evenly, and a pattern is compiled once per block.
+    The distinct texts are indexed by the :mod:`~marquee.operators.trigrams` that the patterns require, in
+    blocks of up to about ``block_size``. A pattern is tried only on the texts that hold its trigrams.
     """
-
-    @F.arrow_udf("string")
-    def translated(arguments: pa.Array) -> pa.Array:
-        return pa.array(map(to_java_or_none, arguments.to_pylist()), pa.string())
-
-    # Compiling is the only reliable test of a pattern; ``try_reflect`` gives null if it throws.
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "pattern")
-    searches = materialize(
-        requests.where(F.col("route").isin(*ROUTES) & F.col("argument").isNotNull())
-        .groupBy("route", "argument")
-        .agg(F.count("*").alias("requests"))
-        .withColumn("pattern", translated("argument"))
-        .withColumn("valid", compiled.isNotNull())
-    )
-    runnable = searches.where(
-        F.col("valid") & ((F.col("argument") != "") | (F.col("route") == TITLE_ROUTE))
-    )
+    searches = materialize(with_patterns(logged_searches(requests), ignore_case=False))
+    wanted, _ = materialize_counting(trigrams.wanted_grams(searches.where(is_runnable())))
     occurrences = materialize(_searchable_texts(docs))
     is_text = F.col("release_id").isNull()
-    matches = _match_blocks(runnable, occurrences.where(is_text), block_size)
+    texts = occurrences.where(is_text)
+    blocks = trigrams.in_blocks(texts.select("*", trigrams.block_of("text", texts.count(), block_size)))
+    possible = trigrams.candidates(wanted, trigrams.postings(blocks, only=wanted))
+    matches = materialize(trigrams.matches(possible, blocks))
     found = (
         lookup(occurrences, matches, ["route", "text"])
-        .groupBy("route", "argument")
+        .groupBy(*SEARCH)
         .agg(F.count_if(is_text).alias("n_texts"), F.count_distinct("release_id").alias("n_releases"))
     )
-    return searches.drop("pattern").join(found, ["route", "argument"], "left").withColumns(
-        {name: F.when(F.col("valid"), F.coalesce(name, F.lit(0))) for name in ("n_texts", "n_releases")}
-    )
+    endless = matches.where(F.col("text").isNull()).select(*SEARCH, F.lit(True).alias("endless")).distinct()
+    valid = F.col("valid") & F.col("endless").isNull()
+    counts = (F.when(valid, F.zeroifnull(name)).alias(name) for name in ("n_texts", "n_releases"))
+    answered = searches.join(found, SEARCH, "left").join(endless, SEARCH, "left")
+    return answered.select(*SEARCH, "requests", valid.alias("valid"), *counts)
+
 
+def logged_searches(requests: DataFrame) -> DataFrame:
+    """Each distinct ``route`` and ``argument`` of a search in the log, with its number of ``requests``."""
+    searches = requests.where(F.col("route").isin(*ROUTES) & F.col("argument").isNotNull())
+    return searches.groupBy(*SEARCH).agg(F.count("*").alias("requests"))
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(to_java(pattern))
+
+def is_runnable() -> Column:
+    """Whether a translated search can find anything. The empty pattern finds nobody."""
+    return F.col("valid") & ((F.col("argument") != "") | (F.col("route") == TITLE_ROUTE))
+
+
+def search_entries(docs: DataFrame) -> DataFrame:
+    """What each ``route`` can find: the distinct ``page_key`` and ``label`` of films, actors and directors."""
+    lists = (
+        F.array(F.struct("release_id", "title")),
+        cast_entries("full_cast", "actor_id", "name"),
+        F.array(F.struct("director.director_id", "director.name")),
+    )
+    return (
+        docs.select(*(entries.cast("array<struct<page_key:string,label:string>>") for entries in lists))
+        .toDF(*ROUTES)
+        .distinct()
+        .unpivot([], ROUTES, "route", "entries")
+        .select("route", F.inline("entries"))
+        .where(F.col("label").isNotNull())
+        .distinct()
+    )
 
 
 def _matching_people(entries: DataFrame, hit: list[str], pattern: str) -> DataFrame:
     """The distinct matching entries with each hit's ``n_films``. The empty pattern finds nobody."""
-    films = entries.where(_matches(F.col("name"), pattern) if pattern else F.lit(False)).distinct()
+    films = entries.where(is_found(pattern, F.col("name")) if pattern else F.lit(False)).distinct()
     return lookup(films, films.groupBy(*hit).agg(F.count("*").alias("n_films")), hit)
 
 
@@ -105,20 +120,3 @@ def _searchable_texts(docs: DataFrame) -> DataFrame:
         .withColumn("release_id", F.explode(F.array("release_id", F.lit(None))))
         .distinct()
     )
-
-
-def _match_blocks(searches: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
-    """``(route, argument, text)`` for every text in which a search's pattern is found."""
-    n_blocks = texts.count() // block_size + 1
-    block = F.pmod(F.hash("text"), F.lit(n_blocks)).alias("block")
-    blocks = texts.groupBy("route", block).agg(F.collect_list("text").alias("texts"))
-    visits = searches.select(
-        "route",
-        "argument",
-        "pattern",
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
-    )
-    matching = F.filter("texts", lambda text: F.regexp_instr(text, "pattern") > 0)
-    return blocks.join(visits, ["route", "block"]).select(
-        "route", "argument", F.explode(matching).alias("text")
-    )

@@ -1,11 +1,21 @@
 """Finding films and people by regular expression."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.jobs.quarantine import quarantine
+from marquee.jobs.search_index import SearchIndex
 from marquee.operators import search
+from marquee.operators.trigrams import SEARCH
+from marquee.plans.workspace import new_folder
 from marquee.queries._inputs import read_docs
+from marquee.sources.editions import newest_edition
 from marquee.sources.tables import read_table
 
+# Sought on every route besides the logged searches: accented capitals in three scripts, and the rarer parts of Perl.
+_STANDING_SEARCHES = ("É|ЖОР|ζολ", r"va\Kl", r"(?|(a)|(o))l\1", "^(m)?(?(1)a|v)", r"\((?:[^()]|(?R))*\)")
+
 
 def search_titles(spark: SparkSession, data_dir: str, pattern: str = "^[MV]a|ou[lr]") -> DataFrame:
     """The films with a matching title, in title order."""
@@ -26,3 +36,15 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all logged searches, to see which find nothing and which patterns are broken."""
     requests = read_table(spark, data_dir, "page_requests")
     return search.search_batch(read_docs(spark, data_dir), requests)
+
+
+def search_published_index(spark: SparkSession, data_dir: str, output: str = "", ignore_case: bool = True) -> DataFrame:
+    """List the hits of all logged searches from the search index, which is written first if there is none."""
+    folder = output or new_folder(spark)
+    if newest_edition(spark, folder) is None:
+        SearchIndex.publish(read_docs(spark, data_dir), folder)
+    logged = search.logged_searches(read_table(spark, data_dir, "page_requests")).select(*SEARCH)
+    standing = spark.createDataFrame(list(product(search.ROUTES, _STANDING_SEARCHES)), logged.schema)
+    hits, malformed = SearchIndex(spark, folder).answer(logged.union(standing).distinct(), ignore_case)
+    quarantine(malformed, folder, "searches", SEARCH)
+    return hits

@@ -25,6 +25,16 @@ FOUND = {
     r"\y": ["y"],
     r"^\p{Greek}\N": ["Ωmega"],
     "(?i)^VAL": ["Val"],
+    "(?i)ÉLAN": ["élan"],
+    "(?^i:ωM)ega": ["Ωmega"],
+    r"Va\Kl": ["Val"],
+    r"(?|(V)|(a))\1": ["aa"],
+    "^(V)?(?(1)al|y)": ["Val", "y"],
+    r"\[(?:\w|(?R))*\]": ["[x]"],
+    r"^(?<one>\w)(?&one)$": ["aa"],
+    "(?R)": None,
+    "y(?!)|(?=.)(?R)": None,
+    "(?{ 1 })": None,
     "(": None,
     "[a": None,
     "*al": None,
@@ -42,7 +52,7 @@ def test_logged_patterns_get_perls_answers(spark):
     assert {row.argument: (row.valid, row.n_texts) for row in answers} == expected
 
 
-@pytest.mark.parametrize("pattern", ["^[[:upper:]]", "(?P<n>Va)", "Va{", "^a{,2}$", "[[]"])
+@pytest.mark.parametrize("pattern", ["^[[:upper:]]", "(?P<n>Va)", "Va{", "^a{,2}$", "[[]", r"(?|(V)|(a))\1"])
 def test_single_searches_translate_too(spark, pattern):
     rows = (doc(title=text, director=director(name=text), full_cast=[actor("pn1", text)]) for text in TITLES)
     docs, expected = docs_of(spark, *rows), sorted(FOUND[pattern])

@@ -179,20 +179,14 @@ def director_actor_pairs(docs: DataFrame, min_releases: int = 2) -> DataFrame:
 
 def person_directory(docs: DataFrame) -> DataFrame:
     """One entry per id across both roles: usual spelling, variants, namesakes and credit counts."""
-    credits = materialize(_credits(docs))
+    credits = materialize(person_credits(docs))
     counts = (
         credits.select("person_id", "credit", "release_id")
         .distinct()
         .groupBy("person_id")
         .agg(*(F.count_if(F.col("credit") == credit).alias(credit) for credit in _CREDITS))
     )
-    spellings = (
-        credits.where(F.col("name").isNotNull())
-        .groupBy("person_id", "name")
-        .agg(F.count_distinct("release_id").alias("n_releases"))
-        .groupBy("person_id")
-        .agg(winner("name", "n_releases").alias("name"), F.count("*").alias("n_spellings"))
-    )
+    spellings = usual_names(credits)
     namesakes = spellings.groupBy("name").agg((F.count("*") - 1).alias("n_namesakes"))
     return (
         lookup(counts.join(spellings, "person_id", "left"), namesakes, ["name"], "left")
@@ -204,7 +198,18 @@ def person_directory(docs: DataFrame) -> DataFrame:
 _CREDITS = ("directed", "acted", "starred")
 
 
-def _credits(docs: DataFrame) -> DataFrame:
+def usual_names(credits: DataFrame) -> DataFrame:
+    """Each id's ``n_spellings`` in :func:`person_credits`, and the ``name`` that it has in the most releases."""
+    return (
+        credits.where(F.col("name").isNotNull())
+        .groupBy("person_id", "name")
+        .agg(F.count_distinct("release_id").alias("n_releases"))
+        .groupBy("person_id")
+        .agg(winner("name", "n_releases").alias("name"), F.count("*").alias("n_spellings"))
+    )
+
+
+def person_credits(docs: DataFrame) -> DataFrame:
     """``(release_id, credit, person_id, name)`` for the director, full cast and main cast."""
 
     def of_cast(cast: str) -> Column:

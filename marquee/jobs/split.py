@@ -1,62 +1,100 @@
 """The store as two tables: chart rows by year, and one row of film details per release.
 
-Details are stored once per release, and a week that is charted later shows them at once.
+Details are stored once per release, and a week that is charted later shows them at once. Both tables are
+bucketed alike, so joining them never shuffles, however far the details outgrow a broadcast.
+
+The bucket key is a release's *shard*. Most releases have one. A release with more weeks than suit a bucket
+has several, each with a copy of its details, because no task could be spared the rest of its bucket.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.periods import chart_week
 from marquee.jobs.quarantine import quarantine
-from marquee.operators.cleaning import clean_release_items
+from marquee.operators.cleaning import clean_chart_items, clean_release_items
 from marquee.operators.roles import is_enriched
-from marquee.plans.keyed import last_per, lookup
-from marquee.plans.workspace import cached, run_together
+from marquee.plans.keyed import broadcast_if_few, last_per, lookup, shared_keys
+from marquee.plans.ordering import MAX_GROUP_ROWS, add_position
+from marquee.plans.workspace import cached, materialize_counting, run_together
 from marquee.schemas import CHART, DETAIL_COLUMNS, WEEK_DOCS
-from marquee.sources.revised import RevisedTable
-from marquee.sources.versioned import VersionedTable
+from marquee.sources.bucketed import BucketedTable
+
+_DOCS_PER_BUCKET = 4_000_000
+# Enough for a small machine's cores, and the most that Spark allows by default.
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
+_SHARDS_PER_BUCKET = 4
+_SMALLEST_SHARD = 10_000
+# The columns by which later details sort after earlier ones. Those without an item come before any item.
+_RECENCY = ("item_id", "asof_year", "asof_week")
 
 
 class SplitStore:
-    """The ``weekly`` and the ``releases`` table under a folder.
+    """The ``weekly`` and the ``details`` table under a folder.
 
     A release's ``asof_year`` and ``asof_week`` are its newest week at the time of its details.
     ``item_id`` is the release item they came from, and null if they came with the documents.
     ``inserted`` tells whether it took an item to bring the release into the table.
+
+    Changes are appended, and each row is valid by itself. So a stopped job leaves the tables readable,
+    and running it again adds what is missing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.weekly = VersionedTable(spark, f"{folder}/weekly", "year", sort_by=["release_id"])
-        self.releases = RevisedTable(spark, f"{folder}/releases", ["release_id"])
+        self.weekly = BucketedTable(spark, f"{folder}/weekly", "shard", partition_by="year")
+        self.details = BucketedTable(spark, f"{folder}/releases", "shard")
 
     @classmethod
     def holding(cls, docs: DataFrame, folder: str) -> "SplitStore":
         """Open the tables in ``folder``, first creating from ``docs`` whichever is missing."""
         store = cls(docs.sparkSession, folder)
-        run_together(
-            store.spark,
-            lambda: store.weekly.create(docs.select("doc_id", *CHART.names)),
-            lambda: store.releases.create(_latest_details(docs)),
-        )
+        if not store.weekly.exists():
+            n_buckets = min(max(_MIN_BUCKETS, docs.count() // _DOCS_PER_BUCKET), _MAX_BUCKETS)
+            charted = docs.select("doc_id", *CHART.names, F.lit(None).cast("bigint").alias("chart_item_id"))
+            store.weekly.replace(_dealt_to_shards(charted, _shards_needed(charted, n_buckets)), n_buckets)
+        if not store.details.exists():
+            details = _with_shard_counts(_latest_details(docs), store._charted_releases())
+            store.details.replace(_in_every_shard(details), store.weekly.n_buckets())
         return store
 
+    def releases(self) -> DataFrame:
+        """The release table: one row with the latest details of each release that has any."""
+        return _latest(self.details.read().where(_is_first_shard())).drop("shard")
+
     def documents(self) -> DataFrame:
         """The view in the original layout, where every week shows its release's latest details."""
-        releases = self.releases.read().withColumnRenamed("title", "film_title")
-        title = F.when(F.col("asof_year").isNotNull(), F.col("film_title")).otherwise(F.col("title"))
-        return (
-            lookup(self.weekly.read(), releases, ["release_id"], "left")
-            .withColumn("title", title)
-            .select(*WEEK_DOCS.names, "asof_year", "asof_week")
-        )
+        return _joined(self.weekly.read(), self.details.read())
+
+    def release(self, release_id: str) -> DataFrame:
+        """The :meth:`documents` of one release, read from its own buckets alone."""
+        first = self.weekly.read().where(F.col("shard") == _shard(F.lit(0), F.lit(release_id)))
+        (n_shards,) = first.select("n_shards").first() or (1,)
+        own = F.col("shard").isin(*(_shard(F.lit(number), F.lit(release_id)) for number in range(n_shards)))
+        return _joined(self.weekly.read().where(own), self.details.read().where(own))
 
     def waiting_releases(self) -> DataFrame:
         """The ``release_id`` of releases without details, or charted again since they got them."""
-        current = self.releases.read().select("release_id", "asof_year", "asof_week")
-        newest = _newest_weeks(self.weekly.read())
-        return newest.join(current, current.columns, "left_anti").select("release_id")
+        current = self.releases().select("release_id", "asof_year", "asof_week")
+        return self._charted_releases().join(current, current.columns, "left_anti").select("release_id")
+
+    def append(self, items: DataFrame) -> None:
+        """Add every valid raw chart item once, whether or not its week is stored. A release keeps its shards."""
+        valid, rejected = clean_chart_items(items)
+        traced, stored = valid.select(F.col("item_id").alias("chart_item_id"), *CHART.names), self.weekly.read()
+
+        def insert() -> None:
+            unstored = traced.join(shared_keys(stored, traced, ["chart_item_id"]), "chart_item_id", "left_anti")
+            last_id = stored.agg(F.max("doc_id")).first()[0] or 0
+            rows = add_position(unstored, ["chart_item_id"]).withColumn("doc_id", F.col("position") + last_id)
+            needed = _shards_needed(rows, self.weekly.n_buckets()).withColumnRenamed("n_shards", "needed")
+            counts = needed.join(self._charted_releases(needed), "release_id", "left")
+            self.weekly.append(_dealt_to_shards(rows, counts.withColumn("n_shards", F.coalesce("n_shards", "needed"))))
+
+        run_together(self.spark, lambda: quarantine(rejected, self.folder, "chart_items"), insert)
 
     def upsert(self, items: DataFrame) -> None:
         """Replace or add the details of charted releases by their last valid raw item. Only those rows are written."""
@@ -65,28 +103,79 @@ class SplitStore:
         def revise() -> None:
             details = valid.select("release_id", "item_id", *DETAIL_COLUMNS)
             with cached(last_per(details, ["release_id"], "item_id")) as winners:
-                self.releases.revise(self._improvements(winners))
+                self.details.append(_in_every_shard(self._improvements(winners)))
 
         run_together(self.spark, lambda: quarantine(rejected, self.folder, "release_items"), revise)
 
-    def _improvements(self, winners: DataFrame) -> DataFrame:
-        def concerning_winners(rows: DataFrame) -> DataFrame:
-            return lookup(rows, winners.select("release_id"), ["release_id"], "left_semi")
+    def compact(self) -> None:
+        """Rewrite the details without those that have been replaced, as one file per bucket."""
+        self.details.replace(_latest(self.details.read()), self.details.n_buckets())
 
-        # A stored row without an item sorts before any item; one from a later item stays.
-        recency = F.struct("item_id", "asof_year", "asof_week")
-        stored = concerning_winners(self.releases.read()).select("release_id", recency.alias("stored"), "inserted")
+    def _improvements(self, winners: DataFrame) -> DataFrame:
+        recency = F.struct(*_RECENCY)
+        stored = _latest(self.details.read()).select("shard", recency.alias("stored"), "inserted")
         return (
-            winners.join(_newest_weeks(concerning_winners(self.weekly.read())), "release_id")
-            .join(stored, "release_id", "left")
+            winners.join(self._charted_releases(winners), "release_id")
+            .withColumn("shard", _shard(F.lit(0)))
+            .join(stored, "shard", "left")
             .where(F.col("stored").isNull() | (recency > F.col("stored")))
             .fillna(True, ["inserted"])
         )
 
+    def _charted_releases(self, among: DataFrame | None = None) -> DataFrame:
+        """Each release's ``n_shards`` and newest week. Its weeks are summed up where they lie."""
+        shards = self.weekly.read().groupBy("shard", "release_id", "n_shards").agg(F.max(chart_week()).alias("asof"))
+        if among is not None:
+            shards = shards.join(among.select("release_id"), "release_id", "left_semi")
+        newest = shards.groupBy("release_id").agg(F.max("n_shards"), F.max("asof")["year"], F.max("asof")["week"])
+        return newest.toDF("release_id", "n_shards", "asof_year", "asof_week")
+
+
+def _shard(number: Column, release_id: Column | str = "release_id") -> Column:
+    return F.concat_ws(":", number, release_id)
+
+
+def _is_first_shard() -> Column:
+    return F.col("shard") == _shard(F.lit(0))
+
+
+def _shards_needed(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """The ``n_shards`` that keep each release of ``rows`` to a fraction of a bucket apiece."""
+    fair_share = max(math.ceil(rows.count() / n_buckets / _SHARDS_PER_BUCKET), _SMALLEST_SHARD)
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, None) or fair_share)
+    return rows.groupBy("release_id").agg(F.ceil(F.count("*") / limit).cast("int").alias("n_shards"))
+
+
+def _with_shard_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``n_shards``. Only releases with several need looking up, and the buckets bound their number."""
+    several, n_several = materialize_counting(counts.where("n_shards > 1").select("release_id", "n_shards"))
+    return lookup(rows, broadcast_if_few(several, n_several), ["release_id"], "left").fillna(1, ["n_shards"])
+
+
+def _dealt_to_shards(weeks: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give each week a ``shard``. A release's first week is in its first, where a lookup learns of the others."""
+    counted = _with_shard_counts(weeks, counts)
+    firsts = counted.where("n_shards > 1").groupBy("release_id").agg(F.min("doc_id").alias("first_id"))
+    marked = lookup(counted, broadcast_if_few(*materialize_counting(firsts)), ["release_id"], "left")
+    number = F.when(F.col("doc_id") > F.col("first_id"), F.pmod(F.xxhash64("doc_id"), "n_shards")).otherwise(0)
+    return marked.withColumn("shard", _shard(number)).drop("first_id")
+
+
+def _in_every_shard(details: DataFrame) -> DataFrame:
+    numbered = details.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    return numbered.withColumn("shard", _shard(F.col("number"))).drop("number", "n_shards")
+
+
+def _latest(details: DataFrame) -> DataFrame:
+    """Each shard's newest row. The window needs no shuffle, and unlike an aggregate lets unused columns go unread."""
+    newest_first = Window.partitionBy("shard").orderBy(*map(F.desc, _RECENCY))
+    return details.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+
 
-def _newest_weeks(weekly: DataFrame) -> DataFrame:
-    newest = weekly.groupBy("release_id").agg(F.max(chart_week()).alias("asof"))
-    return newest.select("release_id", "asof.*").toDF("release_id", "asof_year", "asof_week")
+def _joined(weekly: DataFrame, details: DataFrame) -> DataFrame:
+    latest = _latest(details).drop("release_id").withColumnRenamed("title", "film_title")
+    title = F.when(F.col("asof_year").isNotNull(), F.col("film_title")).otherwise(F.col("title"))
+    return weekly.join(latest, "shard", "left").withColumn("title", title).select(*WEEK_DOCS.names, *_RECENCY)
 
 
 def _latest_details(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Where the queries find their documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
 from marquee.plans.workspace import new_folder
 from marquee.schemas import WEEK_DOCS
@@ -9,9 +11,21 @@ from marquee.sources import tables
 
 
 def read_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of the store in ``data_dir``, or if that is no store, its table ``week_docs``."""
-    store = Store(spark, data_dir)
-    return store.read().select(*WEEK_DOCS.names) if store.documents.exists() else tables.read_docs(spark, data_dir)
+    """The documents of the store or split store in ``data_dir``, or if that is neither, its table ``week_docs``."""
+    if (store := Store(spark, data_dir)).documents.exists():
+        return store.read().select(*WEEK_DOCS.names)
+    if (split := SplitStore(spark, data_dir)).details.exists():
+        return split.documents().select(*WEEK_DOCS.names)
+    return tables.read_docs(spark, data_dir)
+
+
+def read_release(spark: SparkSession, data_dir: str, release_id: str) -> DataFrame:
+    """One release of :func:`read_docs`, by the cheapest way that the folder offers."""
+    if (store := Store(spark, data_dir)).documents.exists():
+        return store.release(release_id)
+    if (split := SplitStore(spark, data_dir)).details.exists():
+        return split.release(release_id)
+    return tables.read_docs(spark, data_dir).where(F.col("release_id") == release_id)
 
 
 def open_store(spark: SparkSession, data_dir: str, folder: str) -> Store:

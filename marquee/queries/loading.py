@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.periods import chart_week
-from marquee.jobs import enrich, load, refresh, restore
+from marquee.jobs import enrich, load, refresh, repair, restore
 from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
 from marquee.plans.workspace import new_folder
@@ -133,7 +133,27 @@ def upsert_release_table(spark: SparkSession, data_dir: str, output: str = "") -
         .otherwise("updated")
     )
     return shown(
-        store.releases.read().withColumn("action", action),
+        store.releases().withColumn("action", action),
         "release_id", "action", "item_id", "title", "rating", "total_domestic", "total_world",
         "director_name", "asof_year", "asof_week",
     )
+
+
+def load_split_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Load both item feeds into a split store, and return every week with its release's latest details."""
+    store = SplitStore.holding(read_docs(spark, data_dir), output or new_folder(spark))
+    store.append(read_table(spark, data_dir, "chart_items"))
+    store.upsert(read_table(spark, data_dir, "release_items"))
+    return shown(
+        store.documents(), "doc_id", *WEEK_KEY, "takings", "item_id", "title", "total_domestic", "director_name"
+    )
+
+
+def repair_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Write a new store without repeated weeks, mixed details or variant spellings of people and distributors."""
+    store = repair.repair_store(read_docs(spark, data_dir), output or new_folder(spark))
+    return shown(
+        store.read().join(repair.repair_log(store, "documents"), "doc_id", "left").fillna(0, ["n_renamed"]),
+        "doc_id", *WEEK_KEY, "takings", "title", "distributor", "total_domestic",
+        "director_name", F.col("main_cast.name").alias("main_names"), "n_renamed",
+    )

@@ -1,12 +1,12 @@
 """One page of the site on request, from the published pages or straight from the documents."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from marquee.jobs.search_index import SearchIndex
 from marquee.jobs.site import Kind, Site
 from marquee.operators import people, rankings, releases
 from marquee.operators.roles import Role
-from marquee.queries._inputs import read_docs
+from marquee.queries._inputs import read_docs, read_release
 
 
 def published_page(
@@ -19,10 +19,17 @@ def published_page(
     return _choose(page._asdict(), section)
 
 
+def published_search(
+    spark: SparkSession, data_dir: str, route: str, pattern: str, ignore_case: bool = True
+) -> DataFrame:
+    """The hits of one title_search, cast_search or director_search, from the folder of a search index."""
+    hits, malformed = SearchIndex(spark, data_dir).search(route, pattern, ignore_case)
+    return hits if malformed.isEmpty() else malformed.selectExpr("*", "false AS valid")
+
+
 def release_page(spark: SparkSession, data_dir: str, release_id: str, section: str = "headers") -> DataFrame:
     """The headers, series or cast section of one film's page."""
-    docs = read_docs(spark, data_dir).where(F.col("release_id") == release_id)
-    return _choose(releases.SECTIONS, section)(docs)
+    return _choose(releases.SECTIONS, section)(read_release(spark, data_dir, release_id))
 
 
 def person_page(

@@ -219,12 +219,13 @@ def test_an_upsert_tells_the_same_story_when_run_again(spark, awkward_dir, folde
 def test_the_release_table_knows_which_releases_wait(spark, folder):
     enriched = [doc("done", director=director()), doc("stale", director=director())]
     store = SplitStore.holding(docs_of(spark, *enriched, doc("stale", week=2), doc("never")), folder)
+    weekly_files = store.weekly.read().inputFiles()
     assert values(store.waiting_releases()) == ["never", "stale"]
     store.upsert(frame(spark, "release_items", release_item("stale", item_id=2), release_item("uncharted")))
     store.upsert(frame(spark, "release_items", release_item("stale", item_id=1, title="Older")))
     assert values(store.waiting_releases()) == ["never"]
     assert values(store.documents(), "title") == [None, None, "Described", "Described"]
-    assert store.weekly.version == 1
+    assert sorted(SplitStore(spark, folder).weekly.read().inputFiles()) == sorted(weekly_files)
 
 
 def test_a_published_film_page_reads_back_by_its_id(spark, awkward_dir, folder):

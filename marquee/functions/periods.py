@@ -15,6 +15,9 @@ ALL_TIME = 0
 FIRST_YEAR = 2007
 FIRST_CORRECTED_YEAR = 2009
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROS = 1_000_000
+
 
 def check_period(period: int | str) -> int:
     """The period meant by a parameter. Any year before the first chart means all time."""
@@ -61,3 +64,18 @@ def iso_week_start(year: Column, week: Column) -> Column:
     monday = F.date_add(week_start(F.make_date(year, F.lit(1), F.lit(4))), (week - 1) * 7)
     plausible = year.between(1, 9999) & week.between(1, 53)
     return F.when(plausible, F.when(iso_year(monday) == year, monday))
+
+
+def epoch_micros(moment: Column) -> Column:
+    """The microseconds from 1970 to a zone-less timestamp, whatever the session's time zone."""
+    return ((moment - F.expr(_EPOCH)).cast("decimal(19, 6)") * _MICROS).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The zone-less timestamp with these :func:`epoch_micros`."""
+    return F.expr(_EPOCH) + F.make_dt_interval(secs=micros.cast("decimal(19, 0)") / _MICROS)
+
+
+def event_time(moment: Column) -> Column:
+    """A zone-less timestamp as the instant that it is in UTC, which is what a watermark needs."""
+    return F.timestamp_micros(epoch_micros(moment))

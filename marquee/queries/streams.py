@@ -12,7 +12,8 @@ from marquee.queries._columns import CHART_COLUMNS, shown
 from marquee.queries._inputs import open_store, read_docs
 from marquee.schemas import WEEK_KEY
 from marquee.sources.tables import stream_table
-from marquee.streaming import charts, enrichment, reports
+from marquee.streaming import charts, enrichment, pending, reports
+from marquee.streaming.admission import admitted_reports, start_admitting_reports
 from marquee.streaming.closing import WeekLedger
 from marquee.streaming.running import drain
 
@@ -67,7 +68,7 @@ def stream_upsert_releases(spark: SparkSession, data_dir: str, output: str = "")
     store = SplitStore.holding(read_docs(spark, data_dir), output or new_folder(spark))
     drain(enrichment.start_upserting_releases(stream_table(spark, data_dir, "release_items"), store))
     return shown(
-        store.releases.read(),
+        store.releases(),
         "release_id", "item_id", "title", "rating", "total_domestic", "total_world",
         "director_name", "asof_year", "asof_week",
     )
@@ -77,22 +78,23 @@ def stream_pending_enrichment(spark: SparkSession, data_dir: str, output: str =
     """Keep the queue of releases whose details are missing or older than their newest chart item."""
     folder = output or new_folder(spark)
     feeds = (stream_table(spark, data_dir, name) for name in ("chart_items", "release_items"))
-    drain(enrichment.start_queueing_releases(*feeds, folder))
-    return enrichment.read_queue(spark, folder)
+    drain(pending.start_queueing_releases(*feeds, folder))
+    return pending.read_queue(spark, folder)
 
 
 def stream_weekly_takings(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Keep takings per ISO week current from late and repeated cinema reports."""
     folder = output or new_folder(spark)
-    drain(reports.start_weekly_totals(stream_table(spark, data_dir, "takings_reports"), folder))
+    drain(start_admitting_reports(stream_table(spark, data_dir, "takings_reports"), folder))
+    drain(reports.start_weekly_totals(admitted_reports(spark, folder), folder))
     return reports.read_totals(spark, folder)
 
 
 def stream_genre_takings(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Keep takings per month and genre current from cinema reports and the stored details."""
     folder = output or new_folder(spark)
-    arriving = stream_table(spark, data_dir, "takings_reports")
-    drain(reports.start_genre_totals(arriving, read_docs(spark, data_dir), folder))
+    drain(start_admitting_reports(stream_table(spark, data_dir, "takings_reports"), folder))
+    drain(reports.start_genre_totals(admitted_reports(spark, folder), read_docs(spark, data_dir), folder))
     return reports.read_totals(spark, folder)
 
 

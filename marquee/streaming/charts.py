@@ -1,5 +1,7 @@
 """Keep weekly chart rows and rankings current while chart items and pages arrive."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from marquee.plans.workspace import cached
 from marquee.schemas import CHART, CHART_ITEMS, WEEK_KEY
 from marquee.sources import pages
 from marquee.sources.revised import RevisedTable
-from marquee.sources.versioned import VersionedTable
+from marquee.sources.versioned import COMPACT_EVERY, VersionedTable
 from marquee.streaming.running import start, start_applying
 
 WEEKLY_ITEMS = StructType([CHART_ITEMS["item_id"], *CHART])
@@ -96,23 +98,33 @@ def start_ranking_releases(
 ) -> StreamingQuery:
     """Keep each year's first ``size`` releases current over ``docs`` and the arriving items.
 
-    The state is each release's greatest running total per year. A batch ranks its years again,
-    and the years after them, from which those totals are subtracted.
+    The state is each release's greatest running total per year, to which a batch appends only those that it
+    raises. Its years are then ranked again, and the years after them, from which those totals are subtracted.
+    A year's ranking is written only if it has changed.
     """
-    totals = VersionedTable(docs.sparkSession, f"{folder}/year_totals", partition_by="year")
-    ranking = VersionedTable(docs.sparkSession, f"{folder}/ranking")
+    totals, ranking = (VersionedTable(docs.sparkSession, f"{folder}/{it}", "year") for it in ("year_totals", "ranking"))
     totals.create(year_totals(docs))
     ranking.create(top_releases_by_year(totals.read(), size))
 
+    def greatest(years: Collection[int]) -> DataFrame:
+        return totals.read(years).groupBy("release_id", "year").agg(F.max("year_cumul").alias("year_cumul"))
+
+    def raise_totals(arrived: DataFrame, years: list[int]) -> None:
+        key, offered = ["release_id", "year"], arrived.withColumnRenamed("year_cumul", "offered")
+        reached = lookup(totals.read(years), offered, key, "left_semi", F.col("year_cumul") >= F.col("offered"))
+        totals.append(arrived.join(reached, key, "left_anti"))
+        if totals.version % COMPACT_EVERY == 0:
+            totals.replace(greatest(years), years)
+
     def rank(batch: DataFrame) -> None:
         with cached(year_totals(batch)) as arrived:
             years = totals.partitions_of(arrived)
-            merged = totals.stacked_on(arrived, years).groupBy("release_id", "year")
-            totals.replace(merged.agg(F.max("year_cumul").alias("year_cumul")), years)
-        affected = F.col("year").isin([year + step for year in years for step in (0, 1)])
-        nearby = totals.read({year + step for year in years for step in (-1, 0, 1)})
-        renewed = top_releases_by_year(nearby, size).where(affected)
-        ranking.replace(renewed.unionByName(ranking.read().where(~affected)))
+            raise_totals(arrived, years)
+        affected = {year + step for year in years for step in (0, 1)}
+        nearby = greatest(affected | {year - 1 for year in years})
+        with cached(top_releases_by_year(nearby, size).where(F.col("year").isin(*affected))) as renewed:
+            if changed := ranking.partitions_of(renewed.subtract(ranking.read(affected))):
+                ranking.replace(renewed.where(F.col("year").isin(changed)), changed)
 
     valid = clean_chart_items(items).valid.select("release_id", "year", "takings_cumul")
     return start_applying(valid, rank, folder, "ranking", interval)

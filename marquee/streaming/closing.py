@@ -11,11 +11,9 @@ from marquee.functions.periods import week_start
 from marquee.plans.keyed import shared_keys
 from marquee.plans.workspace import cached
 from marquee.sources.versioned import VersionedTable
-from marquee.streaming.reports import report_totals, week_columns
+from marquee.streaming.reports import is_plausible, report_totals, week_columns
 from marquee.streaming.running import drain, start_applying
 
-# How far the clock of a cinema's till may run ahead.
-_CLOCK_TOLERANCE = "INTERVAL 1 DAY"
 _BEFORE_ALL_WEEKS = -(2**31)
 
 
@@ -47,8 +45,7 @@ class WeekLedger:
         drain(start_applying(usable, self._take_in, self.folder, "reports", interval=None))
 
         still_open = self._reports.read().where(self._is_open())
-        plausible = F.expr(f"shown_at <= least(received_at, localtimestamp()) + {_CLOCK_TOLERANCE}")
-        today = still_open.where(plausible).agg(F.unix_date(F.max("shown_at").cast("date"))).first()[0]
+        today = still_open.where(is_plausible()).agg(F.unix_date(F.max("shown_at").cast("date"))).first()[0]
         if today is not None:
             self._closed.append(_totals(still_open.where(F.col("monday") <= today - patience_days - 7)))
 

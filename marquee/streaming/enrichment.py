@@ -1,18 +1,13 @@
-"""Apply film details as they arrive, and keep the queue of releases that still wait for theirs."""
+"""Apply film details as they arrive."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.jobs.enrich import apply_release_items
 from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
-from marquee.operators.cleaning import clean_chart_items, clean_release_items
-from marquee.plans.keyed import lookup
-from marquee.plans.workspace import cached
-from marquee.sources.revised import RevisedTable
 from marquee.streaming.running import start_applying
 
 
@@ -26,48 +21,3 @@ def start_upserting_releases(
 ) -> StreamingQuery:
     """Like :func:`start_enriching` for a split store, whose weekly rows are never touched."""
     return start_applying(items, store.upsert, store.folder, "upsert", interval)
-
-
-def start_queueing_releases(
-    chart_items: DataFrame, release_items: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the queue of releases with chart items that were fetched after their details.
-
-    The state holds each release's ``enriched_at`` and its pending chart items. That time only
-    moves forward, so an item it has passed is dropped for good. A batch writes only the state and
-    the places in the queue of its own releases.
-    """
-    spark, release = chart_items.sparkSession, ["release_id"]
-    state, queue = (RevisedTable(spark, f"{folder}/{name}", release) for name in ("pending", "queue"))
-
-    def update(batch: DataFrame) -> None:
-        with cached(batch):
-            known = state.stacked_on(batch)
-            enriched = (
-                known.where(F.col("enriched_at").isNotNull())
-                .groupBy(*release)
-                .agg(F.max("enriched_at").alias("enriched_at"))
-            )
-            charted = known.where(F.col("item_id").isNotNull()).drop("enriched_at").distinct()
-            pending = lookup(charted, enriched, release, "left").where(
-                F.col("enriched_at").isNull() | (F.col("enriched_at") < F.col("fetched_at"))
-            )
-            with cached(pending.unionByName(enriched, allowMissingColumns=True)) as current:
-                state.revise(current)
-                queue.revise(
-                    current.groupBy(*release, "enriched_at").agg(
-                        F.count("item_id").alias("pending_items"), F.min("fetched_at").alias("waiting_since")
-                    )
-                )
-
-    charted = clean_chart_items(chart_items).valid.select("release_id", "item_id", "fetched_at")
-    described = clean_release_items(release_items).valid.select(
-        "release_id", F.col("fetched_at").alias("enriched_at")
-    )
-    arrivals = charted.unionByName(described, allowMissingColumns=True)
-    return start_applying(arrivals, update, folder, "queue", interval)
-
-
-def read_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """The queue kept by :func:`start_queueing_releases`."""
-    return RevisedTable(spark, f"{folder}/queue", ["release_id"]).read().where(F.col("pending_items") > 0)

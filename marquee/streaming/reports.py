@@ -1,42 +1,75 @@
-"""Running totals from the cinemas' reports, which arrive late and at times twice."""
+"""Running totals from the cinemas' reports, which may arrive late.
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+The streams here count every row that they are given. Feed them
+:func:`~marquee.streaming.admission.admitted_reports`, which has each usable report once.
+"""
+
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions.parsing import or_unknown
-from marquee.functions.periods import iso_year, week_start
+from marquee.functions.periods import event_time, from_epoch_micros, iso_year, week_start
 from marquee.operators.releases import latest_details
-from marquee.plans.keyed import lookup
+from marquee.plans.keyed import lookup, stack
+from marquee.plans.workspace import cached
 from marquee.sources.versioned import VersionedTable
-from marquee.streaming.running import start
+from marquee.streaming.running import start, state_on_disk
 
 # A report is late if it was received more than this long after its showing.
 LATE_AFTER = "INTERVAL 168 HOURS"
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
+# How far the clock of a cinema's till may run ahead.
+_CLOCK_TOLERANCE = "INTERVAL 1 DAY"
+# Windows are counted from 1 January 1970, a Thursday.
+_UNTIL_MONDAY = "4 days"
+_WEEKLY_SUMS = ("n_reports", "takings", "n_late")
 
-def start_weekly_totals(reports: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep reports, takings and late reports per ISO week. A late report revises its own week."""
 
-    def by_week(new: DataFrame) -> DataFrame:
-        is_late = F.col("received_at") > F.col("shown_at") + F.expr(LATE_AFTER)
-        weeks = new.groupBy(*week_columns(week_start(F.col("shown_at"))))
-        return weeks.agg(*report_totals(), F.count_if(is_late).alias("n_late"))
+def start_weekly_totals(
+    reports: DataFrame, folder: str, interval: str | None = None, patience: str = "28 days"
+) -> StreamingQuery:
+    """Keep reports, takings and late reports per ISO week. A late report revises its own week.
 
-    counted = _counted_once(reports, "received_at")
-    return _start_totals(counted, by_week, ["week_start", "year", "week"], folder, interval)
+    Each week is an event-time window, whose state is evicted once showings have been seen from ``patience``
+    after its end. Spark would silently drop a report that comes later still. So all reports also pass by the
+    windows, and those whose window did not answer in their batch are kept in :func:`read_overdue_reports` and
+    added to the written week. So are those with a wrong date, which must not close the other weeks.
+    """
+    spark = reports.sparkSession
+    totals, overdue = (VersionedTable(spark, f"{folder}/{name}") for name in ("totals", "overdue_reports"))
+    monday = week_start(F.col("shown_at")).alias("week_start")
+    sums = [*report_totals(), F.count_if(F.expr(f"received_at > shown_at + {LATE_AFTER}")).alias("n_late")]
+
+    def revised(batch: DataFrame) -> DataFrame:
+        answered = batch.where(F.col("report").isNull()).select("week_start", "in_window")
+        passed = batch.where(F.col("report").isNotNull())
+        missed = lookup(passed, answered.select("week_start"), ["week_start"], "left_anti").select("report.*")
+        overdue.append_missing(missed, ["report_id"])
+
+        # A window reports all that it holds, in place of what it reported before.
+        parts = [missed.groupBy(monday).agg(*sums), answered.select("*", "in_window.*")]
+        if totals.exists():
+            rest = (F.expr(f"{name} - zeroifnull(in_window.{name}) AS {name}") for name in _WEEKLY_SUMS)
+            parts.append(totals.read().join(answered, "week_start", "left_semi").select("week_start", *rest))
+            parts.append(totals.read().join(answered, "week_start", "left_anti"))
+        weeks = stack(parts).groupBy(*week_columns(F.col("week_start")))
+        return weeks.agg(*(F.sum(name).alias(name) for name in _WEEKLY_SUMS), F.max("in_window").alias("in_window"))
+
+    windows = (
+        reports.where(is_plausible())
+        .withColumn("clock", event_time(F.col("shown_at")))
+        .withWatermark("clock", patience)
+        .groupBy(F.window("clock", "7 days", startTime=_UNTIL_MONDAY))
+        .agg(F.struct(*sums).alias("in_window"))
+        .select(from_epoch_micros(F.unix_micros("window.start")).cast("date").alias("week_start"), "in_window")
+    )
+    passing = reports.select(F.when(is_plausible(), monday).alias("week_start"), F.struct("*").alias("report"))
+    writer = stack([windows, passing]).writeStream.outputMode("update")
+    with state_on_disk(spark):
+        return _start_totals(writer, totals, revised, folder, interval)
 
 
 def start_genre_totals(
@@ -46,26 +79,32 @@ def start_genre_totals(
 
     A report counts fully in each genre of its release, or under the unknown genre if it has none.
     """
-    genres = VersionedTable(docs.sparkSession, f"{folder}/genres")
+    totals, genres = (VersionedTable(docs.sparkSession, f"{folder}/{name}") for name in ("totals", "genres"))
     genres.create(latest_details(docs, "genres"))
 
-    def by_genre(new: DataFrame) -> DataFrame:
+    def revised(batch: DataFrame) -> DataFrame:
         month = F.trunc(F.col("shown_at").cast("date"), "month").alias("month_start")
         # Summed before the join, so that a blockbuster is one row per month.
-        releases = new.groupBy(month, "release_id").agg(*report_totals())
-        return (
+        releases = batch.groupBy(month, "release_id").agg(*report_totals())
+        added = (
             lookup(releases, genres.read(), ["release_id"], "left")
             .withColumn("genre", F.explode_outer(F.array_distinct("genres")))
             .select("month_start", or_unknown("genre"), "n_reports", "takings")
         )
+        sums = (F.sum(name).alias(name) for name in ("n_reports", "takings"))
+        return totals.stacked_on(added).groupBy("month_start", "genre").agg(*sums)
 
-    counted = _counted_once(reports, "release_id")
-    return _start_totals(counted, by_genre, ["month_start", "genre"], folder, interval)
+    return _start_totals(reports.writeStream, totals, revised, folder, interval)
 
 
 def read_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The table kept by :func:`start_weekly_totals` or :func:`start_genre_totals`."""
-    return VersionedTable(spark, f"{folder}/totals").read()
+    return VersionedTable(spark, f"{folder}/totals").read().drop("in_window")
+
+
+def read_overdue_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that :func:`start_weekly_totals` counted without a window."""
+    return VersionedTable(spark, f"{folder}/overdue_reports").read()
 
 
 def week_columns(monday: Column) -> list[Column]:
@@ -78,60 +117,26 @@ def report_totals() -> list[Column]:
     return [F.count("*").alias("n_reports"), F.sum("takings").alias("takings")]
 
 
-def _usable(reports: DataFrame, *columns: str) -> DataFrame:
-    """The reports with a time and an amount, thinned of the copies that arrive side by side.
-
-    Streaming deduplication has no map-side step of its own. Without this one, a report that a
-    faulty till resends without end would flood the single task that holds its id.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["report_id"]
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
-
-    needed = ["shown_at", "takings"]
-    usable = reports.dropna(subset=needed).select("report_id", *needed, *columns)
-    return usable.mapInArrow(first_copies, usable.schema)
-
-
-def _counted_once(reports: DataFrame, *columns: str) -> DataFrame:
-    """Each usable report once. Copies may be any time apart, so there is no watermark."""
-    return _usable(reports, *columns).dropDuplicates(["report_id"])
+def is_plausible() -> Column:
+    """False for a report whose showing lies after its own receipt or in the future."""
+    return F.expr(f"shown_at <= least(received_at, localtimestamp()) + {_CLOCK_TOLERANCE}")
 
 
 def _start_totals(
-    reports: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
+    writer: DataStreamWriter,
+    totals: VersionedTable,
+    revised: Callable[[DataFrame], DataFrame],
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Add what ``summarize`` makes of each batch to the totals under the same ``keys``."""
-    totals = VersionedTable(reports.sparkSession, f"{folder}/totals")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        # Batch n commits version n + 1. One that is replayed after its commit is not added again,
-        # but must still be read through for its ids to reach the state store.
-        if totals.version > batch_id:
-            batch.write.format("noop").mode("append").save()
-            return
-        both = totals.stacked_on(summarize(batch))
-        sums = (F.sum(name).alias(name) for name in both.columns if name not in keys)
-        totals.replace(both.groupBy(*keys).agg(*sums))
-
-    with _state_on_disk(reports.sparkSession):
-        return start(reports.writeStream.foreachBatch(add), folder, "totals", interval)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started inside keep their state in RocksDB, unless the session has chosen."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """Replace the ``totals`` by those ``revised`` for each batch, exactly once."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Counting runs every task of the batch, which its state needs in order to be committed.
+            batch.count()
+            # Batch n commits version n + 1, so one that is replayed after its commit is not added again.
+            if totals.version <= batch_id:
+                totals.replace(revised(batch))
+
+    return start(writer.foreachBatch(apply), folder, "totals", interval)

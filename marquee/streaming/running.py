@@ -5,11 +5,21 @@ when it is given the same folder again. With an ``interval`` such as ``"5 minute
 running; without one it works off what has arrived and stops.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marquee.sources.files import create_text, exists, read_text
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> StreamingQuery:
     """Start a stream whose progress is recorded under ``folder``."""
@@ -32,3 +42,24 @@ def drain(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def fixed_at_first_start(spark: SparkSession, folder: str, name: str, choose: Callable[[], int]) -> int:
+    """A number that must stay the same over all restarts. It is chosen once and kept beside the checkpoints."""
+    path = f"{folder}/checkpoints/{name}"
+    if not exists(spark, path):
+        create_text(spark, path, str(choose()))
+    return int(read_text(spark, path))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started inside keep their state in RocksDB, unless the session has chosen."""
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

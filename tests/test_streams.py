@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from marquee.jobs.quarantine import read_quarantine
 from marquee.queries import streams
+from marquee.sources.revised import RevisedTable
 from marquee.sources.tables import stream_table
 from marquee.streaming import reports, running
+from marquee.streaming.admission import admitted_reports, start_admitting_reports
 from marquee.streaming.closing import WeekLedger
 from tests import builders as build
 from tests.builders import chart_item, deliver, doc, release_item, report, values
@@ -28,7 +30,7 @@ def run(spark, tmp_path):
     ("query", "feeds", "stopped_at", "committed"),
     [
         (streams.stream_enrich, ["release_items"], "details", True),
-        (streams.stream_upsert_releases, ["release_items"], "releases", True),
+        (streams.stream_upsert_releases, ["release_items"], "release_items", True),
         (streams.stream_chart_pages, ["chart_pages"], "charts", True),
         (streams.stream_release_ranking, ["chart_items"], "ranking", False),
         (streams.stream_pending_enrichment, ["chart_items", "release_items"], "queue", False),
@@ -189,3 +191,81 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, tmp
     items = stream_table(spark, str(tmp_path), "chart_items")
     running.drain(running.start_applying(items, record_plan, f"{tmp_path}/output", "plans", None))
     assert "AdaptiveSparkPlan" in plans[0]
+
+
+def state_sizes(query) -> list[int]:
+    running.drain(query)
+    return [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
+
+
+def test_state_stays_flat_over_a_long_feed_and_nothing_is_lost_or_doubled(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    folder, first_day = f"{tmp_path}/output", datetime(2021, 1, 4)
+    quarters = [[report(first_day + timedelta(91 * quarter + day), 1) for day in range(14)] for quarter in range(6)]
+    straggler, misdated = report(first_day, 100), report(datetime(2099, 1, 5), 1000, received_at=first_day)
+    ids, windows = [], []
+    for arrived in [[misdated, *quarters[0]], *quarters[1:], [straggler, straggler, *quarters[0], *quarters[5]]]:
+        deliver(tmp_path, "takings_reports", *arrived)
+        ids.append(state_sizes(start_admitting_reports(stream_table(spark, str(tmp_path), "takings_reports"), folder)))
+        windows.append(state_sizes(reports.start_weekly_totals(admitted_reports(spark, folder), folder)))
+
+    assert [sizes[-1] for sizes in ids[1:]] == [14] * 6
+    assert [sizes[-1] for sizes in windows] == [2] * 7
+    assert values(reports.read_totals(spark, folder), "n_reports", "takings") == [(1, 1000), *[(7, 7)] * 11, (8, 107)]
+    assert values(reports.read_overdue_reports(spark, folder), "takings") == [100, 1000]
+
+
+def test_a_shuffled_backlog_of_thousands_of_files_loses_nothing(spark, samples, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.sources.parallelPartitionDiscovery.threshold": "9999"})
+    delivered, folder = pq.read_table(f"{samples}/sf0.01/takings_reports.parquet").to_pylist(), f"{tmp_path}/output"
+    random.Random(3).shuffle(delivered)
+    for first in range(3000):
+        deliver(tmp_path, "takings_reports", *delivered[first::3000])
+    running.drain(start_admitting_reports(stream_table(spark, str(tmp_path), "takings_reports"), folder))
+    running.drain(reports.start_weekly_totals(admitted_reports(spark, folder, files_per_batch=70), folder))
+    assert_matches_sql(reports.read_totals(spark, folder), "stream_weekly_takings", f"{samples}/sf0.01")
+    assert reports.read_overdue_reports(spark, folder).count() > 100
+
+
+def test_a_batch_that_was_stopped_after_writing_admits_no_report_twice(run, tmp_path, stop_after_write):
+    deliver(tmp_path, "takings_reports", report(datetime(2021, 1, 4), 1), report(datetime(1969, 12, 28, 23, 59), 2))
+    stop_after_write("parquet")
+    with pytest.raises(StreamingQueryException, match="simulated stop"):
+        run(streams.stream_weekly_takings)
+    assert values(run(streams.stream_weekly_takings), "year", "week", "takings") == [(1969, 52, 2), (2021, 1, 1)]
+
+
+def test_a_hot_release_is_salted_and_one_more_item_writes_two_rows(spark, run, tmp_path):
+    def fetched(microseconds: int) -> dict:
+        return {"fetched_at": datetime(9000, 1, 1) + timedelta(microseconds=microseconds)}
+
+    deliver(tmp_path, "chart_items", *(chart_item("hot", **fetched(number // 2)) for number in range(5000)))
+    deliver(tmp_path, "release_items")
+    run(streams.stream_pending_enrichment)
+    shares = RevisedTable(spark, f"{tmp_path}/output/shares", ["release_id", "salt"]).read()
+    assert max(values(shares, "pending_items")) < 5000 / 6
+
+    before = build.rows_written(tmp_path / "output")
+    deliver(tmp_path, "chart_items", chart_item("hot", **fetched(3000)))
+    assert values(run(streams.stream_pending_enrichment), "pending_items") == [5001]
+    assert build.rows_written(tmp_path / "output") == before + 2
+
+    deliver(tmp_path, "release_items", release_item("hot", **fetched(2000)), release_item("hot", **fetched(7)))
+    times = [*fetched(2000).values(), *fetched(2001).values()]
+    assert values(run(streams.stream_pending_enrichment)) == [("hot", times[0], 999, times[1])]
+
+
+@pytest.mark.parametrize("n_releases", [150, 1500])
+def test_a_ranking_batch_writes_the_same_however_large_the_store(run, tmp_path, n_releases):
+    years = range(2015, 2023)
+    stored = (doc(f"rl{year}-{n}", year, cumul=1000 + n) for year in years for n in range(n_releases))
+    deliver(tmp_path, "week_docs", *stored)
+    deliver(tmp_path, "chart_items")
+    run(streams.stream_release_ranking)
+    # A total that is no news, one that stays outside the first hundred, and one that leads its year.
+    for cumul, n_rows in [("$5", 0), ("$1,001", 1), ("$9,999", 101)]:
+        before = build.rows_written(tmp_path / "output")
+        deliver(tmp_path, "chart_items", chart_item("rl2020-0", "2020", takings_cumul=cumul))
+        ranking = run(streams.stream_release_ranking)
+        assert build.rows_written(tmp_path / "output") == before + n_rows
+    assert values(ranking.where("year = 2020 AND position = 1"), "release_id", "takings") == [("rl2020-0", 9999)]

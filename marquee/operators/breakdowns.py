@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.formatting import shown_rating
 from marquee.functions.periods import check_period, in_period, periods_of
 from marquee.plans.ordering import best_first, position_in, top
+from marquee.plans.workspace import materialize
 
 Period = int | str | None
 
@@ -65,19 +66,42 @@ def takings_by_distributor(
     )
 
 
+# Each chart, and the columns besides the year and the takings that it looks at.
+_CHARTS = {
+    "genre": (takings_by_genre, ["genres"]),
+    "rating": (takings_by_rating, ["rating", "release_id"]),
+    "week": (takings_by_week, ["week"]),
+    "distributor": (takings_by_distributor, ["distributor"]),
+}
+
+
+def all_breakdowns(docs: DataFrame, period: Period = None) -> dict[str, DataFrame]:
+    """The four breakdowns by name, from one scan of the documents.
+
+    One aggregate has a grouping set for each chart, whose sums then stand in for the documents. Genres are
+    summed by whole list, so no document is multiplied by the length of its list.
+    """
+    wanted = docs if period is None else docs.where(in_period(check_period(period)))
+    sets = [["year", *columns] for _, columns in _CHARTS.values()]
+    keys = dict.fromkeys(column for columns in sets for column in columns)
+    chart = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, (_, columns) in _CHARTS.items()))
+    sums = materialize(wanted.groupingSets(sets, *keys).agg(chart.alias("chart"), F.sum("takings").alias("takings")))
+    return {name: breakdown(sums.where(F.col("chart") == name), period) for name, (breakdown, _) in _CHARTS.items()}
+
+
 def breakdown_page(docs: DataFrame, period: int | str) -> DataFrame:
     """The bars of all four charts of one period, in one layout."""
-    period = check_period(period)
+    charts = all_breakdowns(docs, check_period(period))
     no_label, no_x = F.lit(None).cast("string"), F.lit(None)
-    weeks = takings_by_week(docs, period).withColumn("position", position_in(["period"], ["week"]))
-    ratings = takings_by_rating(docs, period).withColumnRenamed("mean_takings", "takings")
-    charts = [
-        _bars("genre", takings_by_genre(docs, period), F.col("genre"), no_x),
+    weeks = charts["week"].withColumn("position", position_in(["period"], ["week"]))
+    ratings = charts["rating"].withColumnRenamed("mean_takings", "takings")
+    bars = [
+        _bars("genre", charts["genre"], F.col("genre"), no_x),
         _bars("rating", ratings, F.col("status"), F.col("rating")),
         _bars("week", weeks, no_label, F.col("week")),
-        _bars("distributor", takings_by_distributor(docs, period), F.col("distributor"), no_x),
+        _bars("distributor", charts["distributor"], F.col("distributor"), no_x),
     ]
-    return reduce(DataFrame.unionByName, charts)
+    return reduce(DataFrame.unionByName, bars)
 
 
 def _bars(chart: str, rows: DataFrame, label: Column, x: Column) -> DataFrame:

@@ -9,6 +9,8 @@ from marquee.operators import breakdowns, cleaning, incremental, people, ranking
 from marquee.operators.roles import Role, cast_members
 from marquee.plans import ordering
 from marquee.sources.tables import read_docs, read_table
+from tests.builders import plan_of
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -17,10 +19,6 @@ def docs(spark, awkward_dir, configure):
     return read_docs(spark, awkward_dir)
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def fields_read(rows) -> set[str]:
     schemas = re.findall(r"ReadSchema: (\S+)", plan_of(rows))
     return set(re.findall(r"(\w+):", " ".join(schemas)))
@@ -56,3 +54,18 @@ def test_cleaning_parses_each_field_once_and_never_shuffles(spark, awkward_dir,
     plan = plan_of(cleaning.clean_chart_items(read_table(spark, awkward_dir, "chart_items")).valid)
     assert len(re.findall(r"n_weeks#\d+ RLIKE|RLIKE\(n_weeks#", plan)) == 1
     assert "Exchange" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("period", [None, 0, 2022, 2031])
+def test_all_four_breakdowns_come_from_one_scan(docs, monkeypatch, period):
+    plans, materialize = [], breakdowns.materialize
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(breakdowns, "materialize", recording)
+    charts = breakdowns.all_breakdowns(docs, period)
+    assert "".join([*plans, *map(plan_of, charts.values())]).count("FileScan") == 1
+    for name, bars in charts.items():
+        assert_same_rows(bars.collect(), getattr(breakdowns, f"takings_by_{name}")(docs, period).collect())

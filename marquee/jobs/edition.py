@@ -20,12 +20,6 @@ RANKING_COLUMNS = (
     "kind string, period int, position bigint, page_key string, name string, takings bigint, "
     "has_page boolean, share_pct bigint"
 )
-_BREAKDOWNS = {
-    "genre": breakdowns.takings_by_genre,
-    "rating": breakdowns.takings_by_rating,
-    "week": breakdowns.takings_by_week,
-    "distributor": breakdowns.takings_by_distributor,
-}
 
 
 def refresh_and_publish(spark: SparkSession, input_folder: str, store_folder: str, output: str) -> str | None:
@@ -45,8 +39,8 @@ def publish_edition(docs: DataFrame, output: str) -> str:
     spark = docs.sparkSession
 
     def write_breakdowns() -> None:
-        for name, breakdown in _BREAKDOWNS.items():
-            publish(breakdown(docs), f"{edition}/breakdowns/{name}", sort_by=["period"])
+        for name, bars in breakdowns.all_breakdowns(docs).items():
+            publish(bars, f"{edition}/breakdowns/{name}", sort_by=["period"])
 
     with new_edition(spark, output) as edition:
         site, _, *ranked = run_together(
@@ -77,6 +71,6 @@ def _every_ranking(docs: DataFrame, kind: Kind) -> DataFrame:
 
 
 def _with_pages(ranking: DataFrame, kind: Kind, site: Site) -> DataFrame:
-    headers = site.section(kind, "headers").select(*kind.page, F.lit(True).alias("has_page"), "share_pct")
+    headers = site.pages(kind).headers.select(*kind.page, F.lit(True).alias("has_page"), "share_pct")
     linked = lookup(ranking, headers, kind.page, "left").fillna(False, ["has_page"])
     return linked.withColumnRenamed(kind.id_column, "page_key").withColumn("kind", F.lit(kind.value))

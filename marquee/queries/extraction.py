@@ -8,6 +8,7 @@ from marquee.operators import cleaning
 from marquee.plans.workspace import new_folder, run_together
 from marquee.queries._columns import CHART_COLUMNS, shown
 from marquee.sources import pages
+from marquee.sources.page_sql import register_page_functions
 from marquee.sources.tables import read_table
 
 
@@ -21,6 +22,17 @@ def extract_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.chart_rows(read_table(spark, data_dir, "chart_pages")).drop("url")
 
 
+def chart_page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each chart page's table rows and the items among them, to notice when the site changes its layout."""
+    register_page_functions(spark)
+    return spark.sql(
+        """SELECT page_id, heading, count(cells) AS n_rows, count(chart_item(url, heading, cells)) AS n_items
+           FROM (FROM {chart_pages}, LATERAL chart_page(html)) LATERAL VIEW OUTER explode(rows) AS cells
+           GROUP BY page_id, heading""",
+        chart_pages=read_table(spark, data_dir, "chart_pages"),
+    )
+
+
 def extract_release_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film id, genres, date, running time and totals on the release pages."""
     return pages.release_facts(read_table(spark, data_dir, "release_pages"))

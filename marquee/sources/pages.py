@@ -3,7 +3,7 @@
 A failed fetch (null ``html``) gives no row, and a broken page gives what can be found in it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark import cloudpickle
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from marquee.functions.strict_json import parse_json_object
 from marquee.functions.urls import chart_year, link_subject, page_subject, person_id
@@ -40,7 +41,7 @@ _TITLE_PIECES = record(
 )
 
 # The place of each field among the text nodes of a chart row that follow the title.
-_NODES_AFTER_TITLE = {
+NODES_AFTER_TITLE = {
     "takings": 3,
     "takings_diff_pct": 4,
     "screens": 5,
@@ -99,7 +100,7 @@ def chart_rows(chart_pages: DataFrame) -> DataFrame:
     return (
         _pieces(chart_pages, markup.chart_page, _CHART_PIECES)
         .select("url", "page_id", "heading", F.posexplode("rows").alias("place", "row"))
-        .where((F.size(nodes) - shift > max(_NODES_AFTER_TITLE.values())) & (release_id != ""))
+        .where((F.size(nodes) - shift > max(NODES_AFTER_TITLE.values())) & (release_id != ""))
         .select(
             "url",
             "page_id",
@@ -110,7 +111,7 @@ def chart_rows(chart_pages: DataFrame) -> DataFrame:
             F.get(nodes, 0).alias("rank"),
             F.get(nodes, 1).alias("rank_last_week"),
             F.concat_ws(" ", F.get(nodes, 2), F.when(has_note, F.get(nodes, 3))).alias("title"),
-            *(F.get(nodes, shift + place).alias(name) for name, place in _NODES_AFTER_TITLE.items()),
+            *(F.get(nodes, shift + place).alias(name) for name, place in NODES_AFTER_TITLE.items()),
         )
     )
 
@@ -210,6 +211,30 @@ def pages_about(pages: DataFrame, subjects: DataFrame) -> DataFrame:
     return lookup(addressed, wanted, ["subject"], "left_semi").drop("subject")
 
 
+def piece_functions() -> dict[str, UserDefinedTableFunction]:
+    """For each kind of page, a table function from its ``html`` to one row of its raw pieces; null gives none."""
+    readers = {
+        markup.index_page: _INDEX_PIECES,
+        markup.chart_page: _CHART_PIECES,
+        markup.release_page: _RELEASE_PIECES,
+        markup.title_page: _TITLE_PIECES,
+        markup.credits_page: _CREDITS_PIECES,
+    }
+    return {read.__name__: _piece_function(read, pieces) for read, pieces in readers.items()}
+
+
+def _piece_function(read: Callable, pieces: StructType) -> UserDefinedTableFunction:
+    parse = markup.parse
+
+    class Pieces:
+        def eval(self, html: str | None) -> Iterator[tuple]:
+            if html is not None:
+                found = read(parse(html))
+                yield tuple(found[name] for name in pieces.names)
+
+    return F.udtf(Pieces, returnType=pieces, useArrow=True).asDeterministic()
+
+
 def _pieces(pages: DataFrame, read: Callable, pieces: StructType) -> DataFrame:
     """``page_id``, ``url`` and what ``read`` finds, for each page that was fetched."""
     fetched = pages.where(F.col("html").isNotNull()).select(

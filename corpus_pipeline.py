@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm import queries
 from marquee.plans.workspace import new_folder
+from marquee.sources.files import drafted, exists
 from marquee.sources.tables import table_path
 
 STAGES = [
@@ -23,11 +24,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents`` and return the packed pieces.
 
     Each stage's result is written as Parquet under ``output``, by default a new folder in the cluster's
-    shared one, and read back for the next. So a lost executor never costs more than part of one stage.
+    shared one, and read back for the next. So a lost executor never costs more than part of one stage,
+    and a run that was stopped goes on after its last finished stage when given the same ``output``.
     """
     output = output or new_folder(spark)
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        if not exists(spark, f"{output}/{name}"):
+            with drafted(spark, f"{output}/{name}") as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(f"{output}/{name}")
     return docs

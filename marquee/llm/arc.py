@@ -4,9 +4,10 @@ A record is a header line, as many bytes as that line declares, and a line feed.
 ``filedesc://``, names the version, and the version decides which fields the header lines have.
 """
 
+import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from gzip import BadGzipFile
@@ -26,7 +27,6 @@ _HEADER_LINES = {
     2: re.compile(_COMMON_FIELDS + _VERSION_2_FIELDS + _LENGTH_FIELD),
 }
 _DESCRIPTION = b"filedesc:"
-_MAX_LINE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -56,41 +56,89 @@ class Damage:
 
 
 def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
-    """The records of an uncompressed archive. After damage, reading goes on at the next header line.
+    """The records of an uncompressed archive, whose header lines may be of any length.
 
+    After damage, reading goes on at the next header line, also one that a wrong length had passed over.
     A version block in mid-stream, as in concatenated files, changes the version. Until the first
     one, header lines of either version are accepted.
     """
-    versions, position, recovering = list(_HEADER_LINES), 0, False
-    try:
-        while line := stream.readline(_MAX_LINE_BYTES):
-            offset, position = position, position + len(line)
-            if line.isspace():
-                continue
-            header = _parse_header(line, list(_HEADER_LINES) if line.startswith(_DESCRIPTION) else versions)
-            if header is None:
-                if not recovering:
-                    yield Damage(offset, "unreadable header line")
-                recovering = True
-                continue
-
-            version, fields, captured_at = header
-            block = read_up_to(stream, int(fields["length"]))
-            position += len(block)
-            content_type = fields["content_type"].decode("latin-1")
-            record = ArcRecord(offset, version, fields["url"], fields["ip"].decode(), captured_at, content_type, block)
-            # Writers differ on whether the length of the version block includes its closing line feed.
-            closed = record.describes_file or stream.peek(1)[:1] in (b"", b"\r", b"\n")
-            recovering = len(block) < int(fields["length"]) or not closed
-            yield Damage(offset, "the record does not have its declared length") if recovering else record
-            if record.describes_file:
-                versions = [known for known in _HEADER_LINES if block.startswith(b"%d " % known)] or [version]
-    except (EOFError, BadGzipFile, zlib.error):
-        yield Damage(position, "broken compression")
+    source, versions, recovering = _Source(stream), list(_HEADER_LINES), False
+    while line := source.read_line():
+        if line.isspace():
+            continue
+        offset, header = source.position - len(line), _parse_header(line, versions)
+        if header is None:
+            if not recovering:
+                yield Damage(offset, "unreadable header line")
+            recovering = True
+            continue
+
+        version, fields, captured_at = header
+        block, content_type = read_up_to(source, int(fields["length"])), fields["content_type"].decode("latin-1")
+        record = ArcRecord(offset, version, fields["url"], fields["ip"].decode(), captured_at, content_type, block)
+        if record.describes_file:
+            versions = [known for known in _HEADER_LINES if block.startswith(b"%d " % known)] or [version]
+        recovering = len(block) < int(fields["length"]) or not _ends_here(record, source, versions)
+        if not recovering:
+            yield record
+        elif not source.is_broken or _holds_header(block, versions):
+            source.put_back(block)
+            yield Damage(offset, "the record does not have its declared length")
+    if source.is_broken:
+        yield Damage(source.position, "broken compression")
+
+
+class _Source:
+    """A stream to which bytes can be put back, and which ends early if its compression ``is_broken``."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._streams = [stream]
+        self.position, self.is_broken = 0, False
+
+    def read(self, size: int) -> bytes:
+        return self._next(lambda stream: stream.read(size))
+
+    def read_line(self) -> bytes:
+        line = b""
+        while not line.endswith(b"\n") and (more := self._next(lambda stream: stream.readline())):
+            line += more
+        return line
+
+    def put_back(self, data: bytes) -> None:
+        self._streams.append(io.BytesIO(data))
+        self.position -= len(data)
+
+    def _next(self, take: Callable[[BinaryIO], bytes]) -> bytes:
+        while self._streams:
+            try:
+                if data := take(self._streams[-1]):
+                    self.position += len(data)
+                    return data
+            except (EOFError, BadGzipFile, zlib.error):
+                self.is_broken = True
+            self._streams.pop()
+        return b""
+
+
+def _ends_here(record: ArcRecord, source: _Source, versions: list[int]) -> bool:
+    """Whether what follows a record bears out its declared length."""
+    ahead = [source.read_line()]
+    while ahead[-1].isspace():
+        ahead.append(source.read_line())
+    source.put_back(b"".join(ahead))
+    # Writers differ on whether the length of the version block includes its closing line feed.
+    if ahead[0][:1] not in (b"", b"\r", b"\n") and not record.describes_file:
+        return False
+    # A length that is too great may happen to end at a line feed within a later record.
+    return not ahead[-1] or _parse_header(ahead[-1], versions) is not None or not _holds_header(record.block, versions)
+
+
+def _holds_header(block: bytes, versions: list[int]) -> bool:
+    return any(_parse_header(line, versions) for line in io.BytesIO(block + b"\n"))
 
 
 def _parse_header(line: bytes, versions: list[int]) -> tuple[int, re.Match, datetime] | None:
-    for version in versions:
+    for version in _HEADER_LINES if line.startswith(_DESCRIPTION) else versions:
         if fields := _HEADER_LINES[version].fullmatch(line):
             # Early archives leave out the seconds, or the whole time of day.
             digits = fields["date"].decode().ljust(14, "0")

@@ -25,7 +25,7 @@ from marquee.llm.archive_files import create_archive, map_archives, open_archive
 from marquee.llm.warc import digest, record_bytes, split_http
 from marquee.plans.keyed import lookup
 from marquee.plans.workspace import materialize
-from marquee.sources.files import list_names
+from marquee.sources.files import list_names, qualified
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
@@ -53,11 +53,15 @@ def convert(
     Returns a row per archive: its ``source`` and new ``path``, ``n_records``, ``n_revisits``, and
     ``n_damaged`` stretches that were skipped, with the ``first_damage``. Null paths are ignored,
     repeated ones converted once, and other columns ignored. An empty payload is one like any other.
-    A task holds one record at a time, of any length, and the revisits of one archive.
+    A task holds one record at a time, of any length, and the revisits of one archive. No files give no rows.
     """
-    if list_names(files.sparkSession, output):
+    spark, path = files.sparkSession, F.col("path")
+    if list_names(spark, output):
         raise FileExistsError(output)
-    paths = materialize(files.select("path").dropna().distinct())
+    # A task would take a path without a scheme for its own disk, where Spark takes the default file system.
+    output, root = qualified(spark, output), qualified(spark, "/").removesuffix("/")
+    with_scheme = F.when(path.startswith("/"), F.concat(F.lit(root), path)).otherwise(path)
+    paths = materialize(files.select(with_scheme.alias("path")).dropna().distinct())
     precedence = F.col("date") if precedence is None else precedence
     capture = F.struct(precedence.isNull(), precedence.alias("precedence"), "path", "offset", "target_uri", "date")
     captures = materialize(

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -32,6 +33,11 @@ def parsed(content: bytes) -> list:
     return [item.reason if isinstance(item, Damage) else (item.version, item.url, item.block) for item in items]
 
 
+def local(path: str) -> Path:
+    assert path.startswith("file:")
+    return Path(path.removeprefix("file:"))
+
+
 @pytest.fixture
 def archives(spark, tmp_path):
     """A plain version 1 file, a version 2 file of gzip members, and an empty file."""
@@ -71,6 +77,22 @@ def test_reading_goes_on_after_damage():
     assert parsed(too_short + good + impossible_date + good + cut_off) == expected
 
 
+def test_a_wrong_length_costs_only_its_own_record():
+    good = [record(1, b"http://a.example/%d" % number, b"one line\nand another") for number in range(49)]
+    unnoticeable = {0, *accumulate(map(len, good[1:]))}
+    for excess in {*range(-3, 400), 10**15} - unnoticeable:
+        wrong = b"http://b.example/ 192.0.2.1 19961104142103 text/html %d\nfine\n" % (4 + excess)
+        content = b"".join([good[0], wrong, *good[1:]])
+        first, damage, *rest = read_arc(io.BytesIO(content))
+        assert damage == Damage(len(good[0]), "the record does not have its declared length")
+        assert [item.offset for item in (first, *rest)] == list(map(content.index, good))
+
+
+def test_a_header_line_may_be_of_any_length():
+    url = b"http://a.example/" + b"x" * 3_000_000
+    assert parsed(record(1, url, b"fine") * 2) == [(1, url, b"fine")] * 2
+
+
 def test_a_cut_off_gzip_file_keeps_the_records_before():
     members = gzip.compress(description(1)) + gzip.compress(record(1, b"http://a.example/", bytes(range(256))))[:-40]
     assert [type(item) for item in read_arc(gzip.open(io.BytesIO(members)))] == [ArcRecord, Damage]
@@ -110,14 +132,14 @@ def test_precedence_and_a_least_size_decide_the_revisits(archives, tmp_path):
 def test_converting_again_writes_the_same_bytes_but_never_over_old_files(archives, tmp_path):
     odd = archives.union(archives).union(archives.select(F.lit(None))).withColumn("revisits", F.lit("clash"))
     reports = [convert(archives, f"{tmp_path}/one"), convert(odd, f"{tmp_path}/other")]
-    one, other = ([Path(row.path).read_bytes() for row in report.orderBy("source").collect()] for report in reports)
+    one, other = ([local(row.path).read_bytes() for row in report.orderBy("source").collect()] for report in reports)
     assert one == other
     with pytest.raises(FileExistsError):
         convert(archives, f"{tmp_path}/one")
 
 
 def test_a_changed_payload_is_noticed(spark, archives, tmp_path):
-    written = Path(convert(archives, f"{tmp_path}/warc").orderBy("source").first().path)
+    written = local(convert(archives, f"{tmp_path}/warc").orderBy("source").first().path)
     (tmp_path / "changed.warc").write_bytes(gzip.decompress(written.read_bytes()).replace(b"60 IN A", b"61 IN A"))
     records = read_warc(list_archives(spark, f"{tmp_path}/*.warc"))
     assert [row.target_uri for row in records.where("NOT intact").collect()] == ["dns:a.example"]

@@ -8,10 +8,14 @@ distance of the query's worst neighbour so far.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,8 @@ from marquee.llm.workers import prepare_workers
 # Allowances for rounding, so that neither pruning nor preselection can lose a tie.
 _COSINE_SLACK = 1e-12
 _CHORD_SLACK = 1e-6
+# Up to this many components make one shard. Beyond, the number and the size of the shards grow alike.
+_SMALLEST_SHARD = 2**16
 
 
 def nearest_neighbours(
@@ -31,7 +37,7 @@ def nearest_neighbours(
     relaxation: float = 1.0,
     key: str = "vec_id",
     vector: str = "embedding",
-    shard_values: int = 2**20,
+    shard_values: int = 2**23,
 ) -> DataFrame:
     """The ``k`` nearest ``candidates`` of each query: ``query_id``, ``rank``, ``key`` and ``score``.
 
@@ -39,32 +45,29 @@ def nearest_neighbours(
     A query never finds its own key. With a ``relaxation`` of 1 the search is exact. A larger one skips
     more, and returns neighbours whose chords are at most that many times as long as the true ones.
 
-    Candidates are dealt by hash into shards of up to about ``shard_values`` components, and queries into
-    blocks of that size. One task searches one shard for one block.
+    Candidates are dealt by hash into shards of up to about ``shard_values`` components, whose number depends
+    on the data alone. Each candidate is shuffled once and each tree built once; all queries then stream past it.
 
     Rows with a null key take no part, nor do vectors that are null, empty or zero, or hold null or
     non-finite components. Only vectors of equal length are compared. Rows with the same key count as
-    one, with their best score. A query with fewer than ``k`` candidates gets them all. Other columns
-    are ignored.
+    one, with their best score. A query with fewer than ``k`` candidates gets them all, so an empty table
+    on either side gives no rows. Other columns are ignored.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and the relaxation must be at least 1")
     prepare_workers(queries.sparkSession)
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    asked, n_blocks = _dealt(queries, key, vector, "block", shard_values)
-    offered, n_shards = _dealt(candidates, key, vector, "shard", shard_values, math.ceil(n_cores / n_blocks))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, relaxation)
-
-    cell = ["shard", "block", "length"]
-    query_type, key_type = (rows.schema["key"].dataType.simpleString() for rows in (asked, offered))
+    asked, offered = (_usable(rows, key, vector) for rows in (queries, candidates))
+    n_values = offered.agg(F.sum("length")).first()[0] or 1
+    n_shards = math.ceil(max(n_values / shard_values, math.sqrt(n_values / _SMALLEST_SHARD)))
+    own_shard, every_shard = F.pmod(F.hash("key"), F.lit(n_shards)), F.sequence(F.lit(0), F.lit(n_shards - 1))
+    offered = offered.select("*", own_shard.alias("shard"), F.lit(False).alias("asks"))
+    dealt = offered.union(asked.select("*", F.explode(every_shard), F.lit(True)))
+
+    key_type = dealt.schema["key"].dataType.simpleString()
     found = (
-        asked.groupBy(*cell)
-        .cogroup(offered.groupBy(*cell))
-        .applyInArrow(search, f"query_id {query_type}, key {key_type}, score double")
+        dealt.repartitionById(n_shards, "shard")
+        .sortWithinPartitions("shard", "length", "asks")
+        .mapInArrow(partial(_search, k=k, relaxation=relaxation), f"query_id {key_type}, key {key_type}, score double")
     )
     best = found.groupBy("query_id", "key").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
@@ -72,30 +75,44 @@ def nearest_neighbours(
     return ranked.select("query_id", "rank", F.col("key").alias(key), "score")
 
 
-def _dealt(
-    rows: DataFrame, key: str, vector: str, part: str, part_values: int, min_parts: int = 1
-) -> tuple[DataFrame, int]:
-    """The usable rows with the number of their ``part``, and how many parts there are."""
+def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     usable = rows.where(has_direction(vector) & F.col(key).isNotNull())
-    usable = usable.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.size(vector).alias("length"))
-    n_parts = max(min_parts, math.ceil((usable.agg(F.sum("length")).first()[0] or 0) / part_values))
-    return usable.withColumn(part, F.pmod(F.hash("key"), F.lit(n_parts))), n_parts
+    return usable.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.size(vector).alias("length"))
+
+
+def _search(batches: Iterator[pa.RecordBatch], k: int, relaxation: float) -> Iterator[pa.RecordBatch]:
+    """For each shard and length, gather the candidates, which come first, and answer the queries batch by batch."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(run_bounds(*(np.asarray(batch[name]) for name in ("shard", "length", "asks"))))
+    )
+    for _, cell in groupby(runs, lambda run: (run["shard"][0], run["length"][0])):
+        offered, shard = [], None
+        for run in cell:
+            if not run["asks"][0].as_py():
+                offered.append(run)
+            elif offered:
+                shard = shard or _Shard(pa.Table.from_batches(offered), k)
+                yield shard.answer(run, relaxation)
+
 
+class _Shard:
+    """The tree over some candidates of one length."""
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, relaxation: float) -> pa.Table:
-    query, found, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    if len(block) and len(shard):
+    def __init__(self, candidates: pa.Table, k: int) -> None:
         # In order of key, a tie goes to the earlier position.
-        shard = shard.sort_by("key")
-        keys = shard["key"].to_numpy()
+        candidates = candidates.sort_by("key")
         # Enough to be left with k keys after a query's own key and all repeats are struck off.
-        wanted = int(np.sort(np.diff(run_bounds(keys)))[-(k + 1) :].sum())
-        vectors = to_matrix(shard["vector"])
-        eligible = _first_copies(vectors, wanted)
-        query, found, score = VantageTree(vectors[eligible]).search(to_matrix(block["vector"]), wanted, relaxation)
-        others = block["key"].to_numpy()[query] != keys[eligible[found]]
-        query, found, score = query[others], eligible[found[others]], score[others]
-    return pa.table({"query_id": block["key"].take(query), "key": shard["key"].take(found), "score": score})
+        self._wanted = int(np.sort(np.diff(run_bounds(candidates["key"].to_numpy())))[-(k + 1) :].sum())
+        vectors = to_matrix(candidates["vector"])
+        eligible = _first_copies(vectors, self._wanted)
+        self._keys, self._tree = candidates["key"].combine_chunks().take(eligible), VantageTree(vectors[eligible])
+
+    def answer(self, queries: pa.RecordBatch, relaxation: float) -> pa.RecordBatch:
+        query, found, score = self._tree.search(to_matrix(queries["vector"]), self._wanted, relaxation)
+        ours, theirs = queries["key"].take(query), self._keys.take(found)
+        return pa.record_batch({"query_id": ours, "key": theirs, "score": score}).filter(pc.not_equal(ours, theirs))
 
 
 def _first_copies(vectors: np.ndarray, n: int) -> np.ndarray:

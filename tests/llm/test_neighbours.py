@@ -37,7 +37,8 @@ def test_relaxation_trades_recall_for_comparisons_and_one_is_exact():
     assert 8000 * 100 / 4 > comparisons[0] > comparisons[1] > comparisons[2]
 
 
-def test_many_shards_and_blocks_give_the_exact_neighbours_with_ties_to_the_smaller_id(spark):
+def test_many_shards_and_blocks_give_the_exact_neighbours_with_ties_to_the_smaller_id(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "400"})
     vectors = np.random.default_rng(1).standard_normal((3000, 5))
     vectors[::3] = vectors[0]
     rows = spark.createDataFrame(enumerate(vectors.tolist()), COLUMNS)
@@ -45,6 +46,16 @@ def test_many_shards_and_blocks_give_the_exact_neighbours_with_ties_to_the_small
     assert {row[:3]: row.score for row in found} == pytest.approx(brute_force(vectors, range(0, 3000, 2), 4), abs=1e-12)
 
 
+def test_a_relaxed_search_does_not_depend_on_cores_or_partitions(spark, configure, monkeypatch):
+    rows = spark.createDataFrame(enumerate(np.random.default_rng(2).standard_normal((4000, 24)).tolist()), COLUMNS)
+    results = []
+    for n_cores in (1, 13):
+        configure({"spark.sql.shuffle.partitions": str(n_cores)})
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        results.append(counted(nearest_neighbours(rows.where("vec_id < 200"), rows.repartition(n_cores), 5, 20)))
+    assert results[0] == results[1] != counted(nearest_neighbours(rows.where("vec_id < 200"), rows, 5, 1))
+
+
 def test_the_query_reaches_its_recall_on_the_sample(spark, samples):
     rows = spark.read.parquet(f"{samples}/sf0.1/embeddings.parquet").orderBy("vec_id").collect()
     true = brute_force(np.array([row.embedding for row in rows]), range(0, len(rows), 50), 5)

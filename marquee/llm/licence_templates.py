@@ -10,6 +10,8 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License, Version 2.0, January 2004"],
     "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0"],
     "GPL-1.0": ["GNU General Public License, Version 1"],
     "GPL-2.0": ["GNU General Public License, Version 2", "GNU General Public License, Version 2, June 1991"],
     "GPL-3.0": ["GNU General Public License, Version 3", "GNU General Public License, Version 3, 29 June 2007"],
@@ -95,4 +97,5 @@ def standard_templates() -> list[tuple[str, str]]:
     for terms in _CREATIVE_COMMONS:
         spelt_out = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))
         names[f"CC-{terms}-4.0"] = [f"Creative Commons {spelt_out} 4.0 International"]
+        names[f"CC-{terms}-3.0"] = [f"Creative Commons {spelt_out} 3.0 Unported"]
     return [(licence, text) for licence, texts in names.items() for text in (licence, *texts)] + list(_NOTICES.items())

@@ -21,6 +21,10 @@ _CUES = "licen|copyright|rights reserved|permission|redistribut|warrant|public d
 # Words that wrap a licence's name in a sentence without telling which licence it is.
 _FILLERS = """a an and are available code content distributed file identifier is licence licenced license licensed
 of program project published released see software spdx terms the this under v version work""".split()
+# A licence expression in the machine-readable form of the SPDX standard.
+_SPDX_TERM = r"\(*+[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?\)*+"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_TERM}(?: +(?:OR|AND|WITH) +{_SPDX_TERM})*+)"
+_DECLARATION = r"(?i)\blicen[cs]ed under\b|\b(?:released|distributed|available) under\b[^\n]{0,80}\blicen[cs]e\b"
 _WEB_ADDRESS = r"https?://\S+"
 _VERSION_MARKS = r"v(?=\d)|(?<=\d)\.0(?!\d)"
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
@@ -45,10 +49,15 @@ def scan_licences(
     ``UNRECOGNISED``, and is inherited like any other, since it overrides the folders above it. Of several
     in one folder the most similar counts, then the first by path.
 
+    A file that says it is under some licence never inherits one: it is ``UNRECOGNISED`` if no template fits.
+    The best template is checked against the file's ``SPDX-License-Identifier``, if it has one. Where they differ,
+    as for ``GPL-2.0-only`` or ``MIT OR Apache-2.0``, the licence is that expression, without a similarity.
+    Ties between passages go to the licence that sorts last.
+
     ``templates`` has the columns ``licence`` and ``text``, and defaults to the common open licences. Paths
     are separated by ``/``; give each repository a top folder of its own. Texts are scanned whole, and null
     and empty ones state nothing. A file with a null path inherits nothing. Repeated rows and null keys
-    stay, and other columns are ignored.
+    stay, other columns are ignored, and an empty table gives no rows.
     """
     if templates is None:
         pairs = F.transform(F.lit(list(map(list, standard_templates()))), lambda pair: F.struct(pair[0], pair[1]))
@@ -65,17 +74,20 @@ def scan_licences(
     verdicts = materialize(_verdicts(passages, templates, min_similarity))
 
     is_licence_file = F.col("path").rlike(_LICENCE_FILE)
+    licence = F.coalesce("tag", "licence", F.lit(UNRECOGNISED))
     own = F.struct(
-        F.coalesce("licence", F.lit(UNRECOGNISED)).alias("licence"),
-        "similarity",
+        licence.alias("licence"),
+        F.when(licence == F.col("licence"), F.col("similarity")).alias("similarity"),
         F.when(is_licence_file, "licence file").otherwise("notice").alias("origin"),
         F.col("path").alias("evidence_path"),
     )
-    stated = lookup(scanned.drop("passages"), verdicts, ["content"], "left").select(
+    said = F.array_join("passages", "\n")
+    declared = {"tag": F.nullif(F.regexp_extract(said, _SPDX_TAG, 1), F.lit("")), "declares": said.rlike(_DECLARATION)}
+    stated = lookup(scanned.withColumns(declared).drop("passages"), verdicts, ["content"], "left").select(
         "key",
         "path",
         F.regexp_extract("path", r"(?s)^.*/", 0).alias("folder"),
-        F.when(is_licence_file | F.col("licence").isNotNull(), own).alias("own"),
+        F.when(is_licence_file | F.col("declares") | F.coalesce("tag", "licence").isNotNull(), own).alias("own"),
     )
     stated = materialize(stated)
     resolved = lookup(stated, _inherited(stated), ["folder"], "left").withColumn("own", F.coalesce("own", "inherited"))

@@ -1,7 +1,10 @@
 """Licence recognition and inheritance on a made-up source tree."""
 
 import math
+import random
 from collections import Counter
+from itertools import pairwise
+from pathlib import PurePosixPath
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +60,50 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_folder(spark):
     assert Counter(row.origin for row in rows) == {"licence file": 5, "notice": 5, "inherited": 8, None: 2}
 
 
+def test_a_file_that_declares_a_licence_never_inherits_another(spark):
+    tags = ["GPL-3.0-or-later", "GPL-2.0-only", "AGPL-3.0-only", "EPL-2.0", "MIT OR Apache-2.0", "Frobnicator-1.0"]
+    tags.append("(GPL-2.0+ WITH Linux-syscall-note) AND BSD-3-Clause")
+    expected = {f"/* SPDX-License-Identifier: {tag} */\nint x;": tag for tag in tags} | {
+        "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "# Released under the terms of the Frobnicator Licence.": UNRECOGNISED,
+    }
+    scanned = scan_licences(files(spark, [*(("code.c", text) for text in expected), ("LICENSE", "MIT License")]))
+    notices = scanned.where("origin = 'notice'").orderBy("doc_id")
+    assert [row.licence for row in notices.collect()] == list(expected.values())
+
+
+def test_a_random_tree_agrees_with_plain_cosines_and_a_walk_up_the_folders(spark):
+    chance, templates = random.Random(4), {f"L{number}": prose(number, 12) for number in range(6)}
+
+    def terms(text: str) -> Counter:
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    def unit(text: str) -> Counter:
+        uses = Counter(term for template in templates.values() for term in terms(template))
+        weights = {term: (1 + math.log(n)) * (1 + math.log(7 / (1 + uses[term]))) for term, n in terms(text).items()}
+        return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
+
+    def recognised(text: str) -> str | None:
+        ours, theirs = unit(text), {name: unit(template) for name, template in templates.items()}
+        similarity, name = max((sum(ours[term] * it[term] for term in it), name) for name, it in theirs.items())
+        return name if similarity >= 0.7 else None
+
+    def licence_of(path: str) -> str | None:
+        above = (str(folder / "LICENSE") for folder in PurePosixPath(path).parents)
+        nearest = next((recognised(tree[it]) or UNRECOGNISED for it in above if it in tree), None)
+        return recognised(tree[path]) or nearest
+
+    tree = {}
+    for number in range(80):
+        path = "/".join([*chance.choices("abc", k=chance.randint(1, 4)), "LICENSE" if number < 9 else f"{number}.c"])
+        tree[path] = " ".join(chance.choice(list(templates.values())).split()[chance.randrange(12) :])
+    scanned = scan_licences(
+        files(spark, [(path, f"License {text}") for path, text in tree.items()]),
+        spark.createDataFrame(templates.items(), "licence string, text string"),
+    )
+    assert dict(scanned.select("path", "licence").collect()) == {path: licence_of(path) for path in tree}
+
+
 def test_every_template_is_recognised_as_its_own_licence(spark):
     scanned = scan_licences(files(spark, [(name, f"License: {text}") for name, text in standard_templates()]))
     assert scanned.where("NOT licence <=> path").collect() == []

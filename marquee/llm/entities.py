@@ -9,7 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.names import FEMALE_NAMES, FEMALE_TITLES, MALE_NAMES, MALE_TITLES, OTHER_TITLES
+from marquee.llm.names import (
+    FEMALE_NAMES,
+    FEMALE_TITLES,
+    INTRODUCTIONS,
+    MALE_NAMES,
+    MALE_TITLES,
+    OTHER_TITLES,
+    PARTICLES,
+    STREET_TYPES,
+)
+from marquee.plans.keyed import lookup
 
 
 @dataclass(frozen=True)
@@ -33,6 +43,7 @@ _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 _NORTH_AMERICAN_NUMBER = r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL_NUMBER = _COUNTRY_CODE + r"[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}"
 _NUMBER_IN_PAIRS = r"0[1-9](?:[ .]\d\d){4}"
+_NATIONAL_NUMBER = r"0[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{4}"
 
 # Where several formats fit, the first one counts.
 FORMATS = {
@@ -53,8 +64,10 @@ FORMATS = {
     "card": Format(r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     "ssn": Format(r"\d{3}-\d\d-\d{4}"),
     "phone": Format(
-        f"{_NORTH_AMERICAN_NUMBER}|{_INTERNATIONAL_NUMBER}|{_NUMBER_IN_PAIRS}", f"{_COUNTRY_CODE}|1(?=[ .-])|0"
+        f"{_NORTH_AMERICAN_NUMBER}|{_INTERNATIONAL_NUMBER}|{_NUMBER_IN_PAIRS}|{_NATIONAL_NUMBER}",
+        label=f"{_COUNTRY_CODE}|1(?=[ .-])|0",
     ),
+    "street": Format(rf"\d{{1,5}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}} (?:{'|'.join(STREET_TYPES)})"),
     "ipv4": Format(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     "ipv6": Format(
         rf"(?=[23Ff][0-9A-Fa-f]{{3}}:)(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{1,6}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}",
@@ -73,55 +86,80 @@ def _any_of(patterns) -> str:
 
 
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
-_GIVEN_NAME = r"(?=\p{Lu}\p{Ll}++ \p{Lu})" + _any_of(name.capitalize() for name in FEMALE_NAMES + MALE_NAMES)
+_CAPITALISED_WORD = rf"(?<!\p{{L}})(?:{_NAME_WORD}|\p{{Lu}}{{2,}}+)(?!\p{{L}})"
+# What may stand between a given name and the next: initials, then particles.
+_LINK = rf" (?:\p{{Lu}}\. ){{0,2}}(?:{_any_of(PARTICLES)} ){{0,2}}"
+_PAIR = _CAPITALISED_WORD + _LINK + _CAPITALISED_WORD
+_GIVEN_NAMES = FEMALE_NAMES + MALE_NAMES
 _TITLE = _any_of(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES) + r"\.? "
-_PERSON = rf"(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}{_NAME_WORD}(?: {_NAME_WORD})?|(?:{_GIVEN_NAME} ){{1,3}}{_NAME_WORD})"
+_TITLED = rf"(?<!\p{{L}})(?:{_TITLE}){{1,3}}{_NAME_WORD}(?:{_LINK}{_NAME_WORD})?"
+_FULL_NAMES = [
+    rf"(?:{_any_of(map(str.capitalize, _GIVEN_NAMES))}{_LINK}){{1,3}}{_NAME_WORD}",
+    rf"{_any_of(map(str.upper, _GIVEN_NAMES))}{_LINK}\p{{Lu}}{{2,}}+",
+    rf"(?<=(?iu:{_any_of(INTRODUCTIONS)})\s){_NAME_WORD}{_LINK}{_NAME_WORD}",
+]
+_PERSON = f"{_TITLED}|(?={_PAIR}){_any_of(_FULL_NAMES)}"
 _IDENTIFIER = _any_of(form.pattern for form in FORMATS.values()) + "(?![A-Za-z0-9])"
-_CAPITALISED_WORD = rf"(?<!\p{{L}})(?:{_NAME_WORD}|\p{{Lu}}{{2,}}+)(?!\p{{L}})"
 _WORD_START = "(?<![A-Za-z0-9])"
 # What a telltale, a person or any other format can begin with. One look at it rules out most positions.
 _RARER_CHARACTER = rf"(?=[^a-z ])(?=[-0-9+(=:@_\p{{Lu}}{''.join(title[0] for title in FEMALE_TITLES + MALE_TITLES)}])"
 
 
 def may_hold_entities(text: Column) -> Column:
-    """A quick test that is true for every text in which :func:`with_candidates` finds a mention, and few others."""
+    """A quick test that is true for every text that has a mention or two capitalised words in a row."""
     telltales = [form.telltale for form in FORMATS.values() if form.telltale]
     others = [form.pattern for form in FORMATS.values() if not form.telltale]
-    pattern = _RARER_CHARACTER + _any_of([*telltales, _WORD_START + _any_of([*others, _PERSON])])
+    pattern = _RARER_CHARACTER + _any_of([*telltales, _WORD_START + _any_of([*others, _TITLED, _PAIR])])
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
 def with_candidates(rows: DataFrame, text: Column) -> DataFrame:
     """Add the ``candidates`` in ``text``, as structs of ``mention`` and ``kind``, and the ``gaps`` around them.
 
-    A person is recognised by a common given name or a form of address before a capitalised word. Each
-    word of such a name is then a mention wherever it stands in that text, also alone or in capitals.
-    A candidate has no kind if it is another capitalised word, or a number whose check digits are wrong.
+    A candidate has no kind if it is a number whose check digits are wrong, or a capitalised word. Whether
+    that is a name is for :func:`name_words` to tell, from the ``people`` that the text itself shows to be
+    such, and its ``pairs`` of capitalised words. A person shows by a form of address, a common given name
+    or words that introduce someone.
     """
-    people = F.concat_ws("\n", F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0)))
-
-    def words(pattern: str) -> Column:
-        found = F.regexp_extract_all("people", F.lit(pattern), 1)
-        return F.array_distinct(F.transform(found, lambda word: F.lower(word)))
-
-    def given_after(titles: list[str]) -> Column:
-        return words(rf"{_any_of(titles)}\.? (?:{_TITLE})*+({_NAME_WORD}) ")
-
-    named = rows.withColumn("people", people).withColumns(
-        {
-            "name_words": words(f"(?:{_TITLE})*+({_NAME_WORD})"),
-            "women": given_after(FEMALE_TITLES),
-            "men": given_after(MALE_TITLES),
-        }
-    )
-    pattern = F.when(F.col("people") == "", _WORD_START + _IDENTIFIER).otherwise(
+    people = F.regexp_extract_all(text, F.lit(f"{_RARER_CHARACTER}(?:{_PERSON})"), 0)
+    named = rows.withColumns({"people": F.concat_ws("\n", F.array_distinct(people)), "pairs": _pairs(text)})
+    pattern = F.when((F.col("people") == "") & (F.size("pairs") == 0), _WORD_START + _IDENTIFIER).otherwise(
         f"{_WORD_START}(?:{_IDENTIFIER}|{_CAPITALISED_WORD})"
     )
     candidates = F.transform(
         F.regexp_extract_all(text, pattern, 0),
         lambda mention: F.struct(mention.alias("mention"), _kind(mention).alias("kind")),
     )
-    return named.select(*rows.columns, candidates.alias("candidates"), F.split(text, pattern).alias("gaps"))
+    return named.withColumns({"candidates": candidates, "gaps": F.split(text, pattern)})
+
+
+def name_words(texts: DataFrame, key: str) -> DataFrame:
+    """Each lower-case ``word`` that is a name wherever it stands in a text of :func:`with_candidates`, and its kind.
+
+    A full name that any text shows to be a person's is a name in all texts. A word has one ``kind`` in the whole
+    corpus: that of the list of given names it is on, or else that of most forms of address before it.
+    """
+
+    def words(people: Column, pattern: str) -> DataFrame:
+        found = texts.select(key, F.explode(F.regexp_extract_all(people, F.lit(pattern), 1)).alias("word"))
+        return found.withColumn("word", F.lower("word"))
+
+    def votes(titles: list[str], vote: int) -> DataFrame:
+        given = words(F.col("people"), rf"{_any_of(titles)}\.? (?:{_TITLE})*+({_NAME_WORD}) ")
+        return given.select("word", F.lit(vote).alias("vote"))
+
+    untitled = F.regexp_replace("people", f"(?m)^(?:{_TITLE})+", "")
+    known = texts.select(F.explode(_pairs(untitled)).alias("pair")).distinct()
+    recognised = lookup(texts.select(key, F.explode("pairs").alias("pair")), known, ["pair"], "left_semi")
+    names = words(untitled, f"({_CAPITALISED_WORD})").union(recognised.select(key, F.explode(F.split("pair", " "))))
+    leads = votes(FEMALE_TITLES, 1).union(votes(MALE_TITLES, -1)).groupBy("word").agg(F.sum("vote").alias("lead"))
+    kind = (
+        F.when(F.col("word").isin(FEMALE_NAMES), FEMALE_NAME)
+        .when(F.col("word").isin(MALE_NAMES) | (F.col("lead") < 0), MALE_NAME)
+        .when(F.col("lead") > 0, FEMALE_NAME)
+        .otherwise(SURNAME)
+    )
+    return lookup(names.distinct(), leads, ["word"], "left").select(key, "word", kind.alias("kind"))
 
 
 def with_values(mentions: DataFrame) -> DataFrame:
@@ -157,18 +195,17 @@ def iban_remainder(iban: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
 
 
+def _pairs(text: Column) -> Column:
+    """Every two capitalised words in a row, in lower case and without the initials or particles between them."""
+    found = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}})(?=({_PAIR}))"), 1)
+    return F.array_distinct(F.transform(found, lambda pair: F.lower(F.regexp_replace(pair, " .* ", " "))))
+
+
 def _kind(mention: Column) -> Column:
-    bare, word = F.regexp_replace(mention, SEPARATOR, ""), F.lower(mention)
+    bare = F.regexp_replace(mention, SEPARATOR, "")
     checks = {"card": luhn_remainder(bare) == 0, "iban": iban_remainder(bare) == 1}
     identifiers = [
         F.when(mention.rlike(f"^(?:{form.pattern})$"), F.when(checks.get(name, F.lit(True)), name))
         for name, form in FORMATS.items()
     ]
-    name = (
-        F.when(word.isin(FEMALE_NAMES), FEMALE_NAME)
-        .when(word.isin(MALE_NAMES), MALE_NAME)
-        .when(F.array_contains("women", word), FEMALE_NAME)
-        .when(F.array_contains("men", word), MALE_NAME)
-        .otherwise(SURNAME)
-    )
-    return F.coalesce(F.when(F.array_contains("name_words", word), name), *identifiers)
+    return F.when(~mention.rlike(f"^{_NAME_WORD}$"), F.coalesce(*identifiers))

@@ -55,7 +55,13 @@ MALE_NAMES = [name for script in SCRIPTS for name in script.male]
 
 FEMALE_TITLES = "Mrs Ms Miss Madame Mme Mlle Frau Señora Sra Госпожа госпожа Κυρία κυρία".split()
 MALE_TITLES = "Mr Sir Monsieur Herr Herrn Señor Господин господин Κύριος κύριος".split()
-OTHER_TITLES = "Dr Prof".split()
+OTHER_TITLES = "Dr Prof Doctor Professor".split()
+
+# Words after which two capitalised ones are someone's name, and small words that may stand before a surname.
+INTRODUCTIONS = """my name is|his name is|her name is|full name:|signed by|written by|regards,|sincerely,|je m'appelle
+ich heiße|mein name ist|me llamo|mi nombre es|меня зовут|με λένε""".replace("\n", "|").split("|")
+PARTICLES = "al bin da de del della den der di du la le ten ter van von".split()
+STREET_TYPES = "Street Avenue Road Lane Drive Boulevard St Ave Rd Blvd".split()
 
 # Russian and Greek surnames have a form for women.
 FEMALE_SURNAME = "(?:[вн]а|ая|[αάηή]|ο[υύ])$"

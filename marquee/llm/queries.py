@@ -5,6 +5,7 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``bench
 """
 
 import hashlib
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,7 +151,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Pipeline stage: the rows of ``docs`` that a model learnt from them and ``labels`` does not find toxic.
 
     Rows stay unchanged, with all their columns. Null and empty texts stay, repeated rows share their
-    fate, and without a toxic example among the labelled ``docs`` every row stays.
+    fate, and without a toxic example among the labelled ``docs`` every row stays. Texts of any length
+    are scored whole, and an empty table stays empty.
     """
     return _toxicity_model(docs, _read(spark, data_dir, "labels")).drop_toxic(docs)
 
@@ -158,7 +160,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: of each group of near copies, the row with the smallest ``doc_id``, with all its columns.
 
-    Null and wordless texts form one group, and of repeated rows one stays.
+    Null and wordless texts form one group, and of repeated rows one stays. Texts of any length are
+    read whole, and an empty table stays empty.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
@@ -166,7 +169,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: every row of ``docs`` with surrogates in its text, and ``n_chars`` to match where it has any.
 
-    All other values, nulls included, stay as they are, and no row or column is added or lost.
+    All other values, nulls included, stay as they are, and no row or column is added or lost. Texts of
+    any length are searched whole, and an empty table stays empty.
     """
     rows = surrogates.replace_entities(docs.select("text", F.struct("*").alias("original")), _secret(spark))
     columns = {name: F.col("original")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -179,6 +183,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Pipeline stage: the pieces of ``docs`` in sequences of 2048 tokens, with their ids and a checksum of them.
 
     Every row is packed, also a repeated one; a null or empty text is the end-of-document id alone.
+    A text longer than a sequence is cut into several pieces, and an empty table gives none.
     """
     pieces = packing.pack(docs, load_vocabulary(_VOCABULARY), _END_OF_DOCUMENT, capacity=2048)
     checksum = F.crc32("token_ids").alias("ids_crc32")
@@ -191,7 +196,9 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _secret(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_SECRET, _PUBLIC_SECRET)
+    if (secret := spark.conf.get(SURROGATE_SECRET, None)) is None:
+        logging.getLogger(__name__).warning("%s is not set, so surrogates are made with a public key", SURROGATE_SECRET)
+    return secret or _PUBLIC_SECRET
 
 
 def _held_out() -> Column:

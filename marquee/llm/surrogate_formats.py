@@ -35,6 +35,7 @@ def with_proposal(values: DataFrame, secret: str, attempt: int) -> DataFrame:
         SURNAME: _in_script(value, lambda script: _surname(script, value, seed, 1 + n_parts)),
         "email": _email(F.concat(F.lit("a" * extra), value), seed, secret),
         "phone": F.concat(_pick("23456789", seed, "first"), rest),
+        "street": _street(value, seed, 1 + n_parts),
         "ssn": F.concat(_pick("12345", seed, "first"), rest),
         "card": _card(F.concat(F.left(value, F.lit(1)), rest)),
         "iban": _iban(F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5))),
@@ -122,6 +123,13 @@ def _surname(script: Script, value: Column, seed: Column, n_syllables: int) -> C
     return F.concat(*letters, ending)
 
 
+def _street(address: Column, seed: Column, n_syllables: int) -> Column:
+    further_digits = _scrambled(F.substr(F.substring_index(address, " ", 1), F.lit(2)), seed)
+    number = F.concat(_pick(digits[1:], seed, "first"), further_digits)
+    name = F.initcap(_surname(SCRIPTS[0], address, seed, n_syllables))
+    return F.concat_ws(" ", number, name, F.substring_index(address, " ", -1))
+
+
 def _email(address: Column, seed: Column, secret: str) -> Column:
     """Addresses at one domain stay at one domain, under the same top-level domain."""
     mailbox, host, top_level = (F.regexp_extract(address, r"^(.*@)(.*)(\..*)$", part) for part in (1, 2, 3))

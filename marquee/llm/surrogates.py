@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.entities import may_hold_entities, with_candidates, with_values
+from marquee.llm.entities import may_hold_entities, name_words, with_candidates, with_values
 from marquee.llm.surrogate_formats import with_proposal, written_like
 from marquee.plans.keyed import lookup, shared_keys
 from marquee.plans.workspace import materialize, materialize_counting
@@ -25,10 +25,11 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
 
     Names keep their gender and script, and identifiers their format and valid check digits; see
     :mod:`~marquee.llm.entities` for what is found. The same ``secret`` and corpus give the same result.
-    The secret is part of the query plan, so protect Spark's logs as you would the secret.
+    The secret is part of the query plan, so protect Spark's logs as you would the secret. Where the corpus
+    leaves no surrogate free, a given name becomes a hyphenated one and an identifier a longer one.
 
-    Texts without entities, null and empty ones among them, stay as they are and are not shuffled.
-    Texts of any length are searched whole. Repeated rows stay and get equal texts. Other columns
+    Texts without entities, null and empty ones among them, stay as they are, and an empty table stays
+    empty. Texts of any length are searched whole. Repeated rows stay and get equal texts. Other columns
     pass through whatever they hold, except that one named ``entities`` is replaced.
     """
     rows = docs.select(F.struct("*").alias("row"))
@@ -39,6 +40,9 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
     gap_lengths = F.transform("gaps", lambda gap: F.length(gap))
     in_place = F.zip_with("candidates", gap_lengths, lambda candidate, gap: candidate.withField("gap_before", gap))
     candidates = suspects.select("row_id", F.posexplode(F.array_compact(in_place))).select("row_id", "pos", "col.*")
+    names = name_words(suspects, "row_id").withColumnRenamed("kind", "name_kind")
+    judged = candidates.withColumn("word", F.lower("mention")).join(names, ["row_id", "word"], "left")
+    candidates = materialize(judged.withColumn("kind", F.coalesce("kind", "name_kind")).select(*candidates.columns))
     mentions = with_values(candidates.where(F.col("kind").isNotNull()))
     replaced = lookup(mentions, assign_surrogates(mentions, secret), _ENTITY).withColumn(
         "mention", F.concat("label", written_like(F.col("surrogate"), F.col("body"), F.col("kind")))

@@ -66,3 +66,16 @@ def test_odd_and_empty_tables(spark, odd_docs, tmp_path, empty):
     survivors = Counter() if empty else Counter([(1,), (4,), (5,), (None,), (-7,), (8,)])
     assert counted(private, "doc_id") == counted(pieces.where("start = 0"), "doc_id") == survivors
     assert counted(private.exceptAll(distinct), "doc_id", "n_chars") == Counter([] if empty else [(8, 24)])
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stages(*values: str) -> list:
+        return [(f"stage{n}", lambda _, docs, __, it=it: docs.selectExpr(it)) for n, it in enumerate(values)]
+
+    documents(spark, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    failing = "int(raise_error('simulated stop')) AS doc_id"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("doc_id + 1 AS doc_id", failing))
+    with pytest.raises(Exception, match="simulated stop"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages(failing, "doc_id * 10 AS doc_id"))
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").collect() == [(20,)]

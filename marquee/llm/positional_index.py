@@ -15,8 +15,8 @@ from marquee.plans.keyed import broadcast_if_few, lookup
 from marquee.plans.ordering import top
 from marquee.plans.workspace import materialize, materialize_counting
 
-# Digits, small letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Small letters, digits and everything beyond ASCII. Java matches the same class several times slower if it is negated.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]++"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # No word is empty, so this term can follow the last word of every document and carry its key.
 _END = ""

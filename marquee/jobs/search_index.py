@@ -51,7 +51,7 @@ class SearchIndex:
         spark = docs.sparkSession
         entries, n_entries = materialize_counting(search_entries(docs))
         entries = entries.select("*", trigrams.block_of("label", n_entries, block_size))
-        blocks = materialize(trigrams.in_blocks(entries.withColumnRenamed("label", "text")))
+        blocks = materialize(trigrams.in_blocks(entries.select(*BLOCK, F.col("label").alias("text")).distinct()))
         write = partial(Section.write, buckets=max(_MIN_BUCKETS, n_entries // _ENTRIES_PER_BUCKET))
         with new_edition(spark, folder) as edition:
             run_together(

@@ -27,8 +27,10 @@ def block_of(text: str, n_texts: int, block_size: int) -> Column:
 
 
 def in_blocks(texts: DataFrame) -> DataFrame:
-    """The sorted distinct ``texts`` of each block, from rows of ``route``, ``block`` and ``text``."""
-    return texts.groupBy(*BLOCK).agg(F.sort_array(F.collect_set("text")).alias("texts"))
+    """The sorted ``texts`` of each block, from distinct rows of ``route``, ``block`` and ``text``."""
+    # Grams are many times the size of their texts, so adaptive execution would plan too few tasks for them.
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.repartition(n_tasks, *BLOCK).groupBy(*BLOCK).agg(F.sort_array(F.collect_list("text")).alias("texts"))
 
 
 def postings(blocks: DataFrame, only: DataFrame | None = None) -> DataFrame:

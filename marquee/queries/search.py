@@ -1,8 +1,7 @@
 """Finding films and people by regular expression."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.jobs.quarantine import quarantine
 from marquee.jobs.search_index import SearchIndex
@@ -44,7 +43,8 @@ def search_published_index(spark: SparkSession, data_dir: str, output: str = "",
     if newest_edition(spark, folder) is None:
         SearchIndex.publish(read_docs(spark, data_dir), folder)
     logged = search.logged_searches(read_table(spark, data_dir, "page_requests")).select(*SEARCH)
-    standing = spark.createDataFrame(list(product(search.ROUTES, _STANDING_SEARCHES)), logged.schema)
+    routes = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(search.ROUTES))))
+    standing = routes.withColumn("argument", F.explode(F.lit(list(_STANDING_SEARCHES))))
     hits, malformed = SearchIndex(spark, folder).answer(logged.union(standing).distinct(), ignore_case)
     quarantine(malformed, folder, "searches", SEARCH)
     return hits

@@ -44,7 +44,8 @@ def start_admitting_reports(
         received_in = F.unix_date(week_start(F.col("received_at"))).alias("received_in")
         with cached(batch.groupBy(*TAKINGS_REPORTS.names, received_in).agg(is_new)) as offered:
             admitted = offered.join(_stored_ids(table, offered.where("NOT is_new")), "report_id", "left_anti")
-            by_week = admitted.drop("is_new").hint("rebalance", "received_in")
+            # A stateful stream's batches are not planned adaptively. Ranges give few files, yet split a busy week.
+            by_week = admitted.drop("is_new").repartitionByRange("received_in", "report_id")
             by_week.write.mode("append").partitionBy("received_in").parquet(table)
 
     usable = _thinned(reports.dropna(subset=["shown_at", "takings"]))

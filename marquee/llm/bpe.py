@@ -34,7 +34,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
     Null and empty texts have no tokens. A text of any length is encoded whole. Each row is encoded
     by itself, so repeated rows stay, and nothing is shuffled. Other columns pass through, nulls
-    included; those named like the two results are replaced.
+    included; those named like the two results are replaced. An empty table stays empty.
     """
     encoded = per_block(docs, text, Encoder(vocabulary), "token_ids binary, token_ends binary")
     return with_fields(docs, encoded, "token_ids", "token_ends")

@@ -51,7 +51,8 @@ def near_duplicates(
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing,
     nor do vectors of different lengths. A repeated row stays, and links with its copies. A row with
-    a null key links with nothing, has a null component and is not kept. Other columns are ignored.
+    a null key links with nothing, has a null component and is not kept. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be a cosine above 0")

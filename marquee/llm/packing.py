@@ -68,7 +68,7 @@ def pack(
     A null or empty text is the end id alone. Repeated rows and rows with a null key are packed like
     any other, and other columns are ignored. Ties go by a hash of key and text, so the result does
     not depend on how the input is partitioned, and a task that is run again repeats itself exactly.
-    Sequence ids are unique but not consecutive.
+    Sequence ids are unique but not consecutive. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -73,7 +73,8 @@ class PositionalIndex:
 
         # A term that the corpus lacks has a null count and comes first, which leaves its phrase no start.
         counted = lookup(terms, postings.groupBy("term").count(), ["term"], "left")
-        rarest = materialize(top(counted, ["count", "offset"], ["phrase"], n_rarest).withColumnRenamed("position", "rarity"))
+        rarest = top(counted, ["count", "offset"], ["phrase"], n_rarest)
+        rarest = materialize(rarest.withColumnRenamed("position", "rarity"))
         starts = materialize(_common_starts(postings, broadcast_if_few(rarest, n_terms), n_rarest, slop))
 
         suspects, n_suspects = materialize_counting(starts.select("document").distinct())

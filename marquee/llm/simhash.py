@@ -36,7 +36,8 @@ def near_duplicates(
 
     Null and wordless texts have the fingerprint 0 and link like any other. Texts of any length are
     read whole. Repeated rows stay, in one component. A row with a null key gets its component like
-    the others, and a component of only such rows has a null id. Other columns are ignored.
+    the others, and a component of only such rows has a null id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     prints = docs.select(F.col(key).alias("key"), fingerprint(docs, text, shingle_words).alias("node"))
     grouped = _with_smallest(materialize(prints), "key", max_distance)

@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 
     A special string in a text counts as one token. Null and empty texts count 0, and a text of any
     length is counted whole. Each row is counted by itself, so repeated rows stay, other columns
-    pass through whatever they hold, and nothing is shuffled.
+    pass through whatever they hold, an empty table stays empty, and nothing is shuffled.
     """
     return docs.withColumn("n_tokens", per_block(docs, text, TokenCounter(vocabulary), "long"))
 

@@ -1,5 +1,7 @@
 """The risk estimator by hand, and the classifier on held-out documents."""
 
+import math
+import re
 import zlib
 from collections import Counter
 
@@ -43,6 +45,30 @@ def test_the_loss_on_the_negatives_is_never_estimated_below_zero():
     assert value == pytest.approx(0.9 * 0.25)
 
 
+@pytest.mark.parametrize("prior", [0.2, 0.95])
+def test_the_risk_and_its_gradient_agree_with_plain_sums_and_finite_differences(prior):
+    random = np.random.default_rng(1)
+    positives, unlabelled, weights = random.random((20, 8)) < 0.6, random.random((50, 8)) < 0.2, random.random(8)
+
+    def plain_risk(weights: np.ndarray) -> float:
+        toxic, mixed = (np.mean(1 / (1 + np.exp(2 - rows @ weights))) for rows in (positives, unlabelled))
+        return prior * (1 - toxic) + max(0, mixed - prior * toxic)
+
+    sparse = (examples(*map(np.flatnonzero, rows)) for rows in (positives, unlabelled))
+    value, gradient = risk(weights, -2, *sparse, prior)
+    slopes = [(plain_risk(weights + step) - plain_risk(weights - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
+    assert [value, *gradient] == pytest.approx([plain_risk(weights), *slopes], abs=1e-8)
+
+
+def test_scores_agree_with_a_plain_walk_through_the_words(spark, model):
+    weights = dict(zip(model.features.names.to_pylist(), model.weights))
+    texts = [f"{prose(n, 30)}, {'! '.join(INSULTS[: n % 4])}{'ness' * (n % 2)}" for n in range(40)]
+    for row in model.score(documents(spark, enumerate(texts))).collect():
+        words = re.findall(r"\w+", row.text.lower())
+        features = {*words, *(f"{word[:length]}*" for word in words for length in range(4, 8))}
+        assert row.score == pytest.approx(1 / (1 + math.exp(2 - sum(weights.get(it, 0) for it in features))))
+
+
 def test_features_are_lower_case_words_and_stems_of_one_text():
     found = toxicity.Features(pa.array([])).all_in(pa.array(["«ÉTOILE»,ab ab", "cd", "", "..."]))
     expected = [{"étoile", "étoi*", "étoil*", "étoile*", "ab", "ab*"}, {"cd", "cd*"}, set(), set()]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.learning.genres import summary_words
 from marquee.operators.roles import is_enriched
-from marquee.plans.keyed import lookup
+from marquee.plans.keyed import lookup, set_fingerprint
 from marquee.plans.ordering import add_neighbour, best_first, top
 from marquee.plans.workspace import materialize
 
@@ -26,13 +26,19 @@ FACETS = ("director", "actor", "genre", "theme")
 # A shelf is a hash of its traits, their summed weight, and one bit for each facet among them.
 _SHELF = ("shelf", "weight", "facets")
 _WEIGHT_UNITS = 1000
-# A word is rare if at most this many different summaries use it, or if it is among a summary's few rarest.
-_RARE_IN_SUMMARIES = 10
-_KEYWORDS = 4
+# Two words are rare together if chance alone would put both into no more than this share of the summaries.
+_CHANCE = 3e-6
+# Shares are taken of at least so many summaries, since fewer cannot show that anything is that rare.
+_FEWEST_SUMMARIES = 6500
 
 
-def film_traits(docs: DataFrame) -> DataFrame:
-    """Each release's ``takings``, and one list of values per facet from its latest details."""
+def film_traits(docs: DataFrame, reach: int | None = None, keywords: int = 4) -> DataFrame:
+    """Each release's ``takings``, and one list of values per facet from its latest details.
+
+    Its themes are the pairs of its summary's words that are rare together, and those among its few rarest
+    ``keywords``, however common these are. All are found, at a cost of up to the square of a summary's rare words.
+    For texts far longer than summaries, a ``reach`` tries each word with only so many next in rarity, and misses some.
+    """
     leads = F.col("main_cast.actor_id").alias("leads")
     details = F.struct("director.director_id", leads, "genres", "summary")
     films = materialize(
@@ -45,7 +51,9 @@ def film_traits(docs: DataFrame) -> DataFrame:
     )
     lists = (F.array("director_id"), F.col("leads"), F.col("genres"), F.col("themes"))
     traits = (F.array_distinct(values).alias(facet) for facet, values in zip(FACETS, lists, strict=True))
-    return films.join(_themes(films), "release_id", "left").select("release_id", "takings", *traits)
+    themes = _rare_pairs(films, reach).union(_keyword_pairs(films, keywords))
+    themes = themes.groupBy("release_id").agg(F.flatten(F.collect_list("themes")).alias("themes"))
+    return films.join(themes, "release_id", "left").select("release_id", "takings", *traits)
 
 
 def related_releases(traits: DataFrame, size: int = 5) -> DataFrame:
@@ -105,52 +113,40 @@ def suggestion_quality(suggestions: DataFrame, traits: DataFrame, views: DataFra
     )
 
 
-def _themes(films: DataFrame) -> DataFrame:
-    """The pairs of rare words that each film's summary may share with another.
-
-    Two films often share one rare word by chance, but hardly ever two.
-    """
-    themes = _shared_rare_pairs(films).union(_keyword_pairs(films))
-    return themes.groupBy("release_id").agg(F.flatten(F.collect_list("themes")).alias("themes"))
-
-
-def _shared_rare_pairs(films: DataFrame) -> DataFrame:
-    """A theme for every two different summaries that share rare words, however many rarer ones each has.
+def _rare_pairs(films: DataFrame, reach: int | None) -> DataFrame:
+    """The pairs of words that are rare together and that each film's summary shares with a different one.
 
-    Their two rarest shared words name it, so a summary's themes grow with its words and not with their square.
-    Every film with both words has the theme.
+    Two films often share one rare word by chance, but hardly ever two. Summaries are never paired up, and
+    of the themes that the very same summaries have, one stands for all.
     """
     plots = films.select("release_id", "summary", F.md5("summary").alias("plot"))
-    words = plots.select("plot", F.explode(summary_words()).alias("word")).distinct()
-    rare = words.groupBy("word").count().where(F.col("count").between(2, _RARE_IN_SUMMARIES))
-    uses = materialize(lookup(words, rare, ["word"]))
-    pairs = (
-        uses.join(uses.select("word", F.col("plot").alias("other_plot")), "word")
-        .where(F.col("plot") < F.col("other_plot"))
-        .groupBy("plot", "other_plot")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("shared"))
-        .where(F.size("shared") > 1)
-        .select(F.get("shared", 0).alias("word"), F.get("shared", 1).alias("second"))
-        .distinct()
-    )
-    seconds = uses.select("plot", F.col("word").alias("second"))
-    themes = (
-        pairs.join(uses, "word")
-        .join(seconds, ["plot", "second"], "left_semi")
-        .groupBy("plot")
-        .agg(F.collect_list(F.concat_ws(" ", F.sort_array(F.array("word", "second")))).alias("themes"))
+    words = materialize(plots.select("plot", F.explode(summary_words()).alias("word")).distinct())
+    limit = _CHANCE * max(words.select("plot").distinct().count(), _FEWEST_SUMMARIES) ** 2
+    shared = words.groupBy("word").count().where(F.col("count").between(2, limit / 2))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word"))).alias("words")
+
+    listed = lookup(words, shared, ["word"]).groupBy("plot").agg(rarest_first)
+    following = F.slice("words", F.col("place") + 2, F.size("words") if reach is None else reach)
+    seconds = F.filter(following, lambda second: F.col("first.count") * second["count"] <= limit)["word"]
+    uses = materialize(
+        listed.select("*", F.posexplode("words").alias("place", "first"))
+        .select("plot", "first.word", F.explode(seconds).alias("second"))
+        .select("plot", F.concat_ws(" ", F.sort_array(F.array("word", "second"))).alias("theme"))
     )
+    users = uses.groupBy("theme").agg(set_fingerprint("plot").alias("plots"), F.count("*").alias("n")).where("n > 1")
+    telling = lookup(uses, users.groupBy("plots").agg(F.min("theme").alias("theme")), ["theme"], "left_semi")
+    themes = telling.groupBy("plot").agg(F.collect_list("theme").alias("themes"))
     return lookup(plots, themes, ["plot"]).select("release_id", "themes")
 
 
-def _keyword_pairs(films: DataFrame) -> DataFrame:
+def _keyword_pairs(films: DataFrame, keywords: int) -> DataFrame:
     """The pairs among each summary's rarest shared words, which relate equal plots and those without rare words."""
     words = films.select("release_id", F.explode(summary_words()).alias("word"))
     shared = words.groupBy("word").agg(F.count("*").alias("n_films")).where("n_films > 1")
-    rarest = top(lookup(words, shared, ["word"]), ["n_films", "word"], ["release_id"], _KEYWORDS)
+    rarest = top(lookup(words, shared, ["word"]), ["n_films", "word"], ["release_id"], keywords)
     pairs = (
         F.concat(F.get("keywords", one), F.lit(" "), F.get("keywords", other))
-        for one, other in combinations(range(_KEYWORDS), 2)
+        for one, other in combinations(range(keywords), 2)
     )
     themes = F.when(F.size("keywords") == 1, F.col("keywords")).otherwise(F.array_compact(F.array(*pairs)))
     listed = rarest.groupBy("release_id").agg(F.sort_array(F.collect_list("word")).alias("keywords"))

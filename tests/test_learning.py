@@ -2,11 +2,14 @@
 
 import math
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from marquee.learning import genres, multipliers, related, run_shapes
+from marquee.operators.releases import latest_details
 from marquee.queries import models
 from marquee.sources.tables import read_docs
 from tests.builders import actor, director, doc, docs_of, frame, values, view
@@ -200,6 +203,38 @@ def test_shared_rare_words_are_a_theme_beside_rarer_words_and_many_re_releases(s
     assert values(themed, "related_id") == sorted(["forest", *(f"remake {n}" for n in range(12))])
 
 
+@pytest.mark.parametrize("n_unrelated", [200, 20_000])
+def test_a_theme_survives_a_hundred_times_as_many_unrelated_summaries(spark, n_unrelated):
+    rarer = ["amber birch cedar dune", "elm fern gorse heath"]
+    plots = [*(f"{words} lighthouse smuggler" for words in rarer), *rarer]
+    # One in a thousand, and nine more, use either word of the theme by itself.
+    plots += [f"{word} {n}x{word}" for word in ("lighthouse", "smuggler") for n in range(9 + n_unrelated // 1000)]
+    plots += [f"plot{n}" for n in range(n_unrelated)]
+    docs = docs_of(spark, *(doc(f"rl{n}", director=director(), summary=plot) for n, plot in enumerate(plots)))
+    themed = related.film_traits(docs).where("array_contains(theme, 'lighthouse smuggler')")
+    assert values(themed, "release_id") == ["rl0", "rl1"]
+
+
+def test_themes_link_the_same_films_as_trying_every_pair_of_words(spark, samples):
+    def linked(groups) -> set[tuple]:
+        return {pair for films in groups for pair in combinations(sorted(films), 2)}
+
+    def found(**settings) -> set[tuple]:
+        themed = related.film_traits(docs, keywords=0, **settings).selectExpr("release_id", "explode(theme)")
+        return linked(films for _, films in themed.groupBy("col").agg({"release_id": "collect_set"}).collect())
+
+    docs, films, users = read_docs(spark, f"{samples}/sf0.1"), defaultdict(list), defaultdict(list)
+    for release_id, summary, words in latest_details(docs, "summary").select("*", genres.summary_words()).collect():
+        films[summary, *sorted(words or ())].append(release_id)
+    counts = Counter(word for plot in films for word in plot[1:])
+    for plot in films:
+        for one, other in combinations(plot[1:], 2):
+            if counts[one] * counts[other] <= 3e-6 * max(len(films), 6500) ** 2:
+                users[one, other].append(films[plot])
+    expected = linked(sum(groups, []) for groups in users.values() if len(groups) > 1)
+    assert set() < found(reach=64) < found() == expected
+
+
 def test_suggestions_are_judged_by_the_steps_between_known_films_of_one_visit(spark):
     traits = spark.createDataFrame([("a", 1), ("b", 2), ("hit", 9)], "release_id string, takings bigint")
     suggested = spark.createDataFrame([("a", 1, "b")], "release_id string, position bigint, related_id string")

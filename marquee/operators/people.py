@@ -1,5 +1,6 @@
 """The sections of an actor's or director's page, and analyses across both roles."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,29 +31,35 @@ class PersonPages(NamedTuple):
 class PersonFilms(NamedTuple):
     """Who has which ``film`` and the day it was ``released_on``, and what each film shows.
 
-    The two stay apart until the end, so that titles, posters and genres are not sorted with every credit.
+    For actors the two stay apart until the end, so that titles and posters are not sorted with every credit.
     """
 
     credits: DataFrame
     films: DataFrame
 
+    def showing(self, credits: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Some ``credits`` with these columns of their films, joined on unless they carry them."""
+        missing = [name for name in columns if name not in credits.columns]
+        return lookup(credits, self.films.select(*_FILM_KEY, *missing), _FILM_KEY) if missing else credits
 
-def person_films(docs: DataFrame, role: Role) -> PersonFilms:
+
+def person_films(docs: DataFrame, role: Role, carried: Sequence[str] = ()) -> PersonFilms:
     """The distinct films of everyone who has an id and a name.
 
-    An actor's page shows one portrait, the smallest link, and only the credits that carry it.
+    An actor's page shows one portrait, the smallest link, and only the credits that carry it. Their credits
+    have the ``carried`` columns of the film, which saves a join if no other is needed. A director's have all.
     """
     variant = F.xxhash64(*(part for name in FILM for part in (F.isnull(name), F.col(name))))
     keyed = docs.withColumn("film", variant)
     identified = F.col(role.id_column).isNotNull() & (F.col("name") != "")
     released_on = parse_release_date(F.col("release_date")).alias("released_on")
     if role is Role.DIRECTOR:
-        credits = billed(keyed, role, *_FILM_KEY).where(identified).distinct().select("*", released_on)
+        credits = billed(docs, role, *FILM).where(identified).distinct().select("*", released_on)
     else:
         # Every week repeats the cast, so repeats go and dates are read before the lists multiply the rows.
         cast = cast_entries("full_cast", *role.person, "img_link").alias("cast")
-        casts = keyed.select(*_FILM_KEY, cast).distinct().select("*", released_on)
-        entries = casts.select(F.inline("cast"), *_FILM_KEY, "released_on").where(identified)
+        casts = keyed.select(*_FILM_KEY, *carried, cast).distinct().select("*", released_on)
+        entries = casts.select(F.inline("cast"), *_FILM_KEY, *carried, "released_on").where(identified)
         portraits = entries.groupBy(*role.person).agg(F.min("img_link").alias("img_link"))
         credits = lookup(entries, portraits, [*role.person, "img_link"], "left_semi").distinct()
     return PersonFilms(materialize(credits), keyed.select("film", *FILM).distinct())
@@ -62,14 +69,14 @@ def filmography(listed: PersonFilms, role: Role) -> DataFrame:
     """:func:`person_films` with ``released_on`` and a ``position``: newest first, undated last."""
     newest_first = [F.desc_nulls_last("released_on"), "release_id"]
     placed = add_shared_position(listed.credits, newest_first, ["released_on", "release_id"], role.person)
-    person = listed.credits.drop(*_FILM_KEY, "released_on").columns
-    return lookup(placed, listed.films, _FILM_KEY).select(*person, *FILM, "released_on", "position")
+    person = listed.credits.drop(*FILM, "film", "released_on").columns
+    return listed.showing(placed, FILM).select(*person, *FILM, "released_on", "position")
 
 
 def genre_mix(listed: PersonFilms, role: Role) -> DataFrame:
     """How many of each person's :func:`person_films` list a genre, and that genre's share."""
     return (
-        lookup(listed.credits, listed.films, _FILM_KEY)
+        listed.showing(listed.credits, ["genres"])
         .select(*role.person, F.explode("genres").alias("genre"))
         .groupBy(*role.person, "genre")
         .agg(F.count("*").alias("films"))

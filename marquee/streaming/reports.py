@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.parsing import or_unknown
 from marquee.functions.periods import event_time, from_epoch_micros, iso_year, week_start
@@ -67,9 +67,8 @@ def start_weekly_totals(
         .select(from_epoch_micros(F.unix_micros("window.start")).cast("date").alias("week_start"), "in_window")
     )
     passing = reports.select(F.when(is_plausible(), monday).alias("week_start"), F.struct("*").alias("report"))
-    writer = stack([windows, passing]).writeStream.outputMode("update")
     with state_on_disk(spark):
-        return _start_totals(writer, totals, revised, folder, interval)
+        return _start_totals(stack([windows, passing]), totals, revised, folder, interval)
 
 
 def start_genre_totals(
@@ -94,7 +93,7 @@ def start_genre_totals(
         sums = (F.sum(name).alias(name) for name in ("n_reports", "takings"))
         return totals.stacked_on(added).groupBy("month_start", "genre").agg(*sums)
 
-    return _start_totals(reports.writeStream, totals, revised, folder, interval)
+    return _start_totals(reports, totals, revised, folder, interval)
 
 
 def read_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,20 +122,22 @@ def is_plausible() -> Column:
 
 
 def _start_totals(
-    writer: DataStreamWriter,
+    rows: DataFrame,
     totals: VersionedTable,
     revised: Callable[[DataFrame], DataFrame],
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Replace the ``totals`` by those ``revised`` for each batch, exactly once."""
+    """Replace the ``totals``, which start out empty, by those ``revised`` for each batch, exactly once."""
+    if not totals.exists():
+        totals.create(revised(rows.sparkSession.createDataFrame([], rows.schema).limit(0)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting runs every task of the batch, which its state needs in order to be committed.
             batch.count()
-            # Batch n commits version n + 1, so one that is replayed after its commit is not added again.
-            if totals.version <= batch_id:
+            # Batch n commits version n + 2, so one that is replayed after its commit is not added again.
+            if totals.version < batch_id + 2:
                 totals.replace(revised(batch))
 
-    return start(writer.foreachBatch(apply), folder, "totals", interval)
+    return start(rows.writeStream.outputMode("update").foreachBatch(apply), folder, "totals", interval)

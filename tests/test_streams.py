@@ -269,3 +269,10 @@ def test_a_ranking_batch_writes_the_same_however_large_the_store(run, tmp_path,
         ranking = run(streams.stream_release_ranking)
         assert build.rows_written(tmp_path / "output") == before + n_rows
     assert values(ranking.where("year = 2020 AND position = 1"), "release_id", "takings") == [("rl2020-0", 9999)]
+
+
+@pytest.mark.parametrize("query", [streams.stream_weekly_takings, streams.stream_genre_takings])
+def test_a_feed_without_a_usable_report_gives_empty_totals(run, tmp_path, query):
+    deliver(tmp_path, "week_docs")
+    deliver(tmp_path, "takings_reports", report(None))
+    assert run(query).isEmpty()

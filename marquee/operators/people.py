@@ -43,12 +43,22 @@ class PersonFilms(NamedTuple):
         return lookup(credits, self.films.select(*_FILM_KEY, *missing), _FILM_KEY) if missing else credits
 
 
-def person_films(docs: DataFrame, role: Role, carried: Sequence[str] = ()) -> PersonFilms:
+def person_films(docs: DataFrame, role: Role) -> PersonFilms:
     """The distinct films of everyone who has an id and a name.
 
-    An actor's page shows one portrait, the smallest link, and only the credits that carry it. Their credits
-    have the ``carried`` columns of the film, which saves a join if no other is needed. A director's have all.
+    An actor's page shows one portrait, the smallest link, and only the credits that carry it.
     """
+    credits, films = _listed(docs, role)
+    return PersonFilms(materialize(credits), films)
+
+
+def genre_mix_alone(docs: DataFrame, role: Role) -> DataFrame:
+    """:func:`genre_mix` for those who need no other section, which saves a checkpoint, a scan and a join."""
+    return genre_mix(_listed(docs, role, carried=["genres"]), role)
+
+
+def _listed(docs: DataFrame, role: Role, carried: Sequence[str] = ()) -> PersonFilms:
+    """An actor's credits have the ``carried`` columns of the film. A director's have all."""
     variant = F.xxhash64(*(part for name in FILM for part in (F.isnull(name), F.col(name))))
     keyed = docs.withColumn("film", variant)
     identified = F.col(role.id_column).isNotNull() & (F.col("name") != "")

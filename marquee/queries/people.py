@@ -43,7 +43,7 @@ def person_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films per genre of every actor and every director."""
     docs = read_docs(spark, data_dir)
     actors, directors = (
-        people.genre_mix(people.person_films(docs, role, carried=["genres"]), role)
+        people.genre_mix_alone(docs, role)
         .withColumnRenamed(role.id_column, "person_id")
         .select(F.lit(role.value).alias("kind"), "*")
         for role in (Role.ACTOR, Role.DIRECTOR)

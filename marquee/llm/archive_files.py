@@ -11,13 +11,12 @@ from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marquee.llm.arrays import BLOCK_BYTES
-from marquee.llm.workers import prepare_workers
+from marquee.llm.workers import locate, prepare_workers
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _ROW_OVERHEAD_BYTES = 512
@@ -49,7 +48,7 @@ def map_archives(files: DataFrame, process: Callable[..., Iterable[dict]], colum
 @contextmanager
 def open_archive(path: str) -> Iterator[BinaryIO]:
     """The uncompressed bytes of a plain file, or of one made of any number of gzip members."""
-    system, location = _locate(path)
+    system, location = locate(path)
     with io.BufferedReader(system.open_input_stream(location, compression=None), BLOCK_BYTES) as stream:
         yield gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
 
@@ -57,7 +56,7 @@ def open_archive(path: str) -> Iterator[BinaryIO]:
 @contextmanager
 def create_archive(path: str) -> Iterator[BinaryIO]:
     """A file that appears only when complete, so that a task which writes it can be lost and run again."""
-    system, location = _locate(path)
+    system, location = locate(path)
     folder = location.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
@@ -73,9 +72,3 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
         parts.append(part)
         length -= len(part)
     return b"".join(parts)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)

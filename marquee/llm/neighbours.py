@@ -5,6 +5,10 @@ A node splits its vectors at their median distance from a vantage point. If a qu
 from that point, nothing in a half whose distances span ``[near, far]`` is closer to it than
 ``max(near - d, d - far)``. The half is skipped when ``relaxation`` times this bound exceeds the
 distance of the query's worst neighbour so far.
+
+Queries are not shuffled to the shards: each task streams them from a table in the shared folder. And shards are
+searched in growing *waves*. A query's worst neighbour from the earlier waves is its *bar*, which later trees
+prune with and must beat. So a wave returns about as many rows as the one before, though it has many more shards.
 """
 
 import math
@@ -16,18 +20,24 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import ranges, run_bounds
 from marquee.llm.vectors import has_direction, to_matrix, unit_rows
-from marquee.llm.workers import prepare_workers
+from marquee.llm.workers import locate, prepare_workers
+from marquee.plans.ordering import top
+from marquee.plans.workspace import materialize, new_folder
+from marquee.sources.files import qualified
 
 # Allowances for rounding, so that neither pruning nor preselection can lose a tie.
 _COSINE_SLACK = 1e-12
 _CHORD_SLACK = 1e-6
 # Up to this many components make one shard. Beyond, the number and the size of the shards grow alike.
 _SMALLEST_SHARD = 2**16
+_QUERIES_AT_ONCE = 4096
 
 
 def nearest_neighbours(
@@ -38,6 +48,7 @@ def nearest_neighbours(
     key: str = "vec_id",
     vector: str = "embedding",
     shard_values: int = 2**23,
+    wave_growth: int = 16,
 ) -> DataFrame:
     """The ``k`` nearest ``candidates`` of each query: ``query_id``, ``rank``, ``key`` and ``score``.
 
@@ -46,33 +57,40 @@ def nearest_neighbours(
     more, and returns neighbours whose chords are at most that many times as long as the true ones.
 
     Candidates are dealt by hash into shards of up to about ``shard_values`` components, whose number depends
-    on the data alone. Each candidate is shuffled once and each tree built once; all queries then stream past it.
+    on the data alone. Each candidate is shuffled once and each tree built once; all queries then stream past it,
+    from the shared folder, which pyarrow must be able to reach. Each wave multiplies the number of shards
+    searched by ``wave_growth``: a larger one means fewer waves, and more neighbours to merge after each.
 
     Rows with a null key take no part, nor do vectors that are null, empty or zero, or hold null or
     non-finite components. Only vectors of equal length are compared. Rows with the same key count as
     one, with their best score. A query with fewer than ``k`` candidates gets them all, so an empty table
     on either side gives no rows. Other columns are ignored.
     """
-    if k < 1 or relaxation < 1:
-        raise ValueError("k and the relaxation must be at least 1")
-    prepare_workers(queries.sparkSession)
+    if k < 1 or relaxation < 1 or wave_growth < 2:
+        raise ValueError("k and the relaxation must be at least 1, and the growth of waves at least 2")
+    spark = queries.sparkSession
+    prepare_workers(spark)
     asked, offered = (_usable(rows, key, vector) for rows in (queries, candidates))
+    key_type = asked.union(offered).schema["key"].dataType.simpleString()
+    asked, offered = (rows.withColumn("key", F.col("key").cast(key_type)) for rows in (asked, offered))
     n_values = offered.agg(F.sum("length")).first()[0] or 1
     n_shards = math.ceil(max(n_values / shard_values, math.sqrt(n_values / _SMALLEST_SHARD)))
-    own_shard, every_shard = F.pmod(F.hash("key"), F.lit(n_shards)), F.sequence(F.lit(0), F.lit(n_shards - 1))
-    offered = offered.select("*", own_shard.alias("shard"), F.lit(False).alias("asks"))
-    dealt = offered.union(asked.select("*", F.explode(every_shard), F.lit(True)))
-
-    key_type = dealt.schema["key"].dataType.simpleString()
-    found = (
-        dealt.repartitionById(n_shards, "shard")
-        .sortWithinPartitions("shard", "length", "asks")
-        .mapInArrow(partial(_search, k=k, relaxation=relaxation), f"query_id {key_type}, key {key_type}, score double")
-    )
-    best = found.groupBy("query_id", "key").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
-    ranked = best.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("key").alias(key), "score")
+    dealt = offered.withColumn("shard", F.pmod(F.hash("key"), F.lit(n_shards)))
+
+    columns = f"query_id {key_type}, key {key_type}, score double"
+    best, first = spark.createDataFrame([], f"{columns}, position long").limit(0), 0
+    while first < n_shards:
+        end = min(max(first, 1) * wave_growth, n_shards)
+        folder = _write_queries(asked, best.where(F.col("position") == k))
+        found = (
+            dealt.where(F.col("shard").between(first, end - 1))
+            .repartitionById(end - first, F.col("shard") - first)
+            .sortWithinPartitions("length")
+            .mapInArrow(partial(_search, folder=folder, k=k, relaxation=relaxation), columns)
+        )
+        merged = found.union(best.drop("position")).groupBy("query_id", "key").agg(F.max("score").alias("score"))
+        best, first = materialize(top(merged, [F.desc("score"), "key"], ["query_id"], k)), end
+    return best.select("query_id", F.col("position").cast("int").alias("rank"), F.col("key").alias(key), "score")
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -80,21 +98,33 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.size(vector).alias("length"))
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int, relaxation: float) -> Iterator[pa.RecordBatch]:
-    """For each shard and length, gather the candidates, which come first, and answer the queries batch by batch."""
-    runs = (
-        batch[start:end]
-        for batch in batches
-        for start, end in pairwise(run_bounds(*(np.asarray(batch[name]) for name in ("shard", "length", "asks"))))
-    )
-    for _, cell in groupby(runs, lambda run: (run["shard"][0], run["length"][0])):
-        offered, shard = [], None
-        for run in cell:
-            if not run["asks"][0].as_py():
-                offered.append(run)
-            elif offered:
-                shard = shard or _Shard(pa.Table.from_batches(offered), k)
-                yield shard.answer(run, relaxation)
+def _write_queries(asked: DataFrame, worst: DataFrame) -> str:
+    """A new table of the queries, each with the score and key of its ``worst`` neighbour if it has enough."""
+    bars = worst.select(F.col("query_id").alias("key"), F.col("score").alias("bar"), F.col("key").alias("bar_key"))
+    folder = qualified(asked.sparkSession, new_folder(asked.sparkSession))
+    asked.join(bars, "key", "left").hint("rebalance").sortWithinPartitions("length").write.parquet(folder)
+    return folder
+
+
+def _read_queries(folder: str) -> Iterator[pa.RecordBatch]:
+    system, location = locate(folder)
+    for file in system.get_file_info(fs.FileSelector(location)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=system) as queries:
+                yield from queries.iter_batches(_QUERIES_AT_ONCE, use_threads=False)
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(np.asarray(batch["length"]))))
+    return groupby(runs, lambda run: run["length"][0].as_py())
+
+
+def _search(offered: Iterator[pa.RecordBatch], folder: str, k: int, relaxation: float) -> Iterator[pa.RecordBatch]:
+    """Build one shard's tree for each length, and answer the queries in ``folder`` batch by batch."""
+    trees = {length: _Shard(pa.Table.from_batches(runs), k) for length, runs in _by_length(offered)}
+    for length, runs in _by_length(_read_queries(folder)):
+        if length in trees:
+            yield from (trees[length].answer(run, relaxation) for run in runs)
 
 
 class _Shard:
@@ -110,9 +140,13 @@ class _Shard:
         self._keys, self._tree = candidates["key"].combine_chunks().take(eligible), VantageTree(vectors[eligible])
 
     def answer(self, queries: pa.RecordBatch, relaxation: float) -> pa.RecordBatch:
-        query, found, score = self._tree.search(to_matrix(queries["vector"]), self._wanted, relaxation)
+        """The neighbours that beat each query's bar."""
+        bars = queries["bar"].fill_null(-np.inf).to_numpy()
+        query, found, score = self._tree.search(to_matrix(queries["vector"]), self._wanted, relaxation, bars)
         ours, theirs = queries["key"].take(query), self._keys.take(found)
-        return pa.record_batch({"query_id": ours, "key": theirs, "score": score}).filter(pc.not_equal(ours, theirs))
+        better = pc.or_kleene(pa.array(score > bars[query]), pc.less(theirs, queries["bar_key"].take(query)))
+        neighbours = pa.record_batch({"query_id": ours, "key": theirs, "score": score})
+        return neighbours.filter(pc.and_(better, pc.not_equal(ours, theirs)))
 
 
 def _first_copies(vectors: np.ndarray, n: int) -> np.ndarray:
@@ -141,10 +175,17 @@ class VantageTree:
         self.comparisons = 0
         """How many pairs of query and vector the leaves have compared so far."""
 
-    def search(self, queries: np.ndarray, k: int, relaxation: float = 1.0) -> tuple[np.ndarray, ...]:
-        """The ``k`` best of each query, as positions of queries, positions of vectors and cosines."""
+    def search(
+        self, queries: np.ndarray, k: int, relaxation: float = 1.0, bars: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """The ``k`` best of each query, as positions of queries, positions of vectors and cosines.
+
+        With ``bars``, a cosine for each query, those below it are left out.
+        """
         units = unit_rows(queries)
         scores, found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
+        if bars is not None:
+            scores[:] = np.nextafter(bars, -np.inf)[:, None]
 
         def visit(node: _Node, query: np.ndarray, gap: np.ndarray, at_home: np.ndarray, home_pass: bool) -> None:
             """``gap`` bounds each query's distance from the node; ``at_home``: it took the nearer half so far."""

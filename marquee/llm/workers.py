@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -42,6 +43,13 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which a worker reaches a qualified ``path``, and the place in it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 def text_bytes(rows: DataFrame, column: str) -> Column:
     """A text or binary ``column`` as bytes. Null is empty, and what is not UTF-8 in a text becomes U+FFFD."""
     is_text = isinstance(rows.schema[column].dataType, StringType)

@@ -37,12 +37,23 @@ def test_relaxation_trades_recall_for_comparisons_and_one_is_exact():
     assert 8000 * 100 / 4 > comparisons[0] > comparisons[1] > comparisons[2]
 
 
-def test_many_shards_and_blocks_give_the_exact_neighbours_with_ties_to_the_smaller_id(spark, configure):
+def test_a_bar_spares_comparisons_and_keeps_what_reaches_it():
+    random = np.random.default_rng(3)
+    vectors, asked = random.standard_normal((8000, 6)), random.standard_normal((100, 6))
+    free, barred = VantageTree(vectors, leaf_size=16), VantageTree(vectors, leaf_size=16)
+    _, found, scores = (column.reshape(100, 5) for column in free.search(asked, 5))
+    assert barred.search(asked, 5, bars=scores[:, 1])[1].tolist() == found[:, :2].ravel().tolist()
+    assert barred.comparisons < free.comparisons / 2
+
+
+@pytest.mark.parametrize("wave_growth", [2, 16])
+def test_many_shards_and_blocks_give_the_exact_neighbours_with_ties_to_the_smaller_id(spark, configure, wave_growth):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "400"})
     vectors = np.random.default_rng(1).standard_normal((3000, 5))
     vectors[::3] = vectors[0]
     rows = spark.createDataFrame(enumerate(vectors.tolist()), COLUMNS)
-    found = nearest_neighbours(rows.where("vec_id % 2 = 0"), rows, k=4, shard_values=5000).collect()
+    asked = rows.where("vec_id % 2 = 0")
+    found = nearest_neighbours(asked, rows, k=4, shard_values=5000, wave_growth=wave_growth).collect()
     assert {row[:3]: row.score for row in found} == pytest.approx(brute_force(vectors, range(0, 3000, 2), 4), abs=1e-12)
 
 
@@ -71,6 +82,7 @@ def test_odd_rows(spark):
     expected = [(1, 1, 2, 0), (1, 2, 3, 0), (2, 1, 1, 0), (2, 2, 3, -1), (3, 1, 1, 0), (3, 2, 2, -1)]
     assert counted(nearest_neighbours(rows, rows, k=5)) == Counter(expected)
     assert counted(nearest_neighbours(rows, rows, k=2)) == Counter(expected)
+    assert counted(nearest_neighbours(rows, rows, k=2, shard_values=1, wave_growth=3)) == Counter(expected)
 
 
 def test_no_queries_or_no_candidates(spark):

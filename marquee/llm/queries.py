@@ -6,6 +6,7 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``bench
 
 import hashlib
 import logging
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,6 +192,11 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *placement, "token_ids")
 
 
+def sql_for(name: str) -> str:
+    """DuckDB SQL that states the result of ``benchmark_contamination`` or ``embedding_codes`` a second time."""
+    return resources.files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 

@@ -2,6 +2,10 @@
 
 It is a :mod:`~marquee.operators.trigrams` index in three bucketed sections. A search opens the buckets of
 its grams in ``postings``, then those of its candidates in ``blocks``, and those of its hits in ``entries``.
+
+After a load, these sections stay as they are, and one *supplement* holds all that has changed since they were
+written: the same sections for the new entries, in blocks with negative numbers, and the entries ``removed``.
+So a search reads two sets of sections at most, after any number of loads.
 """
 
 from functools import partial
@@ -13,13 +17,16 @@ from pyspark.sql import functions as F
 from marquee.functions.matching import with_patterns
 from marquee.jobs.publish import Section
 from marquee.operators import trigrams
-from marquee.operators.search import ROUTES, is_runnable, search_entries
+from marquee.operators.search import ENTRY, ROUTES, entries_among, is_runnable, search_entries
 from marquee.operators.trigrams import BLOCK, SEARCH
-from marquee.plans.keyed import lookup
+from marquee.plans.keyed import lookup, stack
 from marquee.plans.ordering import add_position
 from marquee.plans.workspace import materialize, materialize_counting, run_together
 from marquee.sources.editions import new_edition, newest_edition
+from marquee.sources.pointers import newest_version
 
+_SECTIONS = ("postings", "blocks", "entries")
+_BLOCK_SIZE = 200
 _MIN_BUCKETS = 32
 _ENTRIES_PER_BUCKET = 200_000
 
@@ -40,27 +47,43 @@ class SearchIndex:
         edition = newest_edition(spark, folder)
         if edition is None:
             raise FileNotFoundError(f"no search index has been published to {folder}")
-        self.spark = spark
-        self.postings, self.blocks, self.entries = (
-            Section.open(spark, f"{edition}/{name}") for name in ("postings", "blocks", "entries")
-        )
+        self.spark, self.folder, self.edition = spark, folder, edition
+        self.postings, self.blocks, self.entries = (Section.open(spark, f"{edition}/{name}") for name in _SECTIONS)
+        self._supplements = f"{edition}/supplements"
+        self.n_updates = newest_version(spark, self._supplements)
+        newest = newest_edition(spark, self._supplements)
+        names = (*_SECTIONS, "removed") if newest else ()
+        self._supplement = {name: Section.open(spark, f"{newest}/{name}") for name in names}
 
     @classmethod
-    def publish(cls, docs: DataFrame, folder: str, block_size: int = 200) -> "SearchIndex":
+    def publish(cls, docs: DataFrame, folder: str, block_size: int = _BLOCK_SIZE) -> "SearchIndex":
         """Index the titles and people of ``docs``. Searches go on using the last index until all is written."""
         spark = docs.sparkSession
         entries, n_entries = materialize_counting(search_entries(docs))
         entries = entries.select("*", trigrams.block_of("label", n_entries, block_size))
-        blocks = materialize(trigrams.in_blocks(entries.select(*BLOCK, F.col("label").alias("text")).distinct()))
-        write = partial(Section.write, buckets=max(_MIN_BUCKETS, n_entries // _ENTRIES_PER_BUCKET))
         with new_edition(spark, folder) as edition:
+            _write_sections(entries, edition, max(_MIN_BUCKETS, n_entries // _ENTRIES_PER_BUCKET))
+        return cls(spark, folder)
+
+    def updated(self, docs: DataFrame, suspects: DataFrame, block_size: int = _BLOCK_SIZE) -> "SearchIndex":
+        """The index of ``docs``, where only the entries in ``suspects`` can have come or gone since the last update.
+
+        An entry goes only when no document holds it any more. Each update writes a new supplement, until the
+        supplements may have cost as much as a whole index; then that is published instead.
+        """
+        changes, n_changes = materialize_counting(self._changes(docs, suspects))
+        if n_changes * (self.n_updates + 1) > self.entries.read().count():
+            return self.publish(docs, self.folder, block_size)
+        was_indexed = F.coalesce(F.col("block") >= 0, F.lit(False))
+        block = -1 - trigrams.block_of("label", n_changes, block_size)
+        buckets = n_changes // _ENTRIES_PER_BUCKET + 1
+        with new_edition(self.spark, self._supplements) as supplement:
             run_together(
-                spark,
-                lambda: write(trigrams.postings(blocks), f"{edition}/postings", "gram"),
-                lambda: write(blocks, f"{edition}/blocks", "block"),
-                lambda: write(entries, f"{edition}/entries", "block"),
+                self.spark,
+                lambda: _write_sections(changes.where(~was_indexed).withColumn("block", block), supplement, buckets),
+                lambda: Section.write(changes.where(was_indexed), f"{supplement}/removed", "block", buckets),
             )
-        return cls(spark, folder)
+        return SearchIndex(self.spark, self.folder)
 
     def search(self, route: str, pattern: str, ignore_case: bool = True) -> Answers:
         """:meth:`answer` for one search."""
@@ -73,14 +96,41 @@ class SearchIndex:
         """All hits of distinct ``searches``. The empty pattern finds every title, but nobody."""
         searches = materialize(with_patterns(searches.select(*SEARCH), ignore_case))
         possible = materialize(self.candidates(searches))
-        found = materialize(trigrams.matches(possible, self.blocks.read(near=possible)))
+        found = materialize(trigrams.matches(possible, self._read("blocks", near=possible)))
         endless = found.where(F.col("text").isNull()).select(*SEARCH).distinct()
         labels = lookup(found, endless, SEARCH, "left_anti").withColumnRenamed("text", "label")
-        hits = materialize(lookup(self.entries.read(near=found), labels, [*BLOCK, "label"]))
+        entries = self._read("entries", near=found)
+        if self._supplement:
+            entries = lookup(entries, self._supplement["removed"].read(near=found), ENTRY, "left_anti")
+        hits = materialize(lookup(entries, labels, [*BLOCK, "label"]))
         placed = add_position(hits, ["label", "page_key"], SEARCH).select(*SEARCH, "position", "page_key", "label")
         return Answers(placed, searches.where(~F.col("valid")).select(*SEARCH).union(endless))
 
     def candidates(self, searches: DataFrame) -> DataFrame:
         """The labels that translated ``searches`` have to be tried on, as ``slots`` of blocks."""
         wanted, _ = materialize_counting(trigrams.wanted_grams(searches.where(is_runnable())))
-        return trigrams.candidates(wanted, self.postings.read(near=wanted))
+        return trigrams.candidates(wanted, self._read("postings", near=wanted))
+
+    def _read(self, name: str, near: DataFrame) -> DataFrame:
+        return stack(section.read(near) for section in (getattr(self, name), self._supplement.get(name)) if section)
+
+    def _changes(self, docs: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The entries that either ``docs`` or the main sections lack. Those of the latter keep their ``block``."""
+        suspects, _ = materialize_counting(suspects.select(*ENTRY).distinct())
+        held = materialize(entries_among(docs, suspects))
+        indexed = materialize(lookup(self.entries.read(), suspects, ENTRY, "left_semi"))
+        differences = [(held, indexed), (indexed, held)]
+        if self._supplement:
+            differences += [(self._supplement[name].read(), suspects) for name in ("entries", "removed")]
+        return stack(lookup(these, those, ENTRY, "left_anti") for these, those in differences)
+
+
+def _write_sections(entries: DataFrame, folder: str, buckets: int) -> None:
+    blocks = materialize(trigrams.in_blocks(entries.select(*BLOCK, F.col("label").alias("text")).distinct()))
+    write = partial(Section.write, buckets=buckets)
+    run_together(
+        entries.sparkSession,
+        lambda: write(trigrams.postings(blocks), f"{folder}/postings", "gram"),
+        lambda: write(blocks, f"{folder}/blocks", "block"),
+        lambda: write(entries, f"{folder}/entries", "block"),
+    )

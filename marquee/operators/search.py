@@ -16,6 +16,7 @@ from marquee.plans.ordering import add_shared_position
 from marquee.plans.workspace import materialize, materialize_counting
 
 TITLE_ROUTE, CAST_ROUTE, DIRECTOR_ROUTE = ROUTES = ("title_search", "cast_search", "director_search")
+ENTRY = ["route", "page_key", "label"]
 
 
 def search_titles(docs: DataFrame, pattern: str) -> DataFrame:
@@ -86,20 +87,27 @@ def is_runnable() -> Column:
 
 def search_entries(docs: DataFrame) -> DataFrame:
     """What each ``route`` can find: the distinct ``page_key`` and ``label`` of films, actors and directors."""
+    return _listed(_entry_lists(docs).distinct()).distinct()
+
+
+def entries_among(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """Those of the ``asked`` :func:`search_entries` that ``docs`` hold. While they are few, no document is shuffled."""
+    return lookup(_listed(_entry_lists(docs)), asked, ENTRY, "left_semi").distinct()
+
+
+def _entry_lists(docs: DataFrame) -> DataFrame:
     lists = (
         F.array(F.struct("release_id", "title")),
         cast_entries("full_cast", "actor_id", "name"),
         F.array(F.struct("director.director_id", "director.name")),
     )
-    return (
-        docs.select(*(entries.cast("array<struct<page_key:string,label:string>>") for entries in lists))
-        .toDF(*ROUTES)
-        .distinct()
-        .unpivot([], ROUTES, "route", "entries")
-        .select("route", F.inline("entries"))
-        .where(F.col("label").isNotNull())
-        .distinct()
-    )
+    alike = (entries.cast("array<struct<page_key:string,label:string>>") for entries in lists)
+    return docs.select(*alike).toDF(*ROUTES)
+
+
+def _listed(lists: DataFrame) -> DataFrame:
+    entries = lists.unpivot([], ROUTES, "route", "entries").select("route", F.inline("entries"))
+    return entries.where(F.col("label").isNotNull())
 
 
 def _matching_people(entries: DataFrame, hit: list[str], pattern: str) -> DataFrame:

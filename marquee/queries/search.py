@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.jobs.enrich import apply_release_items
+from marquee.jobs.load import append_chart_items
 from marquee.jobs.quarantine import quarantine
+from marquee.jobs.reindex import reindexing
 from marquee.jobs.search_index import SearchIndex
+from marquee.jobs.store import Store
 from marquee.operators import search
 from marquee.operators.trigrams import SEARCH
 from marquee.plans.workspace import new_folder
-from marquee.queries._inputs import read_docs
+from marquee.queries._inputs import open_store, read_docs
 from marquee.sources.editions import newest_edition
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, read_tables, stream_table
+from marquee.streaming.enrichment import start_reindexing
+from marquee.streaming.running import drain
 
 # Sought on every route besides the logged searches: accented capitals in three scripts, and the rarer parts of Perl.
 _STANDING_SEARCHES = ("É|ЖОР|ζολ", r"va\Kl", r"(?|(a)|(o))l\1", "^(m)?(?(1)a|v)", r"\((?:[^()]|(?R))*\)")
@@ -48,3 +54,32 @@ def search_published_index(spark: SparkSession, data_dir: str, output: str = "",
     hits, malformed = SearchIndex(spark, folder).answer(logged.union(standing).distinct(), ignore_case)
     quarantine(malformed, folder, "searches", SEARCH)
     return hits
+
+
+def reindex_after_load(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Load the delivered items, index only the titles and names that they change, and answer the logged searches."""
+    store, folder = _indexed_store(spark, data_dir, output)
+    chart_items, release_items = read_tables(spark, data_dir, "chart_items", "release_items")
+    with reindexing(store, folder, chart_items, release_items):
+        append_chart_items(store, chart_items)
+        apply_release_items(store, release_items)
+    return _logged_hits(spark, data_dir, folder)
+
+
+def stream_search_index(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Keep the store and its search index current from arriving release items, and answer the logged searches."""
+    store, folder = _indexed_store(spark, data_dir, output)
+    drain(start_reindexing(stream_table(spark, data_dir, "release_items"), store, folder))
+    return _logged_hits(spark, data_dir, folder)
+
+
+def _indexed_store(spark: SparkSession, data_dir: str, output: str) -> tuple[Store, str]:
+    output = output or new_folder(spark)
+    store, folder = open_store(spark, data_dir, f"{output}/store"), f"{output}/index"
+    if newest_edition(spark, folder) is None:
+        SearchIndex.publish(store.read(), folder)
+    return store, folder
+
+
+def _logged_hits(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return SearchIndex(spark, folder).answer(search.logged_searches(read_table(spark, data_dir, "page_requests"))).hits

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.jobs.enrich import apply_release_items
+from marquee.jobs.reindex import reindexing
 from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
+from marquee.plans.workspace import cached
 from marquee.streaming.running import start_applying
 
 
@@ -16,6 +18,16 @@ def start_enriching(items: DataFrame, store: Store, interval: str | None = None)
     return start_applying(items, partial(apply_release_items, store), store.folder, "enrich", interval)
 
 
+def start_reindexing(items: DataFrame, store: Store, index_folder: str, interval: str | None = None) -> StreamingQuery:
+    """Like :func:`start_enriching`, and keep the store's published search index current too."""
+
+    def apply(batch: DataFrame) -> None:
+        with cached(batch), reindexing(store, index_folder, batch):
+            apply_release_items(store, batch)
+
+    return start_applying(items, apply, store.folder, "reindex", interval)
+
+
 def start_upserting_releases(
     items: DataFrame, store: SplitStore, interval: str | None = None
 ) -> StreamingQuery:

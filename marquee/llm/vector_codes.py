@@ -5,17 +5,19 @@ same on every machine and for every partitioning. Training covers all vectors an
 round, a task sends only its sum and count for every entry. :mod:`~marquee.llm.hadamard` finds the entries.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import from_matrix, from_ragged, ranges, to_ragged
 from marquee.llm.hadamard import nearest_entries
 from marquee.llm.workers import prepare_workers, with_fields
+from marquee.sources.files import create_text, read_text
 
 # Holds any sum of 64-bit numbers that a table could lead to.
 _EXACT_SUM = pa.decimal128(38, 0)
@@ -31,6 +33,17 @@ class Codebooks:
     scale: int
     """A component ``x`` is taken as ``floor(scale * x)``."""
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, with which later jobs can decode stored codes and encode more vectors alike."""
+        state = {"scale": self.scale, "shape": self.entries.shape, "entries": self.entries.ravel().tolist()}
+        create_text(spark, path, json.dumps(state))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The codebooks that :meth:`save` wrote to ``path``."""
+        state = json.loads(read_text(spark, path))
+        return cls(np.array(state["entries"], np.int64).reshape(state["shape"]), state["scale"])
+
     def encode(self, rows: DataFrame, vector: str = "embedding") -> DataFrame:
         """The ``rows`` that :func:`train` would use, with their ``code`` and its ``error``.
 

@@ -97,3 +97,12 @@ def test_decoding_gives_back_the_entries_at_the_stated_error(spark):
     for row in codebooks.decode(coded).collect():
         assert sum((math.floor(256 * x) - 256 * y) ** 2 for x, y in zip(row.decoded, row.v)) == row.error
     assert codebooks.decode(spark.createDataFrame([(None,)], "code binary")).first().decoded is None
+
+
+def test_saved_codebooks_give_the_same_codes_and_vectors(spark, tmp_path):
+    vectors = np.random.default_rng(5).standard_normal((30, 6)).tolist()
+    rows = spark.createDataFrame(enumerate(vectors), "vec_id long, embedding array<double>")
+    trained = vector_codes.train(rows, n_parts=2, n_entries=4, scale=100)
+    trained.save(spark, f"{tmp_path}/codebooks.json")
+    loaded = vector_codes.Codebooks.load(spark, f"{tmp_path}/codebooks.json")
+    assert loaded.decode(loaded.encode(rows)).collect() == trained.decode(trained.encode(rows)).collect()

@@ -7,12 +7,12 @@ sought once, and the texts of the corpus are not read again.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.positional_index import PositionalIndex, words
+from marquee.llm.positional_index import PositionalIndex, gaps_and_words, words
 from marquee.plans.keyed import computed_once, lookup
-from marquee.plans.workspace import materialize
+from marquee.plans.workspace import materialize, materialize_counting, new_folder
 
 
 class Contamination(NamedTuple):
@@ -55,6 +55,40 @@ def find_contamination(
     return Contamination(matches, _by_document(index.documents(), found, sources))
 
 
+def remove_passages(
+    docs: DataFrame,
+    items: DataFrame,
+    window_words: int = 10,
+    slop: int = 0,
+    marker: str = "[removed]",
+    text: str = "text",
+) -> DataFrame:
+    """``docs`` with ``marker`` in the place of each unbroken run of words that :func:`find_contamination` hits.
+
+    Both tables have a column ``text``. All else stays as written, so a long document is not lost for one quotation.
+    Null, empty and clean texts, repeated rows and other columns of any name pass through, and an empty table
+    stays empty. Texts are told apart by a digest, so no key is needed.
+    """
+    digest = F.unhex(F.sha2(text, 256)).alias("key")
+    index = PositionalIndex.build(docs.select(digest, F.col(text).alias("text")), new_folder(docs.sparkSession), "key")
+    unnamed = items.select(F.lit(0).alias("item_id"), F.col(text).alias("text")).distinct()
+    matches = find_contamination(index, unnamed, window_words, slop).matches
+    hit_words = matches.select("key", F.explode("positions").alias("position"))
+    hits = hit_words.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("hit"))
+    following = F.transform("hit", lambda position: position + 1)
+    bounds = F.array_except("hit", following).alias("starts"), F.array_except(following, "hit").alias("ends")
+    runs, _ = materialize_counting(hits.select("key", *bounds))
+
+    def between(end: Column, start: Column) -> Column:
+        last = F.coalesce(2 * start + 1, F.size("pieces"))
+        return F.array_join(F.slice("pieces", 2 * end + 1, last - 2 * end), "")
+
+    rows, written = lookup(docs.select(digest, F.struct("*").alias("row")), runs, ["key"], "left"), F.col("row")[text]
+    rows = computed_once(rows, "pieces", gaps_and_words(F.when(F.col("starts").isNotNull(), written)))
+    cleaned = F.coalesce(F.array_join(F.zip_with(F.array_prepend("ends", 0), "starts", between), marker), written)
+    return rows.select(*((cleaned if name == text else F.col("row")[name]).alias(name) for name in docs.columns))
+
+
 def _windows(items: DataFrame, window_words: int) -> DataFrame:
     worded = computed_once(items, "words", words("text")).where(F.size("words") > 0)
     offsets = F.sequence(F.lit(0), F.greatest(F.size("words") - window_words, F.lit(0)))

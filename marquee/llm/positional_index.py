@@ -28,6 +28,13 @@ def words(text: str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
+def gaps_and_words(text: Column) -> Column:
+    """A text as written, cut at both ends of its :func:`words`: word ``n`` is piece ``2n + 1``, both from 0."""
+    word = f"(?i){_WORD}"
+    pairs = F.zip_with(F.split(text, word), F.regexp_extract_all(text, F.lit(word), 0), lambda a, b: F.array(a, b))
+    return F.array_compact(F.flatten(pairs))
+
+
 class PositionalIndex:
     """The postings under a folder. Searching needs nothing else, so one index serves any number of searches."""
 

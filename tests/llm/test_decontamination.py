@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from marquee.llm import queries
-from marquee.llm.decontamination import find_contamination
+from marquee.llm.decontamination import find_contamination, remove_passages
 from marquee.llm.positional_index import PositionalIndex
 from marquee.plans.keyed import MAX_BROADCAST_ROWS
 from tests.llm.corpus import ODD_ROWS, counted, documents, with_clashing_columns
@@ -129,3 +129,24 @@ def test_a_segment_holds_each_terms_postings_side_by_side(spark, tmp_path):
     postings = pq.read_table(f"{tmp_path}/index").to_pylist()
     lists = [(term, sorted(it["position"] for it in run)) for term, run in groupby(postings, lambda it: it["term"])]
     assert sorted(lists) == [("", [2, 6]), ("be", [1, 5]), ("not", [0, 3]), ("or", [2]), ("to", [0, 1, 4])]
+
+
+def brute_cleaned(text: str | None, windows: dict) -> str | None:
+    hit = {position for _, _, positions in brute_matches(text, windows, slop=0) for position in positions}
+    spans = [word.span() for word in re.finditer("[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
+    starts = [spans[position][0] for position in sorted(hit) if position - 1 not in hit]
+    ends = [spans[position][1] for position in sorted(hit) if position + 1 not in hit]
+    return text and "[removed]".join(text[end:start] for end, start in zip([0, *ends], [*starts, None]))
+
+
+def test_passages_are_cut_out_and_all_else_stays_as_written(spark):
+    items = [(1, "one two three four"), (2, "Été 🎬"), (3, None)]
+    quoting = ["One, two; THREE", "(So: one two three four!) Été 🎬 or two three four.", "one two, Été " * 20_000 + "🎬"]
+    rows = [*ODD_ROWS, *((7, text) for text in quoting * 2), (None, quoting[1]), (7, "one two five")]
+    docs = with_clashing_columns(documents(spark, rows))
+    cleaned = remove_passages(docs, benchmark(spark, items), window_words=3)
+    windows = windows_by_first_word(items, 3)
+    assert brute_cleaned(quoting[1], windows) == "(So: [removed] or [removed]."
+    assert counted(cleaned, "doc_id", "text") == Counter((key, brute_cleaned(text, windows)) for key, text in rows)
+    assert cleaned.columns == docs.columns and counted(cleaned.drop("text")) == counted(docs.drop("text"))
+    assert remove_passages(docs.limit(0), benchmark(spark, items)).isEmpty()

@@ -73,6 +73,17 @@ class Store:
         """The documents of one release. Row groups without it are skipped by their Bloom filters."""
         return self._described(F.col("release_id") == release_id)
 
+    def releases(self, wanted: DataFrame, max_pushed: int = 1000) -> DataFrame:
+        """The documents of every ``release_id`` in ``wanted``.
+
+        Up to ``max_pushed`` ids are handed to the scan, where they skip row groups as in :meth:`release`.
+        More would leave few to skip, and are joined with all documents instead.
+        """
+        ids = wanted.select("release_id").dropna().distinct()
+        if len(listed := ids.take(max_pushed + 1)) > max_pushed:
+            return lookup(self.read(), ids, ["release_id"], "left_semi")
+        return self._described(F.col("release_id").isin([release_id for (release_id,) in listed]))
+
     def charted(self) -> DataFrame:
         """Like :meth:`read`, and a join cheaper, for those who need neither the title nor film details."""
         docs = self.documents.read()

@@ -89,3 +89,16 @@ def test_bloom_filters_spare_a_lookup_the_weekly_loads_without_its_release(spark
     assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 10 * 25_000
     configure({"parquet.filter.bloom.enabled": "false"})
     assert rows_scanned(store.release("rl02503")) == 5000
+
+
+def test_many_releases_skip_row_groups_too_and_more_still_are_joined(spark, tmp_path, configure):
+    store = Store(spark, str(tmp_path))
+    for week in range(4):
+        store.insert(docs_of(spark, *(doc(f"rl{number:05}", week=week) for number in range(week, 2000, 4))))
+    ids = [f"rl{number:05}" for number in range(3, 2000, 100)]
+    wanted = spark.createDataFrame([(it,) for it in [*ids, *ids, "unknown", None]], "release_id string")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert values(store.releases(wanted), "release_id") == ids
+    assert rows_scanned(store.releases(wanted)) == 500
+    assert values(store.releases(wanted, max_pushed=5), "release_id") == ids
+    assert store.releases(wanted.limit(0)).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from marquee.jobs.search_index import SearchIndex
 from marquee.jobs.store import Store
 from marquee.operators.search import ENTRY, search_entries
-from marquee.plans.keyed import lookup, stack
+from marquee.plans.keyed import stack
 from marquee.sources.versioned import VersionedTable
 
 
@@ -20,12 +20,8 @@ def reindexing(store: Store, folder: str, *deliveries: DataFrame) -> Iterator[No
     entries concerned are noted first. A stopped job finds them when it is run again with the same deliveries.
     """
     index = SearchIndex(store.spark, folder)
-    delivered = stack(items.select("release_id") for items in deliveries).distinct()
-
-    def concerned_entries() -> DataFrame:
-        return search_entries(lookup(store.read(), delivered, ["release_id"], "left_semi"))
-
+    delivered = stack(items.select("release_id") for items in deliveries)
     noted = VersionedTable(store.spark, f"{index.edition}/suspects/{index.n_updates}")
-    noted.append_missing(concerned_entries(), ENTRY)
+    noted.append(search_entries(store.releases(delivered)))
     yield
-    index.updated(store.read(), noted.stacked_on(concerned_entries()))
+    index.updated(store.read(), noted.read(), search_entries(store.releases(delivered)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.matching import with_patterns
 from marquee.jobs.publish import Section
-from marquee.operators import trigrams
+from marquee.operators import spelling, trigrams
 from marquee.operators.search import ENTRY, ROUTES, entries_among, is_runnable, search_entries
 from marquee.operators.trigrams import BLOCK, SEARCH
 from marquee.plans.keyed import lookup, stack
@@ -65,13 +65,15 @@ class SearchIndex:
             _write_sections(entries, edition, max(_MIN_BUCKETS, n_entries // _ENTRIES_PER_BUCKET))
         return cls(spark, folder)
 
-    def updated(self, docs: DataFrame, suspects: DataFrame, block_size: int = _BLOCK_SIZE) -> "SearchIndex":
-        """The index of ``docs``, where only the entries in ``suspects`` can have come or gone since the last update.
+    def updated(
+        self, docs: DataFrame, before: DataFrame, after: DataFrame, block_size: int = _BLOCK_SIZE
+    ) -> "SearchIndex":
+        """The index of ``docs``, given the entries that the changed ones held ``before`` and hold ``after``.
 
-        An entry goes only when no document holds it any more. Each update writes a new supplement, until the
-        supplements may have cost as much as a whole index; then that is published instead.
+        An entry goes only when no document holds it any more, so ``docs`` are scanned if one was lost. Each update
+        writes a new supplement, until these may have cost as much as a whole index; then that is published instead.
         """
-        changes, n_changes = materialize_counting(self._changes(docs, suspects))
+        changes, n_changes = materialize_counting(self._changes(docs, before, after))
         if n_changes * (self.n_updates + 1) > self.entries.read().count():
             return self.publish(docs, self.folder, block_size)
         was_indexed = F.coalesce(F.col("block") >= 0, F.lit(False))
@@ -94,6 +96,26 @@ class SearchIndex:
 
     def answer(self, searches: DataFrame, ignore_case: bool = True) -> Answers:
         """All hits of distinct ``searches``. The empty pattern finds every title, but nobody."""
+        hits, malformed = self._find(searches, ignore_case)
+        placed = add_position(hits, ["label", "page_key"], SEARCH).select(*SEARCH, "position", "page_key", "label")
+        return Answers(placed, malformed)
+
+    def suggest(self, searches: DataFrame, size: int = 5, ignore_case: bool = True) -> DataFrame:
+        """For distinct ``searches`` for plain text that find nothing, the closest entries that are one slip away."""
+        plain = materialize(searches.select(*SEARCH).where(spelling.is_plain("argument")))
+        answered, _ = self._find(plain, ignore_case)
+        missed = plain.subtract(answered.select(*SEARCH).distinct()).withColumnRenamed("argument", "typed")
+        retried = materialize(missed.withColumn("argument", spelling.with_one_slip("typed")))
+        near_hits, _ = self._find(retried, ignore_case)
+        return spelling.closest(lookup(near_hits, retried, SEARCH).withColumn("argument", F.col("typed")), size)
+
+    def candidates(self, searches: DataFrame) -> DataFrame:
+        """The labels that translated ``searches`` have to be tried on, as ``slots`` of blocks."""
+        wanted, _ = materialize_counting(trigrams.wanted_grams(searches.where(is_runnable())))
+        return trigrams.candidates(wanted, self._read("postings", near=wanted))
+
+    def _find(self, searches: DataFrame, ignore_case: bool) -> tuple[DataFrame, DataFrame]:
+        """The hits in no order, and the malformed searches."""
         searches = materialize(with_patterns(searches.select(*SEARCH), ignore_case))
         possible = materialize(self.candidates(searches))
         found = materialize(trigrams.matches(possible, self._read("blocks", near=possible)))
@@ -103,21 +125,17 @@ class SearchIndex:
         if self._supplement:
             entries = lookup(entries, self._supplement["removed"].read(near=found), ENTRY, "left_anti")
         hits = materialize(lookup(entries, labels, [*BLOCK, "label"]))
-        placed = add_position(hits, ["label", "page_key"], SEARCH).select(*SEARCH, "position", "page_key", "label")
-        return Answers(placed, searches.where(~F.col("valid")).select(*SEARCH).union(endless))
-
-    def candidates(self, searches: DataFrame) -> DataFrame:
-        """The labels that translated ``searches`` have to be tried on, as ``slots`` of blocks."""
-        wanted, _ = materialize_counting(trigrams.wanted_grams(searches.where(is_runnable())))
-        return trigrams.candidates(wanted, self._read("postings", near=wanted))
+        return hits, searches.where(~F.col("valid")).select(*SEARCH).union(endless)
 
     def _read(self, name: str, near: DataFrame) -> DataFrame:
         return stack(section.read(near) for section in (getattr(self, name), self._supplement.get(name)) if section)
 
-    def _changes(self, docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    def _changes(self, docs: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
         """The entries that either ``docs`` or the main sections lack. Those of the latter keep their ``block``."""
-        suspects, _ = materialize_counting(suspects.select(*ENTRY).distinct())
-        held = materialize(entries_among(docs, suspects))
+        after, _ = materialize_counting(after.select(*ENTRY).distinct())
+        lost, n_lost = materialize_counting(before.select(*ENTRY).subtract(after))
+        held = after.union(materialize(entries_among(docs, lost))) if n_lost else after
+        suspects = after.union(lost)
         indexed = materialize(lookup(self.entries.read(), suspects, ENTRY, "left_semi"))
         differences = [(held, indexed), (indexed, held)]
         if self._supplement:

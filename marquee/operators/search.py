@@ -91,7 +91,7 @@ def search_entries(docs: DataFrame) -> DataFrame:
 
 
 def entries_among(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """Those of the ``asked`` :func:`search_entries` that ``docs`` hold. While they are few, no document is shuffled."""
+    """Those of the ``asked`` :func:`search_entries` that ``docs`` hold. While few are asked, this is one scan."""
     return lookup(_listed(_entry_lists(docs)), asked, ENTRY, "left_semi").distinct()
 
 

@@ -56,6 +56,15 @@ def search_published_index(spark: SparkSession, data_dir: str, output: str = "",
     return hits
 
 
+def suggest_spellings(spark: SparkSession, data_dir: str, output: str = "", size: int = 5) -> DataFrame:
+    """Offer titles and names that are one slip away from each logged search for plain text that finds nothing."""
+    folder = output or new_folder(spark)
+    if newest_edition(spark, folder) is None:
+        SearchIndex.publish(read_docs(spark, data_dir), folder)
+    logged = search.logged_searches(read_table(spark, data_dir, "page_requests"))
+    return SearchIndex(spark, folder).suggest(logged, size)
+
+
 def reindex_after_load(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Load the delivered items, index only the titles and names that they change, and answer the logged searches."""
     store, folder = _indexed_store(spark, data_dir, output)

@@ -1,12 +1,8 @@
 -- The hits of the logged searches in week_docs, ignoring case.
 WITH searches AS (
     SELECT DISTINCT route, argument, TRY(regexp_matches('', argument)) IS NOT NULL AS valid
-    FROM page_requests WHERE argument <> '' OR route = 'title_search'),
-entries AS (
-    SELECT 'title_search' AS route, release_id AS page_key, title AS label FROM week_docs
-    UNION SELECT 'cast_search', unnest(full_cast).actor_id, unnest(full_cast).name FROM week_docs
-    UNION SELECT 'director_search', director.director_id, director.name FROM week_docs)
-SELECT route, argument, row_number() OVER (PARTITION BY route, argument ORDER BY label, page_key NULLS FIRST) AS position,
-       page_key, label
-FROM searches JOIN entries USING (route)
+    FROM page_requests WHERE argument <> '' OR route = 'title_search')
+SELECT route, argument,
+       row_number() OVER (PARTITION BY route, argument ORDER BY label, page_key NULLS FIRST) AS position, page_key, label
+FROM searches JOIN {{shared/search_entries}} USING (route)
 WHERE regexp_matches(label, if(valid, argument, NULL), 'i')

@@ -143,7 +143,7 @@ def _report(draw: random.Random) -> dict:
 
 
 def _requests() -> list[dict]:
-    patterns = [None, "", "Val", "Val", "^V.l$", "é", "our|Mo[lr]", "nothing", "(", "[a", "*al"]
+    patterns = [None, "", "Val", "Val", "^V.l$", "é", "our|Mo[lr]", "nothing", "Vall", "(", "[a", "*al"]
     years = [None, "", "abc", "-4", "2006", " 2008 ", "+2009", "2010", "2022", "2031", "9" * 12]
     arguments = {
         "title_search": patterns,

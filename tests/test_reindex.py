@@ -49,7 +49,8 @@ def test_earlier_changes_are_kept_until_a_whole_index_is_cheaper(spark, tmp_path
     index, n_updates = SearchIndex.publish(docs_of(spark, *films), str(tmp_path)), []
     for number in range(3):
         before, films[number] = films[number], doc(f"rl{number}", title="Renamed")
-        index = index.updated(docs_of(spark, *films), search_entries(docs_of(spark, before, films[number])))
+        entries = (search_entries(docs_of(spark, film)) for film in (before, films[number]))
+        index = index.updated(docs_of(spark, *films), *entries)
         n_updates.append(index.n_updates)
         assert everything_found(index) == [("title_search", film["release_id"], film["title"]) for film in films]
     assert n_updates == [1, 2, 0]

@@ -24,6 +24,9 @@ class Contamination(NamedTuple):
     documents: DataFrame
     """Every indexed row: ``key``, ``n_words``, the ``n_hit`` words that belong to an occurrence, the sorted
     ``item_ids`` with an occurring window, and whether it is ``contaminated``."""
+    items: DataFrame
+    """Every ``item_id``: its ``n_windows`` distinct windows, the ``n_found`` of them that occur, and the
+    ``n_documents`` that hold any. Once a model has been trained, this tells which items can still test it."""
 
 
 def find_contamination(
@@ -44,7 +47,8 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    windows = _windows(items.select(F.col(key).alias("item_id"), F.col(text).alias("text")), window_words)
+    items = items.select(F.col(key).alias("item_id"), F.col(text).alias("text"))
+    windows = _windows(items, window_words)
     phrases = materialize(windows.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()))
     sources = lookup(windows, phrases, ["words"]).drop("words")
     found = materialize(index.search(phrases, slop))
@@ -52,7 +56,7 @@ def find_contamination(
     n_inserted = F.array_max("positions") - F.array_min("positions") + 1 - F.size("positions")
     matches = lookup(found, sources, ["phrase"]).join(index.documents(), "document")
     matches = matches.select("key", "item_id", "item_offset", "positions", n_inserted.alias("n_inserted"))
-    return Contamination(matches, _by_document(index.documents(), found, sources))
+    return Contamination(matches, _by_document(index.documents(), found, sources), _by_item(items, found, sources))
 
 
 def remove_passages(
@@ -96,11 +100,23 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
     return worded.select("item_id", F.posexplode(windows).alias("item_offset", "words"))
 
 
+def _quoted(found: DataFrame, sources: DataFrame) -> DataFrame:
+    return lookup(found.select("document", "phrase").distinct(), sources.drop("item_offset").distinct(), ["phrase"])
+
+
+def _by_item(items: DataFrame, found: DataFrame, sources: DataFrame) -> DataFrame:
+    occurring = found.select("phrase", F.lit(True).alias("occurs")).distinct()
+    windows = lookup(sources.drop("item_offset").distinct(), occurring, ["phrase"], "left")
+    by_window = windows.groupBy("item_id").agg(F.count("*").alias("n_windows"), F.count("occurs").alias("n_found"))
+    by_document = _quoted(found, sources).groupBy("item_id").agg(F.count_distinct("document").alias("n_documents"))
+    counts = lookup(by_window, by_document, ["item_id"], "left")
+    return lookup(items.select("item_id").distinct(), counts, ["item_id"], "left").fillna(0, counts.columns[1:])
+
+
 def _by_document(documents: DataFrame, found: DataFrame, sources: DataFrame) -> DataFrame:
     hit_words = found.select("document", F.explode("positions").alias("position"))
     hits = hit_words.groupBy("document").agg(F.count_distinct("position").alias("n_hit"))
-    quoted = lookup(found.select("document", "phrase").distinct(), sources.drop("item_offset").distinct(), ["phrase"])
-    items = quoted.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    items = _quoted(found, sources).groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return documents.join(hits.join(items, "document"), "document", "left").select(
         "key",
         "n_words",

@@ -36,10 +36,14 @@ def gaps_and_words(text: Column) -> Column:
 
 
 class PositionalIndex:
-    """The postings under a folder. Searching needs nothing else, so one index serves any number of searches."""
+    """The postings under a folder, and under those that it was :meth:`extended` with.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._postings = spark.read.parquet(folder)
+    Searching needs nothing else, so one index serves any number of searches.
+    """
+
+    def __init__(self, spark: SparkSession, *folders: str):
+        self.folders = folders
+        self._postings = spark.read.parquet(*folders)
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> "PositionalIndex":
@@ -47,15 +51,18 @@ class PositionalIndex:
 
         Each row is a ``document`` with a number of its own, also where keys are null or repeated.
         """
-        numbered = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        numbered = numbered.withColumn("document", F.monotonically_increasing_id())
-        terms = F.posexplode(F.array_append(words("text"), _END)).alias("position", "term")
-        postings = numbered.select("document", terms, "key")
-        postings = postings.withColumn("key", F.when(F.col("term") == _END, F.col("key")))
-        # Ordering by a number lets Spark use its radix sort.
-        postings.sortWithinPartitions(F.hash("term")).write.option("compression", "zstd").parquet(folder)
+        _write_postings(docs.select(key, text), folder, first_document=0)
         return cls(docs.sparkSession, folder)
 
+    def extended(self, docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> "PositionalIndex":
+        """This index with further ``docs``, whose keys are of the same type, indexed in a new ``folder``.
+
+        Nothing is rewritten, so a new crawl costs only its own words, and a stop leaves this index as it was.
+        """
+        (last,) = self.documents().agg(F.max("document")).first()
+        _write_postings(docs.select(key, text), folder, first_document=(last or 0) + 1)
+        return PositionalIndex(docs.sparkSession, *self.folders, folder)
+
     def documents(self) -> DataFrame:
         """Every ``document`` with its ``key`` and ``n_words``."""
         ends = self._postings.where(F.col("term") == _END)
@@ -89,6 +96,15 @@ class PositionalIndex:
         return _occurrences(starts.join(broadcast_if_few(terms, n_terms), "phrase"), nearby, slop)
 
 
+def _write_postings(keyed_texts: DataFrame, folder: str, first_document: int) -> None:
+    numbered = keyed_texts.toDF("key", "text").withColumn("document", F.monotonically_increasing_id() + first_document)
+    terms = F.posexplode(F.array_append(words("text"), _END)).alias("position", "term")
+    postings = numbered.select("document", terms, "key")
+    postings = postings.withColumn("key", F.when(F.col("term") == _END, F.col("key")))
+    # Ordering by a number lets Spark use its radix sort.
+    postings.sortWithinPartitions(F.hash("term")).write.option("compression", "zstd").parquet(folder)
+
+
 def _common_starts(postings: DataFrame, rarest: DataFrame, n_rarest: int, slop: int) -> DataFrame:
     """The ``start`` in a ``document`` that the lists of all the rarest terms of a ``phrase`` agree on."""
     latest = F.col("position") - F.col("offset")

@@ -107,6 +107,27 @@ def test_phrase_and_proximity_matches_among_very_few_different_words(spark, tmp_
     assert counted(found.documents, "key", "n_hit") == Counter((key, hits[key]) for key, _ in rows)
 
 
+def test_an_extended_index_tells_how_much_of_each_item_has_leaked(spark, tmp_path):
+    chance = random.Random(4)
+    rows = [(key % 25, " ".join(chance.choices("abcdef", k=chance.randrange(30)))) for key in range(30)] + [(None, None)]
+    items = [(key % 12, " ".join(chance.choices("abcdefg", k=2 + key))) for key in range(15)]
+    items += [items[0], (None, "a b"), (20, None), (21, "?!")]
+    index = PositionalIndex.build(documents(spark, []), f"{tmp_path}/0")
+    for number, crawl in enumerate([rows[:15], [], rows[15:]], 1):
+        index = index.extended(with_clashing_columns(documents(spark, crawl)), f"{tmp_path}/{number}")
+    found = find_contamination(PositionalIndex(spark, *index.folders), benchmark(spark, items), window_words=4)
+
+    texts, expected = [f" {text or ''} " for _, text in rows], Counter()
+    windows = [window for listed in windows_by_first_word(items, 4).values() for window in listed]
+    for item_id in dict(items):
+        own = {f" {' '.join(words)} " for owner, _, words in windows if owner == item_id}
+        n_found = sum(any(window in text for text in texts) for window in own)
+        expected[item_id, len(own), n_found, sum(any(window in text for window in own) for text in texts)] += 1
+    assert any(0 < n_found < n_windows for _, n_windows, n_found, _ in expected)
+    assert counted(found.items) == expected
+    assert counted(found.documents, "key", "n_words") == Counter((key, len(words_of(text))) for key, text in rows)
+
+
 def test_odd_documents_and_items(spark, odd_docs, tmp_path):
     ending = " ".join(ODD_ROWS[-1][1].split()[-12:])
     items = [(10, ending), (9, ending), (9, ending), (2, None), (3, "?!"), (4, "SAID twice"), (None, "one")]

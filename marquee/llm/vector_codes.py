@@ -78,7 +78,31 @@ class Codebooks:
 
         return rows.withColumn("decoded", F.when(F.col(code).isNotNull(), decoded(code)))
 
-    def _refined(self, vectors: DataFrame) -> "Codebooks":
+    def refined(self, rows: DataFrame, rounds: int = 1, vector: str = "embedding") -> "Codebooks":
+        """These codebooks after more ``rounds`` of :func:`train` on ``rows``, which may be a later delivery.
+
+        No usable row changes nothing. A stored code must still be decoded by the codebooks that made it.
+        """
+        prepare_workers(rows.sparkSession)
+        codebooks, usable = self, rows.where(_is_usable(vector, self.scale)).select(vector)
+        for _ in range(rounds):
+            codebooks = codebooks._moved(usable)
+        return codebooks
+
+    def usage(self, coded: DataFrame, code: str = "code") -> DataFrame:
+        """The ``n_vectors`` whose code has each ``entry`` of each ``part``, 0 included. Null codes count nowhere.
+
+        Entries that new vectors crowd into, or leave unused, show that the codebooks should be refined.
+        """
+        n_parts, n_entries, _ = self.entries.shape
+        indexes = (F.conv(F.hex(F.substring(code, part + 1, 1)), 16, 10).cast("int") for part in range(n_parts))
+        used = coded.select(F.posexplode(F.array(*indexes)).alias("part", "entry")).groupBy("part", "entry").count()
+        places = coded.sparkSession.range(n_parts * n_entries)
+        every = places.selectExpr(f"int(id DIV {n_entries}) AS part", f"int(id % {n_entries}) AS entry")
+        counts = every.join(used, every.columns, "left")
+        return counts.select("part", "entry", F.zeroifnull("count").alias("n_vectors"))
+
+    def _moved(self, vectors: DataFrame) -> "Codebooks":
         """Move each entry to the floored mean of its parts. One number per component of an entry is collected."""
         sums = vectors.mapInArrow(self._sums, "place long, total decimal(38, 0), n_parts long")
         entries = self.entries.copy()
@@ -130,15 +154,11 @@ def train(
     """
     if not 1 <= n_entries <= 256 or n_parts < 1:
         raise ValueError("a code needs at least one part, and from 1 to 256 entries for each")
-    prepare_workers(rows.sparkSession)
     usable = rows.where(_is_usable(vector, scale)).select(F.col(key).alias("key"), F.col(vector).alias("vector"))
     longest = usable.agg(F.max(F.size("vector"))).first()[0] or 1
     seeds = [row.vector for row in usable.orderBy(F.asc_nulls_last("key"), "vector").take(n_entries)]
     parts = _cut(pa.array(seeds, pa.list_(pa.float64())), n_parts, -(-longest // n_parts), scale)
-    codebooks = Codebooks(parts.swapaxes(0, 1).copy(), scale)
-    for _ in range(rounds):
-        codebooks = codebooks._refined(usable.select("vector"))
-    return codebooks
+    return Codebooks(parts.swapaxes(0, 1).copy(), scale).refined(rows, rounds, vector)
 
 
 def _is_usable(vector: str, scale: int) -> Column:

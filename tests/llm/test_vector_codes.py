@@ -106,3 +106,19 @@ def test_saved_codebooks_give_the_same_codes_and_vectors(spark, tmp_path):
     trained.save(spark, f"{tmp_path}/codebooks.json")
     loaded = vector_codes.Codebooks.load(spark, f"{tmp_path}/codebooks.json")
     assert loaded.decode(loaded.encode(rows)).collect() == trained.decode(trained.encode(rows)).collect()
+
+
+def test_training_can_go_on_later_and_usage_counts_every_entry(spark):
+    vectors = [*np.random.default_rng(2).normal(size=(60, 4)).tolist(), None]
+    # The first two entries start out equal, so the second is not used at first.
+    rows = spark.createDataFrame(enumerate([vectors[0], *vectors]), "vec_id long, embedding array<double>")
+    started = vector_codes.train(rows, n_parts=2, n_entries=20, rounds=0)
+    trained = vector_codes.train(rows, n_parts=2, n_entries=20, rounds=2)
+    assert not np.array_equal(started.entries, trained.entries)
+    assert np.array_equal(started.refined(rows).refined(rows.limit(0)).refined(rows).entries, trained.entries)
+
+    coded = started.encode(rows).select("code")
+    used = Counter(place for (code,) in coded.collect() for place in enumerate(code))
+    expected = [(part, entry, used[part, entry]) for part in range(2) for entry in range(20)]
+    assert sorted(started.usage(coded.union(spark.sql("SELECT binary(NULL)"))).collect()) == expected
+    assert used[0, 1] == 0 and vector_codes.train(rows.limit(0)).usage(coded.limit(0)).isEmpty()

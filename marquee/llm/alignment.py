@@ -10,7 +10,7 @@ every text, each step advances them all, and finished texts are taken out of it.
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,32 @@ def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return with_fields(aligned, weighed, "n_best", "count_sum")
 
 
+def sum_by_group(aligned: DataFrame, values: str, side: Literal["a", "b"]) -> DataFrame:
+    """``aligned`` with the array ``values``, which has a number for each token of one ``side``, summed per group.
+
+    Given two models' log-probabilities of their own tokens, this yields those of the same runs of bytes, which
+    can be compared one to one. An array that is null or of another length becomes null, and a null number makes
+    its group's sum NaN. Rows are summed each by itself, so repeats stay, and other columns pass through.
+    """
+    place = ("a", "b").index(side)
+    prepare_workers(aligned.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def summed(groups: pa.Array, numbers: pa.Array) -> pa.Array:
+        written, bounds = to_ragged(groups)
+        signs = np.flatnonzero(np.isin(written, list(b",|;")))
+        lengths = np.diff(np.flatnonzero(written[signs] != ord(",")), prepend=-1)[place::2]
+        sums = np.add.reduceat(numbers.flatten().to_numpy(zero_copy_only=False), bounds_of(lengths)[:-1])
+        group_bounds = np.searchsorted(np.flatnonzero(written == ord(";")), bounds)
+        return pa.ListArray.from_arrays(group_bounds.astype(np.int32), sums)
+
+    fits = F.array_size(values) == F.col(f"n_{side}")
+    # With a sign after the last id too, every token is followed by one.
+    closed = F.when(fits & (F.col("n_groups") > 0), F.concat("groups", F.lit(";"))).otherwise("")
+    sums = summed(closed.cast("binary"), F.when(fits, F.col(values).cast("array<double>")))
+    return aligned.withColumn(values, F.when(fits, sums))
+
+
 class Tokens(NamedTuple):
     """One side's tokens of a block of texts."""
 

@@ -112,3 +112,22 @@ def test_tied_links_are_all_best_and_unknown_ones_count_nothing(spark):
     assert sorted(counts.collect()) == [(1, 7, 2, True), (2, 7, 2, True), (3, 7, 1, False), (3, 8, 1, True)]
     weighed = alignment.weigh_links(linked((2, 7), (3, 7), (4, 7)), counts)
     assert counted(weighed, "n_best", "count_sum") == Counter([(1, 3), (0, 0)])
+
+
+def test_token_lengths_summed_by_group_are_the_same_on_both_sides(spark, tokenisers, brute_groups):
+    rows, expected = [], []
+    for key, text in [*ODD_ROWS, (8, "中文 😀" * 50), (9, "a ▁ b")]:
+        groups = brute_groups(text)
+        lengths = ([len(it.tokens[n]) for group in groups for n in group[side]] for side, it in enumerate(tokenisers))
+        rows.append((key, text, *lengths))
+        spans = tuple(np.diff([end for _, _, end in groups], prepend=0).tolist())
+        expected.append((key, spans, spans))
+    rows += [(10, "two words", None, [1]), (11, "two words", [None, 6], [4, 6])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, of_a array<int>, of_b array<int>")
+    aligned = alignment.align(docs, *map(load_tokeniser, FILES))
+    summed = alignment.sum_by_group(alignment.sum_by_group(aligned, "of_a", "a"), "of_b", "b")
+
+    *whole, misfit, gapped = summed.select("doc_id", "of_a", "of_b").collect()
+    assert [(key, tuple(of_a), tuple(of_b)) for key, of_a, of_b in whole] == expected
+    assert misfit == (10, None, None) and np.array_equal(gapped.of_a, [np.nan, 6], equal_nan=True)
+    assert alignment.sum_by_group(aligned.limit(0), "of_a", "a").isEmpty()

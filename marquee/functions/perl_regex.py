@@ -1,9 +1,10 @@
 """Rewrite a Perl-style regular expression for Java, whose engine runs Spark's ``rlike``.
 
-The two agree on nearly everything, so a pattern is cut into tokens and only those that differ are
-replaced. Recursion, conditions, branch reset and verbs have no counterpart in Java; a pattern with one of
-them is rewritten for Python's ``regex`` package instead. Like ``\\w`` and ``\\d``, POSIX classes cover ASCII.
-Case is ignored by Unicode's simple case folding. Embedded code is refused.
+The two agree on most of a pattern's :mod:`~marquee.functions.perl_tokens`, and the others are replaced.
+Recursion, conditions, branch reset, verbs and most names of Unicode properties have no counterpart in Java;
+a pattern with one of them is rewritten for Python's ``regex`` package instead. Case is ignored by Unicode's
+simple case folding. Refused are embedded code, ``\\b{...}``, conditions on recursion or on a missing group,
+and verbs other than ``(*FAIL)``, ``(*PRUNE)`` and ``(*SKIP)``.
 """
 
 import re
@@ -12,50 +13,25 @@ from typing import NamedTuple
 
 from pyspark import cloudpickle
 
+from marquee.functions.perl_tokens import Token, group_names, literal, tokenise
+
 # The translation travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # As in Perl, only a line feed ends a line, and ignoring case covers all of Unicode, one character for one.
 _JAVA_FLAGS, _PYTHON_FLAGS = "(?du)", "(?V1-f)"
 
-_ESCAPE = r"\\Q.*?(?:\\E|\Z)|\\[pPxN]\{[^}]*\}|\\[pP]\w|\\x[0-9A-Fa-f]{2}|\\0[0-7]{0,2}|\\[1-9]\d+|\\c.|\\."
-_POSIX_CLASS = r"\[:(\^?)(\w+):\]"
-TOKEN = re.compile(
-    rf"""(?P<comment>\(\?\#[^)]*\))
-       | (?P<bracket>\[\^?+\]?+(?:{_POSIX_CLASS}|{_ESCAPE}|[^\]])*+\])
-       | \(\?(?:P?<|')(?P<named>[A-Za-z_]\w*)[>'] | (?P<group>\((?![?*]))
-       | (?P<reference>\(\?P=\w+\)|\\k[<{{']\w+[>}}']|\\g\{{-?\w+\}}|\\g-?\d+|\\[1-9](?!\d))
-       | (?P<count>\{{\ *(?:\d+\ *(?:,\ *\d*)?|,\ *\d+)\ *\}})
-       | (?P<call>\(\?(?:R|[+-]?\d+|(?:&|P>)\w+)\)) | (?P<condition>\(\?(?:\([\w<>'&]+\)|(?=\(\?)))
-       | (?P<reset>\(\?\|) | (?P<verb>\(\*[A-Z]+\))
-       | (?P<look>\(\?<?[=!]) | (?P<atomic>\(\?>) | (?P<flags>\(\?\^?[a-z-]*[:)])
-       | (?P<escape>{_ESCAPE}) | .
-    """,
-    re.VERBOSE | re.DOTALL | re.ASCII,
-)
 _BEYOND_JAVA = {"call", "condition", "reset", "verb"}
-_IN_BRACKET = re.compile(rf"{_POSIX_CLASS}|{_ESCAPE}|[\[\]&|~]", re.DOTALL | re.ASCII)
-
-# The characters of each POSIX class.
-_POSIX_CLASSES = {
-    "alnum": "0-9A-Za-z",
-    "alpha": "A-Za-z",
-    "ascii": r"\x00-\x7f",
-    "blank": r"\t\x20",
-    "cntrl": r"\x00-\x1f\x7f",
-    "digit": "0-9",
-    "graph": "!-~",
-    "lower": "a-z",
-    "print": r"\x20-~",
-    "punct": r"!-/:-@\[-`{-~",
-    "space": r"\t-\r\x20",
-    "upper": "A-Z",
-    "word": "0-9A-Z_a-z",
-    "xdigit": "0-9A-Fa-f",
+_PROPERTY_BEYOND_JAVA = re.compile(r"\\[pP]\{(?![CLMNPSZ][a-z]?\})")
+_WORD = "[0-9A-Z_a-z]"
+# The signs that an engine lacks or reads otherwise. Java's own word boundary changes with its version.
+_SIGNS = {
+    r"\b": f"(?-i:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))",
+    r"\B": f"(?-i:(?<={_WORD})(?={_WORD})|(?<!{_WORD})(?!{_WORD}))",
+    # Where a match is said to begin makes no difference to whether there is one.
+    r"\K": "(?:)",
+    r"\Z": r"(?=\n?\z)",
 }
-_SHORTHANDS = {r"\d": "digit", r"\s": "space", r"\w": "word"}
-# Letters that stand for themselves after a backslash in Perl, and are an error in Java.
-_PLAIN_LETTERS = "ijmqyIJMOTY"
 # Both engines take these Turkish letters for cases of i, which case folding does not.
 _UNPAIRED = "İı"
 
@@ -70,99 +46,56 @@ class Translation(NamedTuple):
 def translate(pattern: str, ignore_case: bool = False) -> Translation:
     """The pattern that is found wherever Perl finds ``pattern``.
 
-    Raises ``ValueError`` for mistakes that the engine would let pass, and leaves all others to it.
+    Raises ``ValueError`` for mistakes that the engine would let pass, and leaves some others to it.
     """
-    tokens = [token for token in TOKEN.finditer(pattern) if token.lastgroup != "comment"]
-    for_java = not any(token.lastgroup in _BEYOND_JAVA for token in tokens)
-    may_fold = ignore_case or any("i" in (token["flags"] or "") for token in tokens)
-    parts, groups, highest_reference, repeated = [], [], 0, False
-    for token in tokens:
-        text, kind = token[0], token.lastgroup
-        if kind == "count" and (not parts or parts[-1] == "|" or parts[-1].startswith("(") and parts[-1][-1] != ")"):
-            kind = None
-        if kind == "bracket":
+    tokens = tokenise(pattern)
+    for_java = not any(kind in _BEYOND_JAVA or _PROPERTY_BEYOND_JAVA.search(text) for kind, text in tokens)
+    may_fold = ignore_case or any(kind in ("flags", "plain") and "i" in text for kind, text in tokens)
+    parts = []
+    for place, (kind, text) in enumerate(tokens):
+        if kind == "character":
+            text = _character(text, may_fold)
+        elif kind == "bracket":
             text = _bracket(text, may_fold)
-        elif kind in ("named", "group"):
-            groups.append(token["named"])
-            text = "(" if for_java or kind == "group" else f"(?P<{token['named']}>"
+        elif kind == "class" and may_fold:
+            text = f"(?-i:{text})"
+        elif kind == "named":
+            text = "(" if for_java else f"(?P<{text}>"
         elif kind == "reference":
-            number = _group_number(text, groups)
-            text, highest_reference = rf"(?:\{number})", max(highest_reference, number)
-        elif kind == "count":
-            if repeated:
-                raise ValueError(f"nested quantifiers in {pattern!r}")
-            text = text.replace(" ", "").replace("{,", "{0,")
+            text = _reference(tokens, place, for_java)
         elif kind == "condition":
             text = re.sub("[<>']", "", text)
-        elif kind == "flags" and "^" in text:
-            text = f"(?{text[3:-1]}-{''.join(flag for flag in 'imsx' if flag not in text)}{text[-1]}"
-        elif kind == "escape":
-            text = _outside_brackets(text, for_java)
-        elif kind is None:
-            text = _character(text, may_fold)
+        elif kind == "sign":
+            text = _SIGNS.get(text, text)
         parts.append(text)
-        repeated = kind == "count" or text in ("*", "+", "?")
-    if highest_reference > len(groups):
-        raise ValueError(f"{pattern!r} refers to a group that it does not have")
     flags = (_JAVA_FLAGS if for_java else _PYTHON_FLAGS) + ("(?i)" if ignore_case else "")
     return Translation(flags + "".join(parts), for_java)
 
 
-def _group_number(reference: str, groups: list[str | None]) -> int:
-    target = re.sub(r"^(?:\(\?P=|\\[kg]?)|[<>{}')]", "", reference)
-    if not re.fullmatch(r"-?\d+", target):
-        return groups.index(target) + 1
-    number = int(target) + (len(groups) + 1 if target.startswith("-") else 0)
-    if number < 1:
-        raise ValueError(f"{reference} refers to no group")
-    return number
+def _reference(tokens: list[Token], place: int, for_java: bool) -> str:
+    names, target = group_names(tokens), re.sub(r"^(?:\(\?P=|\\[kg]?)|[<>{}')]", "", tokens[place].text)
+    if re.fullmatch(r"-?\d+", target):
+        numbers = [int(target) + (len(group_names(tokens[:place])) + 1 if target.startswith("-") else 0)]
+    elif for_java:
+        numbers = [number for number, name in enumerate(names, 1) if name == target]
+    else:
+        return f"(?P={target})"
+    if not numbers or not 1 <= numbers[0] <= len(names):
+        raise ValueError(f"{tokens[place].text} refers to no group")
+    return "(?:{})".format("|".join(f"\\{number}" for number in numbers))
 
 
 def _character(text: str, may_fold: bool) -> str:
     if may_fold and text in "iI" + _UNPAIRED:
         return _bracket(f"[{text}]", may_fold)
-    if may_fold and text == "ß":
-        # Java finds its capital only from a range.
-        return "[ß-ß]"
-    # A brace that does not count repetitions is an ordinary character.
-    return "\\" + text if text.startswith("{") else text
+    # Java finds the capital of this letter only from a range.
+    return "[ß-ß]" if may_fold and text == "ß" else literal(text)
 
 
-def _bracket(text: str, may_fold: bool) -> str:
-    members = f"[{_IN_BRACKET.sub(_bracket_item, text[1:-1])}]"
+def _bracket(members: str, may_fold: bool) -> str:
     if not may_fold:
         return members
     # U+FFFF is no character, so it stands in for members without matching anything.
-    paired = re.sub(rf"(?<![\\-])[{_UNPAIRED}](?!-)", "\uffff", members)
-    return f"(?:(?-i:(?=[{_UNPAIRED}]){members})|(?-i:(?![{_UNPAIRED}])){paired})"
-
-
-def _bracket_item(item: re.Match) -> str:
-    negation, name = item.groups()
-    if name:
-        if name not in _POSIX_CLASSES:
-            raise ValueError(f"{item[0]} is no POSIX class")
-        return f"[{negation}{_POSIX_CLASSES[name]}]"
-    # Within brackets, the engines nest and combine classes where Perl sees ordinary characters.
-    return "\\" + item[0] if len(item[0]) == 1 else r"\x08" if item[0] == r"\b" else _escape(item[0])
-
-
-def _outside_brackets(escape: str, for_java: bool) -> str:
-    if escape in (r"\b", r"\B") and not for_java:
-        return f"(?a:{escape})"
-    # Where a match is said to begin makes no difference to whether there is one.
-    return {r"\K": "(?:)", r"\N": r"[^\n]"}.get(escape) or _escape(escape)
-
-
-def _escape(text: str) -> str:
-    if re.fullmatch(rf"\\[{_PLAIN_LETTERS}]", text):
-        return text[1]
-    if text.lower() in _SHORTHANDS:
-        return f"[{'^' * text.isupper()}{_POSIX_CLASSES[_SHORTHANDS[text.lower()]]}]"
-    if text.startswith(r"\Q"):
-        return re.escape(text[2:].removesuffix(r"\E"))
-    if text.startswith(r"\0"):
-        return rf"\x{int(text[1:], 8):02x}"
-    if re.fullmatch(r"\\x\{[0-9A-Fa-f]{1,6}\}", text):
-        return re.escape(chr(int(text[3:-1], 16)).encode().decode())
-    return re.sub(r"^(\\[pP]\{)(?!I[sn][A-Z])(?=\w{3,}\})", r"\1Is", text)
+    paired = re.sub(rf"(?<!-)[{_UNPAIRED}](?!-)", "\uffff", members)
+    # Java repeats an atomic group in a loop, and any other by recursion, for which a long text leaves no stack.
+    return f"(?>(?-i:(?=[{_UNPAIRED}]){members})|(?-i:(?![{_UNPAIRED}])){paired})"

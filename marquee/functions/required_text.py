@@ -4,13 +4,12 @@ An index can look such text up, so that the pattern is only tried where it may m
 matching with a trigram index", 2012). Whatever is not understood here requires nothing, which is always safe.
 """
 
-import re
 import sys
 from itertools import product
 
 from pyspark import cloudpickle
 
-from marquee.functions.perl_regex import TOKEN
+from marquee.functions.perl_tokens import OPENING, tokenise
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,38 +25,29 @@ _Branch = list[frozenset[str]]
 
 def required_texts(pattern: str) -> list[str]:
     """Alternatives, of which every match holds at least one: pieces of text, with ``GAP`` between them."""
-    open_groups: list[tuple[str | None, list[_Branch]]] = []
+    open_groups: list[tuple[str, list[_Branch]]] = []
     branches: list[_Branch] = [[]]
-    for token in TOKEN.finditer(pattern):
-        text, kind, branch = token[0], token.lastgroup, branches[-1]
-        if kind == "verb" or kind == "flags" and "x" in text or text.lower() == r"\u":
+    for kind, text in tokenise(pattern):
+        branch = branches[-1]
+        if kind == "verb":
             return [GAP]
-        if kind == "comment" or text == r"\Q\E":
-            continue
-        if text.startswith("(") and (kind == "condition" or not text.endswith(")")):
+        if kind in OPENING:
             open_groups.append((kind, branches))
             branches = [[]]
-        elif text == ")" and open_groups:
+        elif kind == "close":
             inner, (opened_as, branches) = branches, open_groups.pop()
             branches[-1].append(_ANYTHING if opened_as in ("look", "condition") else _variants(inner))
-        elif text == "|":
+        elif kind == "bar":
             branches.append([])
-        elif (kind == "count" or text in "*+?") and branch:
-            at_least_once = re.match(r"\+|\{ *0*[1-9]", text)
-            branch[-1] = frozenset(variant + GAP for variant in branch[-1]) if at_least_once else _ANYTHING
-        else:
-            branch.extend(_spellings(text, kind))
+        elif kind == "count":
+            branch[-1] = _ANYTHING if text.startswith("{0,") else frozenset(variant + GAP for variant in branch[-1])
+        elif kind == "character":
+            branch.append(frozenset(text))
+        elif kind not in ("manner", "flags"):
+            branch.append(frozenset(text[1:-1]) if kind == "bracket" and text[1:-1].isalnum() else _ANYTHING)
     return sorted(_variants(branches))
 
 
-def _spellings(text: str, kind: str | None) -> _Branch:
-    if kind is None and text not in ".^$" or kind == "escape" and not text[1].isalnum():
-        return [frozenset(text[-1])]
-    if text.startswith(r"\Q"):
-        return list(map(frozenset, text[2:].removesuffix(r"\E")))
-    return [frozenset(text[1:-1]) if kind == "bracket" and text[1:-1].isalnum() else _ANYTHING]
-
-
 def _variants(branches: list[_Branch]) -> frozenset[str]:
     found = set()
     for branch in branches:

@@ -1,7 +1,13 @@
 """Searches give the answers that Perl gives, where Java's own syntax would not."""
 
+import json
+import random
+import shutil
+import subprocess
+
 import pytest
 
+from marquee.jobs.search_index import SearchIndex
 from marquee.operators import search
 from tests.builders import FETCHED, actor, director, doc, docs_of, frame, values
 
@@ -32,6 +38,22 @@ FOUND = {
     "^(V)?(?(1)al|y)": ["Val", "y"],
     r"\[(?:\w|(?R))*\]": ["[x]"],
     r"^(?<one>\w)(?&one)$": ["aa"],
+    r"\N{U+E9}|\o{171}": ["élan", "y"],
+    r"\N{GREEK CAPITAL LETTER OMEGA}": ["Ωmega"],
+    r"\126a[\154]": ["Val"],
+    r"a\x{ 26 }b\x9?": ["a&b"],
+    r"^\N{2}$": ["aa"],
+    r"\blan|\Bmega": ["élan"],
+    r"(?n)(a)?(?<one>a)\1": ["aa"],
+    "(?x) a [ #&] b  # a comment (": ["a&b"],
+    "(?x: V ) a|y": ["y"],
+    "(*plb:V)a(*negative_lookahead:l)": ["Va{"],
+    r"^\p{Lowercase_Letter}\p{^L}": ["a&b"],
+    "y|a{2,1}": ["y"],
+    "y|a{2,1}?": None,
+    "(?<=a+)l": None,
+    "(?U)a": None,
+    "[[=a=]]": None,
     "(?R)": None,
     "y(?!)|(?=.)(?R)": None,
     "(?{ 1 })": None,
@@ -43,6 +65,16 @@ FOUND = {
     r"(a)\2": None,
 }
 
+# What random patterns are made of.
+PIECES = [*"abyÉ()[]|*+?^$.-, 1#", r"\b", r"\w", r"\1", r"\141", r"\Z", "a{2}", "[^"]
+PIECES += ["(?:", "(?i)", "(?x)", "(?=", "(?|"]
+# Reads patterns and texts, and prints the texts that each pattern finds, or null if it is refused.
+PERL_SEARCH = """
+use JSON::PP; no warnings; local $/;
+my ($patterns, $texts) = @{decode_json(<STDIN>)};
+print encode_json([map { my $typed = $_; scalar eval { my $it = qr/$typed/a; [grep { /$it/ } @$texts] } } @$patterns]);
+"""
+
 
 def test_logged_patterns_get_perls_answers(spark):
     docs = docs_of(spark, *(doc(title=title) for title in TITLES))
@@ -59,3 +91,24 @@ def test_single_searches_translate_too(spark, pattern):
     assert values(search.search_titles(docs, pattern), "title") == expected
     assert values(search.search_cast(docs, pattern), "name") == expected
     assert values(search.search_directors(docs, pattern), "name") == expected
+
+
+@pytest.mark.skipif(not shutil.which("perl"), reason="needs Perl to compare with")
+def test_the_index_answers_random_patterns_as_perl_does(spark, tmp_path):
+    chance, titles = random.Random(5), [*TITLES, "a b", "ab\n", "1#", "B-Y", "Жор", ""]
+    patterns = sorted({*FOUND, *("".join(chance.choices(PIECES, k=chance.randint(1, 6))) for _ in range(1500))})
+    # A pattern that calls itself without end is only given up on after a wait.
+    patterns = [pattern for pattern in patterns if "(?R)" not in pattern]
+    printed = subprocess.check_output(["perl", "-e", PERL_SEARCH], input=json.dumps([patterns, titles]).encode())
+    expected = dict(zip(patterns, json.loads(printed), strict=True))
+
+    index = SearchIndex.publish(docs_of(spark, *(doc(title=title) for title in titles)), str(tmp_path))
+    searches = spark.createDataFrame([("title_search", it) for it in patterns], "route string, argument string")
+    hits, malformed = index.answer(searches, ignore_case=False)
+    assert values(malformed, "argument") == [it for it in patterns if expected[it] is None]
+    assert values(hits, "argument", "label") == sorted((it, title) for it in patterns for title in expected[it] or [])
+
+
+def test_a_repeated_class_runs_over_a_very_long_title_with_case_ignored(spark):
+    docs = docs_of(spark, doc("long", title="Mimi " * 20_000), doc("other", title="Mimi 2"))
+    assert values(search.search_titles(docs, "(?i)^[a-z ]+$"), "release_id") == ["long"]

@@ -5,6 +5,9 @@ bucketed alike, so joining them never shuffles, however far the details outgrow
 
 The bucket key is a release's *shard*. Most releases have one. A release with more weeks than suit a bucket
 has several, each with a copy of its details, because no task could be spared the rest of its bucket.
+
+A week is corrected by appending a *revision* to each shard that holds it, which hides the week's earlier rows
+there. So corrections, too, are resolved within a bucket.
 """
 
 import math
@@ -19,7 +22,7 @@ from marquee.operators.roles import is_enriched
 from marquee.plans.keyed import broadcast_if_few, last_per, lookup, shared_keys
 from marquee.plans.ordering import MAX_GROUP_ROWS, add_position
 from marquee.plans.workspace import cached, materialize_counting, run_together
-from marquee.schemas import CHART, DETAIL_COLUMNS, WEEK_DOCS
+from marquee.schemas import CHART, DETAIL_COLUMNS, WEEK_DOCS, WEEK_KEY
 from marquee.sources.bucketed import BucketedTable
 
 _DOCS_PER_BUCKET = 4_000_000
@@ -36,7 +39,8 @@ class SplitStore:
 
     A release's ``asof_year`` and ``asof_week`` are its newest week at the time of its details.
     ``item_id`` is the release item they came from, and null if they came with the documents.
-    ``inserted`` tells whether it took an item to bring the release into the table.
+    ``inserted`` tells whether it took an item to bring the release into the table. A week's
+    ``chart_item_id`` is the item that brought it, and its ``merged_item_id`` the last one merged into it.
 
     Changes are appended, and each row is valid by itself. So a stopped job leaves the tables readable,
     and running it again adds what is missing.
@@ -54,7 +58,8 @@ class SplitStore:
         store = cls(docs.sparkSession, folder)
         if not store.weekly.exists():
             n_buckets = min(max(_MIN_BUCKETS, docs.count() // _DOCS_PER_BUCKET), _MAX_BUCKETS)
-            charted = docs.select("doc_id", *CHART.names, F.lit(None).cast("bigint").alias("chart_item_id"))
+            unchanged = {"chart_item_id": _no_item(), "merged_item_id": _no_item(), "removed": F.lit(False)}
+            charted = docs.select("doc_id", *CHART.names).withColumns(unchanged)
             store.weekly.replace(_dealt_to_shards(charted, _shards_needed(charted, n_buckets)), n_buckets)
         if not store.details.exists():
             details = _with_shard_counts(_latest_details(docs), store._charted_releases())
@@ -65,6 +70,10 @@ class SplitStore:
         """The release table: one row with the latest details of each release that has any."""
         return _latest(self.details.read().where(_is_first_shard())).drop("shard")
 
+    def weeks(self) -> DataFrame:
+        """The chart rows as of now, without film details."""
+        return _unrevised(self.weekly.read()).where(~F.col("removed"))
+
     def documents(self) -> DataFrame:
         """The view in the original layout, where every week shows its release's latest details."""
         return _joined(self.weekly.read(), self.details.read())
@@ -88,14 +97,30 @@ class SplitStore:
 
         def insert() -> None:
             unstored = traced.join(shared_keys(stored, traced, ["chart_item_id"]), "chart_item_id", "left_anti")
-            last_id = stored.agg(F.max("doc_id")).first()[0] or 0
-            rows = add_position(unstored, ["chart_item_id"]).withColumn("doc_id", F.col("position") + last_id)
-            needed = _shards_needed(rows, self.weekly.n_buckets()).withColumnRenamed("n_shards", "needed")
-            counts = needed.join(self._charted_releases(needed), "release_id", "left")
-            self.weekly.append(_dealt_to_shards(rows, counts.withColumn("n_shards", F.coalesce("n_shards", "needed"))))
+            self._insert(unstored.withColumn("merged_item_id", _no_item()))
 
         run_together(self.spark, lambda: quarantine(rejected, self.folder, "chart_items"), insert)
 
+    def merge(self, items: DataFrame) -> None:
+        """Upsert the last valid raw chart item of each release and week, unless a later one has been merged already.
+
+        The item corrects the document that was stored last, and any repeats of it go. The stored weeks are
+        matched where they lie, and one row is written for each shard that holds a corrected week.
+        """
+        valid, rejected = clean_chart_items(items)
+        traced = valid.select(F.col("item_id").alias("merged_item_id"), *CHART.names)
+
+        def upsert() -> None:
+            with cached(last_per(traced, WEEK_KEY, "merged_item_id")) as winners:
+                # Not cached, because a write to the table would have the cache filled anew.
+                held, n_held = materialize_counting(self._held(winners))
+                if n_held:
+                    self.weekly.append(_revisions(held, winners))
+                unstored = lookup(winners, held.select(*WEEK_KEY), WEEK_KEY, "left_anti")
+                self._insert(unstored.withColumn("chart_item_id", F.col("merged_item_id")))
+
+        run_together(self.spark, lambda: quarantine(rejected, self.folder, "chart_items"), upsert)
+
     def upsert(self, items: DataFrame) -> None:
         """Replace or add the details of charted releases by their last valid raw item. Only those rows are written."""
         valid, rejected = clean_release_items(items)
@@ -108,8 +133,24 @@ class SplitStore:
         run_together(self.spark, lambda: quarantine(rejected, self.folder, "release_items"), revise)
 
     def compact(self) -> None:
-        """Rewrite the details without those that have been replaced, as one file per bucket."""
+        """Rewrite both tables without the rows that have been replaced, as one file per bucket and year."""
         self.details.replace(_latest(self.details.read()), self.details.n_buckets())
+        self.weekly.replace(_unrevised(self.weekly.read()), self.weekly.n_buckets())
+
+    def _insert(self, unstored: DataFrame) -> None:
+        last_id = self.weekly.read().agg(F.max("doc_id")).first()[0] or 0
+        rows = add_position(unstored, ["chart_item_id"]).withColumn("doc_id", F.col("position") + last_id)
+        needed = _shards_needed(rows, self.weekly.n_buckets()).withColumnRenamed("n_shards", "needed")
+        counts = needed.join(self._charted_releases(needed), "release_id", "left")
+        dealt = _dealt_to_shards(rows, counts.withColumn("n_shards", F.coalesce("n_shards", "needed")))
+        self.weekly.append(dealt.withColumn("removed", F.lit(False)))
+
+    def _held(self, winners: DataFrame) -> DataFrame:
+        """The ``last`` document of each shard in each week of the ``winners``."""
+        releases = self._charted_releases(winners.select("release_id").distinct())
+        weeks = self.weeks().join(_in_every_shard(releases).select("shard"), "shard", "left_semi")
+        last = F.max(F.struct("doc_id", "chart_item_id", "merged_item_id")).alias("last")
+        return lookup(weeks.groupBy("shard", "n_shards", *WEEK_KEY).agg(last), winners, WEEK_KEY, "left_semi")
 
     def _improvements(self, winners: DataFrame) -> DataFrame:
         recency = F.struct(*_RECENCY)
@@ -135,6 +176,10 @@ def _shard(number: Column, release_id: Column | str = "release_id") -> Column:
     return F.concat_ws(":", number, release_id)
 
 
+def _no_item() -> Column:
+    return F.lit(None).cast("bigint")
+
+
 def _is_first_shard() -> Column:
     return F.col("shard") == _shard(F.lit(0))
 
@@ -172,10 +217,26 @@ def _latest(details: DataFrame) -> DataFrame:
     return details.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
+def _revisions(held: DataFrame, winners: DataFrame) -> DataFrame:
+    """The new figures for the shard with a week's last document, and for its other shards a row marked ``removed``."""
+    is_repeat = F.col("last.doc_id") < F.max("last.doc_id").over(Window.partitionBy(*WEEK_KEY))
+    is_later = F.coalesce(F.col("merged_item_id") > F.col("last.merged_item_id"), F.lit(True))
+    due = lookup(held, winners, WEEK_KEY).withColumn("removed", is_repeat).where(F.col("removed") | is_later)
+    return due.select("*", "last.doc_id", "last.chart_item_id")
+
+
+def _unrevised(weekly: DataFrame) -> DataFrame:
+    """The rows that no revision hides. Those marked ``removed`` stay, since no first shard may be left empty."""
+    newest_first = Window.partitionBy("shard", *WEEK_KEY).orderBy(*map(F.desc, ("doc_id", "removed", "merged_item_id")))
+    n_later = F.count("merged_item_id").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return weekly.withColumn("n_later", n_later).where("n_later = 0").drop("n_later")
+
+
 def _joined(weekly: DataFrame, details: DataFrame) -> DataFrame:
     latest = _latest(details).drop("release_id").withColumnRenamed("title", "film_title")
     title = F.when(F.col("asof_year").isNotNull(), F.col("film_title")).otherwise(F.col("title"))
-    return weekly.join(latest, "shard", "left").withColumn("title", title).select(*WEEK_DOCS.names, *_RECENCY)
+    described = _unrevised(weekly).where(~F.col("removed")).join(latest, "shard", "left").withColumn("title", title)
+    return described.select(*WEEK_DOCS.names, *_RECENCY, "chart_item_id", "merged_item_id")
 
 
 def _latest_details(docs: DataFrame) -> DataFrame:

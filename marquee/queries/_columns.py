@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.formatting import shown_rating
-from marquee.schemas import DOUBLE
+from marquee.schemas import DOUBLE, WEEK_KEY
 
 # A chart row in the order in which a chart prints it.
 CHART_COLUMNS = (
@@ -40,3 +40,18 @@ def shown(rows: DataFrame, *columns: str | Column) -> DataFrame:
     if rows.schema["rating"].dataType == DOUBLE:
         flat["rating"] = shown_rating(F.col("rating"))
     return rows.withColumns(flat).select(*columns)
+
+
+def after_merging(docs: DataFrame) -> DataFrame:
+    """The figures of stored documents, and whether a chart item ``inserted`` or ``updated`` each or it was ``kept``."""
+    action = (
+        F.when(F.col("merged_item_id").isNull(), "kept")
+        .when(F.col("chart_item_id").isNull(), "updated")
+        .otherwise("inserted")
+    )
+    return docs.select(
+        *WEEK_KEY,
+        action.alias("action"),
+        F.col("merged_item_id").alias("item_id"),
+        "title", "takings", "takings_cumul", "screens", "distributor", "total_domestic",
+    )

@@ -12,7 +12,7 @@ from marquee.jobs import enrich, load, refresh, repair, restore
 from marquee.jobs.split import SplitStore
 from marquee.jobs.store import Store
 from marquee.plans.workspace import new_folder
-from marquee.queries._columns import CHART_COLUMNS, shown
+from marquee.queries._columns import CHART_COLUMNS, after_merging, shown
 from marquee.queries._inputs import open_store, read_docs
 from marquee.schemas import WEEK_KEY
 from marquee.sources.tables import read_table, read_tables
@@ -100,17 +100,7 @@ def merge_chart_items(spark: SparkSession, data_dir: str, output: str = "") -> D
     store = open_store(spark, data_dir, output)
     load.merge_chart_items(store, read_table(spark, data_dir, "chart_items"))
     load.remove_repeats(store)
-    action = (
-        F.when(F.col("merged_item_id").isNull(), "kept")
-        .when(F.col("chart_item_id").isNull(), "updated")
-        .otherwise("inserted")
-    )
-    return store.read().select(
-        *WEEK_KEY,
-        action.alias("action"),
-        F.col("merged_item_id").alias("item_id"),
-        "title", "takings", "takings_cumul", "screens", "distributor", "total_domestic",
-    )
+    return after_merging(store.read())
 
 
 def split_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -149,6 +139,13 @@ def load_split_store(spark: SparkSession, data_dir: str, output: str = "") -> Da
     )
 
 
+def merge_split_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Upsert the chart items into a split store without shuffling its weeks, and show what happened to each."""
+    store = SplitStore.holding(read_docs(spark, data_dir), output or new_folder(spark))
+    store.merge(read_table(spark, data_dir, "chart_items"))
+    return after_merging(store.documents())
+
+
 def repair_store(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Write a new store without repeated weeks, mixed details or variant spellings of people and distributors."""
     store = repair.repair_store(read_docs(spark, data_dir), output or new_folder(spark))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.jobs.split import SplitStore
 from marquee.plans.workspace import new_folder
-from marquee.queries._columns import CHART_COLUMNS, shown
+from marquee.queries._columns import CHART_COLUMNS, after_merging, shown
 from marquee.queries._inputs import open_store, read_docs
 from marquee.schemas import WEEK_KEY
 from marquee.sources.tables import stream_table
@@ -34,6 +34,13 @@ def stream_dedup_weeks(spark: SparkSession, data_dir: str, output: str = "") ->
     return admitted.select(*WEEK_KEY, "item_id", "takings", "takings_cumul")
 
 
+def stream_merge_weeks(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Keep the weeks of a split store at their latest figures while new and refetched chart items arrive."""
+    store = SplitStore.holding(read_docs(spark, data_dir), output or new_folder(spark))
+    drain(charts.start_merging_weeks(stream_table(spark, data_dir, "chart_items"), store))
+    return after_merging(store.documents())
+
+
 def stream_chart_pages(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Keep the rows of each chart page's latest fetch."""
     folder = output or new_folder(spark)

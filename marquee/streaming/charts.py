@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marquee.jobs.quarantine import quarantine
+from marquee.jobs.split import SplitStore
 from marquee.operators.cleaning import clean_chart_items
 from marquee.operators.rankings import top_releases_by_year
 from marquee.operators.year_end import year_totals
@@ -68,6 +69,11 @@ def read_admitted_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/admitted").read()
 
 
+def start_merging_weeks(items: DataFrame, store: SplitStore, interval: str | None = None) -> StreamingQuery:
+    """Upsert raw chart items into a split store. An older or repeated item changes nothing."""
+    return start_applying(items, store.merge, store.folder, "merge", interval)
+
+
 def start_replacing_charts(chart_pages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep, for each url, exactly the valid rows of its last successful fetch. A batch writes only its own rows.
 

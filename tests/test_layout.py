@@ -67,6 +67,44 @@ def test_a_copied_split_store_answers_lookups_and_rankings_without_its_catalog(s
     assert plan_of(reopened.release("rl7")).count("SelectedBucketsCount: 1 out of 8") == 2
 
 
+def test_a_merge_matches_weeks_where_they_lie_and_writes_only_what_changed(spark, store):
+    older, newer = (chart_item("hot", "2021", "2", takings=takings) for takings in ("$5", "$7"))
+    items = frame(spark, "chart_items", newer, chart_item("rl7", week="1"), chart_item("new"))
+    winners = spark.createDataFrame([("hot", 2021, 2)], "release_id string, year int, week int")
+    above_the_weeks = plan_of(store._held(winners)).partition(store.weekly.name)[0].rpartition("Exchange")[2]
+    assert "LeftSemi" in above_the_weeks and above_the_weeks.count("Aggregate(key=[shard") == 2
+
+    for delivered in (items, items, frame(spark, "chart_items", older)):
+        store.merge(delivered)
+        assert store.weekly.read().count() == 303
+    merged = store.documents().where("merged_item_id IS NOT NULL")
+    assert values(merged, "release_id", "takings", "title") == [
+        ("hot", 7, "Old"), ("new", 10, "Charted"), ("rl7", 10, "Charted")
+    ]
+    assert store.documents().count() == 301 and "Exchange" not in plan_of(store.documents())
+
+
+def test_a_stopped_merge_removes_repeats_from_every_shard_and_compaction_changes_nothing(
+    spark, tmp_path, configure, stop_after_write
+):
+    configure({MAX_GROUP_ROWS: "5"})
+    repeats = [doc("hot", 2022, 41) for _ in range(40)]
+    store = SplitStore.holding(docs_of(spark, *repeats), f"{tmp_path}/store")
+    items = frame(spark, "chart_items", chart_item("hot", takings="$7"), chart_item("new"))
+    stop_after_write("insertInto")
+    with pytest.raises(InterruptedError):
+        store.merge(items)
+    store.merge(items)
+    store.append(frame(spark, "chart_items", chart_item("hot", takings="$8")))
+
+    last_id = repeats[-1]["doc_id"]
+    expected = [(last_id, "hot", 7), (last_id + 1, "new", 10), (last_id + 2, "hot", 8)]
+    assert values(store.documents(), "doc_id", "release_id", "takings") == expected
+    store.compact()
+    assert values(store.documents(), "doc_id", "release_id", "takings") == expected
+    assert values(store.release("hot"), "takings") == [7, 8] and store.weekly.read().count() <= 10
+
+
 def test_an_upsert_that_is_replayed_after_its_write_adds_nothing(spark, tmp_path, stop_after_write):
     deliver(tmp_path, "week_docs", doc("rl1"))
     deliver(tmp_path, "release_items", release_item("rl1"))

@@ -31,6 +31,7 @@ def run(spark, tmp_path):
     [
         (streams.stream_enrich, ["release_items"], "details", True),
         (streams.stream_upsert_releases, ["release_items"], "release_items", True),
+        (streams.stream_merge_weeks, ["chart_items"], "chart_items", True),
         (streams.stream_chart_pages, ["chart_pages"], "charts", True),
         (streams.stream_release_ranking, ["chart_items"], "ranking", False),
         (streams.stream_pending_enrichment, ["chart_items", "release_items"], "queue", False),

@@ -69,7 +69,7 @@ def _compile(argument: str, ignore_case: bool) -> tuple:
         if not for_java:
             _holds("", regex.compile(pattern))
         return pattern, for_java, required_texts(argument)
-    except (ValueError, regex.error, RecursionError, TimeoutError, MemoryError):
+    except (ValueError, regex.error, OverflowError, RecursionError, TimeoutError, MemoryError):
         return None, None, None
 
 

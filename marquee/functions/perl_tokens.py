@@ -216,6 +216,8 @@ def _code_named(name: str) -> int:
 
 
 def _property(name: str, is_negated: bool) -> Token:
+    if not re.fullmatch(r"[A-Za-z][\w &=:./-]*", name):
+        raise ValueError(f"{name} is no name of a property")
     if name.startswith("Posix"):
         return _posix_class(name.removeprefix("Posix").lower(), is_negated)
     return Token("property", rf"\{'P' if is_negated else 'p'}{{{'LC' if name == 'L&' else name}}}")

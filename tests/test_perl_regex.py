@@ -53,6 +53,8 @@ FOUND = {
     "y|a{2,1}?": None,
     "(?<=a+)l": None,
     "(?U)a": None,
+    r"\p{inf}": None,
+    r"\p{a|b}": None,
     "[[=a=]]": None,
     "(?R)": None,
     "y(?!)|(?=.)(?R)": None,

@@ -56,3 +56,17 @@ def test_republishing_does_not_shuffle_a_films_details_with_every_week(spark, tm
     load_and_republish(store, site, charts, frame(spark, "release_items", release_item("other")))
     assert bytes_shuffled(*steps) < ALL_WEEKS_BYTES / 2
     assert values(site.page(Kind.RELEASE, "long").headers, "summary") == [BULKY]
+
+
+def test_new_weeks_rebuild_the_pages_of_leads_but_not_of_the_supporting_cast(spark, tmp_path, monkeypatch):
+    def film(name: str) -> dict:
+        lead, extra = actor(f"{name}-lead"), actor(f"{name}-extra")
+        return doc(name, director=director(), main_cast=[lead], full_cast=[lead, extra])
+
+    rebuilt = set()
+    monkeypatch.setattr(Site, "update", lambda site, docs, suspects: rebuilt.update(values(suspects, "page_key")))
+    store = Store.holding(docs_of(spark, film("charted"), film("recast")), f"{tmp_path}/store")
+    charts = frame(spark, "chart_items", chart_item("charted"))
+    details = frame(spark, "release_items", release_item("recast", director=director(), full_cast=[], main_cast=[]))
+    load_and_republish(store, Site(spark, f"{tmp_path}/pages"), charts, details)
+    assert rebuilt == {"charted", "charted-lead", "recast", "recast-lead", "recast-extra", "pn9"}

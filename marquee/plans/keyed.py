@@ -6,11 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.plans.workspace import materialize
+
 # Session setting: the most rows of ids and numbers that are broadcast on the strength of a count.
 MAX_BROADCAST_ROWS = "spark.marquee.maxBroadcastRows"
 _ABOUT_TEN_MEGABYTES = "200000"
 # What Spark reads in one task by default.
 _SPLIT_BYTES = 128 * 2**20
+# A sieve has at most so many words of 64 bits, whatever the number of its keys.
+_SIEVE_WORDS = 2**19
 
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
@@ -72,6 +76,24 @@ def shared_keys(store: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return lookup(store.select(*keys), batch.select(*keys).distinct(), keys, "left_semi").distinct()
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split bulky ``rows``, without shuffling them, into those whose ``keys`` may be ``wanted`` and all others.
+
+    This is a Bloom filter of bounded size, so it can be broadcast when the keys cannot. No wanted row is ever
+    among the others. Unwanted ones do get through, a few in a hundred at five million keys and more beyond, so
+    an exact step must follow. The keys must have the same types on both sides. Null matches null.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(_SIEVE_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def are_few(rows: DataFrame, at_most: int) -> bool:
     """Whether narrow ``rows``, with this counted bound on their number, may be broadcast."""
     return at_most <= int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, _ABOUT_TEN_MEGABYTES))

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from marquee.functions.parsing import parse_count_file
 from marquee.functions.strict_json import parse_json_object
-from marquee.plans.keyed import computed_once, lookup, shared_keys, spread_if_small
+from marquee.plans.keyed import computed_once, lookup, shared_keys, sieve, spread_if_small
 from marquee.plans.workspace import materialize
 from marquee.schemas import BACKUP_FILES, DOUBLE, REQUIRED_COLUMNS, TEXT, WEEK_DOCS, record
 from marquee.sources.files import create_text, read_text
@@ -72,9 +72,8 @@ def drift(docs: DataFrame, lines: DataFrame) -> DataFrame:
     A restore never overwrites, so these differences would otherwise go unnoticed.
     """
     backed_up = materialize(parse_lines(lines).select("line_id", "backup_id", "document.doc_id", "document"))
-    # Matching the ids first keeps the other stored documents out of the bulky join.
-    ids = backed_up.select("doc_id").distinct()
-    stored = docs.select(*WEEK_DOCS.names).join(ids, "doc_id", "left_semi")
+    # The sieve keeps the other stored documents out of the bulky join, even when the ids are too many to broadcast.
+    stored, _ = sieve(docs.select(*WEEK_DOCS.names).where(F.col("doc_id").isNotNull()), backed_up, ["doc_id"])
     differing = (
         F.when(~F.col(name).eqNullSafe(F.col(f"document.{name}")), name) for name in WEEK_DOCS.names
     )

@@ -1,11 +1,15 @@
 """What the jobs shuffle once no table is small enough to broadcast. All films and texts are made up."""
 
+import json
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from marquee.jobs.republish import load_and_republish
 from marquee.jobs.site import Kind, Site
 from marquee.jobs.store import Store
+from marquee.plans import keyed
+from marquee.sources import backups
 from tests import builders as build
 from tests.builders import actor, chart_item, director, doc, docs_of, frame, release_item, values
 
@@ -70,3 +74,21 @@ def test_new_weeks_rebuild_the_pages_of_leads_but_not_of_the_supporting_cast(spa
     details = frame(spark, "release_items", release_item("recast", director=director(), full_cast=[], main_cast=[]))
     load_and_republish(store, Site(spark, f"{tmp_path}/pages"), charts, details)
     assert rebuilt == {"charted", "charted-lead", "recast", "recast-lead", "recast-extra", "pn9"}
+
+
+def test_drift_shuffles_only_the_documents_that_were_backed_up(spark):
+    weeks = long_run(summary=BULKY)
+    lines = frame(spark, "backup_lines", build.backup_line(1, json.dumps(weeks[0] | {"takings": 11})))
+    drift = backups.drift(docs_of(spark, *weeks), lines)
+    assert bytes_shuffled(drift) < ALL_WEEKS_BYTES / 10
+    assert values(drift, "differing_columns") == [["takings"]]
+
+
+@pytest.mark.parametrize("n_words", [1, 2**19])
+def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, n_words):
+    monkeypatch.setattr(keyed, "_SIEVE_WORDS", n_words)
+    rows = spark.range(1000).selectExpr("nullif(id % 500, 7) AS key")
+    wanted = "key IS NULL OR key < 20"
+    passed, others = keyed.sieve(rows, rows.where(wanted), ["key"])
+    assert others.where(wanted).isEmpty()
+    assert values(passed.union(others)) == values(rows)

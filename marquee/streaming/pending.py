@@ -1,37 +1,24 @@
 """Keep the queue of releases whose details are missing or older than their newest chart item.
 
-Keyed state holds when a release was last enriched, and when its pending items were fetched. The first of
-these times only moves forward, so an item that it has passed is dropped for good.
+The queue holds when a release was last enriched, and a table of *shares* when its pending items were fetched. The
+first of these times only moves forward, so an item that it has passed is dropped for good.
 
 A stream cannot know in advance which release will be hot. So every release's chart items are dealt over a
-number of *salts*, each with its own state, and its release items go to all of them.
+number of *salts*, each with its own share, and its release items go to all of them.
 """
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.functions.periods import epoch_micros, from_epoch_micros
 from marquee.operators.cleaning import clean_chart_items, clean_release_items
-from marquee.plans.keyed import lookup
+from marquee.plans.keyed import lookup, stack
 from marquee.plans.workspace import cached
-from marquee.schemas import BIGINT, INT, TEXT, record
 from marquee.sources.revised import RevisedTable
-from marquee.streaming.running import fixed_at_first_start, start, state_on_disk
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from marquee.streaming.running import fixed_at_first_start, start
 
 _KEY = ["release_id", "salt"]
-# Times are microseconds. The pending items are two arrays of 64-bit numbers: distinct times, and the items of each.
-_STATE = "enriched_at long, times binary, counts binary"
-_SHARE = record(release_id=TEXT, salt=INT, enriched_at=BIGINT, pending_items=BIGINT, waiting_since=BIGINT)
 
 
 def start_queueing_releases(
@@ -46,10 +33,17 @@ def start_queueing_releases(
     salts = fixed_at_first_start(spark, folder, "salts", lambda: salts)
     shares, queue = RevisedTable(spark, f"{folder}/shares", _KEY), _queue(spark, folder)
 
-    def publish(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            shares.revise(changed)
-            releases = lookup(shares.read(), changed.select("release_id").distinct(), ["release_id"], "left_semi")
+    def publish(arrivals: DataFrame, batch_id: int) -> None:
+        with cached(arrivals):
+            items = arrivals
+            if queue.exists():
+                earlier = queue.read().select("release_id", epoch_micros(F.col("enriched_at")).alias("enriched_at"))
+                items = stack([arrivals, lookup(arrivals.select(*_KEY).distinct(), earlier, ["release_id"])])
+            # A batch's shares are one commit, so a batch that is repeated after a stop is in all or in none.
+            if not shares.exists() or shares.table.read().where(F.col("batch_id") == batch_id).isEmpty():
+                shares.revise(_advanced(shares, items).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            releases = lookup(shares.read(), arrivals.select("release_id").distinct(), ["release_id"], "left_semi")
+            releases = stack([releases, items.select("release_id", "enriched_at")])
             queue.revise(
                 releases.groupBy("release_id").agg(
                     from_epoch_micros(F.max("enriched_at")).alias("enriched_at"),
@@ -60,14 +54,10 @@ def start_queueing_releases(
 
     fetched_at = epoch_micros(F.col("fetched_at"))
     own_salt, every_salt = F.pmod(F.hash("item_id"), F.lit(salts)), F.explode(F.lit(list(range(salts))))
-    charted = clean_chart_items(chart_items).valid.select("release_id", own_salt, fetched_at, F.lit(False))
-    described = clean_release_items(release_items).valid.select("release_id", every_salt, fetched_at, F.lit(True))
-    arrivals = charted.union(described).toDF(*_KEY, "fetched_at", "enriches")
-    changes = arrivals.groupBy(*_KEY).applyInPandasWithState(
-        _advance, _SHARE, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    with state_on_disk(spark):
-        return start(changes.writeStream.outputMode("update").foreachBatch(publish), folder, "queue", interval)
+    charted = clean_chart_items(chart_items).valid.select("release_id", own_salt, fetched_at, F.lit(1))
+    described = clean_release_items(release_items).valid.select("release_id", every_salt, fetched_at)
+    feeds = stack([charted.toDF(*_KEY, "fetched_at", "n_items"), described.toDF(*_KEY, "enriched_at")])
+    return start(feeds.writeStream.foreachBatch(publish), folder, "queue", interval)
 
 
 def read_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,19 +69,24 @@ def _queue(spark: SparkSession, folder: str) -> RevisedTable:
     return RevisedTable(spark, f"{folder}/queue", ["release_id"])
 
 
-def _advance(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take a batch's items into the state of one salt, and report its share if it had or has anything pending."""
-    enriched_at, *arrays = state.getOption or (None, b"", b"")
-    times, counts = (np.frombuffer(array, np.int64) for array in arrays)
-    had_pending = len(times) > 0
-    for items in arrivals:
-        fetched_at, enriches = items["fetched_at"].to_numpy(), items["enriches"].to_numpy()
-        enriched_at = max({enriched_at, *fetched_at[enriches].tolist()} - {None}, default=None)
-        times, places = np.unique(np.append(times, fetched_at[~enriches]), return_inverse=True)
-        counts = np.bincount(places, np.append(counts, np.ones(len(places) - len(counts)))).astype(np.int64)
-        if enriched_at is not None:
-            times, counts = times[times > enriched_at], counts[times > enriched_at]
-    state.update((enriched_at, times.tobytes(), counts.tobytes()))
-    if had_pending or len(times):
-        waiting_since = int(times[0]) if len(times) else None
-        yield pd.DataFrame([(*key, enriched_at, int(counts.sum()), waiting_since)], columns=_SHARE.names, dtype=object)
+def _advanced(shares: RevisedTable, items: DataFrame) -> DataFrame:
+    """The shares that a batch's ``items`` concern, with these taken in. Those without chart items are left out.
+
+    Times are microseconds. ``pending`` lists the distinct times of a share's pending items, and the items of each.
+    """
+    if shares.exists():
+        known = lookup(shares.read(), items.select(*_KEY).distinct(), _KEY, "left_semi")
+        items = items.unionByName(known.select(*_KEY, "enriched_at", F.inline_outer("pending")))
+    enriched_at = F.max("enriched_at").alias("enriched_at")
+    charted = F.when(F.col("n_items") > 0, F.struct("fetched_at", "n_items"))
+    pending = F.filter("charted", lambda it: F.isnull("enriched_at") | (it["fetched_at"] > F.col("enriched_at")))
+    return (
+        items.groupBy(*_KEY, "fetched_at")
+        .agg(enriched_at, F.sum("n_items").alias("n_items"))
+        .groupBy(*_KEY)
+        .agg(enriched_at, F.collect_list(charted).alias("charted"))
+        .where(F.size("charted") > 0)
+        .select(*_KEY, "enriched_at", pending.alias("pending"))
+        .withColumn("pending_items", F.reduce("pending.n_items", F.lit(0).cast("bigint"), lambda total, n: total + n))
+        .withColumn("waiting_since", F.array_min("pending.fetched_at"))
+    )

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from marquee.jobs.republish import load_and_republish
@@ -10,6 +11,8 @@ from marquee.jobs.site import Kind, Site
 from marquee.jobs.store import Store
 from marquee.plans import keyed
 from marquee.sources import backups
+from marquee.sources.tables import stream_table
+from marquee.streaming import pending, running
 from tests import builders as build
 from tests.builders import actor, chart_item, director, doc, docs_of, frame, release_item, values
 
@@ -92,3 +95,19 @@ def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, n_words):
     passed, others = keyed.sieve(rows, rows.where(wanted), ["key"])
     assert others.where(wanted).isEmpty()
     assert values(passed.union(others)) == values(rows)
+
+
+def test_the_queue_calls_no_python_per_release_and_counts_a_repeated_batch_once(spark, tmp_path, stop_at_commit):
+    build.deliver(tmp_path, "chart_items", chart_item(), chart_item())
+    build.deliver(tmp_path, "release_items")
+
+    def start():
+        feeds = (stream_table(spark, str(tmp_path), name) for name in ("chart_items", "release_items"))
+        return pending.start_queueing_releases(*feeds, f"{tmp_path}/output")
+
+    stop_at_commit("shares", committed=True)
+    with pytest.raises(StreamingQueryException, match="simulated stop"):
+        running.drain(start())
+    running.drain(resumed := start())
+    assert "Pandas" not in resumed._jsq.explainInternal(False)
+    assert values(pending.read_queue(spark, f"{tmp_path}/output"), "pending_items") == [2]

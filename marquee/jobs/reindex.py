@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from marquee.jobs.search_index import SearchIndex
 from marquee.jobs.store import Store
-from marquee.operators.search import ENTRY, search_entries
+from marquee.operators.roles import cast_entries
+from marquee.operators.search import search_entries
 from marquee.plans.keyed import stack
 from marquee.sources.versioned import VersionedTable
 
@@ -22,6 +23,7 @@ def reindexing(store: Store, folder: str, *deliveries: DataFrame) -> Iterator[No
     index = SearchIndex(store.spark, folder)
     delivered = stack(items.select("release_id") for items in deliveries)
     noted = VersionedTable(store.spark, f"{index.edition}/suspects/{index.n_updates}")
-    noted.append(search_entries(store.releases(delivered)))
+    labels = ("title", "director", cast_entries("full_cast", "actor_id", "name").alias("full_cast"))
+    noted.append(search_entries(store.films(*labels, wanted=delivered)))
     yield
-    index.updated(store.read(), noted.read(), search_entries(store.releases(delivered)))
+    index.updated(store.films(*labels), noted.read(), search_entries(store.films(*labels, wanted=delivered)))

@@ -1,6 +1,6 @@
 """The store: all weekly documents, partitioned by year, each knowing where its values came from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ STORED = StructType([*WEEK_DOCS, *LINEAGE])
 CORRECTED = (*(name for name in CHART.names if name not in WEEK_KEY), "merged_item_id")
 DETAILS = (*DETAIL_COLUMNS, "release_item_id", "release_page_id")
 
+_MAX_PUSHED = 1000
+
 
 class Store:
     """The documents under a folder. Every change is one atomic commit, and writes only what is new.
@@ -73,16 +75,13 @@ class Store:
         """The documents of one release. Row groups without it are skipped by their Bloom filters."""
         return self._described(F.col("release_id") == release_id)
 
-    def releases(self, wanted: DataFrame, max_pushed: int = 1000) -> DataFrame:
+    def releases(self, wanted: DataFrame, max_pushed: int = _MAX_PUSHED) -> DataFrame:
         """The documents of every ``release_id`` in ``wanted``.
 
         Up to ``max_pushed`` ids are handed to the scan, where they skip row groups as in :meth:`release`.
         More would leave few to skip, and are joined with all documents instead.
         """
-        ids = wanted.select("release_id").dropna().distinct()
-        if len(listed := ids.take(max_pushed + 1)) > max_pushed:
-            return lookup(self.read(), ids, ["release_id"], "left_semi")
-        return self._described(F.col("release_id").isin([release_id for (release_id,) in listed]))
+        return _picked(self._described, wanted, max_pushed)
 
     def charted(self) -> DataFrame:
         """Like :meth:`read`, and a join cheaper, for those who need neither the title nor film details."""
@@ -102,17 +101,22 @@ class Store:
             return rows
         return _covered(rows, _changes_in(self.details), [name for name in DETAILS if name in rows.columns])
 
-    def films(self, *values: str | Column) -> DataFrame:
+    def films(self, *values: str | Column, wanted: DataFrame | None = None) -> DataFrame:
         """Each ``release_id`` with the ``values`` that its documents show, which may draw on ``DETAILS`` only.
 
         The weeks that repeat them are dropped before any shuffle, though a few repeats may remain.
+        If only some releases are ``wanted``, they are found as in :meth:`releases`.
         """
         film = F.struct(*values).alias("film")
-        films = self.charted().select("release_id", "stored_in", film).distinct()
-        if self.details.table.has_rows():
-            details = self.details.read().select("release_id", "covers", film)
-            films = _covered(films, as_changes(details, self.details.keys), ["film"])
-        return films.select("release_id", "film.*")
+
+        def read(of_releases: Column) -> DataFrame:
+            films = self.charted().where(of_releases).select("release_id", "stored_in", film).distinct()
+            if self.details.table.has_rows():
+                details = self.details.read().where(of_releases).select("release_id", "covers", film)
+                films = _covered(films, as_changes(details, self.details.keys), ["film"])
+            return films.select("release_id", "film.*")
+
+        return read(F.lit(True)) if wanted is None else _picked(read, wanted, _MAX_PUSHED)
 
     def insert(self, docs: DataFrame) -> None:
         """Store documents that have a ``doc_id``. Columns they lack are null."""
@@ -167,6 +171,13 @@ def _changes_in(table: RevisedTable) -> DataFrame:
     return as_changes(table.read(), table.keys)
 
 
+def _picked(read: Callable[[Column], DataFrame], wanted: DataFrame, max_pushed: int) -> DataFrame:
+    ids = wanted.select("release_id").dropna().distinct()
+    if len(listed := ids.take(max_pushed + 1)) > max_pushed:
+        return lookup(read(F.lit(True)), ids, ["release_id"], "left_semi")
+    return read(F.col("release_id").isin([release_id for (release_id,) in listed]))
+
+
 def _covered(rows: DataFrame, details: DataFrame, names: Sequence[str]) -> DataFrame:
     # Weeks that were stored after the details came stay without them, and so get fresh ones.
     covered = F.zeroifnull("stored_in") <= new("covers")

@@ -6,7 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from marquee.jobs.enrich import apply_release_items
+from marquee.jobs.reindex import reindexing
 from marquee.jobs.republish import load_and_republish
+from marquee.jobs.search_index import SearchIndex
 from marquee.jobs.site import Kind, Site
 from marquee.jobs.store import Store
 from marquee.plans import keyed
@@ -111,3 +114,15 @@ def test_the_queue_calls_no_python_per_release_and_counts_a_repeated_batch_once(
     running.drain(resumed := start())
     assert "Pandas" not in resumed._jsq.explainInternal(False)
     assert values(pending.read_queue(spark, f"{tmp_path}/output"), "pending_items") == [2]
+
+
+def test_reindexing_does_not_shuffle_a_cast_with_every_week(spark, tmp_path, steps):
+    weeks = long_run(full_cast=[actor("a1", "Ann", role=BULKY)])
+    store = Store.holding(docs_of(spark, *weeks, doc("other")), f"{tmp_path}/store")
+    SearchIndex.publish(store.read(), folder := f"{tmp_path}/index")
+    steps.clear()
+    items = frame(spark, "release_items", release_item("long", full_cast=[actor("a2", "Anna")]))
+    with reindexing(store, folder, items):
+        apply_release_items(store, items)
+    assert bytes_shuffled(*steps) < ALL_WEEKS_BYTES / 10
+    assert values(SearchIndex(spark, folder).search("cast_search", "Ann").hits, "label") == ["Anna"]

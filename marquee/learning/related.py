@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from marquee.learning.genres import summary_words
 from marquee.operators.roles import is_enriched
-from marquee.plans.keyed import lookup, set_fingerprint
-from marquee.plans.ordering import add_neighbour, best_first, top
+from marquee.plans.keyed import lookup, set_fingerprint, sieve
+from marquee.plans.ordering import add_neighbour, add_position, best_first, top
 from marquee.plans.workspace import materialize
 
 FACETS = ("director", "actor", "genre", "theme")
@@ -61,26 +61,24 @@ def related_releases(traits: DataFrame, size: int = 5) -> DataFrame:
 
     Ties go to the film with the higher takings, so a film without details gets the biggest hits.
     """
-    shelved = _shelves(materialize(_weighted(materialize(traits))))
-    # One place more than wanted, since a film may stand at the front of its own shelf.
-    fronts = (
-        top(shelved, best_first("takings", "release_id"), _SHELF, size + 1)
-        .groupBy(*_SHELF)
-        .agg(F.collect_list(F.struct(F.col("release_id").alias("related_id"), "takings")).alias("front"))
-        .where(F.size("front") > 1)
-    )
+    # Until the end a film is its place in the order of ties, which is far smaller than its id and takings.
+    films = add_position(_weighted(materialize(traits)), best_first("takings", "release_id"), name="film")
+    unnamed = [film for (film,) in films.where(F.isnull("release_id")).select("film").collect()]
     # A full front alone supplies enough suggestions, so a film's lighter shelves cannot matter.
     full_weight = F.when(F.size("front") > size, F.col("weight")).otherwise(0)
+    # One place more than wanted, since a film may stand at the front of its own shelf.
     candidates = (
-        lookup(shelved.drop("takings"), fronts, _SHELF)
-        .withColumn("enough", F.max(full_weight).over(Window.partitionBy("release_id")))
+        _with_fronts(_shelves(films), size + 1)
+        .withColumn("enough", F.max(full_weight).over(Window.partitionBy("film")))
         .where(F.col("weight") >= F.col("enough"))
-        .select("release_id", "weight", "facets", F.inline("front"))
-        .where(F.col("release_id") != F.col("related_id"))
-        .groupBy("release_id", "related_id", "takings")
+        .select("film", "weight", "facets", F.explode("front").alias("other"))
+        .where((F.col("film") != F.col("other")) & ~F.col("film").isin(unnamed) & ~F.col("other").isin(unnamed))
+        .groupBy("film", "other")
         .agg((F.max("weight") / _WEIGHT_UNITS).alias("score"), F.bit_or("facets").alias("facets"))
     )
-    best = top(candidates, [F.desc("score"), *best_first("takings", "related_id")], ["release_id"], size)
+    ids = films.select("film", "release_id")
+    best = top(candidates, [F.desc("score"), "other"], ["film"], size).join(ids, "film")
+    best = lookup(best, ids.toDF("other", "related_id"), ["other"])
     shared = (F.when(F.bit_get("facets", F.lit(bit)) == 1, facet) for bit, facet in enumerate(FACETS))
     reason = F.when(F.col("facets") == 0, "popular").otherwise(F.concat_ws(", ", *shared))
     return best.select("release_id", "position", "related_id", "score", reason.alias("reason"))
@@ -178,9 +176,25 @@ def _shelves(films: DataFrame) -> DataFrame:
         return F.col(facet).isNotNull().cast("int") * 2**bit
 
     return films.select(
-        "release_id",
-        "takings",
+        "film",
         F.xxhash64(*(f"{facet}.value" for facet in FACETS)).alias("shelf"),
         sum(F.coalesce(f"{facet}.weight", F.lit(0)) for facet in FACETS).alias("weight"),
         sum(chosen(bit, facet) for bit, facet in enumerate(FACETS)).alias("facets"),
     )
+
+
+def _with_fronts(shelved: DataFrame, length: int) -> DataFrame:
+    """Each ``film`` with the ``front`` of every shelf that it shares: the first ``length`` films there.
+
+    Most shelves are no longer than their front, which then names all their films. Only the others are joined.
+    """
+    heads = materialize(
+        top(shelved, ["film"], _SHELF, length + 1)
+        .groupBy(*_SHELF)
+        .agg(F.sort_array(F.collect_list("film")).alias("front"))
+        .where(F.size("front") > 1)
+    )
+    short = heads.where(F.size("front") <= length).withColumn("film", F.explode("front"))
+    long = heads.where(F.size("front") > length).withColumn("front", F.slice("front", 1, length))
+    on_long, _ = sieve(shelved, long, ["shelf"])
+    return short.unionByName(lookup(on_long, long, _SHELF)).drop("shelf")

@@ -12,6 +12,7 @@ from marquee.jobs.republish import load_and_republish
 from marquee.jobs.search_index import SearchIndex
 from marquee.jobs.site import Kind, Site
 from marquee.jobs.store import Store
+from marquee.learning import related
 from marquee.plans import keyed
 from marquee.sources import backups
 from marquee.sources.tables import stream_table
@@ -126,3 +127,15 @@ def test_reindexing_does_not_shuffle_a_cast_with_every_week(spark, tmp_path, ste
         apply_release_items(store, items)
     assert bytes_shuffled(*steps) < ALL_WEEKS_BYTES / 10
     assert values(SearchIndex(spark, folder).search("cast_search", "Ann").hits, "label") == ["Anna"]
+
+
+def test_suggestions_do_not_shuffle_a_films_id_with_every_shelf(spark, steps):
+    def traits(number: int) -> list[list[str]]:
+        return [[f"{number // 2}-{value}" for value in range(3)] for _ in related.FACETS]
+
+    columns = ["release_id string", "takings bigint", *(f"{facet} array<string>" for facet in related.FACETS)]
+    films = spark.createDataFrame([(f"{n}{BULKY}", n, *traits(n)) for n in range(4)], ", ".join(columns))
+    best = related.related_releases(films, size=1)
+    n_shelves = 4 * 4 ** len(related.FACETS)
+    assert bytes_shuffled(*steps, best) < n_shelves * len(BULKY) / 4
+    assert [(one[0], other[0]) for one, other in values(best, "release_id", "related_id")] == [*zip("0123", "1032")]

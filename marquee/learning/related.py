@@ -48,6 +48,8 @@ def film_traits(docs: DataFrame, reach: int | None = None, keywords: int = 4) ->
             F.max_by(details, F.when(is_enriched(), F.col("doc_id"))).alias("details"),
         )
         .select("release_id", "takings", "details.*")
+        .withColumns({"digest": F.unhex(F.md5("summary")), "words": summary_words()})
+        .drop("summary")
     )
     lists = (F.array("director_id"), F.col("leads"), F.col("genres"), F.col("themes"))
     traits = (F.array_distinct(values).alias(facet) for facet, values in zip(FACETS, lists, strict=True))
@@ -117,9 +119,11 @@ def _rare_pairs(films: DataFrame, reach: int | None) -> DataFrame:
     Two films often share one rare word by chance, but hardly ever two. Summaries are never paired up, and
     of the themes that the very same summaries have, one stands for all.
     """
-    plots = films.select("release_id", "summary", F.md5("summary").alias("plot"))
-    words = materialize(plots.select("plot", F.explode(summary_words()).alias("word")).distinct())
-    limit = _CHANCE * max(words.select("plot").distinct().count(), _FEWEST_SUMMARIES) ** 2
+    # Equal summaries become one numbered plot before their words multiply the rows.
+    plots = films.where(F.size("words") > 0).select("digest", "words").distinct()
+    plots = materialize(plots.withColumn("plot", F.monotonically_increasing_id()))
+    words = plots.select("plot", F.explode("words").alias("word"))
+    limit = _CHANCE * max(plots.count(), _FEWEST_SUMMARIES) ** 2
     shared = words.groupBy("word").count().where(F.col("count").between(2, limit / 2))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word"))).alias("words")
 
@@ -134,12 +138,13 @@ def _rare_pairs(films: DataFrame, reach: int | None) -> DataFrame:
     users = uses.groupBy("theme").agg(set_fingerprint("plot").alias("plots"), F.count("*").alias("n")).where("n > 1")
     telling = lookup(uses, users.groupBy("plots").agg(F.min("theme").alias("theme")), ["theme"], "left_semi")
     themes = telling.groupBy("plot").agg(F.collect_list("theme").alias("themes"))
-    return lookup(plots, themes, ["plot"]).select("release_id", "themes")
+    themes = themes.join(plots.select("plot", "digest"), "plot")
+    return lookup(films.select("release_id", "digest"), themes, ["digest"]).select("release_id", "themes")
 
 
 def _keyword_pairs(films: DataFrame, keywords: int) -> DataFrame:
     """The pairs among each summary's rarest shared words, which relate equal plots and those without rare words."""
-    words = films.select("release_id", F.explode(summary_words()).alias("word"))
+    words = films.select("release_id", F.explode("words").alias("word"))
     shared = words.groupBy("word").agg(F.count("*").alias("n_films")).where("n_films > 1")
     rarest = top(lookup(words, shared, ["word"]), ["n_films", "word"], ["release_id"], keywords)
     pairs = (

@@ -139,3 +139,12 @@ def test_suggestions_do_not_shuffle_a_films_id_with_every_shelf(spark, steps):
     n_shelves = 4 * 4 ** len(related.FACETS)
     assert bytes_shuffled(*steps, best) < n_shelves * len(BULKY) / 4
     assert [(one[0], other[0]) for one, other in values(best, "release_id", "related_id")] == [*zip("0123", "1032")]
+
+
+def test_themes_are_found_without_storing_a_row_for_every_word(spark, steps):
+    plots = [" ".join(f"w{film}x{word}" for word in range(50)) for film in range(10)]
+    plots[:2] = (f"{plot} lighthouse smuggler" for plot in plots[:2])
+    docs = docs_of(spark, *(doc(f"rl{n}", director=director(), summary=plot) for n, plot in enumerate(plots)))
+    themed = related.film_traits(docs, keywords=0).where("array_contains(theme, 'lighthouse smuggler')")
+    assert values(themed, "release_id") == ["rl0", "rl1"]
+    assert max(step.count() for step in steps) <= len(plots)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marquee.functions.formatting import shown_rating
 from marquee.operators.releases import HISTORY_ORDER
 from marquee.operators.roles import is_enriched
-from marquee.plans.keyed import last_per, lookup
+from marquee.plans.keyed import last_per, lookup, sieve
 from marquee.plans.ordering import add_neighbour
 from marquee.plans.workspace import materialize
 from marquee.schemas import WEEK_KEY
@@ -25,7 +25,19 @@ def dedup_weeks(docs: DataFrame) -> DataFrame:
 
     ``copies`` counts the stored documents, ``excess_takings`` is what the removed ones added to
     every sum, and ``revised`` tells whether the copies disagree on an amount.
+
+    The repeated weeks are found from the keys alone. Nearly all other documents are neither sorted nor shuffled.
     """
+    counts = docs.groupBy(*WEEK_KEY).agg(F.count("*").alias("copies"), F.count("doc_id").alias("ids"))
+    repeated, single = sieve(docs, counts.where("copies > 1 OR ids = 0"), WEEK_KEY)
+    takings, cumul = F.col("takings"), F.col("takings_cumul")
+    # As among copies, an unknown amount leaves these unknown.
+    excess, revised = takings - takings, (takings < takings) | (cumul < cumul)
+    rest = docs.drop(*WEEK_KEY).columns
+    return _last_copies(repeated).union(single.select(*WEEK_KEY, *rest, F.lit(1), excess, revised))
+
+
+def _last_copies(docs: DataFrame) -> DataFrame:
     rest = F.struct(*(name for name in docs.columns if name not in WEEK_KEY))
     takings_differ, cumuls_differ = (F.min(name) < F.max(name) for name in ("takings", "takings_cumul"))
     return (

@@ -13,6 +13,7 @@ from marquee.jobs.search_index import SearchIndex
 from marquee.jobs.site import Kind, Site
 from marquee.jobs.store import Store
 from marquee.learning import related
+from marquee.operators import quality
 from marquee.plans import keyed
 from marquee.sources import backups
 from marquee.sources.tables import stream_table
@@ -148,3 +149,17 @@ def test_themes_are_found_without_storing_a_row_for_every_word(spark, steps):
     themed = related.film_traits(docs, keywords=0).where("array_contains(theme, 'lighthouse smuggler')")
     assert values(themed, "release_id") == ["rl0", "rl1"]
     assert max(step.count() for step in steps) <= len(plots)
+
+
+def test_only_repeated_weeks_are_shuffled_whole(spark, steps):
+    weeks = long_run(summary=BULKY)
+    odd = [doc("long", week=0, takings=7), doc("unknown", takings=None), doc(None), doc(None)]
+    kept = quality.dedup_weeks(docs_of(spark, *weeks, *odd))
+    assert bytes_shuffled(*steps, kept) < ALL_WEEKS_BYTES / 10
+    assert kept.count() == N_WEEKS + 2
+    assert values(kept.where("week < 2"), "release_id", "week", "takings", "copies", "excess_takings", "revised") == [
+        (None, 1, 10, 2, 10, False),
+        ("long", 0, 7, 2, 10, True),
+        ("long", 1, 10, 1, 0, False),
+        ("unknown", 1, None, 1, None, None),
+    ]

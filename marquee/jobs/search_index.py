@@ -145,10 +145,12 @@ class SearchIndex:
 
 def _write_sections(entries: DataFrame, folder: str, buckets: int) -> None:
     blocks = materialize(trigrams.in_blocks(entries.select(*BLOCK, F.col("label").alias("text")).distinct()))
+    # A checkpoint forgets how its rows were dealt out, and the blocks are much cheaper to deal again than their grams.
+    postings = trigrams.postings(trigrams.by_block(blocks))
     write = partial(Section.write, buckets=buckets)
     run_together(
         entries.sparkSession,
-        lambda: write(trigrams.postings(blocks), f"{folder}/postings", "gram"),
+        lambda: write(postings, f"{folder}/postings", "gram"),
         lambda: write(blocks, f"{folder}/blocks", "block"),
         lambda: write(entries, f"{folder}/entries", "block"),
     )

@@ -28,9 +28,13 @@ def block_of(text: str, n_texts: int, block_size: int) -> Column:
 
 def in_blocks(texts: DataFrame) -> DataFrame:
     """The sorted ``texts`` of each block, from distinct rows of ``route``, ``block`` and ``text``."""
+    return by_block(texts).groupBy(*BLOCK).agg(F.sort_array(F.collect_list("text")).alias("texts"))
+
+
+def by_block(rows: DataFrame) -> DataFrame:
+    """Deal out whole blocks, so that their :func:`postings` are gathered without shuffling any gram."""
     # Grams are many times the size of their texts, so adaptive execution would plan too few tasks for them.
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.repartition(n_tasks, *BLOCK).groupBy(*BLOCK).agg(F.sort_array(F.collect_list("text")).alias("texts"))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *BLOCK)
 
 
 def postings(blocks: DataFrame, only: DataFrame | None = None) -> DataFrame:

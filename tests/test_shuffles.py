@@ -163,3 +163,10 @@ def test_only_repeated_weeks_are_shuffled_whole(spark, steps):
         ("long", 1, 10, 1, 0, False),
         ("unknown", 1, None, 1, None, None),
     ]
+
+
+def test_postings_are_gathered_without_shuffling_by_gram(spark, tmp_path, steps):
+    index = SearchIndex.publish(docs_of(spark, doc(title="Lighthouse")), str(tmp_path))
+    shuffles = [line for step in steps for line in build.plan_of(step).splitlines() if "Exchange" in line]
+    assert shuffles and not [line for line in shuffles if "gram#" in line]
+    assert values(index.postings.read_id("OUS"), "slots") == [[0]]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.plans.keyed import lookup
+from marquee.plans.keyed import lookup, sieve
 from marquee.plans.ordering import add_position
 from marquee.schemas import BIGINT, CHART, DETAIL_COLUMNS, INT, WEEK_DOCS, WEEK_KEY, record
 from marquee.sources.revised import RevisedTable
@@ -146,7 +146,12 @@ class Store:
         waiting = [changes for changes in (self.corrections, self.details) if changes.table.has_rows()]
         concerned = (lookup(self.documents.read(), changes.read(), changes.keys, "left_semi") for changes in waiting)
         if years := {year for docs in concerned for year in self.documents.partitions_of(docs)}:
-            self.documents.replace(self.read().where(F.col("year").isin(*years)), years)
+            docs = self.charted().where(F.col("year").isin(*years))
+            if self.details.table.has_rows():
+                # The releases without new details are written by the tasks that read them.
+                described, others = sieve(docs, self.details.read(), ["release_id"])
+                docs = self.described(described).hint("rebalance", "year").union(others)
+            self.documents.replace(docs, years, rebalance=self.corrections.table.has_rows())
         for changes in waiting:
             changes.replace(changes.read().limit(0))
 

@@ -108,14 +108,17 @@ class VersionedTable:
         if self.version % COMPACT_EVERY == 0:
             self.replace(self.read(partitions), partitions)
 
-    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
-        """Put ``rows`` in the place of the given partitions, or of the whole table."""
+    def replace(self, rows: DataFrame, partitions: Partitions = None, rebalance: bool = True) -> None:
+        """Put ``rows`` in the place of the given partitions, or of the whole table.
+
+        Rows that come in tasks of a good size, each with few partitions, need no shuffle to ``rebalance`` them.
+        """
         if partitions is None:
-            self._write(rows, keeping=[], adopted=None)
+            self._write(rows, keeping=[], rebalance=rebalance, adopted=None)
         else:
             others = set(self._state["parts"]) - set(self._parts_in(partitions))
             superseded = sorted({*self._state["superseded"], *partitions})
-            self._write(rows, keeping=sorted(others), superseded=superseded)
+            self._write(rows, keeping=sorted(others), rebalance=rebalance, superseded=superseded)
 
     def unused_folders(self) -> list[str]:
         """Data that only older versions or stopped jobs refer to, for a retention policy."""
@@ -123,12 +126,14 @@ class VersionedTable:
         stored = {part for commit in commits for part in self._parts_of(commit)}
         return sorted(f"{self.folder}/data/{part}" for part in stored - set(self._state["parts"]))
 
-    def _write(self, rows: DataFrame, keeping: list[str], **changes) -> None:
+    def _write(self, rows: DataFrame, keeping: list[str], rebalance: bool = True, **changes) -> None:
         schema = self._state.get("schema") or rows.schema.toNullable().jsonValue()
         commit = f"commit=v{self.version + 1}-{uuid.uuid4().hex}"
         layout = [self.partition_by] if self.partition_by else []
-        # Rebalancing merges small partitions into few files and splits large ones over tasks.
-        sized = rows.select(*StructType.fromJson(schema).names).hint("rebalance", *layout)
+        sized = rows.select(*StructType.fromJson(schema).names)
+        if rebalance:
+            # Rebalancing merges small partitions into few files and splits large ones over tasks.
+            sized = sized.hint("rebalance", *layout)
         if self.sort_by:
             sized = sized.sortWithinPartitions(*layout, *self.sort_by)
         writer = sized.write.options(**bloom_filter_options(*self.sort_by)).partitionBy(*layout)

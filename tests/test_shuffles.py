@@ -170,3 +170,14 @@ def test_postings_are_gathered_without_shuffling_by_gram(spark, tmp_path, steps)
     shuffles = [line for step in steps for line in build.plan_of(step).splitlines() if "Exchange" in line]
     assert shuffles and not [line for line in shuffles if "gram#" in line]
     assert values(index.postings.read_id("OUS"), "slots") == [[0]]
+
+
+def test_compaction_does_not_shuffle_the_releases_without_new_details(spark, tmp_path, steps):
+    store = Store.holding(docs_of(spark, *long_run(summary=BULKY), doc("other")), str(tmp_path))
+    apply_release_items(store, frame(spark, "release_items", release_item("other")))
+    before = sorted(store.read().toJSON().collect())
+    steps.clear()
+    store.compact()
+    assert bytes_shuffled(*steps) < ALL_WEEKS_BYTES / 10
+    assert not store.details.table.has_rows()
+    assert sorted(store.read().toJSON().collect()) == before
